@@ -1,0 +1,126 @@
+"""Ranks and exact quantiles that never sort a whole group in one task."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from footfall.functions.times import ColumnOrName
+
+Position = Callable[[Column], Column]
+
+
+def standing(votes: Column, label: ColumnOrName) -> Column:
+    """A value that is least for the label with most votes; ties go to the lowest label."""
+    return F.struct((-votes).alias("deficit"), F.coalesce(label).alias("label"))
+
+
+def most_voted(label: ColumnOrName, votes: str) -> Column:
+    """Aggregate: the label of the row with most votes; ties go to the lowest label."""
+    return F.min(standing(F.col(votes), label))["label"]
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str = "rank"
+) -> DataFrame:
+    """The first `k` rows of each group, numbered from 1 in the column `rank`.
+
+    Spark applies the limit before the shuffle too, so each task sends at most `k` rows per group.
+    """
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, number).where(F.col(rank) <= k)
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on `keys` with null equal to null, keeping the left side's key columns."""
+    renamed = {key: f"other_{key}" for key in keys}
+    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def ceil_div(dividend: Column, divisor: Column | int) -> Column:
+    """The exact ceiling of a quotient of whole numbers that aren't negative."""
+    return F.call_function("div", dividend + divisor - 1, F.lit(divisor))
+
+
+def rank_by_count(rows: DataFrame, count: str, block: Column, tie: str) -> DataFrame:
+    """Rank all rows by falling `count`, then by `block` and `tie`, without sorting them in one task.
+
+    Adds `rank`, the `cumulative` count up to it, and the totals `all_rows` and `all_counts`. A rank
+    is the rows with a higher count, plus those with the same count in earlier blocks, plus the
+    place in the block. `block` should take some thousands of values. Only the distinct counts meet
+    in one task, and counts that add up to n take fewer than sqrt(2n) different values.
+    """
+
+    def total_before(amount: Column, window: Window) -> Column:
+        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
+
+    blocked = rows.withColumn("block", block)
+    blocks = blocked.groupBy(count, "block").agg(F.count("*").alias("members"))
+    members, weight = F.col("members"), F.col("members") * F.col(count)
+    falling = Window.orderBy(F.desc(count))
+    whole = falling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    levels = blocks.groupBy(count).agg(F.sum(members).alias("members"))
+    levels = levels.select(
+        count,
+        total_before(members, falling).alias("rows_above"),
+        total_before(weight, falling).alias("counts_above"),
+        F.sum(members).over(whole).alias("all_rows"),
+        F.sum(weight).over(whole).alias("all_counts"),
+    )
+    tied_before = total_before(members, Window.partitionBy(count).orderBy("block"))
+    offsets = blocks.withColumn("tied_before", tied_before).join(levels, count)
+
+    in_block = F.row_number().over(Window.partitionBy(count, "block").orderBy(tie))
+    among_tied = F.col("tied_before") + F.col("in_block")
+    placed = blocked.withColumn("in_block", in_block).join(offsets, [count, "block"])
+    return placed.select(
+        *rows.columns,
+        (F.col("rows_above") + among_tied).alias("rank"),
+        (F.col("counts_above") + among_tied * F.col(count)).alias("cumulative"),
+        "all_rows",
+        "all_counts",
+    )
+
+
+def order_statistics(
+    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
+) -> DataFrame:
+    """Per group, the values at given positions in the ascending order of its non-null integers.
+
+    Each entry of `positions` names an output column, and maps the group's size to a position that
+    counts from 1. Equal values are counted together and then put in bands by their square root, so
+    both the bands of a group and the values of a band are bounded by the root of the value range,
+    however many rows there are. Only bands that hold a wanted position are sorted.
+    """
+    number = F.col(value)
+    band = F.floor(F.signum(number) * F.sqrt(F.abs(number.cast("double"))))
+    banded = rows.where(number.isNotNull()).select(*keys, value, band.alias("band"))
+
+    group = Window.partitionBy(*keys)
+    bands = banded.groupBy(*keys, "band").agg(F.count("*").alias("in_band"))
+    bands = bands.withColumns(
+        {
+            "below": F.sum("in_band").over(group.orderBy("band")) - F.col("in_band"),
+            "size": F.sum("in_band").over(group),
+        }
+    )
+    wanted = {name: at(F.col("size")) - F.col("below") for name, at in positions.items()}
+    in_band = [place.between(1, F.col("in_band")) for place in wanted.values()]
+    bands = bands.where(F.array_contains(F.array(*in_band), True))
+
+    tallies = banded.groupBy(*keys, "band", value).agg(F.count("*").alias("copies"))
+    reached = F.sum("copies").over(Window.partitionBy(*keys, "band").orderBy(value))
+    placed = join_null_safe(tallies, bands, [*keys, "band"]).withColumn("reached", reached)
+    return placed.groupBy(*keys).agg(
+        *(F.min(F.when(F.col("reached") >= at, number)).alias(name) for name, at in wanted.items())
+    )
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group with a non-null value, the `median`: the mean of the one or two middle values."""
+    middle = {"lower": lambda n: ceil_div(n, 2), "upper": lambda n: ceil_div(n + 1, 2)}
+    median = (F.col("lower").cast("double") + F.col("upper")) / 2
+    return order_statistics(rows, keys, value, middle).select(*keys, median.alias("median"))
