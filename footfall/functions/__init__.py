@@ -1 +1 @@
-"""Column expressions for times and JSON payloads, built from Spark's own functions."""
+"""Small helpers for columns and DataFrames, built from Spark's own functions."""

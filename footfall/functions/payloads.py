@@ -1,56 +1,100 @@
-"""Strict reading of JSON objects, with one parse per payload and no Python in the tasks.
+"""Strict reading of JSON objects, with no Python in the tasks.
 
 `from_json` alone is too lenient to validate with: it ignores text after the first object, and a
-string column can't tell `7` from `"7"`. Two edits to the text before parsing close both gaps:
+string column can't tell `7` from `"7"`. So members are first read as *raw values*: a string keeps
+its opening quote, any other value is its JSON text, and a null or an absent key is null.
 
-* Every JSON string gets a leading tag, so a value read as text still shows whether it was quoted.
-* The payload becomes the first element of an array whose second element is an end marker. The
-  marker's key is untagged, so no payload can imitate it.
-
-A *raw value* below is such tagged text, or null for a JSON null or an absent key.
+Nearly all payloads are *plain*: flat objects of integers, nulls and strings without escapes. One
+pattern reads those in half the time of `from_json`, which is left with the rest.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.frames import with_costly_column
 from footfall.functions.times import from_epoch_seconds, matches, parse_iso_time
 
-_TAG = "~"
+_QUOTE = '"'
 _END_KEY = "end"
-_STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
-_INTEGER = "-?[0-9]+"
+_SEPARATOR = "\x1f"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_INTEGER = "-?[0-9]+"
+_STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+_PLAIN_RAW = rf'"{_PLAIN_TEXT}(?=")|(?:null|0|-?[1-9][0-9]*+)(?!")'
+
+
+def _framed(text: Column, object_type: str) -> Column:
+    """Parse the text as the first element of an array whose second is an end marker.
+
+    Every string, keys included, gets a quote as its first character. The marker's key has none, so
+    no payload can imitate it.
+    """
+    quoted = F.regexp_replace(text, f'"{_STRING_REST}', r'"\\"$1')
+    framed = F.concat(F.lit("["), quoted, F.lit(f',{{"{_END_KEY}":""}}]'))
+    return F.from_json(framed, f"array<{object_type}>", _STRICT)
+
+
+def _unframed(framed: str) -> Column:
+    complete = (F.size(framed) == 2) & F.get(framed, 1)[_END_KEY].isNotNull()
+    return F.when(complete, F.get(framed, 0))
+
 
-def _with_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
-    tagged = F.regexp_replace(F.try_validate_utf8(text), f'"{_STRING_REST}', f'"{_TAG}$1')
-    framed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_KEY}":""}}]'))
-    parsed = F.from_json(framed, f"array<{object_type}>", _STRICT)
-    complete = (F.size(name) == 2) & F.get(name, 1)[_END_KEY].isNotNull()
-    # Filters aren't pushed below a generator, which keeps them from each repeating the parse.
-    once = rows.withColumn(name, F.explode(F.array(parsed)))
-    return once.withColumn(name, F.when(complete, F.get(name, 0)))
+def _plain_values(text: Column, keys: Sequence[str]) -> Column:
+    """The last value of each key, followed by "}" if the text is a plain payload."""
+    wanted = "|".join(f'{re.escape(key)}": ?({_PLAIN_RAW})' for key in keys)
+    member = f'"(?:{wanted}|{_PLAIN_TEXT}": ?(?:{_PLAIN_RAW}))"?+'
+    payload = rf'\{{(?:{member}(?:, ?(?=")|(?=\}})))*+(\}})\z'
+    groups = _SEPARATOR.join(f"${number + 1}" for number in range(len(keys) + 1))
+    return F.split(F.regexp_replace(text, rf"\A(?:{payload}|(?s:.*))", groups), _SEPARATOR)
 
 
 def with_payload(rows: DataFrame, text: Column, keys: Sequence[str]) -> DataFrame:
-    """Add the column `payload` for `raw_value` to read; null unless `text` is one JSON object.
+    """Add `payload`, a struct of the keys' raw values; null unless `text` is one JSON object.
 
     Keys are case-sensitive, and of a repeated key the last value counts.
     """
-    names = [_TAG + key for key in keys] + [_END_KEY]
-    fields = ", ".join(f"`{name}`: string" for name in names)
-    return _with_object(rows, "payload", text, f"struct<{fields}>")
+    text = F.try_validate_utf8(text)
+    is_plain = F.get("plain", len(keys)) == "}"
+    names = [_QUOTE + key for key in keys] + [_END_KEY]
+    object_type = f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
+    read = rows.withColumn("plain", _plain_values(text, keys))
+    read = with_costly_column(read, "framed", _framed(F.when(~is_plain, text), object_type))
+
+    def plain_value(index: int) -> Column:
+        value = F.get("plain", index)
+        return F.when(~value.isin("", "null"), value)
+
+    parsed = _unframed("framed")
+    from_plain = F.struct(*(plain_value(index).alias(key) for index, key in enumerate(keys)))
+    from_parsed = F.struct(*(parsed[_QUOTE + key].alias(key) for key in keys))
+    payload = F.when(is_plain, from_plain).when(parsed.isNotNull(), from_parsed)
+    return with_costly_column(read, "payload", payload).drop("plain", "framed")
 
 
 def raw_value(key: str) -> Column:
-    return F.col("payload")[_TAG + key]
+    return F.col("payload")[key]
+
+
+def outline(text: Column) -> Column:
+    """The text with plain strings emptied and integers cut to one digit.
+
+    An outline is as valid as its text and has the same keys and types, but there are few different
+    ones. Anything from the first member that isn't plain is left as it is.
+    """
+    key = rf'([{{,] ?"{_PLAIN_TEXT}": ?)'
+    value = rf'(?:("){_PLAIN_TEXT}"|(-?[1-9])[0-9]*+|(0|null))'
+    return F.regexp_replace(F.try_validate_utf8(text), rf"\G{key}{value}", "$1$2$2$3$4")
 
 
 def explode_members(rows: DataFrame, text: Column) -> DataFrame:
     """One row per distinct top-level `key` of each JSON object, with its last `raw` value."""
-    parsed = _with_object(rows, "members", text, "map<string, string>")
+    framed = _framed(F.try_validate_utf8(text), "map<string, string>")
+    parsed = with_costly_column(rows, "framed", framed).withColumn("members", _unframed("framed"))
     keys = F.map_keys("members")
     repeats = F.size(F.array_distinct(keys)) < F.size(keys)
     members = parsed.withColumn("from_end", F.when(repeats, F.reverse(keys))).select(
@@ -62,13 +106,13 @@ def explode_members(rows: DataFrame, text: Column) -> DataFrame:
 
 
 def _unquoted(raw: Column) -> Column:
-    return F.when(raw.startswith(_TAG), F.substr(raw, F.lit(len(_TAG) + 1)))
+    return F.when(raw.startswith(_QUOTE), F.substr(raw, F.lit(2)))
 
 
 def json_type(raw: Column) -> Column:
     return (
         F.when(raw.isNull(), "null")
-        .when(raw.startswith(_TAG), "string")
+        .when(raw.startswith(_QUOTE), "string")
         .when(raw.startswith("{"), "object")
         .when(raw.startswith("["), "array")
         .when(raw.isin("true", "false"), "boolean")
@@ -87,17 +131,17 @@ def is_integer(raw: Column) -> Column:
 
 def as_text(raw: Column) -> Column:
     """A string unchanged, and any other value as its compact JSON text."""
-    return F.coalesce(_unquoted(raw), F.regexp_replace(raw, f'"{_TAG}{_STRING_REST}', '"$1'))
+    return F.coalesce(_unquoted(raw), F.regexp_replace(raw, rf'"\\"{_STRING_REST}', '"$1'))
 
 
 def as_int(raw: Column, allow_quoted: bool = False) -> Column:
     """A signed 32-bit integer written as digits; null for any other value."""
-    number = raw.try_cast("int")
-    if not allow_quoted:
-        return number
-    return F.coalesce(number, F.when(matches(raw, _TAG + _INTEGER), _unquoted(raw).try_cast("int")))
+    if allow_quoted:
+        raw = F.when(matches(raw, f"{_QUOTE}?{_INTEGER}"), F.ltrim(raw, F.lit(_QUOTE)))
+    return raw.try_cast("int")
 
 
 def as_time(raw: Column) -> Column:
     """An ISO 8601 string or unquoted epoch seconds; null for any other value."""
-    return F.coalesce(parse_iso_time(_unquoted(raw)), from_epoch_seconds(raw.try_cast("long")))
+    epoch = from_epoch_seconds(raw.try_cast("long"))
+    return F.when(raw.startswith(_QUOTE), parse_iso_time(F.substr(raw, F.lit(2)))).otherwise(epoch)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.actions import ACCOUNT_DELETION
-from footfall.operators.ranking import ceil_div, join_null_safe
-from footfall.operators.timeline import complete_rows
+from footfall.functions.counting import ceil_div
+from footfall.functions.frames import complete_rows, join_null_safe
 from footfall.schemas import EVENT_COLUMNS
 from footfall.sources import files
 from footfall.sources.lake import (

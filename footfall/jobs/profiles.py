@@ -5,9 +5,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.metrics import action_counts, null_if_zero
-from footfall.operators.ranking import most_voted
-from footfall.operators.timeline import complete_rows
+from footfall.functions.counting import most_voted, null_if_zero
+from footfall.functions.frames import complete_rows
+from footfall.operators.metrics import action_counts
 from footfall.sources import files
 from footfall.sources.incremental import TallyTable, UpsertTable
 

@@ -8,8 +8,8 @@ time it is active and in how many apps it uses at once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.frames import complete_rows
 from footfall.functions.times import MINUTE, slice_number
-from footfall.operators.timeline import complete_rows
 from footfall.workspace import store
 
 SCORE_LIMIT = 3.5

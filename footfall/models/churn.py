@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.actions import ACCOUNT_DELETION
+from footfall.functions.frames import complete_rows
 from footfall.functions.times import DAY, micros, micros_between
-from footfall.operators.timeline import complete_rows
 from footfall.workspace import store_measured
 
 ACTIVE_DAYS = 14

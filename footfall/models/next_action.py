@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import micros_between
-from footfall.operators.ranking import most_voted
-from footfall.operators.timeline import complete_rows, user_steps
+from footfall.functions.counting import most_voted
+from footfall.functions.frames import complete_rows
+from footfall.operators.timeline import user_steps
 from footfall.session import shuffle_partitions
 from footfall.workspace import store
 
@@ -18,19 +18,24 @@ _ROWS_PER_CHUNK = 10_000
 
 
 def _pairs(events: DataFrame, cutoff: datetime) -> DataFrame:
-    """Successive actions, `times` alike, and whether both happened before the cutoff."""
-    until_cutoff = micros_between("event_time", F.lit(cutoff))
+    """Each user's successive actions, `times` alike, from before the cutoff or from it on.
 
-    def pair(action: str, times: Column, gap: Column) -> Column:
-        trains = gap < until_cutoff
-        return F.struct(F.col(action).alias("actual_action"), times.alias("times"), trains.alias("trains"))
-
-    onward = pair("next_label", F.lit(1), F.col("gap_micros"))
-    repeated = pair("event_action", F.col("copies") - 1, F.lit(0))
-    pairs = user_steps(events, "event_action").select(
-        "user_id", "event_time", "event_action", F.inline(F.array(onward, repeated))
+    Only the later pairs keep their `event_time`, so the earlier ones are summed up where they lie.
+    """
+    time = F.col("event_time")
+    previous_time = F.timestamp_micros(F.unix_micros(time) - F.col("gap_micros"))
+    onward = (previous_time, "previous", F.lit(1).cast("long"))
+    repeated = (time, "event_action", F.col("copies") - 1)
+    held_out = F.col("began") >= cutoff
+    return (
+        user_steps(events, "event_action")
+        .select("*", F.stack(F.lit(2), *onward, *repeated).alias("began", "first", "times"))
+        .where((F.col("times") > 0) & F.col("first").isNotNull() & (held_out | (time < cutoff)))
+        .groupBy("user_id", "stretch", F.when(held_out, F.col("began")), "first", "event_action")
+        .agg(F.sum("times"))
+        .drop("stretch")
+        .toDF("user_id", "event_time", "event_action", "actual_action", "times")
     )
-    return complete_rows(pairs, "actual_action").where(F.col("times") > 0)
 
 
 def _repeat_rows(rows: DataFrame) -> DataFrame:
@@ -52,7 +57,7 @@ def predict_next_actions(events: DataFrame, cutoff: datetime) -> DataFrame:
     and `baseline_action` is everyone's most frequent one. Both learn from before the cutoff only.
     """
     pairs = store(_pairs(events, cutoff))
-    training = pairs.where("trains")
+    training = pairs.where(F.col("event_time").isNull())
     transition = ["event_action", "actual_action"]
     common = store(training.groupBy(*transition).agg(F.sum("times").alias("everyone")))
     defaults = common.groupBy("event_action").agg(

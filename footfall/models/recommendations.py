@@ -9,10 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.ranking import rank_by_count, top_per_group
-from footfall.operators.timeline import complete_rows
+from footfall.functions.frames import complete_rows, top_per_group
+from footfall.operators.stretches import rank_by_count
 from footfall.session import shuffle_partitions
-from footfall.workspace import store
+from footfall.workspace import store, store_measured
 
 _FAVOURITES = 8
 _SUGGESTIONS = 30
@@ -48,9 +48,9 @@ def _by_taste(visits: DataFrame) -> DataFrame:
 
 def _by_popularity(visits: DataFrame, count: int) -> DataFrame:
     """Per user, enough of the most visited categories that `count` of them must be new to them."""
-    audiences = store(visits.groupBy("event_category").agg(F.count("*").alias("users")))
-    block = F.shiftright(F.hash("event_category"), 16)
-    ranked = store(rank_by_count(audiences, "users", block, "event_category"))
+    audiences = visits.groupBy("event_category").agg(F.count("*").alias("users"))
+    audiences, overall = store_measured(audiences, visits=F.sum("users"))
+    ranked = store(rank_by_count(audiences, "users", "event_category"))
     needed, first = F.col("needed"), F.col("first")
     return (
         visits.groupBy("user_id")
@@ -58,7 +58,7 @@ def _by_popularity(visits: DataFrame, count: int) -> DataFrame:
         .withColumn("first", F.explode(F.sequence(F.lit(1), needed, F.lit(_RANKS_PER_CHUNK))))
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_CHUNK - 1, needed))))
         .join(ranked, "rank")
-        .select(*_VISIT, (F.col("users") / F.col("all_counts")).alias("score"))
+        .select(*_VISIT, (F.col("users") / overall["visits"]).alias("score"))
     )
 
 

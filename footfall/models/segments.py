@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.frames import complete_rows
 from footfall.operators.metrics import action_counts
-from footfall.operators.timeline import complete_rows
 from footfall.workspace import store, store_measured
 
 # The weightiest actions get a dimension each, and all others are hashed into a few more.

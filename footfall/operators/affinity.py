@@ -9,8 +9,7 @@ up only for pairs that could still reach it, and followed only where they could
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.ranking import top_per_group
-from footfall.operators.timeline import complete_rows
+from footfall.functions.frames import complete_rows, top_per_group
 from footfall.session import shuffle_partitions
 from footfall.workspace import store
 

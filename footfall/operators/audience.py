@@ -6,13 +6,14 @@ rows than the calendar has days, however busy the user is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.counting import ceil_div, sum_if
+from footfall.functions.frames import complete_rows
 from footfall.functions.times import utc_date, utc_week
-from footfall.operators.ranking import ceil_div, rank_by_count
-from footfall.operators.timeline import complete_rows
-from footfall.workspace import store
+from footfall.operators.stretches import rank_by_count
+from footfall.workspace import store, store_measured
 
 
 def rolling_actives(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
@@ -112,10 +113,6 @@ def app_overlap(events: DataFrame) -> DataFrame:
         .groupBy("apps")
         .agg(F.count("*").alias("users"))
     )
-
-    def users_with(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("users")).otherwise(0))
-
     # An app paired with itself gives the size of its own audience.
     pairs = store(
         orders.select("*", F.posexplode("apps").alias("index", "a"))
@@ -123,8 +120,8 @@ def app_overlap(events: DataFrame) -> DataFrame:
         .groupBy(F.col("a.app_name").alias("app_a"), F.col("b.app_name").alias("app_b"))
         .agg(
             F.sum("users").alias("shared_users"),
-            users_with(F.col("a.place") < F.col("b.place")).alias("a_first"),
-            users_with(F.col("b.place") < F.col("a.place")).alias("b_first"),
+            sum_if(F.col("a.place") < F.col("b.place"), "users").alias("a_first"),
+            sum_if(F.col("b.place") < F.col("a.place"), "users").alias("b_first"),
         )
     )
     same = F.col("app_a") == F.col("app_b")
@@ -140,8 +137,8 @@ def app_overlap(events: DataFrame) -> DataFrame:
 
 
 def engagement_ranking(events: DataFrame) -> DataFrame:
-    """All users ranked by falling events, ties by id, with decile and cumulative share of traffic."""
-    users = store(
+    """All users ranked by falling events, ties by id, with decile and cumulative share of events."""
+    per_user = (
         complete_rows(events, "user_id", "event_time")
         .groupBy("user_id")
         .agg(
@@ -150,11 +147,12 @@ def engagement_ranking(events: DataFrame) -> DataFrame:
             F.max("event_time").alias("last_seen"),
         )
     )
-    return rank_by_count(users, "events", F.shiftright("user_id", 16), "user_id").select(
+    users, overall = store_measured(per_user, users=F.count("*"), events=F.sum("events"))
+    return rank_by_count(users, "events", "user_id").select(
         *users.columns,
         F.col("rank").alias("user_rank"),
-        ceil_div(10 * F.col("rank"), F.col("all_rows")).cast("int").alias("decile"),
-        (F.col("cumulative") / F.col("all_counts")).alias("cumulative_share"),
+        ceil_div(10 * F.col("rank"), overall["users"]).cast("int").alias("decile"),
+        (F.col("cumulative") / overall["events"]).alias("cumulative_share"),
     )
 
 

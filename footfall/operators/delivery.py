@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import payloads
+from footfall.functions.counting import ceil_div
+from footfall.functions.frames import complete_rows
 from footfall.functions.times import micros, micros_between, utc_date
 from footfall.operators.periods import DEFAULT_SPAN
-from footfall.operators.ranking import ceil_div, order_statistics
-from footfall.operators.timeline import complete_rows, with_next
+from footfall.operators.quantiles import order_statistics
+from footfall.operators.timeline import Timeline
 from footfall.schemas import EVENT_COLUMNS
+from footfall.workspace import store
 
 RETRY_WINDOW = timedelta(seconds=10)
 
@@ -68,15 +71,23 @@ def offset_audit(messages: DataFrame) -> DataFrame:
 
 
 def payload_fields(requests: DataFrame) -> DataFrame:
-    """Each top-level key and JSON type that clients send, how often, and from when until when."""
-    members = payloads.explode_members(requests, F.col("body"))
+    """Each top-level key and JSON type that clients send, how often, and from when until when.
+
+    Requests are counted by the outline of their body, and each outline is parsed once.
+    """
+    outlines = requests.groupBy(payloads.outline(F.col("body")).alias("outline")).agg(
+        F.count("*").alias("requests"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+    )
     field, kind = F.col("key").alias("field_name"), payloads.json_type(F.col("raw"))
     return (
-        members.groupBy(field, kind.alias("json_type"))
+        payloads.explode_members(outlines, F.col("outline"))
+        .groupBy(field, kind.alias("json_type"))
         .agg(
-            F.count("*").alias("requests"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
+            F.sum("requests").alias("requests"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("is_declared", F.col("field_name").isin(*EVENT_COLUMNS))
     )
@@ -85,11 +96,9 @@ def payload_fields(requests: DataFrame) -> DataFrame:
 def retries(requests: DataFrame, within: timedelta = RETRY_WINDOW) -> DataFrame:
     """The requests that came `within` the given time of the previous one with the same body."""
     bodies = complete_rows(requests, "body").select(_digest("body"), "received_at", "request_id")
-    followed = with_next(bodies, "digest", "received_at", "request_id", within, width=30 * within)
-    return complete_rows(followed, "next_label").select(
-        F.col("next_label").alias("request_id"),
-        F.col("request_id").alias("previous_request_id"),
-        "gap_micros",
+    steps = Timeline(store(bodies), "digest", "received_at", "request_id").steps(within)
+    return complete_rows(steps, "previous").select(
+        "request_id", F.col("previous").alias("previous_request_id"), "gap_micros"
     )
 
 

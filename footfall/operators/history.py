@@ -2,12 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.counting import standing
+from footfall.functions.frames import complete_rows
 from footfall.functions.times import (
     MICROSECOND,
     floor_time,
+    interval,
     micros,
     micros_between,
     parse_time_argument,
@@ -15,8 +18,7 @@ from footfall.functions.times import (
     utc_date,
 )
 from footfall.operators.periods import DEFAULT_SPAN
-from footfall.operators.ranking import standing
-from footfall.operators.timeline import accumulate, complete_rows
+from footfall.operators.stretches import Stretches
 
 
 def with_processing_time(runs: DataFrame) -> DataFrame:
@@ -58,37 +60,68 @@ def trailing_counts_per_run(
 def enrich_as_of_event(events: DataFrame, span: timedelta = DEFAULT_SPAN) -> DataFrame:
     """Add `u_count` over the `span` up to each event, and `u_mp_ea` over all history up to it.
 
-    The count is a running balance, in which an event is entered at its time and taken out again
-    after the span. Votes only grow, so the leading action is the one with the best running total
-    reached so far. Neither needs a sliding frame, whose cost is quadratic for a busy user.
+    The count is the events so far less those that have expired. Votes only grow, so the leading
+    action is the one with the best running total reached so far. Neither needs a sliding frame,
+    whose cost is quadratic for a busy user, and the events are shuffled once.
+
+    Where a user's timeline is cut, an event may expire in a later stretch than its own. Such users
+    get a second row per event that takes it out of the count, and their stretches open with a row
+    per action that brings in its earlier votes.
     """
-    moments = (
-        complete_rows(events, "user_id", "event_time")
-        .groupBy("user_id", "event_time", "event_action")
-        .agg(F.count("*").alias("u_count"), F.count("event_action").alias("votes"))
+    key = ["user_id", "event_time"]
+    expiry = shift("event_time", span + MICROSECOND)
+    timed, is_cut = complete_rows(events, *key), F.col("stretch").isNotNull()
+    moments = timed.withColumn("event_time", F.explode(F.array("event_time", expiry)))
+    stretches = Stretches(moments, ["user_id"], ["event_time"])
+
+    vote = F.col("event_action").isNotNull().cast("long")
+    entries = timed.withColumns({"u_count": F.lit(1), "votes": vote, "is_event": F.lit(True)})
+    exits = timed.select("user_id", expiry.alias("event_time"), F.lit(-1).alias("u_count"))
+    ledger = stretches.place(entries).unionByName(
+        stretches.place(exits).where(is_cut), allowMissingColumns=True
     )
-    voted = accumulate(moments, ["user_id", "event_action"], "event_time", {"votes": F.sum})
-    entries = voted.select(
-        "user_id",
-        "event_time",
-        "u_count",
-        standing(F.col("votes"), "event_action").alias("leader"),
-        F.lit(True).alias("is_event"),
+
+    tallies = _stretch_tallies(ledger.where(is_cut))
+    metrics = {"u_count": F.sum, "leader": F.min}
+    totals = stretches.totals(tallies, metrics)
+    openings = tallies.select("user_id", "stretch", "event_action", F.col("earlier").alias("votes"))
+
+    by_action = Window.partitionBy("user_id", "stretch", "event_action").orderBy("event_time")
+    long_ago = f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL {interval(span + MICROSECOND)} PRECEDING"
+    expired = F.expr(f"count(*) OVER (PARTITION BY user_id, stretch ORDER BY event_time {long_ago})")
+    inside = (
+        ledger.where(~stretches.at_cut())
+        .unionByName(openings, allowMissingColumns=True)
+        .repartition("user_id", "stretch")
+        .withColumn("leader", _leader(F.sum("votes").over(by_action)))
+        .withColumn("expired", F.when(is_cut, 0).otherwise(expired))
+        .transform(stretches.running, metrics, totals)
+        .where("is_event")
+        .select(*events.columns, F.col("u_count") - F.col("expired"), "leader.label")
     )
-    exits = moments.select(
-        "user_id",
-        shift("event_time", span + MICROSECOND).alias("event_time"),
-        (-F.col("u_count")).alias("u_count"),
+    # Events on a cut have the totals of their stretch, so any number of them needs no shuffle.
+    untimed = F.col("user_id").isNull() | F.col("event_time").isNull()
+    through = F.when(~untimed, F.col("through"))
+    others = (
+        stretches.place(events)
+        .where(untimed | stretches.at_cut())
+        .join(totals, "stretch", "left")
+        .select(*events.columns, through["u_count"], through["leader"]["label"])
     )
-    ledger = entries.unionByName(exits, allowMissingColumns=True)
-    metrics = (
-        accumulate(ledger, ["user_id"], "event_time", {"u_count": F.sum, "leader": F.min})
-        .where("is_event")
-        .select("user_id", "slice", "event_time", "u_count", F.col("leader.label").alias("u_mp_ea"))
-        .distinct()
+    return inside.union(others).toDF(*events.columns, "u_count", "u_mp_ea")
+
+
+def _leader(votes: Column) -> Column:
+    return F.when(F.col("event_action").isNotNull(), standing(votes, "event_action"))
+
+
+def _stretch_tallies(ledger: DataFrame) -> DataFrame:
+    """Per stretch and action: the change of the count, the `earlier` votes and the final standing."""
+    tallies = ledger.groupBy("user_id", "stretch", "event_action").agg(
+        F.sum("u_count").alias("u_count"), F.sum("votes").alias("votes")
     )
-    enriched = events.join(metrics, ["user_id", "event_time"], "left")
-    return enriched.select(*events.columns, "u_count", "u_mp_ea")
+    so_far = F.sum("votes").over(Window.partitionBy("user_id", "event_action").orderBy("stretch"))
+    return tallies.withColumns({"earlier": so_far - F.col("votes"), "leader": _leader(so_far)})
 
 
 def top_action_periods(events: DataFrame) -> DataFrame:

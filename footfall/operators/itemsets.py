@@ -7,8 +7,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.frames import complete_rows
 from footfall.functions.times import utc_date
-from footfall.operators.timeline import complete_rows
 from footfall.session import shuffle_partitions
 from footfall.workspace import store, store_measured
 

@@ -2,51 +2,47 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.actions import PAYMENT, PROMOTION, PURCHASE_FUNNEL
-from footfall.functions.times import DAY, WEEK, floor_time, micros, micros_between
-from footfall.operators.timeline import (
-    SESSION_GAP,
-    SLICE_WIDTH,
-    accumulate,
-    complete_rows,
-    user_steps,
-)
+from footfall.functions.frames import complete_rows
+from footfall.functions.times import DAY, WEEK, micros, micros_between
+from footfall.operators.stretches import Stretches
+from footfall.operators.timeline import SESSION_GAP, user_steps
 
 
-def count_transitions(steps: DataFrame) -> DataFrame:
-    """Sum up `user_steps` of actions into `transitions` and total `seconds` per pair of actions.
+def transitions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """How often and how soon each action follows each other; a null `next_action` means leaving.
 
-    The copies of a step follow one another at once, and the last of them goes on to the next step.
+    Every step is first taken for a departure, which the step that follows it takes back.
     """
-    pairs = steps.groupBy("event_action", "next_label").agg(
-        F.count("*").alias("onward"),
-        F.sum(F.col("copies") - 1).alias("repeats"),
-        F.sum(F.col("gap_micros") / 1e6).alias("seconds"),
-    )
-    onward = F.struct(
-        F.col("next_label").alias("next_action"), F.col("onward").alias("transitions"), "seconds"
-    )
-    repeats = F.struct(
-        F.col("event_action").alias("next_action"),
-        F.col("repeats").alias("transitions"),
-        F.lit(0.0).alias("seconds"),
+    pairs = (
+        user_steps(events, "event_action", gap)
+        .groupBy("previous", "event_action")
+        .agg(
+            F.count("*").alias("steps"),
+            F.sum(F.col("copies") - 1).alias("repeats"),
+            F.sum(F.col("gap_micros") / 1e6).alias("seconds"),
+        )
     )
-    return (
-        pairs.select("event_action", F.inline(F.array(onward, repeats)))
-        .where(F.col("transitions") > 0)
+    nothing, count = F.lit(None), F.col("transitions")
+    entries = [
+        ("previous", "event_action", "steps", "seconds"),
+        ("event_action", "event_action", "repeats", F.lit(0.0)),
+        ("event_action", nothing, "steps", nothing),
+        ("previous", nothing, -F.col("steps"), nothing),
+    ]
+    totals = (
+        pairs.select(F.stack(F.lit(len(entries)), *chain(*entries)))
+        .toDF("event_action", "next_action", "transitions", "seconds")
         .groupBy("event_action", "next_action")
-        .agg(F.sum("transitions").alias("transitions"), F.sum("seconds").alias("seconds"))
+        .agg(F.sum(count).alias("transitions"), F.sum("seconds").alias("seconds"))
+        .where(F.col("event_action").isNotNull() & (count > 0))
     )
-
-
-def transitions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """How often and how soon each action follows each other; a null `next_action` means leaving."""
-    count = F.col("transitions")
-    return count_transitions(user_steps(events, "event_action", gap)).select(
+    return totals.select(
         "event_action",
         "next_action",
         "transitions",
@@ -60,49 +56,56 @@ def top_paths(
 ) -> DataFrame:
     """The most travelled sequences of `length` steps in a session; a step is a run of one action.
 
-    A path is a sequence of *turns*, where one action gives way to another. Most paths are complete
-    within a time slice. For the rest, only the turns at the edges of slices are sorted per user.
+    A path is a sequence of *turns*, where one action gives way to another. Where a timeline is cut,
+    the few turns at the edges of its stretches are put together to find the paths across the cuts.
     """
-    ahead = length - 2
+    behind = length - 2
     names = [f"step_{number}" for number in range(1, length + 1)]
-    in_slice = Window.partitionBy("user_id", "slice").orderBy("event_time", "event_action")
+    in_stretch = Window.partitionBy("user_id", "stretch").orderBy("event_time", "event_action")
     in_timeline = Window.partitionBy("user_id").orderBy("event_time", "event_action")
+    is_cut = F.col("stretch").isNotNull()
 
-    def path(window: Window) -> dict[str, Column]:
-        later = [F.lead("next_label", turn).over(window) for turn in range(1, ahead + 1)]
-        return dict(zip(names, [F.col("event_action"), F.col("next_label"), *later], strict=True))
+    def paths(turns: DataFrame, window: WindowSpec, wanted: Column) -> DataFrame:
+        earlier = [F.lag("previous", turn).over(window) for turn in range(behind, 0, -1)]
+        steps = dict(zip(names, [*earlier, F.col("previous"), F.col("event_action")], strict=True))
+        complete = complete_rows(turns.withColumns(steps).where(wanted), *names)
+        return complete.groupBy("user_id", "stretch", *names).count()
 
     steps = user_steps(events, "event_action", gap)
-    turns = steps.where(~F.equal_null("event_action", "next_label")).withColumns(
+    turns = steps.where(~F.equal_null("previous", "event_action")).withColumns(
         {
-            "near_start": F.row_number().over(in_slice) <= ahead,
-            "near_end": F.lead("event_time", ahead).over(in_slice).isNull(),
+            "near_start": F.row_number().over(in_stretch) <= behind,
+            "near_end": F.lead("event_time", behind).over(in_stretch).isNull(),
         }
     )
-    inside = turns.withColumns(path(in_slice)).where(~F.col("near_end"))
-    edges = turns.where(F.col("near_start") | F.col("near_end"))
-    across = edges.withColumns(path(in_timeline)).where("near_end")
+    near_start = F.col("near_start")
+    edges = turns.where(is_cut & (near_start | F.col("near_end")))
+    travelled = paths(turns, in_stretch, ~near_start).union(paths(edges, in_timeline, near_start))
 
+    # Only a user with cuts can have a path twice here, so all others are simply counted.
+    cut_user = F.when(is_cut, F.col("user_id"))
+    users = F.count_if(~is_cut) + F.count_distinct(cut_user)
     order = [F.desc("occurrences"), *names]
     return (
-        complete_rows(inside.unionByName(across), *names)
-        .groupBy(*names)
-        .agg(F.count("*").alias("occurrences"), F.count_distinct("user_id").alias("users"))
+        travelled.groupBy(*names)
+        .agg(F.sum("count").alias("occurrences"), users.alias("users"))
         .orderBy(*order)
         .limit(top)
         .select(F.row_number().over(Window.orderBy(*order)).alias("path_rank"), "*")
     )
 
 
-def _funnel_witnesses(hits: DataFrame, step_count: int) -> DataFrame:
-    """Keep, in each user's slice, only the few hits that the best chains would use.
+def _funnel_witnesses(hits: DataFrame, step_count: int, within: timedelta) -> DataFrame:
+    """Thin out the hits of users with cuts to the few that their best chains would use.
 
-    The part of a chain inside one slice can be swapped for the earliest or the latest way of taking
-    the same steps there, without making the chain longer. So only hits on those ways matter.
+    Stretches are divided further into pieces no longer than `within`. The part of a chain inside
+    one piece can be swapped for the earliest or the latest way of taking the same steps there,
+    without making the chain too long. So only hits on those ways matter.
     """
-    piece = Window.partitionBy("app_name", "user_id", "slice")
+    piece = Window.partitionBy("stretch", "piece")
     step, instant = F.col("step"), F.col("instant")
-    marked, marks = hits, []
+    marked = hits.distinct().withColumn("piece", instant - F.pmod(instant, micros(within) + 1))
+    marks = []
     for distance in range(step_count):
         columns = {}
         for first in range(1, step_count - distance + 1):
@@ -133,16 +136,18 @@ def funnel(
         .select(
             "app_name",
             "user_id",
-            floor_time("event_time", min(SLICE_WIDTH, within)).alias("slice"),
             F.unix_micros("event_time").alias("instant"),
             F.array_position(actions, F.col("event_action")).alias("step"),
         )
-        .distinct()
     )
+    hits = Stretches(hits, ["app_name", "user_id"], ["instant"]).place(hits)
+    is_cut = F.col("stretch").isNotNull()
+    hits = hits.where(~is_cut).union(_funnel_witnesses(hits.where(is_cut), len(steps), within))
+
     step, instant = F.col("step"), F.col("instant")
     before = Window.partitionBy("app_name", "user_id").orderBy(instant)
     before = before.rangeBetween(Window.unboundedPreceding, -1)
-    chains = _funnel_witnesses(hits, len(steps)).withColumn("began", F.when(step == 1, instant))
+    chains = hits.withColumn("began", F.when(step == 1, instant))
     for number in range(2, len(steps) + 1):
         began = F.max(F.when(step == number - 1, F.col("began"))).over(before)
         chains = chains.withColumn("began", F.when(step == number, began).otherwise(F.col("began")))
@@ -169,23 +174,23 @@ def last_touch(events: DataFrame, lookback: timedelta = WEEK) -> DataFrame:
     Payments that no promotion precedes go to a null category.
     """
     user, time, action = F.col("user_id"), F.col("event_time"), F.col("event_action")
-    placed = user.isNotNull() & time.isNotNull()
     paid = action == PAYMENT
-    touched = (action == PROMOTION) & placed & F.col("event_category").isNotNull()
+    placed = user.isNotNull() & time.isNotNull() & F.col("event_category").isNotNull()
+    touched = (action == PROMOTION) & placed
+    relevant = events.where(paid | touched)
+    stretches = Stretches(relevant, ["user_id"], ["event_time"])
     moments = (
-        events.where(paid | touched)
-        .groupBy(user, time)
+        stretches.place(relevant)
+        .groupBy(user, "stretch", time)
         .agg(
             F.count_if(paid).alias("payments"),
             F.sum(F.when(paid, F.col("event_value"))).alias("revenue"),
             F.min(F.when(touched, F.struct(time, "event_category"))).alias("touch"),
         )
     )
-    traced = accumulate(moments.where(placed), ["user_id"], "event_time", {"touch": F.max})
     recent = micros_between("touch.event_time", time) <= micros(lookback)
     return (
-        traced.drop("slice")
-        .unionByName(moments.where(~placed))
+        stretches.running(moments, {"touch": F.max})
         .where(F.col("payments") > 0)
         .groupBy(F.when(recent, F.col("touch.event_category")).alias("promo_category"))
         .agg(

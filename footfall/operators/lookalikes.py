@@ -12,8 +12,8 @@ from math import ceil, log, log10
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.frames import top_per_group
 from footfall.operators.affinity import distinct_visits
-from footfall.operators.ranking import top_per_group
 from footfall.session import shuffle_partitions
 from footfall.workspace import store, store_measured
 

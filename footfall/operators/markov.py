@@ -10,13 +10,11 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.actions import PAYMENT
-from footfall.operators.journeys import count_transitions
-from footfall.operators.sessions import number_sessions, session_pieces
-from footfall.operators.timeline import SESSION_GAP, complete_rows, user_steps
+from footfall.operators.timeline import SESSION_GAP, Timeline
 from footfall.workspace import store, store_measured
 
 # A chain of up to this many states is solved as one dense matrix of at most 8 MB.
@@ -37,40 +35,42 @@ def _link(source: Column | str, target: Column | str, value: Column, name: str)
 
 
 def _path_steps(events: DataFrame, goal: str, gap: timedelta) -> DataFrame:
-    """The `steps` between states in sessions cut at their first `goal`; a null target is a loss."""
-    used = complete_rows(events, "event_action")
-    moment = F.struct("event_time", "event_action")
-    first_goal = F.min(F.when(F.col("event_action") == goal, moment))
-    pieces = session_pieces(used, gap, F.min(moment).alias("entry"), first_goal.alias("cut"))
-    pieces = number_sessions(pieces, gap)
-    cut = F.min("cut").over(Window.partitionBy("user_id", "session_no"))
-    cuts = complete_rows(pieces.select("user_id", "slice", cut.alias("cut")), "cut")
-    on_paths = (
-        user_steps(used, "event_action", gap, width=gap)
-        .join(cuts, ["user_id", "slice"], "left")
-        .where(F.col("cut").isNull() | (moment < F.col("cut")))
-    )
+    """The `steps` between states in sessions that are cut short at their first `goal`.
+
+    Steps from an action to itself are left out, since they change no chance of ever getting anywhere.
+    """
+    timeline = Timeline(events, "user_id", "event_time", "event_action")
+    previous = F.col("previous")
+    turns = timeline.steps(gap).where(~previous.eqNullSafe(F.col("event_action")))
+    # A path is open from the start of a session until the turn away from its goal.
+    switch = F.struct("event_time", "event_action", previous.isNull().alias("opens"))
+    switched = turns.withColumn("switch", F.when(previous.isNull() | (previous == goal), switch))
+    on_paths = timeline.stretches.running(switched, {"switch": F.max}).where("switch.opens")
 
     def state(action: str) -> Column:
-        return F.when(F.col(action) == goal, _GOAL).otherwise(F.concat(F.lit(_ACTION), action))
+        named = F.coalesce(F.concat(F.lit(_ACTION), action), F.lit(_START))
+        return F.when(F.col(action) == goal, _GOAL).otherwise(named)
 
-    entering = pieces.where("opens").groupBy(F.lit(_START), state("entry.event_action")).count()
-    onward = count_transitions(on_paths)
-    onward = onward.select(state("event_action"), state("next_action"), "transitions")
-    return entering.union(onward).toDF(*_LINK, "steps")
+    counted = on_paths.groupBy("previous", "event_action").count()
+    return counted.select(state("previous"), state("event_action"), "count").toDF(*_LINK, "steps")
 
 
 def _chain(steps: DataFrame) -> DataFrame:
-    """Links with their `chance`, plus links of chance 0 whose way back is needed for the result."""
-    leaving = steps.groupBy("source").agg(F.sum("steps").alias("leaving"))
-    zero = F.lit(0.0)
-    links = F.array(
-        _link("source", "target", F.col("steps") / F.col("leaving"), "chance"),
+    """Links with their `chance`, plus links of chance 0 whose way back is needed for the result.
+
+    A state is left as often as it is entered, so whatever its links don't add up to is lost.
+    """
+    source, zero = F.col("source"), F.lit(0.0)
+    starts = steps.where(source == _START).select("source", "steps")
+    entries = steps.where(F.col("target") != _GOAL).select("target", "steps")
+    states = starts.union(entries).groupBy("source").agg(F.sum("steps").alias("leaving"))
+    taken = steps.join(states, "source").select(*_LINK, F.col("steps") / F.col("leaving"))
+    needed = F.array(
         _link("source", "source", zero, "chance"),
         _link("source", F.lit(_START), zero, "chance"),
         _link(F.lit(_GOAL), "source", zero, "chance"),
     )
-    listed = complete_rows(steps.join(leaving, "source").select(F.inline(links)), "target")
+    listed = states.select(F.inline(needed)).union(taken)
     return listed.groupBy(*_LINK).agg(F.sum("chance").alias("chance"))
 
 

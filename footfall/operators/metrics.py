@@ -7,13 +7,9 @@ with a third of all events costs no more than their number of different actions.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.counting import most_voted, null_if_zero
+from footfall.functions.frames import top_per_group
 from footfall.operators.periods import Period
-from footfall.operators.ranking import most_voted, top_per_group
-
-
-def null_if_zero(count: Column) -> Column:
-    """Published counts are null, not 0, where there was nothing to count."""
-    return F.when(count > 0, count)
 
 
 def event_counts(events: DataFrame, cumulative: Period, trailing: Period) -> DataFrame:

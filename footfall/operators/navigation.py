@@ -1,196 +1,92 @@
-"""The graph of users' moves between categories: importance, depth and areas of content.
-
-All three algorithms run as joins and aggregations, and store their state in the shared folder every
-few steps, so a lost executor repeats only those steps.
-"""
+"""The graph of users' moves between categories: importance, depth and areas of content."""
 
 from datetime import timedelta
-from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.timeline import SESSION_GAP, complete_rows, user_steps
+from footfall.functions.frames import complete_rows
+from footfall.operators import graphs
+from footfall.operators.timeline import SESSION_GAP, user_steps
 from footfall.workspace import store, store_measured
 
-# A category with more targets than this has its links split into shards for different tasks.
-LINKS_PER_SHARD = 100_000
-
-_STEPS_PER_STORE = 5
+# A category's node is its name after a prefix, so that none can be mistaken for the pool.
+_CATEGORY, _POOL = ">", "pool"
 
 
-def moves(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """A stored table of the `moves` from a category `node` to a different `target`.
+class Navigation:
+    """How users move between categories, as two stored tables.
 
-    Every category appears as a node: one that is never left for another has a null target.
+    `moves` counts the `moves` from a category `node` to a different `target` within a session.
+    `categories` has every `node` that was visited, with the number of moves `leaving` it.
     """
-    node, target = F.col("event_category"), F.col("next_label")
-    return store(
-        user_steps(events, "event_category", gap)
-        .groupBy(node.alias("node"), F.when(target != node, target).alias("target"))
-        .agg(F.count_if(target != node).alias("moves"))
-    )
 
-
-class _Graph:
-    """Nodes with their number of `shards`, and links keyed by node and shard."""
-
-    def __init__(self, moved: DataFrame, links_per_shard: int):
-        shards = F.ceil(F.count("target") / links_per_shard).cast("int")
-        nodes = moved.groupBy("node").agg(shards.alias("shards"), F.sum("moves").alias("leaving"))
-        self.nodes, measured = store_measured(nodes, size=F.count("*"))
-        self.size = measured["size"]
-        targets = self.nodes.select("node", "shards").toDF("target", "target_shards")
-        self.links = store(
-            moved.join(targets, "target")
-            .join(self.nodes, "node")
-            .select(
-                "node",
-                F.pmod(F.hash("target"), "shards").alias("shard"),
-                "target",
-                "target_shards",
-                (F.col("moves") / F.col("leaving")).alias("share"),
-            )
-        )
-
-    def walkers(self, nodes: DataFrame) -> DataFrame:
-        return nodes.select("node", "shards", F.lit(0).alias("steps"), F.lit(1.0).alias("mass"))
-
-    def advance(self, walkers: DataFrame) -> DataFrame:
-        """Send each walker along its node's links, leaving behind a trace that has no shards."""
-        stay = -1
-        spread = walkers.withColumn("shard", F.explode(F.sequence(F.lit(stay), F.col("shards") - 1)))
-        moved = F.col("target").isNotNull()
-        return (
-            spread.join(self.links, ["node", "shard"], "left")
-            .where(moved | (F.col("shard") == stay))
-            .select(
-                F.coalesce("target", "node").alias("node"),
-                F.coalesce("target_shards", F.lit(0)).alias("shards"),
-                (F.col("steps") + moved.cast("int")).alias("steps"),
-                (F.col("mass") * F.coalesce("share", F.lit(1.0))).alias("mass"),
-            )
+    def __init__(self, events: DataFrame, gap: timedelta = SESSION_GAP):
+        previous, category = F.col("previous"), F.col("event_category")
+        arrivals = store(
+            user_steps(events, "event_category", gap)
+            .groupBy(F.when(previous != category, previous).alias("node"), category.alias("target"))
+            .agg(F.count("*").alias("moves"))
         )
+        self.moves = complete_rows(arrivals, "node")
+        ends = self.moves.select("node", "moves").union(arrivals.select("target", F.lit(0)))
+        categories = ends.groupBy("node").agg(F.sum("moves").alias("leaving"))
+        self.categories, measured = store_measured(categories, size=F.count("*"))
+        self.size = measured["size"]
 
 
-def pagerank(
-    moved: DataFrame,
-    iterations: int = 20,
-    damping: float = 0.85,
-    links_per_shard: int = LINKS_PER_SHARD,
-) -> DataFrame:
+def pagerank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each category's weighted PageRank `score` after exactly that many iterations.
 
-    Whatever doesn't follow a link in an iteration is dealt out evenly, and has walked k steps by the
-    end if that was k iterations earlier. So the scores are a weighted sum of the traces of a single
-    walk from all nodes, and no iteration has to wait for a total over the graph.
+    Whatever doesn't follow a link is dealt out evenly, which normally takes a total over the graph
+    in every iteration. Here an extra node, the pool, holds that total: it deals to all categories,
+    and each link also pays into it the part that its target won't pass on along links.
     """
-    graph = _Graph(moved, links_per_shard)
-    walkers = graph.walkers(graph.nodes)
-    traces, totals = [walkers], [float(graph.size)]
-    while len(totals) <= iterations:
-        upcoming = range(len(totals), min(len(totals) + _STEPS_PER_STORE, iterations + 1))
-        for _ in upcoming:
-            advanced = graph.advance(walkers).groupBy("node", "shards", "steps")
-            walkers = advanced.agg(F.sum("mass").alias("mass"))
-        steps = F.col("steps")
-        sums = {f"after_{step}": F.sum(F.when(steps == step, F.col("mass"))) for step in upcoming}
-        trace, measured = store_measured(walkers.where(steps >= upcoming[0]), **sums)
-        traces.append(trace)
-        totals += [measured[name] for name in sums]
-        walkers = trace.where(F.col("shards") > 0)
-
-    weights: list[float] = []
-    for _ in range(iterations + 1):
-        carried = [damping * weight for weight in weights]
-        on_links = sum(weight * total for weight, total in zip(carried, totals[1:]))
-        weights = [(1 - on_links) / max(graph.size, 1), *carried]
-    return (
-        reduce(DataFrame.unionByName, traces)
-        .groupBy(F.col("node").alias("event_category"))
-        .agg(F.sum(F.col("mass") * F.lit(weights)[F.col("steps")]).alias("score"))
+    graph = Navigation(events)
+    node, target = (F.concat(F.lit(_CATEGORY), end).alias(end) for end in ("node", "target"))
+    followed = graph.moves.join(graph.categories, "node").select(
+        node, "target", (damping * F.col("moves") / F.col("leaving")).alias("weight")
     )
+    dealt = graph.categories.select(F.lit(_POOL), "node", F.lit(1 / max(graph.size, 1)))
+    unlinked = F.when(F.col("leaving") > 0, 1 - damping).otherwise(1.0)
+    shares = graph.categories.select(F.col("node").alias("target"), unlinked.alias("unlinked"))
+    both = F.stack(F.lit(2), target, "weight", F.lit(_POOL), F.col("weight") * F.col("unlinked"))
+    links = (
+        followed.union(dealt)
+        .join(shares, "target")
+        .select("node", both.alias("target", "weight"))
+        .groupBy("node", "target")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    # The first step deals out the even start.
+    scores = graphs.walk(links, _POOL, iterations + 1).where(F.col("node") != _POOL)
+    name = F.substr("node", F.lit(len(_CATEGORY) + 1))
+    return scores.select(name.alias("event_category"), F.col("value").alias("score"))
 
 
-def distances(
-    moved: DataFrame, roots: DataFrame, links_per_shard: int = LINKS_PER_SHARD
-) -> DataFrame:
-    """The least number of moves, `depth`, from any `node` of `roots` to each node that they reach."""
-    graph = _Graph(moved, links_per_shard)
-    walkers = graph.walkers(graph.nodes.join(roots, "node", "left_semi"))
-    while True:
-        for _ in range(_STEPS_PER_STORE):
-            # A trace has no shards, so the minimum also stops walkers at nodes reached before.
-            least = [F.min(name).alias(name) for name in ("shards", "steps", "mass")]
-            walkers = graph.advance(walkers).groupBy("node").agg(*least)
-        walkers, measured = store_measured(walkers, moving=F.count_if(F.col("shards") > 0))
-        if not measured["moving"]:
-            return walkers.select("node", F.col("steps").alias("depth"))
-
-
-def click_depth(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each category's `users`, and its `depth` from the one with most users; null if unreachable."""
+def click_depth(events: DataFrame) -> DataFrame:
+    """Each category's `users`, and its `depth` from the one with most; null if it can't be reached."""
     audiences = store(
         complete_rows(events, "user_id", "event_time", "event_category")
         .groupBy(F.col("event_category").alias("node"))
         .agg(F.count_distinct("user_id").alias("users"))
     )
     root = audiences.orderBy(F.desc("users"), "node").limit(1)
-    depths = distances(moves(events, gap), root)
+    depths = graphs.distances(Navigation(events).moves, root)
     return audiences.join(depths, "node", "left").withColumnRenamed("node", "event_category")
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """A `label` for each `node` of the undirected links, equal exactly where nodes are connected.
-
-    Every node merges into whichever of itself and its neighbours hashes lowest. With a new hash for
-    each pass, even a long chain shrinks by a constant factor per pass.
-    """
-    labels = []
-    for seed in count():
-        ends = F.array("node", "target")
-        lowest = F.least(
-            *(
-                F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("label"))
-                for end in ("node", "target")
-            )
-        )
-        merged = store(
-            links.select(lowest.alias("lowest"), F.explode(ends).alias("node"))
-            .groupBy("node")
-            .agg(F.min("lowest")["label"].alias("label"))
-        )
-        labels.append(merged)
-        relabelled = links.join(merged, "node").join(merged.toDF("target", "other"), "target")
-        remaining = relabelled.where(F.col("label") != F.col("other")).select(
-            F.least("label", "other").alias("node"), F.greatest("label", "other").alias("target")
-        )
-        links, measured = store_measured(remaining.distinct(), links=F.count("*"))
-        if not measured["links"]:
-            break
-
-    def compose(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        chained = earlier.join(later.toDF("label", "final"), "label", "left")
-        return chained.select("node", F.coalesce("final", "label").alias("label"))
-
-    return reduce(compose, reversed(labels))
-
-
-def clusters(moved: DataFrame, min_moves: int = 2, min_share: float = 0.2) -> DataFrame:
+def clusters(events: DataFrame, min_moves: int = 2, min_share: float = 0.2) -> DataFrame:
     """Each category's cluster under strong links, named by its lowest member.
 
     A link is strong if it has `min_moves` moves and `min_share` of all that leave its source.
     """
-    nodes = store(moved.groupBy("node").agg(F.sum("moves").alias("leaving")))
-    frequent = complete_rows(moved, "target").where(F.col("moves") >= min_moves)
-    strong = frequent.join(nodes, "node").where(F.try_divide("moves", "leaving") >= min_share)
-    members = store(
-        nodes.join(_components(strong.select("node", "target")), "node", "left").select(
-            F.col("node").alias("event_category"), F.coalesce("label", "node").alias("label")
-        )
-    )
-    named = members.groupBy("label").agg(
-        F.min("event_category").alias("cluster_name"), F.count("*").alias("cluster_size")
+    graph = Navigation(events)
+    frequent = graph.moves.where(F.col("moves") >= min_moves).join(graph.categories, "node")
+    labels = graphs.components(frequent.where(F.try_divide("moves", "leaving") >= min_share))
+    named = labels.groupBy("label").agg(F.min("node").alias("name"), F.count("*").alias("size"))
+    return graph.categories.join(labels.join(store(named), "label"), "node", "left").select(
+        F.col("node").alias("event_category"),
+        F.coalesce("name", "node").alias("cluster_name"),
+        F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )
-    return members.join(store(named), "label").drop("label")

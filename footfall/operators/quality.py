@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampType
 
+from footfall.functions.counting import standing
+from footfall.functions.frames import complete_rows
 from footfall.functions.times import (
     HOUR,
     floor_time,
@@ -18,8 +20,6 @@ from footfall.functions.times import (
     utc_week,
 )
 from footfall.operators.periods import DEFAULT_SPAN
-from footfall.operators.ranking import standing
-from footfall.operators.timeline import complete_rows
 from footfall.schemas import EVENT, REQUIRED_COLUMNS
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.frames import complete_rows, join_null_safe, top_per_group
 from footfall.functions.times import utc_date
-from footfall.operators.ranking import exact_median, join_null_safe, top_per_group
-from footfall.operators.timeline import complete_rows
+from footfall.operators.quantiles import exact_median
 
 
 def segment_report(snapshot: DataFrame) -> DataFrame:

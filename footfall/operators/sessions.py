@@ -6,20 +6,21 @@ busiest user costs one row per slice however many events they send.
 """
 
 from datetime import timedelta
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import floor_time, micros, micros_between, utc_date
-from footfall.operators.ranking import exact_median
-from footfall.operators.timeline import SESSION_GAP, complete_rows
+from footfall.functions.counting import most_voted
+from footfall.functions.frames import complete_rows
+from footfall.functions.times import DAY, floor_time, micros, micros_between, shift, utc_date
+from footfall.operators.quantiles import exact_median
+from footfall.operators.stretches import Stretches
+from footfall.operators.timeline import SESSION_GAP
 from footfall.workspace import store
 
 PRESENCE = timedelta(minutes=5)
 
-# Presence is added up separately in blocks of this width, which divides a day.
-_BLOCK = timedelta(minutes=30)
-
 
 def session_pieces(events: DataFrame, gap: timedelta = SESSION_GAP, *more: Column) -> DataFrame:
     """Per user and `slice`: `session_start`, `session_end`, `events` and any `more` aggregates."""
@@ -82,50 +83,52 @@ def daily_metrics(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     return totals.join(medians.select("session_date", seconds), "session_date")
 
 
-def _stays(events: DataFrame, presence: timedelta) -> DataFrame:
-    """Disjoint spans `[arrives, leaves)`, in epoch microseconds, in which a user is in an app."""
-    instant = F.unix_micros("event_time")
-    # Slices are also cut at block starts, so a stay begins in every block that holds an event.
-    piece = F.greatest(floor_time("event_time", presence), floor_time("event_time", _BLOCK))
+def _comings_and_goings(events: DataFrame, presence: timedelta) -> DataFrame:
+    """Per app and `instant`, the `change` in the number of users present.
+
+    The midnight of every date with an event is among the instants, marked as one that `opens` it.
+    """
+    # A piece of a user's events lies within one date, and is too short to be left in between.
+    piece = F.greatest(floor_time("event_time", presence), floor_time("event_time", DAY))
     pieces = (
         complete_rows(events, "user_id", "app_name", "event_time")
-        .groupBy("app_name", "user_id", piece)
-        .agg(F.min(instant).alias("arrives"), F.max(instant).alias("last"))
+        .groupBy("user_id", "app_name", piece)
+        .agg(F.min("event_time").alias("comes"), shift(F.max("event_time"), presence).alias("goes"))
+    )
+    comes, goes = F.col("comes"), F.col("goes")
+    in_order = Window.partitionBy("user_id", "app_name").orderBy(comes)
+    was_there = F.lag(goes).over(in_order) >= comes
+    stays_on = F.lead(comes).over(in_order) <= goes
+    linked = pieces.withColumns({"was_there": was_there, "stays_on": stays_on})
+    entries = [
+        (comes, F.when(F.col("was_there"), 0).otherwise(1), F.lit(False)),
+        (goes, F.when(F.col("stays_on"), 0).otherwise(-1), F.lit(False)),
+        (floor_time(comes, DAY), F.lit(0), F.lit(True)),
+    ]
+    stacked = F.stack(F.lit(len(entries)), *chain(*entries)).alias("instant", "change", "opens")
+    return (
+        linked.select("app_name", stacked)
+        .where((F.col("change") != 0) | F.col("opens"))
+        .groupBy("app_name", "instant")
+        .agg(F.sum("change").alias("change"), F.max("opens").alias("opens"))
     )
-    following = F.lead("arrives").over(Window.partitionBy("app_name", "user_id").orderBy("arrives"))
-    leaves = F.least(F.col("last") + micros(presence), following)
-    return pieces.select("app_name", "arrives", leaves.alias("leaves"))
 
 
 def peak_concurrency(events: DataFrame, presence: timedelta = PRESENCE) -> DataFrame:
     """Per app and date, the most users present at once and the earliest instant with that many.
 
-    A user is present from each of their events until `presence` later. Stays are cut at the edges
-    of time blocks, so that every block can sweep its arrivals and departures on its own.
+    A user is present from each of their events until just before `presence` later.
     """
-    width, arrives, block = micros(_BLOCK), F.col("arrives"), F.col("block")
-    blocks = F.sequence(arrives - F.pmod(arrives, F.lit(width)), F.col("leaves") - 1, F.lit(width))
-    ends = F.array(
-        F.struct(F.greatest(arrives, block).alias("instant"), F.lit(1).alias("change")),
-        F.struct(F.col("leaves").alias("instant"), F.lit(-1).alias("change")),
-    )
-    changes = (
-        _stays(events, presence)
-        .withColumn("block", F.explode(blocks))
-        .select("app_name", "block", (arrives >= block).alias("has_event"), F.inline(ends))
-        .where(F.col("instant") < block + width)
-    )
-    present = F.sum("change").over(Window.partitionBy("app_name", "block").orderBy("instant"))
-    peak = F.min(F.struct((-F.col("present")).alias("deficit"), "instant"))
+    changes = store(_comings_and_goings(events, presence)).withColumnRenamed("change", "present")
+    stretches = Stretches(changes, ["app_name"], ["instant"])
     return (
-        changes.withColumn("present", present)
-        .groupBy("app_name", utc_date(F.timestamp_micros(block)).alias("event_date"))
-        .agg(peak.alias("peak"), F.max("has_event").alias("has_event"))
-        .where("has_event")
-        .select(
-            "app_name",
-            "event_date",
-            (-F.col("peak.deficit")).alias("peak_users"),
-            F.timestamp_micros("peak.instant").alias("peak_at"),
+        stretches.running(stretches.place(changes), {"present": F.sum})
+        .groupBy("app_name", utc_date("instant").alias("event_date"))
+        .agg(
+            F.max("present").alias("peak_users"),
+            most_voted("instant", "present").alias("peak_at"),
+            F.max("opens").alias("has_event"),
         )
+        .where("has_event")
+        .drop("has_event")
     )

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.frames import complete_rows
 from footfall.functions.times import utc_date
-from footfall.operators.timeline import complete_rows
 
 # 2**15 HyperLogLog registers: a standard error of 0.6% in at most 32 KB.
 _REGISTER_BITS = 15

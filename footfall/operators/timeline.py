@@ -1,95 +1,42 @@
-"""Ordered operations along a key's timeline that stay parallel when one key is very busy.
+"""Each row with the one before it on its key's timeline, in one shuffle however busy a key is."""
 
-A window partitioned by user puts the id shared by signed-out visitors in a single task. Windows here
-are partitioned by key and *time slice* instead, and each slice is sent the one row that it needs to
-know about its neighbours. The results are those of the plain window. Times must not be null.
-"""
-
-from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import HOUR, floor_time, micros, micros_between, shift
+from footfall.functions.frames import complete_rows
+from footfall.functions.times import micros, micros_between
+from footfall.operators.stretches import Stretches
 
 SESSION_GAP = timedelta(minutes=30)
-SLICE_WIDTH = HOUR
-
-
-def complete_rows(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which none of `columns` is null, tested in a way that reaches the scan."""
-    for column in columns:
-        rows = rows.where(F.col(column).isNotNull())
-    return rows
-
-
-def with_next(
-    rows: DataFrame,
-    key: str,
-    time: str,
-    label: str,
-    within: timedelta,
-    width: timedelta = SLICE_WIDTH,
-) -> DataFrame:
-    """Add `slice`, and `next_label` and `gap_micros` of the key's next row by time, then label.
-
-    Both are null if no row follows `within` the given time.
-    """
-    width = max(width, within)
-    sliced = rows.withColumn("slice", floor_time(time, width))
-    openers = (
-        sliced.where(micros_between("slice", time) < micros(within))
-        .groupBy(key, "slice")
-        .agg(F.min(F.struct(time, label)).alias("opener"))
-        .select(key, shift("slice", -width).alias("slice"), "opener.*")
-    )
-    in_order = Window.partitionBy(key, "slice").orderBy(time, label)
-    followed = sliced.unionByName(openers, allowMissingColumns=True).withColumns(
-        {"next_time": F.lead(time).over(in_order), "next_label": F.lead(label).over(in_order)}
-    )
-    gap = micros_between(time, "next_time")
-    return followed.where(micros_between("slice", time) < micros(width)).select(
-        *sliced.columns,
-        F.when(gap <= micros(within), F.col("next_label")).alias("next_label"),
-        F.when(gap <= micros(within), gap).alias("gap_micros"),
-    )
-
 
-def user_steps(
-    events: DataFrame, label: str, gap: timedelta = SESSION_GAP, width: timedelta = SLICE_WIDTH
-) -> DataFrame:
-    """Each distinct user, time and label, with its number of `copies` and what `with_next` adds.
 
-    Copies are merged first, because no slicing of time can split them.
-    """
-    columns = ("user_id", "event_time", label)
-    steps = complete_rows(events, *columns).groupBy(*columns).agg(F.count("*").alias("copies"))
-    return with_next(steps, *columns, within=gap, width=width)
+class Timeline:
+    """The rows that have a key, a time and a label, in each key's order by time and then label."""
 
+    def __init__(self, rows: DataFrame, key: str, time: str, label: str):
+        self._time, self._label = time, label
+        self._rows = complete_rows(rows.select(key, time, label), key, time, label)
+        self.stretches = Stretches(self._rows, [key], [time, label])
 
-def accumulate(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    aggregates: Mapping[str, Callable[[str], Column]],
-    width: timedelta = SLICE_WIDTH,
-) -> DataFrame:
-    """Add `slice`, and replace each named column by its aggregate over the key's rows so far.
+    def steps(self, within: timedelta) -> DataFrame:
+        """The rows with the `previous` label and the `gap_micros` since; null unless `within` that.
 
-    "So far" includes every row at the same time. An aggregate must give the same result over
-    partial results, as sum, min and max do: each slice opens with a row for all earlier slices.
-    """
+        Identical rows may be merged into one, which then has their number as `copies`. The result
+        is partitioned by key and `stretch`, so further windows on those need no shuffle.
+        """
+        stretches = self.stretches
+        placed = stretches.place(self._rows)
+        single = placed.where(~stretches.at_cut()).withColumn("copies", F.lit(1))
+        merged = placed.where(stretches.at_cut()).groupBy(placed.columns).count()
+        gap = micros_between(stretches.lag(self._time), self._time)
+        added = {"previous": stretches.lag(self._label), "gap_micros": gap}
+        close = F.col("gap_micros") <= micros(within)
+        steps = single.union(merged).withColumns(added)
+        return steps.withColumns({name: F.when(close, F.col(name)) for name in added})
 
-    def running(window: Window) -> dict[str, Column]:
-        return {name: aggregate(name).over(window) for name, aggregate in aggregates.items()}
 
-    sliced = rows.withColumn("slice", floor_time(time, width))
-    totals = sliced.groupBy(*keys, "slice").agg(
-        *(aggregate(name).alias(name) for name, aggregate in aggregates.items())
-    )
-    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    openings = totals.withColumns(running(earlier)).dropna("all", subset=list(aggregates))
-    so_far = Window.partitionBy(*keys, "slice").orderBy(F.asc_nulls_first(time))
-    opened = sliced.unionByName(openings, allowMissingColumns=True)
-    return opened.withColumns(running(so_far)).where(F.col(time).isNotNull())
+def user_steps(events: DataFrame, label: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The steps of a label along each user's events; `previous` is null where a session opens."""
+    return Timeline(events, "user_id", "event_time", label).steps(gap)

@@ -28,12 +28,12 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importance of each category in the users' navigation."""
-    return navigation.pagerank(navigation.moves(read_table(spark, data_dir, "event_lake")))
+    return navigation.pagerank(read_table(spark, data_dir, "event_lake"))
 
 
 def category_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas of content that strong flows of navigation tie together."""
-    return navigation.clusters(navigation.moves(read_table(spark, data_dir, "event_lake")))
+    return navigation.clusters(read_table(spark, data_dir, "event_lake"))
 
 
 def category_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.frames import join_null_safe
 from footfall.functions.times import DAY, utc_date
 from footfall.jobs import maintenance
 from footfall.jobs.profiles import ProfileStore
 from footfall.jobs.retention import RETENTION_DAYS, Archive
-from footfall.operators.ranking import join_null_safe
 from footfall.schemas import DISTINCT_LAKE, EVENT_COLUMNS
 from footfall.sources.files import OwnFolder
 from footfall.sources.lake import folder_name, read_lake, write_lake

@@ -2,12 +2,17 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import SparkSession
 
 # Parquet keeps no statistics for Spark's default INT96 times, so time filters could skip nothing.
 MICROSECOND_PARQUET = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# The setting that says how few rows are still worth a task of their own, and its default.
+MIN_TASK_ROWS = "spark.footfall.minTaskRows"
+_DEFAULT_MIN_TASK_ROWS = "50000"
+
 
 def build_session(
     app_name: str = "footfall", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -42,3 +47,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def rows_per_task(spark: SparkSession, total: int) -> int:
+    """The most rows of `total` that one group may bring to a task: half a task's fair share."""
+    least = int(spark.conf.get(MIN_TASK_ROWS, _DEFAULT_MIN_TASK_ROWS))
+    return max(least, ceil(total / (2 * shuffle_partitions(spark))))
+
+
+def task_count(spark: SparkSession, total: int) -> int:
+    """The number of tasks that `total` rows are worth, up to the session's shuffle partitions."""
+    return min(max(total // rows_per_task(spark, total), 1), shuffle_partitions(spark))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.functions.frames import complete_rows
 from footfall.functions.times import MINUTE, floor_time
-from footfall.operators.timeline import complete_rows
 from footfall.sources import files
 from footfall.sources.incremental import TallyTable, UpsertTable
-from footfall.streaming.batches import TouchedTime, cached
+from footfall.streaming.batches import TouchedTime
 from footfall.streaming.running import EVERY_MINUTE, Trigger, start_batches
+from footfall.workspace import cached
 
 EVENTS_PER_MINUTE = 20
 

@@ -4,8 +4,6 @@ Spark's state store can only forget by watermark, which drops late events. These
 state in Parquet instead, and each batch reads back only the stretches of time that it touches.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -44,12 +42,3 @@ class TouchedTime:
             for first, last in self.spans
         ]
         return reduce(or_, tests, F.lit(False))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows for several uses, so that its source is read once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.jobs.maintenance import merge_events
 from footfall.schemas import EVENT_COLUMNS
-from footfall.streaming.batches import cached
 from footfall.streaming.running import EVERY_MINUTE, Trigger, start_batches
+from footfall.workspace import cached
 
 
 def start_deduplication(

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.functions.counting import null_if_zero
+from footfall.functions.frames import complete_rows
 from footfall.functions.times import HOUR, interval
 from footfall.operators.enrichment import StoredMetrics
-from footfall.operators.metrics import null_if_zero
 from footfall.operators.periods import DEFAULT_SPAN
-from footfall.operators.timeline import complete_rows
 from footfall.sources.incremental import UpsertTable
 from footfall.streaming.running import EVERY_MINUTE, Trigger, start_appending, start_batches
 

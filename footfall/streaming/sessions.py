@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.operators.sessions import number_sessions, session_pieces
 from footfall.operators.timeline import SESSION_GAP
 from footfall.sources.incremental import UpsertTable
-from footfall.streaming.batches import TouchedTime, cached
+from footfall.streaming.batches import TouchedTime
 from footfall.streaming.running import EVERY_MINUTE, Trigger, start_batches
+from footfall.workspace import cached
 
 
 def session_table(spark: SparkSession, path: str) -> UpsertTable:

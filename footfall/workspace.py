@@ -5,13 +5,19 @@ tasks that it was running.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from footfall.session import settings
 from footfall.sources import files
 from footfall.sources.files import OwnFolder
 
+# By default Spark leaves a skewed join whole if splitting it would cost a later shuffle.
+_SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 _scratch_folders: list[OwnFolder] = []
 
 
@@ -47,14 +53,26 @@ def store(rows: DataFrame) -> DataFrame:
     This cuts the lineage and gives Spark the true size to choose a join by. It also lets adaptive
     execution split a skewed join, which it can't do when one side is a fresh aggregate.
     """
-    path = scratch_folder(rows.sparkSession, "step").path("rows")
-    files.write_parquet(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step").path("rows")
+    with settings(spark, _SPLIT_SKEWED_JOINS):
+        files.write_parquet(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def store_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, float]]:
-    """Like `store`, also returning the named sums or counts, computed in the same pass; 0 if empty."""
+def store_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Like `store`, also returning the named aggregates of the rows; each is 0 if there are none."""
     observation = Observation()
-    stored = store(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
+    named = [total.alias(name) for name, total in totals.items()]
+    stored = store(rows.observe(observation, *named))
     measured = observation.get
     return stored, {name: measured.get(name) or 0 for name in totals}
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
