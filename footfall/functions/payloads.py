@@ -5,7 +5,7 @@ string column can't tell `7` from `"7"`. So members are first read as *raw value
 its opening quote, any other value is its JSON text, and a null or an absent key is null.
 
 Nearly all payloads are *plain*: flat objects of integers, nulls and strings without escapes. One
-pattern reads those in half the time of `from_json`, which is left with the rest.
+pattern reads those, and only the rest pay for the edits that make `from_json` strict.
 """
 
 import re
@@ -24,7 +24,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _INTEGER = "-?[0-9]+"
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
-_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+# Bytes that aren't UTF-8 reach a pattern as U+FFFD.
+_PLAIN_TEXT = r'[^"\\\x00-\x1f\ufffd]*+'
 _PLAIN_RAW = rf'"{_PLAIN_TEXT}(?=")|(?:null|0|-?[1-9][0-9]*+)(?!")'
 
 
@@ -34,7 +35,7 @@ def _framed(text: Column, object_type: str) -> Column:
     Every string, keys included, gets a quote as its first character. The marker's key has none, so
     no payload can imitate it.
     """
-    quoted = F.regexp_replace(text, f'"{_STRING_REST}', r'"\\"$1')
+    quoted = F.regexp_replace(F.try_validate_utf8(text), f'"{_STRING_REST}', r'"\\"$1')
     framed = F.concat(F.lit("["), quoted, F.lit(f',{{"{_END_KEY}":""}}]'))
     return F.from_json(framed, f"array<{object_type}>", _STRICT)
 
@@ -58,7 +59,6 @@ def with_payload(rows: DataFrame, text: Column, keys: Sequence[str]) -> DataFram
 
     Keys are case-sensitive, and of a repeated key the last value counts.
     """
-    text = F.try_validate_utf8(text)
     is_plain = F.get("plain", len(keys)) == "}"
     names = [_QUOTE + key for key in keys] + [_END_KEY]
     object_type = f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
@@ -93,7 +93,7 @@ def outline(text: Column) -> Column:
 
 def explode_members(rows: DataFrame, text: Column) -> DataFrame:
     """One row per distinct top-level `key` of each JSON object, with its last `raw` value."""
-    framed = _framed(F.try_validate_utf8(text), "map<string, string>")
+    framed = _framed(text, "map<string, string>")
     parsed = with_costly_column(rows, "framed", framed).withColumn("members", _unframed("framed"))
     keys = F.map_keys("members")
     repeats = F.size(F.array_distinct(keys)) < F.size(keys)
@@ -120,10 +120,6 @@ def json_type(raw: Column) -> Column:
     )
 
 
-def is_nested(raw: Column) -> Column:
-    return raw.startswith("{") | raw.startswith("[")
-
-
 def is_integer(raw: Column) -> Column:
     """Whether the value is an unquoted whole number of any size."""
     return matches(raw, _INTEGER)
@@ -134,13 +130,22 @@ def as_text(raw: Column) -> Column:
     return F.coalesce(_unquoted(raw), F.regexp_replace(raw, rf'"\\"{_STRING_REST}', '"$1'))
 
 
-def as_int(raw: Column, allow_quoted: bool = False) -> Column:
-    """A signed 32-bit integer written as digits; null for any other value."""
-    if allow_quoted:
-        raw = F.when(matches(raw, f"{_QUOTE}?{_INTEGER}"), F.ltrim(raw, F.lit(_QUOTE)))
+def as_scalar_text(raw: Column) -> Column:
+    """A string unchanged, and a number or boolean as its JSON text; null for a nested value."""
+    return F.coalesce(_unquoted(raw), F.when(~raw.startswith("{") & ~raw.startswith("["), raw))
+
+
+def as_int(raw: Column) -> Column:
+    """An unquoted signed 32-bit integer without a fraction; null for any other value."""
     return raw.try_cast("int")
 
 
+def as_digits(raw: Column) -> Column:
+    """Like `as_int`, but the digits may be in quotes."""
+    quoted = F.when(matches(raw, _QUOTE + _INTEGER), F.substr(raw, F.lit(2)))
+    return as_int(F.when(raw.startswith(_QUOTE), quoted).otherwise(raw))
+
+
 def as_time(raw: Column) -> Column:
     """An ISO 8601 string or unquoted epoch seconds; null for any other value."""
     epoch = from_epoch_seconds(raw.try_cast("long"))

@@ -8,26 +8,30 @@ from footfall.operators.requests import accepted_events, check_requests, refused
 from footfall.schemas import REQUEST
 from footfall.sources import files
 from footfall.sources.lake import read_events
-from footfall.sources.tables import read_folder
+from footfall.sources.tables import read_folder, spread
 from footfall.sources.topics import Topic
+from footfall.workspace import cached
 
 
 def collect(spark: SparkSession, source: str, topic: Topic, quarantine: str, token: str) -> int:
     """Publish the valid requests of a request log, and append the others to `quarantine`.
 
-    Returns the number of accepted requests.
+    Returns the number of accepted requests. Each body is parsed once: what is kept between the two
+    writes is the typed event of an accepted request, and the body only of a refused one.
     """
-    checked = check_requests(read_folder(spark, source, REQUEST), token)
-    tally = Observation()
-    counted = checked.observe(tally, F.count_if(F.col("reason").isNull()).alias("accepted"))
-    files.write_parquet(refused_requests(counted), quarantine, "append")
-    topic.publish(encode_events(accepted_events(checked)))
-    return tally.get["accepted"]
+    files.require_apart(spark, source, quarantine)
+    checked = check_requests(spread(read_folder(spark, source, REQUEST), source), token)
+    refused = F.col("reason").isNotNull()
+    with cached(checked.withColumn("body", F.when(refused, F.col("body")))) as judged:
+        files.write_parquet(refused_requests(judged), quarantine, "append")
+        published = Observation()
+        topic.publish(encode_events(accepted_events(judged)).observe(published, F.count("*")))
+    return sum(published.get.values())
 
 
 def republish(spark: SparkSession, lake: str, topic: Topic) -> None:
     """Publish every stored event again as it is, to feed a new consumer the whole history."""
-    topic.publish(encode_events(read_events(spark, lake)))
+    topic.publish(encode_events(spread(read_events(spark, lake), lake)))
 
 
 def store_dead_letters(spark: SparkSession, topic: Topic, target: str) -> None:

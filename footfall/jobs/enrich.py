@@ -48,8 +48,13 @@ class Inspection:
     preview: DataFrame
 
 
-def inspect(spark: SparkSession, path: str, preview_rows: int = PREVIEW_ROWS) -> Inspection:
-    """Describe a snapshot from its stored files alone, trusting no declared schema."""
+def inspect(
+    spark: SparkSession, path: str, preview_rows: int = PREVIEW_ROWS, newest: bool = False
+) -> Inspection:
+    """Describe a snapshot from its stored files alone, trusting no declared schema.
+
+    The preview holds any rows, or the `newest` ones at the price of a full scan.
+    """
     snapshot = spark.read.parquet(path)
     described = [
         F.struct(
@@ -62,7 +67,8 @@ def inspect(spark: SparkSession, path: str, preview_rows: int = PREVIEW_ROWS) ->
     ]
     counted = snapshot.agg(F.count("*").alias("row_count"))
     columns = counted.select(F.inline(F.array(*described)), "row_count")
-    return Inspection(columns, snapshot.limit(preview_rows))
+    preview = newest_rows(snapshot, preview_rows) if newest else snapshot.limit(preview_rows)
+    return Inspection(columns, preview)
 
 
 def newest_rows(snapshot: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.actions import ACCOUNT_DELETION
 from footfall.functions.counting import ceil_div
 from footfall.functions.frames import complete_rows, join_null_safe
-from footfall.schemas import EVENT_COLUMNS
+from footfall.schemas import EVENT_COLUMNS, LAKE
 from footfall.sources import files
 from footfall.sources.lake import (
     ROWS_PER_FILE,
@@ -84,7 +84,8 @@ def compact(spark: SparkSession, lake: str, rows_per_file: int = ROWS_PER_FILE)
     if days:
         placed = join_null_safe(rows.where(on_dates(days)), sizes, ["event_date", "file"])
         file_no = ceil_div(F.col("earlier") + F.col("place") + 1, rows_per_file)
-        replace_dates(placed.withColumn("file_no", file_no), lake, days, rows_per_file)
+        numbered = placed.select(*LAKE.fieldNames(), file_no.alias("file_no"))
+        replace_dates(numbered, lake, days, rows_per_file)
     return days
 
 
@@ -98,9 +99,8 @@ def erase_users(users: DataFrame, lake: str) -> list[LakeDate]:
     spark = users.sparkSession
     open_for_writing(spark, lake)
     erased = store(complete_rows(users.select("user_id"), "user_id").distinct())
-    rows = with_file(read_lake(spark, lake))
+    rows = read_lake(spark, lake)
     days = dates_of(rows.join(erased, "user_id", "semi"))
     if days:
-        kept = rows.where(on_dates(days)).join(erased, "user_id", "anti")
-        replace_dates(kept.withColumn("file_no", F.xxhash64("file")), lake, days)
+        replace_dates(rows.where(on_dates(days)).join(erased, "user_id", "anti"), lake, days)
     return days

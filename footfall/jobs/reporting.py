@@ -1,21 +1,26 @@
 """Side reports that a job gives its operator beside its main result."""
 
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from footfall.sources import files
 from footfall.workspace import scratch_folder
 
+# The setting that names a folder to keep reports in. Without it they go to scratch space.
+REPORT_DIR = "spark.footfall.reportDir"
+
 _LOGGED_ROWS = 50
 
 _log = logging.getLogger(__name__)
 
 
 def publish_report(report: DataFrame, name: str) -> str:
-    """Store a report in the shared folder and log its first rows; return its path."""
+    """Store a report under its name and the time, and log its first rows; return its path."""
     spark = report.sparkSession
-    path = scratch_folder(spark, name).path("report")
+    folder = spark.conf.get(REPORT_DIR, None) or scratch_folder(spark, "reports").root
+    path = files.join(folder, name, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
     files.write_parquet(report, path)
     if _log.isEnabledFor(logging.INFO):
         rows = spark.read.schema(report.schema).parquet(path).take(_LOGGED_ROWS)

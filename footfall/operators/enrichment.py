@@ -15,21 +15,22 @@ _BYTES_PER_USER = 64
 
 
 class StoredMetrics:
-    """The per-user metrics of some history, stored and measured so that they can be joined well."""
+    """The per-user metrics of some history, stored and measured so that they can be joined well.
 
-    def __init__(self, history: DataFrame, period: Period):
+    Metrics of up to `broadcast_bytes` are broadcast, and the events aren't shuffled at all. Beyond
+    that the join is a shuffle in which heavy users are split among tasks.
+    """
+
+    def __init__(self, history: DataFrame, period: Period, broadcast_bytes: int = BROADCAST_BYTES):
+        self._broadcast_bytes = broadcast_bytes
         user_bytes = _BYTES_PER_USER + F.coalesce(F.octet_length("u_mp_ea"), F.lit(0))
         self._users, self._totals = store_measured(
             user_metrics(history, period), size=F.sum(user_bytes), events=F.sum("events")
         )
 
-    def attach_to(self, events: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-        """Add `u_count` and `u_mp_ea` to a batch or stream of events; null for unknown users.
-
-        Metrics of up to `broadcast_bytes` are broadcast, and the events aren't shuffled at all.
-        Beyond that the join is a shuffle in which heavy users are split among tasks.
-        """
-        if self._totals["size"] <= broadcast_bytes:
+    def attach_to(self, events: DataFrame) -> DataFrame:
+        """Add `u_count` and `u_mp_ea` to a batch or stream of events; null for unknown users."""
+        if self._totals["size"] <= self._broadcast_bytes:
             joined = events.join(F.broadcast(self._users), "user_id", "left")
         else:
             joined = self._salted_join(events)
@@ -55,4 +56,4 @@ def enrich(events: DataFrame, period: Period, broadcast_bytes: int = BROADCAST_B
 
     Every row is kept. A row without a user gets null in both columns.
     """
-    return StoredMetrics(events, period).attach_to(events, broadcast_bytes)
+    return StoredMetrics(events, period, broadcast_bytes).attach_to(events)

@@ -18,6 +18,12 @@ from footfall.workspace import cached, store, store_measured
 
 _STEPS_PER_STORE = 7
 
+# All steps are alike and already balanced, so they are neither planned nor compiled one by one.
+_SAME_PLAN_EACH_STEP = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 # A task contracts this many Arrow batches of links at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
 
@@ -28,7 +34,7 @@ def _stepping(links: DataFrame, size: int, merge: Column) -> Iterator[Callable[.
 
     In a step every node sends its `value` along its links, and `merge` gives each target its new
     one. Only values are shuffled. The links of a node with too many for one task are dealt out to
-    all tasks, and there are at most twice as many such nodes as tasks.
+    all tasks, and there are at most four times as many such nodes as tasks.
     """
     spark = links.sparkSession
     tasks, wide = task_count(spark, size), []
@@ -46,9 +52,7 @@ def _stepping(links: DataFrame, size: int, merge: Column) -> Iterator[Callable[.
             values = received.agg(merge).toDF("node", "value")
         return values
 
-    # The layout is already sized and balanced, and planning again after every step would undo it.
-    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    with settings(spark, fixed):
+    with settings(spark, _SAME_PLAN_EACH_STEP | {"spark.sql.shuffle.partitions": str(tasks)}):
         with cached(links.withColumn("shard", shard).repartition(tasks, *keys)) as laid_out:
             yield advance
 

@@ -2,52 +2,50 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, TimestampType
+from pyspark.sql.types import IntegerType, StringType, TimestampType
 
 from footfall.functions import payloads
+from footfall.functions.frames import with_costly_column
 from footfall.functions.payloads import raw_value
 from footfall.schemas import EVENT, EVENT_COLUMNS, QUARANTINE, REQUIRED_COLUMNS
 
-
-def _fits(field: StructField) -> Column:
-    raw = raw_value(field.name)
-    if isinstance(field.dataType, TimestampType):
-        return payloads.is_integer(raw) | payloads.as_time(raw).isNotNull()
-    if isinstance(field.dataType, IntegerType):
-        return payloads.as_int(raw, allow_quoted=True).isNotNull()
-    return ~payloads.is_nested(raw)
+_READERS = {
+    TimestampType(): payloads.as_time,
+    IntegerType(): payloads.as_digits,
+    StringType(): payloads.as_scalar_text,
+}
 
 
 def _refusal_reason(token: str) -> Column:
     reason = F.when(F.col("payload").isNull(), "malformed")
-    for field in EVENT:
-        given = raw_value(field.name).isNotNull()
-        if field.name in REQUIRED_COLUMNS:
-            reason = reason.when(~given, f"missing:{field.name}")
-        reason = reason.when(given & ~_fits(field), f"invalid:{field.name}")
+    for name in EVENT_COLUMNS:
+        raw = raw_value(name)
+        unreadable = raw.isNotNull() & F.col("event")[name].isNull()
+        if name == "event_time":
+            # The client's time is discarded, so any integer will do.
+            unreadable &= ~payloads.is_integer(raw)
+        if name in REQUIRED_COLUMNS:
+            reason = reason.when(raw.isNull(), f"missing:{name}")
+        reason = reason.when(unreadable, f"invalid:{name}")
     return reason.when(~F.col("x_token").eqNullSafe(token), "bad_token")
 
 
 def check_requests(requests: DataFrame, token: str) -> DataFrame:
-    """Add to each request its parsed `payload` and the `reason` to refuse it, null if none.
+    """Add to each request its typed `event` and the `reason` to refuse it, null if none.
 
     The reason is 'malformed' unless the body is a strict JSON object, then 'missing:FIELD' or
     'invalid:FIELD' for the first failing field in schema order, and last 'bad_token'.
     """
     parsed = payloads.with_payload(requests, F.col("body"), EVENT_COLUMNS)
-    return parsed.withColumn("reason", _refusal_reason(token))
+    fields = [_READERS[field.dataType](raw_value(field.name)).alias(field.name) for field in EVENT]
+    typed = with_costly_column(parsed, "event", F.struct(*fields))
+    return typed.withColumn("reason", _refusal_reason(token)).drop("payload")
 
 
 def accepted_events(checked: DataFrame) -> DataFrame:
-    """The typed event of each accepted request, stamped with the time the server received it."""
-    return checked.where(F.col("reason").isNull()).select(
-        F.col("received_at").alias("event_time"),
-        payloads.as_int(raw_value("user_id"), allow_quoted=True).alias("user_id"),
-        payloads.as_text(raw_value("app_name")).alias("app_name"),
-        payloads.as_text(raw_value("event_action")).alias("event_action"),
-        payloads.as_text(raw_value("event_category")).alias("event_category"),
-        payloads.as_int(raw_value("event_value"), allow_quoted=True).alias("event_value"),
-    )
+    """The event of each accepted request, stamped with the time that the server received it."""
+    stamped = F.col("event").withField("event_time", F.col("received_at"))
+    return checked.where(F.col("reason").isNull()).select(stamped.alias("event")).select("event.*")
 
 
 def refused_requests(checked: DataFrame) -> DataFrame:

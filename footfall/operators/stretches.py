@@ -36,22 +36,31 @@ class Stretches:
     """The cuts for the groups of `rows` by `keys`, each in ascending `order`.
 
     A cut is the position of an actual row. It ends its stretch, along with all rows that tie with
-    it. A tie too large for one task always lies on a cut, where `at_cut` lets callers set it aside.
+    it. A tie too large for one task lies on a cut, where `at_cut` lets callers set it aside. A rough
+    `total` of the rows saves counting them.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int | None = None
+    ):
         self.window = Window.partitionBy(*keys, "stretch").orderBy(*order)
         self._group = F.struct(*keys)
         self._position = F.struct(self._group.alias("group"), *order)
-        self._count, self._cuts = _choose_cuts(rows.select(self._position.alias("position")))
+        positions = rows.select(self._position.alias("position"))
+        self._cuts, self._hashes = _choose_cuts(positions, rows.count() if total is None else total)
+
+    @property
+    def has_cuts(self) -> bool:
+        return bool(self._hashes)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add `stretch`, which rises along a group that has cuts and is null in any other."""
-        if not self._count:
+        if not self.has_cuts:
             return rows.withColumn("stretch", F.lit(None).cast("int"))
-        # A binary search for the number of cuts before the row.
-        searched, passed = rows.withColumn("passed", F.lit(0)), F.col("passed")
-        for power in reversed(range(self._count.bit_length())):
+        # A binary search for the number of cuts before the row, which most groups skip.
+        searched = rows.withColumn("passed", F.when(F.hash(self._group).isin(*set(self._hashes)), 0))
+        passed = F.col("passed")
+        for power in reversed(range(len(self._hashes).bit_length())):
             beyond = self._cut(passed + (2**power - 1)) < self._position
             searched = searched.withColumn("passed", passed + F.when(beyond, 2**power).otherwise(0))
         # Odd stretches end at a cut, and even ones follow the last cut of their group.
@@ -108,13 +117,12 @@ class Stretches:
         return self._cut(index)["group"] == self._group
 
 
-def _choose_cuts(positions: DataFrame) -> tuple[int, Column]:
-    """The number of cuts, and their positions as a sorted constant array."""
+def _choose_cuts(positions: DataFrame, total: int) -> tuple[Column, list[int]]:
+    """The positions of the cuts as a sorted constant array, and the hash of each one's group."""
     cuts_type = ArrayType(positions.schema["position"].dataType)
-    total = positions.count()
     size = max(rows_per_task(positions.sparkSession, total), total / _MOST_CUTS)
     if total <= size:
-        return 0, F.from_json(F.lit("[]"), cuts_type)
+        return F.array().cast(cuts_type), []
 
     every = int(min(_SAMPLES_PER_CUT, size))
     alone = F.array("position")
@@ -127,8 +135,9 @@ def _choose_cuts(positions: DataFrame) -> tuple[int, Column]:
         return (index % every == every - 1) & one_group
 
     cuts = sample.select(F.array_distinct(F.filter("sample", is_cut)).alias("cuts"))
-    count, text = cuts.select(F.size("cuts"), F.to_json("cuts", _EXACT_JSON)).first()
-    return count, F.from_json(F.lit(text), cuts_type, _EXACT_JSON)
+    hashed = F.transform("cuts", lambda cut: F.hash(cut["group"]))
+    text, hashes = cuts.select(F.to_json("cuts", _EXACT_JSON), hashed).first()
+    return F.from_json(F.lit(text), cuts_type, _EXACT_JSON), hashes
 
 
 def rank_by_count(rows: DataFrame, count: str, tie: str) -> DataFrame:

@@ -18,7 +18,7 @@ class Timeline:
     def __init__(self, rows: DataFrame, key: str, time: str, label: str):
         self._time, self._label = time, label
         self._rows = complete_rows(rows.select(key, time, label), key, time, label)
-        self.stretches = Stretches(self._rows, [key], [time, label])
+        self.stretches = Stretches(self._rows, [key], [time, label], rows.count())
 
     def steps(self, within: timedelta) -> DataFrame:
         """The rows with the `previous` label and the `gap_micros` since; null unless `within` that.

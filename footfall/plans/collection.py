@@ -13,7 +13,7 @@ from footfall.schemas import EVENT_COLUMNS, QUARANTINE
 from footfall.sources.replay import Replay
 from footfall.sources.snapshot import read_snapshot
 from footfall.sources.synthetic import invent_requests
-from footfall.sources.tables import read_folder, read_table, table_path
+from footfall.sources.tables import read_folder, read_table, spread, table_path
 from footfall.sources.topics import FolderTopic
 from footfall.streaming.collect import start_collect
 from footfall.streaming.running import UNTIL_CAUGHT_UP, wait_for
@@ -30,7 +30,8 @@ def _published(spark: SparkSession, topic: FolderTopic) -> DataFrame:
 
 def validate_requests(spark: SparkSession, data_dir: str, token: str = DEMO_TOKEN) -> DataFrame:
     """Whether each request would be accepted, and if not, why."""
-    checked = check_requests(read_table(spark, data_dir, "track_requests"), token)
+    requests = read_table(spark, data_dir, "track_requests")
+    checked = check_requests(spread(requests, table_path(data_dir, "track_requests")), token)
     return checked.select("request_id", F.col("reason").isNull().alias("accepted"), "reason")
 
 

@@ -9,6 +9,7 @@ from footfall.jobs.enrich import inspect, newest_rows, publish_snapshot
 from footfall.jobs.reporting import publish_report
 from footfall.operators import history, metrics
 from footfall.operators.periods import DEFAULT_SPAN, Period, events_in
+from footfall.operators.point_in_time import enrich_as_of_event
 from footfall.operators.reports import segment_report
 from footfall.schemas import EVENT_COLUMNS
 from footfall.sources.lake import read_lake, with_event_date, write_lake
@@ -137,7 +138,7 @@ def backfill_trailing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its user's metrics as of that moment, for training without hindsight."""
-    return history.enrich_as_of_event(read_table(spark, data_dir, "event_lake"))
+    return enrich_as_of_event(read_table(spark, data_dir, "event_lake"))
 
 
 def top_action_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,18 +13,22 @@ MICROSECOND_PARQUET = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICRO
 MIN_TASK_ROWS = "spark.footfall.minTaskRows"
 _DEFAULT_MIN_TASK_ROWS = "50000"
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and loops run the same plans again and again; these let them reuse compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(
     app_name: str = "footfall", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Open a session. Without `master`, the choice of cluster is left to `spark-submit`."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(conf or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -50,9 +54,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def rows_per_task(spark: SparkSession, total: int) -> int:
-    """The most rows of `total` that one group may bring to a task: half a task's fair share."""
+    """The most rows of `total` that one group may bring to a task: a quarter of its fair share."""
     least = int(spark.conf.get(MIN_TASK_ROWS, _DEFAULT_MIN_TASK_ROWS))
-    return max(least, ceil(total / (2 * shuffle_partitions(spark))))
+    return max(least, ceil(total / (4 * shuffle_partitions(spark))))
 
 
 def task_count(spark: SparkSession, total: int) -> int:

@@ -94,14 +94,15 @@ def replace_dates(
 ) -> None:
     """Make `rows` the whole content of the given dates, leaving other dates untouched.
 
-    Rows with the same date and `file_no` are written by the same task. Overwriting folders is not
-    atomic, so the rows are first staged in a hidden folder of the lake. From then on readers use
-    the staged copy, and after a stop the next writer completes the replacement from it.
+    If the rows have a `file_no`, those with the same date and number are brought together in one
+    task; otherwise nothing is shuffled. Overwriting folders is not atomic, so the rows are first
+    staged in a hidden folder of the lake. From then on readers use the staged copy, and after a
+    stop the next writer completes the replacement from it.
     """
     spark = rows.sparkSession
     rewrite = files.OwnFolder(spark, files.join(path, _REWRITES, uuid4().hex))
     try:
-        files.write_parquet(rows.select(*LAKE.fieldNames(), "file_no"), rewrite.path("rows"))
+        files.write_parquet(rows, rewrite.path("rows"))
     except Exception:
         rewrite.remove()
         raise
@@ -129,10 +130,10 @@ def _read_plan(spark: SparkSession, rewrite: str) -> tuple[list[LakeDate], int]:
 
 def _apply_rewrite(spark: SparkSession, path: str, rewrite: str) -> None:
     days, rows_per_file = _read_plan(spark, rewrite)
-    schema = StructType(list(LAKE.fields)).add("file_no", "long")
-    staged = spark.read.schema(schema).parquet(files.join(rewrite, "rows"))
+    staged = spark.read.parquet(files.join(rewrite, "rows"))
+    numbered = "file_no" in staged.columns
     files.write_parquet(
-        staged.repartition("event_date", "file_no").drop("file_no"),
+        staged.repartition("event_date", "file_no").drop("file_no") if numbered else staged,
         path,
         "overwrite",
         ["event_date"],

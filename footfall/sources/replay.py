@@ -2,11 +2,13 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import EPOCH, micros
+from footfall.session import rows_per_task
 from footfall.sources import files
 from footfall.sources.tables import stream_folder
 from footfall.workspace import scratch_folder
@@ -16,7 +18,7 @@ class Replay:
     """Cuts a table into deliveries by time of arrival, and puts them in an inbox one at a time.
 
     The cuts are the given times, or else chosen to make `deliveries` parts of about equal size. A
-    delivery has as many files as the table has splits, and all of them appear at once.
+    delivery has enough files to keep the cluster busy, and all of them appear at once.
     """
 
     def __init__(
@@ -33,15 +35,18 @@ class Replay:
         files.make_folder(self._spark, self.inbox)
 
         instant = F.unix_micros(arrival)
-        if cuts is None:
-            shares = [part / deliveries for part in range(deliveries)]
-            bounds = (rows.agg(F.percentile_approx(instant, shares, 100)).first()[0] or [])[1:]
-        else:
-            bounds = [micros(cut - EPOCH) for cut in cuts]
+        shares = [part / deliveries for part in range(deliveries)]
+        total, even = rows.agg(F.count("*"), F.percentile_approx(instant, shares, 100)).first()
+        bounds = (even or [])[1:] if cuts is None else [micros(cut - EPOCH) for cut in cuts]
         self._count = len(bounds) + 1
         delivery = sum(((instant >= bound).cast("int") for bound in bounds), F.lit(0))
         numbered = rows.withColumn("delivery", F.coalesce(delivery, F.lit(0)))
-        files.write_parquet(numbered, self._folder.path("waiting"), partition_by=["delivery"])
+        files.write_parquet(
+            numbered,
+            self._folder.path("waiting"),
+            partition_by=["delivery"],
+            maxRecordsPerFile=ceil(rows_per_task(self._spark, total) / 2),
+        )
 
     def stream(self) -> DataFrame:
         return stream_folder(self._spark, self.inbox, self._schema)

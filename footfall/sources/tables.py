@@ -17,6 +17,9 @@ TABLE_SCHEMAS = {
     "enrich_runs": schemas.RUN,
 }
 
+# A lone file is spread over the cores if each gets between this few and this many bytes of it.
+_SPREAD_BYTES = (256 * 1024, 16 * 1024 * 1024)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
@@ -43,3 +46,18 @@ def stream_folder(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
+
+
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows of a lone small file to all cores, ahead of work that outweighs a shuffle.
+
+    A file is split only at its row groups, of which a small one has too few. Folders and large
+    files are left as they are.
+    """
+    spark = rows.sparkSession
+    if not files.is_file(spark, path):
+        return rows
+    size, cores = files.size_in_bytes(spark, path), spark.sparkContext.defaultParallelism
+    least, most = _SPREAD_BYTES
+    tasks = min(size // least, cores)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * most else rows

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from footfall.functions.times import EPOCH, resolve_time
 from footfall.schemas import MESSAGE
 from footfall.sources import files
-from footfall.sources.tables import read_folder, stream_folder
+from footfall.sources.tables import read_folder, spread, stream_folder
 
 # Where a new consumer begins: at either end, at a broker time, or at an offset per partition.
 StartPosition = Literal["earliest", "latest"] | datetime | Mapping[int, int]
@@ -91,7 +91,7 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_folder(spark, self.path, MESSAGE)
+        return spread(read_folder(spark, self.path, MESSAGE), self.path)
 
     def read_stream(
         self, spark: SparkSession, checkpoint: str, start: StartPosition = "earliest"
@@ -102,11 +102,11 @@ class FolderTopic:
         if not files.exists(spark, record):
             files.write_text(spark, record, json.dumps(list(self._offsets(spark, start).items())))
         offsets = json.loads(files.read_text(spark, record))
-        if not offsets:
-            return messages
-        by_partition = F.create_map(*(F.lit(number).cast("long") for number in chain(*offsets)))
-        reached = F.col("msg_offset") >= by_partition[F.col("msg_partition")]
-        return messages.where(F.coalesce(reached, F.lit(True)))
+        if offsets:
+            starts = F.create_map(*(F.lit(number).cast("long") for number in chain(*offsets)))
+            reached = F.col("msg_offset") >= starts[F.col("msg_partition")]
+            messages = messages.where(F.coalesce(reached, F.lit(True)))
+        return spread(messages, self.path)
 
     def publish(self, messages: DataFrame) -> None:
         files.write_parquet(messages.select("value"), self.path, "append")
@@ -124,7 +124,8 @@ class FolderTopic:
         if start != "latest":
             due = F.when(F.col("logged_at") >= resolve_time(start), F.col("msg_offset"))
             first = F.coalesce(F.min(due), first)
-        offsets = dict(self.read(spark).groupBy("msg_partition").agg(first).collect())
+        log = read_folder(spark, self.path, MESSAGE)
+        offsets = dict(log.groupBy("msg_partition").agg(first).collect())
         if None in offsets:
             raise ValueError(f"{self.path} holds messages without a position to start from")
         return offsets

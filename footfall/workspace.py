@@ -35,16 +35,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """Create an empty folder that lasts until `clean_up` is called."""
+    """Create an empty folder that lasts until the end of the `scratch_scope`, if there is one."""
     folder = OwnFolder(spark, files.join(shared_folder(spark), f"{label}-{uuid4().hex}"))
     _scratch_folders.append(folder)
     return folder
 
 
-def clean_up() -> None:
-    """Delete this process's scratch folders. DataFrames that read from them become invalid."""
-    while _scratch_folders:
-        _scratch_folders.pop().remove()
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving the block, delete the scratch folders that this process has made within it.
+
+    DataFrames that read from them become invalid, so a block should span a job and its output.
+    """
+    earlier = len(_scratch_folders)
+    try:
+        yield
+    finally:
+        while len(_scratch_folders) > earlier:
+            _scratch_folders.pop().remove()
 
 
 def store(rows: DataFrame) -> DataFrame:

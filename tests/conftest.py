@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from footfall.session import build_session
+from footfall.session import MIN_TASK_ROWS, build_session, settings
 from tests import awkward_data
 
 
@@ -13,6 +13,7 @@ from tests import awkward_data
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving and a half-hour offset, which must not matter."""
     conf = {
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -24,6 +25,18 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def small_tasks(spark) -> Iterator[None]:
+    """Treat a few rows as too many for one task, so that small inputs take the paths for skew."""
+    with settings(spark, {MIN_TASK_ROWS: "1"}):
+        yield
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,12 +31,37 @@ def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str = EVENT) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[tuple], schema: StructType | str = EVENT
+) -> DataFrame:
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def deliver_file(folder: Path, rows: Iterable[tuple], schema: StructType = EVENT) -> str:
+    """Add one Parquet file to a folder, and return the folder."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), folder / f"{len(data_files(folder))}.parquet")
+    return str(folder)
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a checkpoint as a stop between a batch's output and its commit would."""
+    for commits in checkpoint.rglob("commits"):
+        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def lake_rows(data_dir: str) -> list[tuple]:
+    return rows_of(pq.read_table(Path(data_dir) / "event_lake.parquet"))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with times that know their zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -57,18 +83,19 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows, each as often, in any order; floats need only be very close."""
 
-    def ordered(rows: Iterable[tuple]) -> list[tuple]:
-        return sorted(rows, key=lambda row: [str(v) + type(v).__name__ for v in row if type(v) is not float])
+    def sort_key(row: tuple) -> list[str]:
+        return [str(value) + type(value).__name__ for value in row if type(value) is not float]
 
     def same(left: object, right: object) -> bool:
         if isinstance(left, float) and isinstance(right, float):
             return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
         return left == right
 
-    got = ordered(rows_of(actual) if isinstance(actual, DataFrame) else actual)
-    wanted = ordered(expected)
+    got = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=sort_key)
+    wanted = sorted(expected, key=sort_key)
     for row, other in zip(got, wanted, strict=False):
-        assert row == other or (len(row) == len(other) and all(map(same, row, other))), f"{row} != {other}"
+        alike = row == other or (len(row) == len(other) and all(map(same, row, other)))
+        assert alike, f"{row} != {other}"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 

@@ -21,6 +21,8 @@ def sql_of(name: str) -> str | None:
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
 def test_query_agrees_with_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
+    if tables == "awkward_dir":
+        request.getfixturevalue("small_tasks")
     expected = run_sql(sql_of(name), data_dir)
     result = QUERIES[name](spark, data_dir)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
