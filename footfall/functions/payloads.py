@@ -20,7 +20,11 @@ from footfall.functions.times import from_epoch_seconds, matches, parse_iso_time
 _QUOTE = '"'
 _END_KEY = "end"
 _SEPARATOR = "\x1f"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 _INTEGER = "-?[0-9]+"
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
@@ -33,16 +37,17 @@ def _framed(text: Column, object_type: str) -> Column:
     """Parse the text as the first element of an array whose second is an end marker.
 
     Every string, keys included, gets a quote as its first character. The marker's key has none, so
-    no payload can imitate it.
+    no payload can imitate it. `fault` is set where the parser stumbled and then carried on.
     """
     quoted = F.regexp_replace(F.try_validate_utf8(text), f'"{_STRING_REST}', r'"\\"$1')
-    framed = F.concat(F.lit("["), quoted, F.lit(f',{{"{_END_KEY}":""}}]'))
-    return F.from_json(framed, f"array<{object_type}>", _STRICT)
+    framed = F.concat(F.lit('{"items":['), quoted, F.lit(f',{{"{_END_KEY}":""}}]}}'))
+    return F.from_json(framed, f"items array<{object_type}>, fault string", _STRICT)
 
 
 def _unframed(framed: str) -> Column:
-    complete = (F.size(framed) == 2) & F.get(framed, 1)[_END_KEY].isNotNull()
-    return F.when(complete, F.get(framed, 0))
+    items, fault = F.col(framed)["items"], F.col(framed)["fault"]
+    complete = fault.isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_KEY].isNotNull()
+    return F.when(complete, F.get(items, 0))
 
 
 def _plain_values(text: Column, keys: Sequence[str]) -> Column:

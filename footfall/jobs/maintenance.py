@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.actions import ACCOUNT_DELETION
 from footfall.functions.counting import ceil_div
 from footfall.functions.frames import complete_rows, join_null_safe
-from footfall.schemas import EVENT_COLUMNS, LAKE
+from footfall.schemas import EVENT_COLUMNS
 from footfall.sources import files
 from footfall.sources.lake import (
     ROWS_PER_FILE,
@@ -18,6 +18,7 @@ from footfall.sources.lake import (
     on_dates,
     open_for_writing,
     read_events,
+    read_for_rewrite,
     read_lake,
     replace_dates,
     with_event_date,
@@ -72,8 +73,8 @@ def compact(spark: SparkSession, lake: str, rows_per_file: int = ROWS_PER_FILE)
     A row's place in its date is the number of rows in earlier files plus its place in its own. That
     deals out exactly full files without a sort, and a large date is written by many tasks.
     """
-    open_for_writing(spark, lake)
-    rows = with_file(read_lake(spark, lake)).withColumn("place", F.col("_metadata.row_index"))
+    stored = read_for_rewrite(spark, lake)
+    rows = with_file(stored).withColumn("place", F.col("_metadata.row_index"))
     size = F.col("size")
     earlier = F.sum(size).over(Window.partitionBy("event_date").orderBy("file")) - size
     sizes = rows.groupBy("event_date", "file").agg(F.count("*").alias("size"))
@@ -84,7 +85,7 @@ def compact(spark: SparkSession, lake: str, rows_per_file: int = ROWS_PER_FILE)
     if days:
         placed = join_null_safe(rows.where(on_dates(days)), sizes, ["event_date", "file"])
         file_no = ceil_div(F.col("earlier") + F.col("place") + 1, rows_per_file)
-        numbered = placed.select(*LAKE.fieldNames(), file_no.alias("file_no"))
+        numbered = placed.select(*stored.columns, file_no.alias("file_no"))
         replace_dates(numbered, lake, days, rows_per_file)
     return days
 
@@ -96,11 +97,10 @@ def deleted_users(events: DataFrame, action: str = ACCOUNT_DELETION) -> DataFram
 
 def erase_users(users: DataFrame, lake: str) -> list[LakeDate]:
     """Rewrite, without their rows, the dates that hold any of the users; return those dates."""
-    spark = users.sparkSession
-    open_for_writing(spark, lake)
     erased = store(complete_rows(users.select("user_id"), "user_id").distinct())
-    rows = read_lake(spark, lake)
+    rows = read_for_rewrite(users.sparkSession, lake)
     days = dates_of(rows.join(erased, "user_id", "semi"))
     if days:
-        replace_dates(rows.where(on_dates(days)).join(erased, "user_id", "anti"), lake, days)
+        kept = rows.where(on_dates(days)).join(erased, "user_id", "anti")
+        replace_dates(kept.select(rows.columns), lake, days)
     return days

@@ -79,7 +79,7 @@ def recommend(visits: DataFrame, count: int = 10) -> DataFrame:
 def recommendation_quality(
     recommended: DataFrame, visits: DataFrame, events: DataFrame, cutoff: datetime, count: int = 10
 ) -> DataFrame:
-    """Of the users who later visit a known category new to them, the share who were offered one.
+    """Of the known users who later visit a known category new to them, the share offered one.
 
     The baseline offers the most visited categories.
     """
@@ -90,6 +90,7 @@ def recommendation_quality(
         .distinct()
         .join(visits, _VISIT, "anti")
         .join(visits.select("event_category").distinct(), "event_category")
+        .join(visits.select("user_id").distinct(), "user_id")
     )
     baseline = _best_unvisited(_by_popularity(visits, count), visits, count)
     users = (

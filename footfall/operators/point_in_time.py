@@ -25,7 +25,8 @@ _METRICS = {"u_count": F.sum, "leader": F.min}
 
 
 def _leader(votes: Column) -> Column:
-    return F.when(F.col("event_action").isNotNull(), standing(votes, "event_action"))
+    in_race = F.col("event_action").isNotNull() & (votes > 0)
+    return F.when(in_race, standing(votes, "event_action"))
 
 
 def _stretch_tallies(ledger: DataFrame) -> DataFrame:

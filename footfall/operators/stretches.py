@@ -127,14 +127,14 @@ def _choose_cuts(positions: DataFrame, total: int) -> tuple[Column, list[int]]:
     every = int(min(_SAMPLES_PER_CUT, size))
     alone = F.array("position")
     survives_json = F.from_json(F.to_json(alone, _EXACT_JSON), cuts_type, _EXACT_JSON) == alone
-    drawn = F.sort_array(F.collect_list(F.when(survives_json, F.col("position"))))
-    sample = positions.sample(every / size, seed=0).agg(drawn.alias("sample"))
-
-    def is_cut(position: Column, index: Column) -> Column:
-        one_group = position["group"] == F.get("sample", index - every + 1)["group"]
-        return (index % every == every - 1) & one_group
-
-    cuts = sample.select(F.array_distinct(F.filter("sample", is_cut)).alias("cuts"))
+    in_group = F.row_number().over(Window.partitionBy("position.group").orderBy("position"))
+    cuts = (
+        positions.sample(every / size, seed=0)
+        .repartition(1)
+        .withColumn("is_cut", in_group % every == 0)
+        .where(F.col("is_cut") & survives_json)
+        .agg(F.array_distinct(F.sort_array(F.collect_list("position"))).alias("cuts"))
+    )
     hashed = F.transform("cuts", lambda cut: F.hash(cut["group"]))
     text, hashes = cuts.select(F.to_json("cuts", _EXACT_JSON), hashed).first()
     return F.from_json(F.lit(text), cuts_type, _EXACT_JSON), hashes

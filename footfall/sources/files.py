@@ -57,6 +57,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder has an entry that Spark's readers don't take for a marker or a log."""
+    return any(not name.startswith(("_", ".")) for name in names_in(spark, folder))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.mkdirs(location):

@@ -66,6 +66,17 @@ def read_lake(spark: SparkSession, path: str, schema: StructType = LAKE) -> Data
     return rows
 
 
+def read_for_rewrite(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lake`, with every column that the files have, since a rewrite must lose none."""
+    open_for_writing(spark, path)
+    for day in reversed(stored_dates(spark, path)):
+        folder = files.join(path, folder_name(day))
+        if files.holds_data(spark, folder):
+            stored = spark.read.parquet(folder).schema
+            return read_lake(spark, path, StructType([*stored, LAKE["event_date"]]))
+    return read_lake(spark, path)
+
+
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """The six event columns of a lake, or of a flat table of events."""
     return read_lake(spark, path).select(*EVENT_COLUMNS)

@@ -42,9 +42,9 @@ def start_appending(
     batches that the table has numbers for, or hide its older files, so that pairing is refused.
     """
     spark = rows.sparkSession
-    if not files.names_in(spark, files.join(checkpoint, "offsets")):
-        if any(not name.startswith(("_", ".")) for name in files.names_in(spark, target)):
-            raise ValueError(f"{target} holds data that was not written under {checkpoint}")
+    is_new = not files.holds_data(spark, files.join(checkpoint, "offsets"))
+    if is_new and files.holds_data(spark, target):
+        raise ValueError(f"{target} holds data that was not written under {checkpoint}")
     writer = rows.writeStream.outputMode("append").format("parquet")
     writer = writer.options(path=target, compression="snappy")
     return start(spark, writer.partitionBy("event_date") if by_date else writer, checkpoint, trigger)

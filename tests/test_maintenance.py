@@ -9,12 +9,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from footfall.functions.times import DAY
-from footfall.jobs.maintenance import BROADCAST_EVENTS, compact, erase_users, merge_events
+from footfall.jobs.maintenance import (
+    BROADCAST_EVENTS,
+    compact,
+    deduplicate,
+    erase_users,
+    merge_events,
+)
 from footfall.jobs.profiles import ProfileStore
 from footfall.jobs.retention import Archive
+from footfall.schemas import DISTINCT_LAKE
 from footfall.sources import files
 from footfall.sources.files import OwnFolder
-from footfall.sources.lake import folder_name, read_events, write_lake
+from footfall.sources.lake import folder_name, read_events, read_lake, write_lake
 from footfall.workspace import scratch_folder, scratch_scope
 from tests.helpers import NOON, assert_rows, at, data_files, deliver_file, event, frame, rows_of
 
@@ -110,6 +117,15 @@ def test_erasure_leaves_no_file_with_the_users_rows(spark, lake):
     assert erase_users(users, lake) == []
 
 
+def test_rewrites_keep_the_further_columns_of_a_lake(spark, lake, tmp_path):
+    distinct = str(tmp_path / "distinct")
+    deduplicate(spark, lake, distinct)
+    kept = [row for row in rows_of(read_lake(spark, distinct, DISTINCT_LAKE)) if row[1] != 2]
+    assert erase_users(frame(spark, [(2,)], "user_id int"), distinct)
+    assert compact(spark, distinct, rows_per_file=1)
+    assert_rows(read_lake(spark, distinct, DISTINCT_LAKE), kept)
+
+
 def test_expiry_archives_each_event_once(spark, lake, tmp_path):
     archive = Archive(spark, str(tmp_path / "archive"), lake)
 
