@@ -28,8 +28,9 @@ _STRICT = {
 
 _INTEGER = "-?[0-9]+"
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
-# Bytes that aren't UTF-8 reach a pattern as U+FFFD.
-_PLAIN_TEXT = r'[^"\\\x00-\x1f\ufffd]*+'
+# Listed one by one, because Java tests a class with a range in it several times more slowly.
+_CONTROL_CHARACTERS = "".join(rf"\x{code:02x}" for code in range(32))
+_PLAIN_TEXT = rf'[^"\\{_CONTROL_CHARACTERS}]*+'
 _PLAIN_RAW = rf'"{_PLAIN_TEXT}(?=")|(?:null|0|-?[1-9][0-9]*+)(?!")'
 
 
@@ -67,8 +68,8 @@ def with_payload(rows: DataFrame, text: Column, keys: Sequence[str]) -> DataFram
     is_plain = F.get("plain", len(keys)) == "}"
     names = [_QUOTE + key for key in keys] + [_END_KEY]
     object_type = f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
-    read = rows.withColumn("plain", _plain_values(text, keys))
-    read = with_costly_column(read, "framed", _framed(F.when(~is_plain, text), object_type))
+    read = rows.withColumn("plain", _plain_values(F.try_validate_utf8(text), keys))
+    read = read.withColumn("framed", _framed(F.when(~is_plain, text), object_type))
 
     def plain_value(index: int) -> Column:
         value = F.get("plain", index)
@@ -78,7 +79,7 @@ def with_payload(rows: DataFrame, text: Column, keys: Sequence[str]) -> DataFram
     from_plain = F.struct(*(plain_value(index).alias(key) for index, key in enumerate(keys)))
     from_parsed = F.struct(*(parsed[_QUOTE + key].alias(key) for key in keys))
     payload = F.when(is_plain, from_plain).when(parsed.isNotNull(), from_parsed)
-    return with_costly_column(read, "payload", payload).drop("plain", "framed")
+    return read.withColumn("payload", payload).drop("plain", "framed")
 
 
 def raw_value(key: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, TimestampType
 
 from footfall.functions import payloads
+from footfall.functions.frames import with_costly_column
 from footfall.functions.payloads import raw_value
 from footfall.schemas import EVENT, EVENT_COLUMNS, REQUIRED_COLUMNS
 
@@ -60,5 +61,5 @@ def dead_letters(messages: DataFrame) -> DataFrame:
         reason = reason.when(_decoded(name).isNull(), f"lost:{name}")
     value_lost = raw_value("event_value").isNotNull() & _decoded("event_value").isNull()
     reason = reason.when(value_lost, "lost:event_value")
-    explained = _parsed(messages).select(*messages.columns, reason.alias("reason"))
-    return explained.where(F.col("reason").isNotNull())
+    explained = with_costly_column(_parsed(messages), "reason", reason)
+    return explained.where(F.col("reason").isNotNull()).drop("payload")
