@@ -7,8 +7,10 @@ from pyspark.sql import SparkSession
 
 from footfall.cli.options import (
     command,
+    deliver,
     hours,
     option,
+    output_options,
     path,
     period_of,
     period_options,
@@ -22,7 +24,13 @@ from footfall.functions.times import resolve_time
 from footfall.jobs.collect import collect, republish, store_dead_letters
 from footfall.jobs.enrich import PREVIEW_ROWS, inspect, publish_snapshot
 from footfall.jobs.flow import ENRICH_INTERVAL, operate, run_flow
+from footfall.operators.messages import repair_messages
+from footfall.operators.quality import compare_with_lake
+from footfall.schemas import DEAD_LETTER
 from footfall.sources import files, synthetic
+from footfall.sources.lake import read_events
+from footfall.sources.snapshot import read_snapshot
+from footfall.sources.tables import read_folder
 from footfall.streaming.collect import start_collect
 from footfall.streaming.ingest import start_ingest
 from footfall.streaming.running import wait_for
@@ -96,6 +104,13 @@ def _inspect(spark: SparkSession, args: Namespace) -> None:
     inspection.columns.show(len(inspection.preview.columns), truncate=False)
 
 
+@command("audit", path("snapshot", "the snapshot"), path("lake", "its source"), output_options)
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """List the dates on which a snapshot doesn't hold exactly the events of its lake."""
+    dates = compare_with_lake(read_snapshot(spark, args.snapshot), read_events(spark, args.lake))
+    deliver(dates.where("NOT is_current").orderBy("event_date"), args)
+
+
 @command(
     "flow",
     path("source", "the request log"),
@@ -135,6 +150,12 @@ def _dead_letters(spark: SparkSession, args: Namespace) -> None:
     store_dead_letters(spark, topic_of(args), args.target)
 
 
+@command("repair", path("source", "a table of dead letters"), output_options)
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Recover the events that a lenient reading gets out of dead letters, as input for `merge`."""
+    deliver(repair_messages(read_folder(spark, args.source, DEAD_LETTER)), args)
+
+
 @command(
     "generate",
     path("target", "the request log to append to"),
@@ -157,9 +178,11 @@ COMMANDS = (
     _ingest,
     _enrich,
     _inspect,
+    _audit,
     _flow,
     _operate,
     _republish,
     _dead_letters,
+    _repair,
     _generate,
 )

@@ -3,6 +3,8 @@
 Each job touches only the dates that need it, and changes nothing when it is run again.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from footfall.sources.lake import (
     ROWS_PER_FILE,
     LakeDate,
     dates_of,
+    leftover_copies,
     on_dates,
     open_for_writing,
     read_events,
@@ -29,6 +32,8 @@ from footfall.workspace import store
 # A delivery of up to this many events has its 8-byte hashes broadcast to sift the lake.
 BROADCAST_EVENTS = 4_000_000
 
+_log = logging.getLogger(__name__)
+
 
 def merge_events(events: DataFrame, lake: str, broadcast_events: int = BROADCAST_EVENTS) -> None:
     """Append, once each, the distinct events that the lake lacks. No stored file is rewritten.
@@ -103,4 +108,6 @@ def erase_users(users: DataFrame, lake: str) -> list[LakeDate]:
     if days:
         kept = rows.where(on_dates(days)).join(erased, "user_id", "anti")
         replace_dates(kept.select(rows.columns), lake, days)
+    for copy in leftover_copies(users.sparkSession, lake):
+        _log.warning("an interrupted run left events in %s: delete it to finish erasing", copy)
     return days

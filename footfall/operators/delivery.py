@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions import payloads
 from footfall.functions.counting import ceil_div
 from footfall.functions.frames import complete_rows
-from footfall.functions.times import micros, micros_between, utc_date
+from footfall.functions.times import MINUTE, micros, micros_between, utc_date
 from footfall.operators.periods import DEFAULT_SPAN
 from footfall.operators.quantiles import order_statistics
 from footfall.operators.timeline import Timeline
@@ -102,6 +102,27 @@ def retries(requests: DataFrame, within: timedelta = RETRY_WINDOW) -> DataFrame:
     )
 
 
+def clock_skew(checked: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
+    """Per app, how the times that accepted requests carry compare with the server's.
+
+    `stamped` requests carry a time; those off by more than `tolerance` are `ahead` or `behind`.
+    """
+    skew = F.col("skew")
+    accepted = checked.where(F.col("reason").isNull())
+    return (
+        accepted.select("event.app_name", micros_between("received_at", "event.event_time"))
+        .toDF("app_name", "skew")
+        .groupBy("app_name")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count(skew).alias("stamped"),
+            F.count_if(skew > micros(tolerance)).alias("ahead"),
+            F.count_if(skew < -micros(tolerance)).alias("behind"),
+            F.max(F.abs(skew)).alias("worst_micros"),
+        )
+    )
+
+
 def arrival_delays(feed: DataFrame, late_after: timedelta = DEFAULT_SPAN) -> DataFrame:
     """Per date of arrival, how many events came early, late or for a past date, with percentiles."""
     delay = F.col("delay")

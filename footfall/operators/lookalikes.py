@@ -1,13 +1,14 @@
 """Users who visit largely the same categories, found by MinHash and checked exactly.
 
 Similar users are likely to share a bucket in at least one band of their MinHash values. A crowded
-bucket is not paired up as a whole. It is cut into small cells, which gives most of its members all
-the matches they need. Only users who still lack some go on to ever larger cells, until they have
-met everyone in their buckets, so crowding costs no match.
+bucket is not paired up as a whole. A first pass looks at small cells of a few bands, which gives
+users with many lookalikes all the matches they need. Only those who still lack some go on to all
+bands and ever larger cells, until they have met everyone in their buckets, so crowding costs no
+match. A small bitmap of each set rules out most false candidates before they are shuffled.
 """
 
 from functools import reduce
-from math import ceil, log, log10
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from footfall.workspace import store, store_measured
 FIRST_CELL_SIZE = 32
 PIECE_SIZE = 4_096
 
+_FIRST_BANDS = 4
 _CELL_GROWTH = 16
 
 # The chance that a pair right at the threshold shares no bucket. More similar pairs fare better.
@@ -27,26 +29,34 @@ _MISS_CHANCE = 0.03
 _MIN_BANDS = 24
 
 _PAIR = ["user_id", "similar_user_id"]
+_BITMAP = [f"word_{index}" for index in range(4)]
 
 
 def _banding(users: int, threshold: float) -> tuple[int, int]:
     """Bands and hashes per band. More users need more selective buckets, and so more bands."""
-    hashes = min(max(int(log10(max(users, 1))), 2), 6)
+    hashes = max(int(log(max(users, 1), 64)) + 1, 2)
     bands = ceil(log(_MISS_CHANCE) / log(1 - threshold**hashes)) if threshold < 1 else 1
     return max(bands, _MIN_BANDS), hashes
 
 
+def _summaries(visits: DataFrame) -> DataFrame:
+    """Per user, the `size` of their set and a bitmap in which each item sets one bit."""
+    word, bit = F.pmod(F.shiftright("item", 6), len(_BITMAP)), F.expr("1L << int(item & 63)")
+    words = [
+        F.bit_or(F.when(word == index, bit).otherwise(0)).alias(name)
+        for index, name in enumerate(_BITMAP)
+    ]
+    return visits.groupBy("user_id").agg(F.count("*").alias("size"), *words)
+
+
 def _buckets(visits: DataFrame, bands: int, hashes: int) -> DataFrame:
-    """Each user's `bucket` in every band, with the `crowd` in it, where they aren't alone."""
+    """Each user's `bucket` in every `band`."""
     minima = [F.min(F.xxhash64("item", "band", F.lit(seed))) for seed in range(hashes)]
-    members = store(
+    return (
         visits.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("user_id", "size", "band")
+        .groupBy("user_id", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
     )
-    crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd"))
-    return members.join(store(crowds.where(F.col("crowd") > 1)), "bucket")
 
 
 def _piece_count(size: Column, piece_size: int) -> Column:
@@ -54,7 +64,7 @@ def _piece_count(size: Column, piece_size: int) -> Column:
 
 
 def _pieces(visits: DataFrame, threshold: float, piece_size: int) -> DataFrame:
-    """Each user's set in pieces of bounded size, cut in every way that a partner's size calls for."""
+    """Each user's set in pieces of bounded size, cut in every way that a partner's size needs."""
     size = F.col("size")
     fewest, most = _piece_count(size, piece_size), _piece_count(size / threshold + 1, piece_size)
     cuts = F.filter(F.lit([2**power for power in range(31)]), lambda n: n.between(fewest, most))
@@ -65,16 +75,27 @@ def _pieces(visits: DataFrame, threshold: float, piece_size: int) -> DataFrame:
     )
 
 
-def _cell_mates(seekers: DataFrame, members: DataFrame, cell_size: int, threshold: float) -> DataFrame:
-    """Distinct pairs of a seeker and a member of the same cell, whose sizes allow a match."""
-    cell = F.pmod(F.xxhash64("user_id", "bucket"), F.ceil(F.col("crowd") / cell_size)).alias("cell")
-    others = members.select("bucket", cell, "user_id", "size")
-    others = others.toDF("bucket", "cell", "similar_user_id", "other_size")
-    fits = F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold
+def _cell_mates(
+    seekers: DataFrame, members: DataFrame, cell_size: int, threshold: float
+) -> DataFrame:
+    """Distinct pairs of a seeker and a member of the same cell, whose summaries allow a match.
+
+    Every bit in which two bitmaps differ stands for an item that only one of the sets has.
+    """
+    cells = F.coalesce(F.ceil(F.col("crowd") / cell_size), F.lit(1))
+    cell = F.pmod(F.xxhash64("user_id", "bucket"), cells).alias("cell")
+    renamed = {name: f"other_{name}" for name in ("size", *_BITMAP)}
+    renamed["user_id"] = "similar_user_id"
+    others = members.select("bucket", cell, *renamed).withColumnsRenamed(renamed)
+
+    differing = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(renamed[word]))) for word in _BITMAP)
+    unshared = F.greatest(differing, F.abs(F.col("size") - F.col("other_size")))
+    sizes = F.col("size") + F.col("other_size")
+    possible = (sizes - unshared) / (sizes + unshared) >= threshold
     return (
-        seekers.select("bucket", cell, "user_id", "size")
+        seekers.select("bucket", cell, *renamed)
         .join(others.hint("shuffle_hash"), ["bucket", "cell"])
-        .where(fits & (F.col("user_id") != F.col("similar_user_id")))
+        .where(possible & (F.col("user_id") != F.col("similar_user_id")))
         .select(*_PAIR, "size", "other_size")
         .distinct()
     )
@@ -108,24 +129,30 @@ def lookalikes(
     Only users with `min_categories` take part. One without a match gets a single row of nulls.
     """
     visits = store(distinct_visits(events).select("user_id", F.xxhash64("category").alias("item")))
-    sizes = visits.groupBy("user_id").agg(F.count("*").alias("size"))
-    eligible, measured = store_measured(sizes.where(F.col("size") >= min_categories), n=F.count("*"))
+    eligible = _summaries(visits).where(F.col("size") >= min_categories)
+    eligible, counted = store_measured(eligible, users=F.count("*"))
     lot = F.pmod("item", F.ceil(F.col("size") / piece_size))
-    visits = visits.join(eligible, "user_id")
+    visits = visits.join(eligible.select("user_id", "size"), "user_id")
     visits = visits.repartition(shuffle_partitions(events.sparkSession), "user_id", lot)
-    members = _buckets(visits, *_banding(measured["n"], threshold))
     pieces = store(_pieces(visits, threshold, piece_size))
 
-    best_first = [F.desc("jaccard"), "similar_user_id"]
-    found, seekers = [], members
-    while True:
-        pairs = _cell_mates(seekers, members, cell_size, threshold)
+    buckets = _buckets(visits, *_banding(counted["users"], threshold))
+    members = store(buckets.join(eligible, "user_id"))
+    crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    crowds, seen = store_measured(crowds.where(F.col("crowd") > cell_size), largest=F.max("crowd"))
+    members = members.join(crowds, "bucket", "left")
+
+    passes = [(members.where(F.col("band") <= _FIRST_BANDS), cell_size)] if seen["largest"] else []
+    passes.append((members, cell_size * _CELL_GROWTH))
+    while (searched := passes[-1][1]) < seen["largest"]:
+        passes.append((members.where(F.col("crowd") > searched), searched * _CELL_GROWTH))
+
+    best_first, found = [F.desc("jaccard"), "similar_user_id"], []
+    served = eligible.limit(0)
+    for pool, size in passes:
+        pairs = _cell_mates(pool.join(served, "user_id", "anti"), pool, size, threshold)
         matched = _verified(pairs, pieces, threshold, piece_size)
         so_far = reduce(DataFrame.unionByName, found, matched).distinct()
         best = store(top_per_group(so_far, ["user_id"], best_first, matches))
-        found = [best.drop("rank")]
-        served = best.where(F.col("rank") == matches)
-        seekers = members.where(F.col("crowd") > cell_size).join(served, "user_id", "anti")
-        if seekers.isEmpty():
-            return eligible.select("user_id").join(found[0], "user_id", "left")
-        cell_size *= _CELL_GROWTH
+        found, served = [best.drop("rank")], best.where(F.col("rank") == matches)
+    return eligible.select("user_id").join(found[0], "user_id", "left")

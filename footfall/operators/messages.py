@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, TimestampType
 
 from footfall.functions import payloads
-from footfall.functions.frames import with_costly_column
+from footfall.functions.frames import complete_rows, with_costly_column
 from footfall.functions.payloads import raw_value
-from footfall.schemas import EVENT, EVENT_COLUMNS, REQUIRED_COLUMNS
+from footfall.schemas import EVENT, EVENT_COLUMNS, POSITION_COLUMNS, REQUIRED_COLUMNS
 
 # Consumers expect all six keys, and a time in UTC with microseconds and without a zone.
 _WIRE_FORMAT = {
@@ -63,3 +63,20 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     reason = reason.when(value_lost, "lost:event_value")
     explained = with_costly_column(_parsed(messages), "reason", reason)
     return explained.where(F.col("reason").isNotNull()).drop("payload")
+
+
+def repair_messages(letters: DataFrame) -> DataFrame:
+    """The whole events that a more lenient reading gets out of dead letters, with their positions.
+
+    Integers may be in quotes, and the broker's time stands in for an unreadable event time. A
+    letter that would still lose a field gives no row.
+    """
+    lenient = _READERS | {IntegerType(): payloads.as_digits}
+    fields = {field.name: lenient[field.dataType](raw_value(field.name)) for field in EVENT}
+    fields["event_time"] = F.coalesce(fields["event_time"], "logged_at")
+    whole = fields["event_value"].isNotNull() | raw_value("event_value").isNull()
+    for name in REQUIRED_COLUMNS:
+        whole &= fields[name].isNotNull()
+    event = F.when(whole, F.struct(*(value.alias(name) for name, value in fields.items())))
+    repaired = complete_rows(with_costly_column(_parsed(letters), "event", event), "event")
+    return repaired.select(*POSITION_COLUMNS, "reason", "event.*")

@@ -20,7 +20,7 @@ from footfall.functions.times import (
     utc_week,
 )
 from footfall.operators.periods import DEFAULT_SPAN
-from footfall.schemas import EVENT, REQUIRED_COLUMNS
+from footfall.schemas import EVENT, EVENT_COLUMNS, REQUIRED_COLUMNS
 
 
 def _cell(field: StructField) -> Column:
@@ -59,6 +59,28 @@ def column_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_lake(snapshot: DataFrame, lake: DataFrame) -> DataFrame:
+    """Per date, the events in each table, and whether they are the same ones, each as often.
+
+    Tasks add up a hash of every row, so the tables are compared without shuffling any event.
+    """
+    # A hash passes over nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*EVENT_COLUMNS, *map(F.isnull, EVENT_COLUMNS)).cast("decimal(20)")
+
+    def totals(events: DataFrame, side: str) -> DataFrame:
+        return events.groupBy(utc_date("event_time").alias("event_date")).agg(
+            F.count("*").alias(f"{side}_events"), F.sum(row_hash).alias(f"{side}_checksum")
+        )
+
+    counts = ["lake_events", "snapshot_events"]
+    both = totals(lake, "lake").unionByName(totals(snapshot, "snapshot"), allowMissingColumns=True)
+    per_date = both.groupBy("event_date").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.equal_null(F.max("lake_checksum"), F.max("snapshot_checksum")).alias("is_current"),
+    )
+    return per_date.fillna(0, counts)
+
+
 def spelling_variants(events: DataFrame) -> DataFrame:
     """Each spelling of an action with its normalised key, and the commonest spelling of that key."""
 

@@ -8,6 +8,7 @@ rows, whether a group's rows are spread over months or packed into one second.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,12 @@ _CONTINUE = {
 }
 
 
+class _Cuts(NamedTuple):
+    positions: Column
+    group_hashes: list[int]
+    on_large_tie: bool
+
+
 class Stretches:
     """The cuts for the groups of `rows` by `keys`, each in ascending `order`.
 
@@ -47,20 +54,20 @@ class Stretches:
         self._group = F.struct(*keys)
         self._position = F.struct(self._group.alias("group"), *order)
         positions = rows.select(self._position.alias("position"))
-        self._cuts, self._hashes = _choose_cuts(positions, rows.count() if total is None else total)
+        self._cuts = _choose_cuts(positions, rows.count() if total is None else total)
 
     @property
     def has_cuts(self) -> bool:
-        return bool(self._hashes)
+        return bool(self._cuts.group_hashes)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add `stretch`, which rises along a group that has cuts and is null in any other."""
         if not self.has_cuts:
             return rows.withColumn("stretch", F.lit(None).cast("int"))
         # A binary search for the number of cuts before the row, which most groups skip.
-        searched = rows.withColumn("passed", F.when(F.hash(self._group).isin(*set(self._hashes)), 0))
-        passed = F.col("passed")
-        for power in reversed(range(len(self._hashes).bit_length())):
+        hashes, passed = self._cuts.group_hashes, F.col("passed")
+        searched = rows.withColumn("passed", F.when(F.hash(self._group).isin(*set(hashes)), 0))
+        for power in reversed(range(len(hashes).bit_length())):
             beyond = self._cut(passed + (2**power - 1)) < self._position
             searched = searched.withColumn("passed", passed + F.when(beyond, 2**power).otherwise(0))
         # Odd stretches end at a cut, and even ones follow the last cut of their group.
@@ -69,7 +76,13 @@ class Stretches:
         return with_costly_column(searched, "stretch", stretch).drop("passed")
 
     def at_cut(self) -> Column:
-        """Whether a placed row ties with the cut that ends its stretch."""
+        """Whether a placed row ties with the cut that ends its stretch.
+
+        It is false for all rows if no tie is too large for one task. Spark then drops the branch
+        that would set such rows aside, which saves a pass over the input.
+        """
+        if not self._cuts.on_large_tie:
+            return F.lit(False)
         stretch = F.col("stretch")
         return stretch.isNotNull() & self._cut(F.shiftright(stretch, 1)).eqNullSafe(self._position)
 
@@ -111,33 +124,37 @@ class Stretches:
         return joined.withColumns(continued).select(placed.columns)
 
     def _cut(self, index: Column) -> Column:
-        return F.get(self._cuts, index)
+        return F.get(self._cuts.positions, index)
 
     def _is_own(self, index: Column) -> Column:
         return self._cut(index)["group"] == self._group
 
 
-def _choose_cuts(positions: DataFrame, total: int) -> tuple[Column, list[int]]:
-    """The positions of the cuts as a sorted constant array, and the hash of each one's group."""
+def _choose_cuts(positions: DataFrame, total: int) -> _Cuts:
+    """Cut each group after every task's worth of rows, as far as a sample can tell."""
     cuts_type = ArrayType(positions.schema["position"].dataType)
     size = max(rows_per_task(positions.sparkSession, total), total / _MOST_CUTS)
     if total <= size:
-        return F.array().cast(cuts_type), []
+        return _Cuts(F.array().cast(cuts_type), [], False)
 
-    every = int(min(_SAMPLES_PER_CUT, size))
+    # The cuts travel as one JSON constant, which keeps the plan small however many there are.
     alone = F.array("position")
     survives_json = F.from_json(F.to_json(alone, _EXACT_JSON), cuts_type, _EXACT_JSON) == alone
+    every = int(min(_SAMPLES_PER_CUT, size))
     in_group = F.row_number().over(Window.partitionBy("position.group").orderBy("position"))
-    cuts = (
+    cuts = F.array_distinct(F.sort_array(F.collect_list("position")))
+    text, hashes, drawn = (
         positions.sample(every / size, seed=0)
-        .repartition(1)
         .withColumn("is_cut", in_group % every == 0)
         .where(F.col("is_cut") & survives_json)
-        .agg(F.array_distinct(F.sort_array(F.collect_list("position"))).alias("cuts"))
+        .agg(
+            F.to_json(cuts, _EXACT_JSON),
+            F.transform(cuts, lambda cut: F.hash(cut["group"])),
+            F.count("*"),
+        )
+        .first()
     )
-    hashed = F.transform("cuts", lambda cut: F.hash(cut["group"]))
-    text, hashes = cuts.select(F.to_json("cuts", _EXACT_JSON), hashed).first()
-    return F.from_json(F.lit(text), cuts_type, _EXACT_JSON), hashes
+    return _Cuts(F.from_json(F.lit(text), cuts_type, _EXACT_JSON), hashes, drawn > len(hashes))
 
 
 def rank_by_count(rows: DataFrame, count: str, tie: str) -> DataFrame:

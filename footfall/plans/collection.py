@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import HOUR, TimeArgument, floor_time
 from footfall.jobs.collect import collect, republish
 from footfall.jobs.flow import run_flow
+from footfall.operators.delivery import clock_skew
 from footfall.operators.messages import decode_messages
 from footfall.operators.periods import Period
 from footfall.operators.requests import check_requests
@@ -28,11 +29,20 @@ def _published(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     return events.select(*EVENT_COLUMNS, F.col("value").cast("string").alias("message"))
 
 
+def _checked(spark: SparkSession, data_dir: str, token: str) -> DataFrame:
+    requests = read_table(spark, data_dir, "track_requests")
+    return check_requests(spread(requests, table_path(data_dir, "track_requests")), token)
+
+
 def validate_requests(spark: SparkSession, data_dir: str, token: str = DEMO_TOKEN) -> DataFrame:
     """Whether each request would be accepted, and if not, why."""
-    requests = read_table(spark, data_dir, "track_requests")
-    checked = check_requests(spread(requests, table_path(data_dir, "track_requests")), token)
-    return checked.select("request_id", F.col("reason").isNull().alias("accepted"), "reason")
+    accepted = F.col("reason").isNull().alias("accepted")
+    return _checked(spark, data_dir, token).select("request_id", accepted, "reason")
+
+
+def client_clock_skew(spark: SparkSession, data_dir: str, token: str = DEMO_TOKEN) -> DataFrame:
+    """How wrong each app's own event times are, which collection replaces with the server's."""
+    return clock_skew(_checked(spark, data_dir, token))
 
 
 def collect_events(spark: SparkSession, data_dir: str, token: str = DEMO_TOKEN) -> DataFrame:

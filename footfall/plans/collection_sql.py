@@ -40,6 +40,21 @@ _MESSAGE = """json_object(
 
 VALIDATE_REQUESTS = f"SELECT request_id, reason IS NULL AS accepted, reason FROM {_CHECKED}"
 
+CLIENT_CLOCK_SKEW = f"""
+SELECT app_name, count(*) AS requests, count(skew) AS stamped,
+       count(*) FILTER (skew > 60000000) AS ahead, count(*) FILTER (skew < -60000000) AS behind,
+       max(abs(skew)) AS worst_micros
+FROM (
+    SELECT app_name, CASE
+        WHEN event_time_type = 'VARCHAR' THEN epoch_us(try_cast(event_time AS TIMESTAMPTZ))
+        WHEN try_cast(event_time AS BIGINT) BETWEEN -62135596800 AND 253402300799
+            THEN event_time::BIGINT * 1000000
+    END - epoch_us(received_at) AS skew
+    FROM {_CHECKED} WHERE reason IS NULL
+)
+GROUP BY app_name
+"""
+
 COLLECT_EVENTS = f"SELECT {EVENT}, {_MESSAGE} FROM {_ACCEPTED}"
 
 COLLECT_EVENTS_STREAM = f"""

@@ -10,6 +10,7 @@ from footfall.jobs.reporting import publish_report
 from footfall.operators import history, metrics
 from footfall.operators.periods import DEFAULT_SPAN, Period, events_in
 from footfall.operators.point_in_time import enrich_as_of_event
+from footfall.operators.quality import compare_with_lake
 from footfall.operators.reports import segment_report
 from footfall.schemas import EVENT_COLUMNS
 from footfall.sources.lake import read_lake, with_event_date, write_lake
@@ -73,6 +74,13 @@ def preview_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_rows(enrich_events(spark, data_dir))
 
 
+def audit_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates on which a published snapshot still equals the lake once the feed has joined it."""
+    lake, feed = (read_table(spark, data_dir, name) for name in ("event_lake", "event_feed"))
+    grown = lake.unionByName(feed.select(*EVENT_COLUMNS))
+    return compare_with_lake(enrich_events(spark, data_dir, RUN_BEFORE_FEED), grown)
+
+
 def snapshot_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's traffic in a published snapshot, split by its users' most popular action."""
     return segment_report(enrich_events(spark, data_dir))

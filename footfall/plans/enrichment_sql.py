@@ -33,6 +33,16 @@ ORDER BY event_time DESC NULLS LAST, user_id, app_name, event_action, event_cate
 LIMIT 50
 """
 
+AUDIT_SNAPSHOT = """
+SELECT event_time::DATE AS event_date, count(*) AS lake_events,
+       count(*) FILTER (published) AS snapshot_events, bool_and(published) AS is_current
+FROM (
+    SELECT event_time, true AS published FROM event_lake
+    UNION ALL SELECT event_time, false FROM event_feed
+)
+GROUP BY ALL
+"""
+
 SNAPSHOT_SEGMENT_REPORT = f"""
 SELECT app_name, u_mp_ea, count(*) AS events, count(DISTINCT user_id) AS users,
        avg(u_count) FILTER (place = 1) AS mean_u_count

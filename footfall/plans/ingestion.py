@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import TimeArgument, resolve_time
 from footfall.jobs.collect import store_dead_letters
 from footfall.jobs.flow import enrich_beside
+from footfall.operators.messages import repair_messages
 from footfall.operators.periods import Period
 from footfall.schemas import DEAD_LETTER, POSITION_COLUMNS, POSITIONED_LAKE
 from footfall.sources.lake import read_lake
@@ -99,9 +100,18 @@ def enrich_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(spark, snapshot)
 
 
-def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the messages that ingestion would turn into nulls; returns where and why."""
+def _stored_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_folder(spark, "dead-letters").path("table")
     store_dead_letters(spark, _stored_topic(data_dir), target)
-    letters = read_folder(spark, target, DEAD_LETTER)
+    return read_folder(spark, target, DEAD_LETTER)
+
+
+def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the messages that ingestion would turn into nulls; returns where and why."""
+    letters = _stored_dead_letters(spark, data_dir)
     return letters.select(*POSITION_COLUMNS, "reason", F.length("value").alias("value_bytes"))
+
+
+def repair_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that can be recovered from dead letters, ready to be merged into a lake."""
+    return repair_messages(_stored_dead_letters(spark, data_dir))

@@ -36,8 +36,8 @@ ENRICH_DURING_INGEST = enriched(
     f"(SELECT {EVENT} FROM {_DECODED})", "event_time <= now() + INTERVAL 3 HOUR"
 )
 
-TOPIC_DEAD_LETTERS = f"""
-SELECT msg_partition, msg_offset, CASE
+_DEAD_LETTERS = f"""(
+    SELECT *, CASE
         WHEN coalesce(octet_length(value), 0) = 0 THEN 'empty'
         WHEN object IS NULL THEN 'malformed'
         WHEN event_time IS NULL THEN 'lost:event_time'
@@ -45,6 +45,25 @@ SELECT msg_partition, msg_offset, CASE
         WHEN app_name IS NULL THEN 'lost:app_name'
         WHEN event_category IS NULL THEN 'lost:event_category'
         WHEN event_value IS NULL AND event_value_type <> 'NULL' THEN 'lost:event_value'
-    END AS reason, octet_length(value)::INT AS value_bytes
-FROM {_DECODED} WHERE reason IS NOT NULL
+    END AS reason
+    FROM {_DECODED} WHERE reason IS NOT NULL
+)"""
+
+TOPIC_DEAD_LETTERS = f"""
+SELECT msg_partition, msg_offset, reason, octet_length(value)::INT AS value_bytes
+FROM {_DEAD_LETTERS}
+"""
+
+REPAIR_DEAD_LETTERS = f"""
+SELECT msg_partition, msg_offset, reason, {EVENT}
+FROM (
+    SELECT * REPLACE (
+        coalesce(event_time, logged_at) AS event_time,
+        try_cast(regexp_extract(object ->> '$.user_id', '^-?[0-9]+$') AS INT) AS user_id,
+        try_cast(regexp_extract(object ->> '$.event_value', '^-?[0-9]+$') AS INT) AS event_value
+    )
+    FROM {_DEAD_LETTERS}
+)
+WHERE user_id IS NOT NULL AND app_name IS NOT NULL AND event_category IS NOT NULL
+    AND (event_value IS NOT NULL OR coalesce(event_value_type, 'NULL') = 'NULL')
 """

@@ -49,6 +49,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, which is the most tasks that can read it."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _locate(spark, path)[1])
+    return footer.getBlocks().size()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder doesn't exist."""
     file_system, location = _locate(spark, folder)

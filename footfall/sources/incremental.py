@@ -1,8 +1,9 @@
 """Parquet tables that are kept current batch by batch, at a cost that follows the changes.
 
 Each batch writes one folder, and readers combine the folders. Writing a batch again overwrites its
-folder, so a batch that is replayed after a stop counts once. Every so often a batch writes the whole
-table instead of its changes, which keeps the number of folders to read small.
+folder, so a batch that is replayed after a stop counts once. When folders pile up, a batch folds
+the recent ones into its own. Old, large folders are folded ever more rarely, so a row is rewritten
+only about as often as the table doubles in age.
 """
 
 import re
@@ -17,12 +18,14 @@ from footfall.sources import files
 
 FOLD_AFTER = 24
 
-_FOLDER_NAME = re.compile(r"(\d+)-(whole|changes)")
+_FOLDER_NAME = re.compile(r"(\d+)-from-(\d+)")
 
 
 class _Folder(NamedTuple):
-    batch: int
-    whole: bool
+    """The changes of the batches from `first` to `last`."""
+
+    first: int
+    last: int
     path: str
 
 
@@ -42,85 +45,100 @@ class IncrementalTable(ABC):
         self.keys = list(keys)
         self._schema = f"{schema}, removed boolean, batch long"
         self._fold_after = fold_after
-        self._own_folders: dict[int, files.OwnFolder] = {}
+        self._own_folders: dict[str, files.OwnFolder] = {}
 
     @abstractmethod
     def _combine(self, changes: DataFrame) -> DataFrame:
-        """Reduce the changes of several batches to the table's rows."""
-
-    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
-        """The table, or what it was `before` a batch.
+        """Reduce the changes of several batches to one per key, with `removed` but no `batch`."""
 
-        `where` is applied to the stored changes, so that it reaches the scan. If it holds for one
-        change of a key it must hold for all later ones.
-        """
-        changes = self._changes(self._current_folders(before))
-        return self._combine(changes if where is None else changes.where(where))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table, or what it was `before` its latest batch."""
+        return self._rows(self._changes(self._current_folders(before)))
 
     def read_matching(
         self, wanted: DataFrame, before: int | None = None, where: Column | None = None
     ) -> DataFrame:
-        """Like `read`, for only the rows that agree with a row of `wanted` in its key columns."""
+        """Like `read`, for only the rows that agree with a row of `wanted` in its key columns.
+
+        `where` is applied to the stored changes, so that it reaches the scan. If it holds for one
+        change of a key it must hold for all later ones.
+        """
         changes = self._changes(self._current_folders(before)).join(wanted, wanted.columns, "semi")
-        return self._combine(changes if where is None else changes.where(where))
+        return self._rows(changes if where is None else changes.where(where))
 
     def next_batch(self) -> int:
         folders = self._current_folders()
-        return folders[-1].batch + 1 if folders else 0
+        return folders[-1].last + 1 if folders else 0
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store a batch's changes, which hold each key at most once."""
         folders = self._current_folders()
-        if folders and folders[-1].batch > batch:
+        if folders and folders[-1].last > batch:
             raise ValueError(f"{self.path} is past batch {batch}: it belongs to another checkpoint")
-        if folders and folders[-1].batch == batch:
+        if folders and folders[-1].last == batch:
             folders = self._current_folders(before=batch)
-        changes = self._as_changes(rows, batch)
-        fold = len(folders) >= self._fold_after
-        if fold:
-            combined = self._combine(self._changes(folders).unionByName(changes))
-            changes = self._as_changes(combined, batch)
-        path = files.join(self.path, f"{batch:010d}-{'whole' if fold else 'changes'}")
+
+        changes, first = _as_changes(rows, batch), batch
+        if folded := self._to_fold(folders, batch):
+            # Removals are needed only as long as there are older folders for them to apply to.
+            combine = self._rows if folded == folders else self._combine
+            changes = _as_changes(combine(self._changes(folded).unionByName(changes)), batch)
+            first = folded[0].first
+
+        path = files.join(self.path, f"{batch:010d}-from-{first}")
         if not files.exists(self.spark, path):
-            self._own_folders[batch] = files.OwnFolder(self.spark, path)
+            self._own_folders[path] = files.OwnFolder(self.spark, path)
         files.write_parquet(changes, path, "overwrite")
-        if fold:
-            # The folders just folded stay for one more cycle, for readers who are still on them.
-            for old in [number for number in self._own_folders if number < folders[0].batch]:
-                self._own_folders.pop(old).remove()
-
-    @staticmethod
-    def _as_changes(rows: DataFrame, batch: int) -> DataFrame:
-        removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
-        return rows.withColumns({"removed": removed, "batch": F.lit(batch).cast("long")})
+        if folded:
+            # The folders just folded stay until the next fold, for readers who are still on them.
+            for stale in self._own_folders.keys() - {path, *(folder.path for folder in folders)}:
+                self._own_folders.pop(stale).remove()
+
+    def _to_fold(self, folders: list[_Folder], batch: int) -> list[_Folder]:
+        """The newest folders, back to one that spans over twice as many batches as all after it."""
+        if len(folders) < self._fold_after:
+            return []
+        folded = []
+        for folder in reversed(folders):
+            if folder.last - folder.first + 1 > 2 * (batch - folder.last):
+                break
+            folded.insert(0, folder)
+        return folded
 
     def _current_folders(self, before: int | None = None) -> list[_Folder]:
-        """The complete folders from the latest whole one onwards, oldest first."""
+        """The complete folders that no later one has folded in, oldest first."""
         current = []
         for name in reversed(files.names_in(self.spark, self.path)):
             match = _FOLDER_NAME.fullmatch(name)
             if not match or (before is not None and int(match[1]) >= before):
                 continue
-            folder = _Folder(int(match[1]), match[2] == "whole", files.join(self.path, name))
+            folder = _Folder(int(match[2]), int(match[1]), files.join(self.path, name))
             if files.exists(self.spark, files.join(folder.path, files.SUCCESS_MARKER)):
-                current.append(folder)
-                if folder.whole:
-                    break
-        return current[::-1]
+                current.insert(0, folder)
+                before = folder.first
+        return current
 
     def _changes(self, folders: Sequence[_Folder]) -> DataFrame:
         changes = self.spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
         return changes if folders else changes.limit(0)
 
+    def _rows(self, changes: DataFrame) -> DataFrame:
+        return self._combine(changes).where(~F.col("removed")).drop("removed")
+
+
+def _as_changes(rows: DataFrame, batch: int) -> DataFrame:
+    removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
+    return rows.withColumns({"removed": removed, "batch": F.lit(batch).cast("long")})
+
 
 class UpsertTable(IncrementalTable):
     """A key's latest row replaces its earlier ones. A row with `removed` true deletes its key."""
 
     def _combine(self, changes: DataFrame) -> DataFrame:
         values = [name for name in changes.columns if name not in (*self.keys, "batch")]
-        latest = F.max_by(F.struct(*values), "batch").alias("latest")
-        rows = changes.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
-        return rows.where(~F.col("removed")).drop("removed")
+        return changes.groupBy(*self.keys).agg(
+            *(F.max_by(name, "batch").alias(name) for name in values)
+        )
 
 
 class TallyTable(IncrementalTable):
@@ -140,4 +158,4 @@ class TallyTable(IncrementalTable):
 
     def _combine(self, changes: DataFrame) -> DataFrame:
         merged = [merge(name).alias(name) for name, merge in self._merges.items()]
-        return changes.groupBy(*self.keys).agg(*merged)
+        return changes.groupBy(*self.keys).agg(*merged).withColumn("removed", F.lit(False))

@@ -17,8 +17,8 @@ TABLE_SCHEMAS = {
     "enrich_runs": schemas.RUN,
 }
 
-# A lone file is spread over the cores if each gets between this few and this many bytes of it.
-_SPREAD_BYTES = (256 * 1024, 16 * 1024 * 1024)
+# The least part of a file that is worth a task of its own.
+_MIN_TASK_BYTES = 256 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,15 +49,14 @@ def stream_folder(
 
 
 def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of a lone small file to all cores, ahead of work that outweighs a shuffle.
+    """Deal out the rows of a lone file to all cores, ahead of work that outweighs a shuffle.
 
-    A file is split only at its row groups, of which a small one has too few. Folders and large
-    files are left as they are.
+    A file is split only at its row groups. Folders, and files with row groups for at least half
+    the cores, are left as they are.
     """
     spark = rows.sparkSession
     if not files.is_file(spark, path):
         return rows
-    size, cores = files.size_in_bytes(spark, path), spark.sparkContext.defaultParallelism
-    least, most = _SPREAD_BYTES
-    tasks = min(size // least, cores)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * most else rows
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(files.size_in_bytes(spark, path) // _MIN_TASK_BYTES, cores)
+    return rows.repartition(tasks) if tasks > 2 * files.row_group_count(spark, path) else rows

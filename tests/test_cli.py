@@ -8,7 +8,7 @@ from footfall.cli import build_parser, main
 from footfall.cli.options import TOKEN_VARIABLE, topic_of
 from footfall.functions.times import DAY
 from footfall.operators.messages import decode_messages
-from footfall.schemas import FEED
+from footfall.schemas import FEED, MESSAGE
 from footfall.sources.snapshot import read_snapshot
 from footfall.sources.topics import FolderTopic, KafkaTopic
 from tests.helpers import NOON, assert_rows, at, data_files, deliver_file, event, rows_of
@@ -53,6 +53,22 @@ def test_invented_requests_pass_through_every_stage(spark, footfall, tmp_path):
     assert_rows(read_snapshot(spark, str(tmp_path / "out")), rows_of(snapshot))
 
 
+def test_a_repaired_message_makes_its_date_stale_until_the_next_run(footfall, tmp_path):
+    # Deliberately faulty messages.
+    values = [b'{"user_id": "7", "app_name": "shop", "event_category": "garden"}', b"{}"]
+    messages = [(0, offset, NOON - DAY, value) for offset, value in enumerate(values)]
+    deliver_file(tmp_path / "topic", messages, MESSAGE)
+    deliver_file(tmp_path / "delivery", [event()])
+    footfall("merge --source @delivery --lake @lake")
+    footfall("enrich --source @lake --target @snapshot")
+
+    footfall("dead-letters --topic-dir @topic --target @letters")
+    footfall("repair --source @letters --output @repaired")
+    footfall("merge --source @repaired --lake @lake")
+    footfall("audit --snapshot @snapshot --lake @lake --output @stale")
+    assert rows_of(pq.read_table(tmp_path / "stale")) == [((NOON - DAY).date(), 1, 0, False)]
+
+
 def test_a_lake_is_kept_in_order(spark, footfall, tmp_path):
     kept = [event(), event(at(1)), event(NOON - 40 * DAY)]
     for number, row in enumerate([*kept, event(user=2, action=ACCOUNT_DELETION)]):

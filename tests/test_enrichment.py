@@ -14,6 +14,7 @@ from footfall.operators.enrichment import BROADCAST_BYTES, enrich
 from footfall.operators.metrics import action_ranks
 from footfall.operators.periods import DEFAULT_SPAN, Period, events_in
 from footfall.operators.point_in_time import enrich_as_of_event
+from footfall.operators.quality import compare_with_lake
 from footfall.session import settings
 from footfall.sources.lake import folder_name, read_events, read_lake, write_lake
 from footfall.sources.snapshot import read_snapshot
@@ -120,6 +121,20 @@ def test_inspection_reports_what_is_stored(spark, tmp_path):
     assert rows_of(inspection.preview) == [EVENTS[5], EVENTS[4]]
 
 
+@pytest.mark.parametrize(
+    ("published", "is_current"),
+    [
+        ([event(app=None), event(), event()], True),
+        ([event(), event(), event(app="tap", action=None)], False),
+        ([event(), event(app=None), event(app=None)], False),
+    ],
+)
+def test_an_audit_notices_other_rows_in_the_same_number(spark, published, is_current):
+    stored = frame(spark, [event(), event(), event(app=None)])
+    dates = compare_with_lake(frame(spark, published), stored)
+    assert rows_of(dates) == [(NOON.date(), 3, 3, is_current)]
+
+
 def test_recent_events_are_read_from_their_dates_alone(spark, lake):
     write_lake(frame(spark, [event(at(-721)), event(at(-720))]), lake)
     # A deliberately corrupt file, on a date that must not be read.

@@ -20,6 +20,15 @@ def test_upserts_and_removals_survive_folding(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 3
 
 
+def test_a_fold_leaves_a_long_history_alone_and_keeps_its_removals(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["name"], fold_after=2)
+    for batch in range(6):
+        table.write(frame(spark, [(f"name-{batch}", batch)], SCHEMA), batch)
+    table.write(frame(spark, [("name-0", None, True)], f"{SCHEMA}, removed boolean"), 6)
+    assert spark.read.parquet(str(max(tmp_path.iterdir()))).count() == 2
+    assert_rows(table.read(), [(f"name-{batch}", batch) for batch in range(1, 6)])
+
+
 def test_a_batch_that_is_written_again_counts_once(spark, tmp_path):
     table = TallyTable(spark, str(tmp_path), SCHEMA, ["name"], {"amount": F.sum}, fold_after=2)
     for batch in (0, 1, 1, 2, 2, 3):
