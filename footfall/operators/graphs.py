@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import rows_per_task, settings, task_count
+from footfall.session import SHUFFLE_PARTITIONS, rows_per_task, settings, task_count
 from footfall.workspace import cached, store, store_measured
 
 _STEPS_PER_STORE = 7
@@ -52,7 +52,7 @@ def _stepping(links: DataFrame, size: int, merge: Column) -> Iterator[Callable[.
             values = received.agg(merge).toDF("node", "value")
         return values
 
-    with settings(spark, _SAME_PLAN_EACH_STEP | {"spark.sql.shuffle.partitions": str(tasks)}):
+    with settings(spark, _SAME_PLAN_EACH_STEP | {SHUFFLE_PARTITIONS: str(tasks)}):
         with cached(links.withColumn("shard", shard).repartition(tasks, *keys)) as laid_out:
             yield advance
 

@@ -75,13 +75,19 @@ def _chain(steps: DataFrame) -> DataFrame:
 
 
 def _solve_dense(links: DataFrame) -> DataFrame:
-    """For each link, the `visits` N(target, source) on the way back."""
+    """For each link, the `visits` N(target, source) on the way back.
+
+    Walks are allowed to pass through one more state at a time. That amounts to inverting a matrix,
+    but without NumPy's threaded solver, which can hang in a process that has launched Spark.
+    """
     table = links.toArrow().to_pandas()
     codes, states = pd.factorize(pd.concat([table["source"], table["target"]]))
     source, target = codes.reshape(2, len(table))
-    matrix = np.identity(len(states))
-    matrix[source, target] -= table["chance"].to_numpy()
-    solved = table[_LINK].assign(visits=np.linalg.inv(matrix)[target, source])
+    walks = np.zeros((len(states), len(states)))
+    walks[source, target] = table["chance"].to_numpy()
+    for via in range(len(states)):
+        walks += np.outer(walks[:, via], walks[via] / (1 - walks[via, via]))
+    solved = table[_LINK].assign(visits=walks[target, source] + (source == target))
     return links.sparkSession.createDataFrame(solved, "source string, target string, visits double")
 
 
@@ -122,7 +128,7 @@ def _restore(solved: DataFrame, detours: DataFrame) -> DataFrame:
 
 
 def _solve(links: DataFrame, dense_states: int) -> DataFrame:
-    """Shrink the chain with joins until it is small enough to invert, then work back up."""
+    """Shrink the chain with joins until it is small enough to solve, then work back up."""
     bypassed = []
     while True:
         loop = F.col("source") == F.col("target")

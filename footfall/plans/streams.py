@@ -10,6 +10,7 @@ from footfall.operators.enrichment import StoredMetrics
 from footfall.operators.periods import Period
 from footfall.plans.enrichment import RUN_BEFORE_FEED
 from footfall.schemas import ENRICHED_FEED
+from footfall.session import SHUFFLE_PARTITIONS, settings, task_count
 from footfall.sources.lake import read_lake
 from footfall.sources.replay import Replay
 from footfall.sources.tables import read_folder, read_table
@@ -26,8 +27,10 @@ def _replay(spark: SparkSession, data_dir: str, job: Job, **arguments: object) -
     if "checkpoint" not in arguments:
         arguments["checkpoint"] = scratch_folder(spark, "checkpoint").root
     replay = Replay(read_table(spark, data_dir, "event_feed"), "arrived_at")
-    for _ in replay.deliver():
-        wait_for(job(replay.stream(), target=target, trigger=UNTIL_CAUGHT_UP, **arguments))
+    # A stream's shuffles don't adapt to their size, but that of a replay is known beforehand.
+    with settings(spark, {SHUFFLE_PARTITIONS: str(task_count(spark, replay.row_count))}):
+        for _ in replay.deliver():
+            wait_for(job(replay.stream(), target=target, trigger=UNTIL_CAUGHT_UP, **arguments))
     return target
 
 

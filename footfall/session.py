@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # Parquet keeps no statistics for Spark's default INT96 times, so time filters could skip nothing.
 MICROSECOND_PARQUET = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # The setting that says how few rows are still worth a task of their own, and its default.
 MIN_TASK_ROWS = "spark.footfall.minTaskRows"
 _DEFAULT_MIN_TASK_ROWS = "50000"
@@ -50,7 +52,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def rows_per_task(spark: SparkSession, total: int) -> int:

@@ -38,7 +38,7 @@ class Replay:
         shares = [part / deliveries for part in range(deliveries)]
         total, even = rows.agg(F.count("*"), F.percentile_approx(instant, shares, 100)).first()
         bounds = (even or [])[1:] if cuts is None else [micros(cut - EPOCH) for cut in cuts]
-        self._count = len(bounds) + 1
+        self.row_count, self._count = total, len(bounds) + 1
         delivery = sum(((instant >= bound).cast("int") for bound in bounds), F.lit(0))
         numbered = rows.withColumn("delivery", F.coalesce(delivery, F.lit(0)))
         files.write_parquet(

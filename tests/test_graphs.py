@@ -91,3 +91,13 @@ def test_a_dead_end_and_a_bottleneck_have_a_chance_of_exactly_zero(spark, dense_
     assert_rows(effects, removal_effects_in_python(rows))
     assert {action for action, _, paid_from, _ in effects if paid_from == 0} == {"x", "y"}
     assert {action for action, *_, paid_without in effects if paid_without == 0} == {"gate"}
+
+
+@pytest.mark.parametrize("dense_states", [10, DENSE_STATES])
+def test_removal_effects_of_a_long_tail_of_actions(spark, dense_states):
+    rows = [event(at(), user, action=f"rare-{user}") for user in range(400)]
+    rows += [event(at(1), user, action=PAYMENT) for user in range(100)]
+    expected = [
+        (f"rare-{user}", 0.25, float(user < 100), (100 - (user < 100)) / 400) for user in range(400)
+    ]
+    assert_rows(removal_effects(frame(spark, rows), dense_states=dense_states), expected)
