@@ -59,7 +59,8 @@ def _erase(spark: SparkSession, args: Namespace) -> None:
 )
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Archive a lake's old dates, and print the folders that are then safe to delete."""
-    archive, today = Archive(spark, args.archive, args.lake), args.today or resolve_time(None).date()
+    archive = Archive(spark, args.archive, args.lake)
+    today = args.today or resolve_time(None).date()
     for day in archive.add_expired(today, args.retention_days):
         print(files.join(args.lake, folder_name(day)))
 

@@ -49,7 +49,7 @@ def run_flow(
 def enrich_beside(
     spark: SparkSession, ingest: StreamingQuery, lake: str, snapshot: str, runs: Iterable[Period]
 ) -> None:
-    """Replace the snapshot once per period in `runs` while `ingest` goes on appending; then stop it.
+    """Replace the snapshot once per period in `runs` while `ingest` appends; then stop it.
 
     Each run reads the batches committed when it begins, so it never sees part of a batch.
     """
@@ -71,7 +71,7 @@ def operate(
     trigger: Trigger = EVERY_MINUTE,
     enrich_every: timedelta = ENRICH_INTERVAL,
 ) -> None:
-    """Ingest until the stream ends or fails, enriching at every interval and once more at the end."""
+    """Ingest until the stream ends or fails, enriching at every interval and again at the end."""
     files.require_apart(spark, lake, checkpoint, snapshot)
     ingest = start_ingest(spark, topic, lake, checkpoint, trigger)
 

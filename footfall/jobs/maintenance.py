@@ -73,7 +73,7 @@ def with_file(lake_rows: DataFrame) -> DataFrame:
 
 
 def compact(spark: SparkSession, lake: str, rows_per_file: int = ROWS_PER_FILE) -> list[LakeDate]:
-    """Rewrite each date into the fewest files of at most `rows_per_file`; return those that changed.
+    """Rewrite each date into the fewest files of at most `rows_per_file`; return the changed dates.
 
     A row's place in its date is the number of rows in earlier files plus its place in its own. That
     deals out exactly full files without a sort, and a large date is written by many tasks.

@@ -57,12 +57,13 @@ class Archive:
         return expired
 
     def lifetime_totals(self) -> DataFrame:
-        """Per user and action, the `archived_events` and the `kept_events` that are not archived."""
+        """Per user and action, the `archived_events`, and the `kept_events` that are not."""
         batch = self._totals.next_batch()
         kept = self._unarchived(batch).select(*_PAIR, F.lit(1).alias("kept_events"))
         both = self._totals.read(before=batch).unionByName(kept, allowMissingColumns=True)
         counts = ["archived_events", "kept_events"]
-        return both.groupBy(*_PAIR).agg(*(F.sum(name).alias(name) for name in counts)).fillna(0, counts)
+        totals = both.groupBy(*_PAIR).agg(*(F.sum(name).alias(name) for name in counts))
+        return totals.fillna(0, counts)
 
     def _unarchived(self, batch: int) -> DataFrame:
         rows = with_file(read_lake(self._spark, self._lake))

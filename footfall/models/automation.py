@@ -62,4 +62,5 @@ def automation_scores(events: DataFrame, limit: float = SCORE_LIMIT) -> DataFram
         .when(F.col("script_score") >= F.col("shared_score"), "script")
         .otherwise("shared")
     )
-    return users.withColumns({"script_score": script, "shared_score": shared}).withColumn("kind", kind)
+    scored = users.withColumns({"script_score": script, "shared_score": shared})
+    return scored.withColumn("kind", kind)

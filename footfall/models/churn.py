@@ -22,7 +22,7 @@ _AUC_BINS = 100_000
 
 
 def _examples(events: DataFrame, cutoff: datetime) -> DataFrame:
-    """Per user and `lag` in days, their activity before that point and whether they then `churned`."""
+    """Per user and `lag` in days, their activity before then, and whether they next `churned`."""
     first, last = cutoff - (max(_TRAINING_LAGS) + ACTIVE_DAYS) * DAY, cutoff + HORIZON_DAYS * DAY
     days = (
         complete_rows(events, "user_id")
@@ -69,7 +69,9 @@ def predict_churn(events: DataFrame, cutoff: datetime) -> DataFrame:
     """
     past = F.col("lag") > 0
     examples, seen = store_measured(
-        _examples(events, cutoff), users=F.count_if(past), churned=F.count_if(past & F.col("churned"))
+        _examples(events, cutoff),
+        users=F.count_if(past),
+        churned=F.count_if(past & F.col("churned")),
     )
     if 0 < seen["churned"] < seen["users"]:
         training = examples.where(past).select(

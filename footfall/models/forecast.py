@@ -18,9 +18,9 @@ _WEEKDAY_PRIOR = 300
 def forecast_traffic(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Per app known before the cutoff, a full hour, `forecast_events` for each of the next 168.
 
-    The forecast is the recent mean for that hour of day times a factor for the weekday. Silent hours
-    count as 0, surges are clipped, and times outside the recent weeks are ignored. Each window holds
-    only one app's few hundred hours. `baseline_events` repeats the count of a week earlier.
+    The forecast is the recent mean for that hour of day times a factor for the weekday. Silent
+    hours count as 0, surges are clipped, and times outside the recent weeks are ignored. A window
+    holds only one app's few hundred hours. `baseline_events` repeats the count of a week earlier.
     """
     hour, count = F.col("hour"), F.col("actual_events")
     start = (cutoff - EPOCH) // HOUR

@@ -1,7 +1,8 @@
 """Categories that a user hasn't visited, recommended from what users with the same favourites saw.
 
 Each user has a fixed number of favourites and each favourite a fixed number of suggestions, so
-training and scoring both grow linearly with the visits.
+training and scoring both grow linearly with the visits. Where that gives a user too few, the most
+popular categories that are new to them make up the number.
 """
 
 from datetime import datetime
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.functions.frames import complete_rows, top_per_group
 from footfall.operators.stretches import rank_by_count
 from footfall.session import shuffle_partitions
-from footfall.workspace import store, store_measured
+from footfall.workspace import store
 
 _FAVOURITES = 8
 _SUGGESTIONS = 30
@@ -20,87 +21,94 @@ _SUGGESTIONS = 30
 # Added to a favourite's number of fans, so that the taste of a handful counts for less.
 _SMOOTHING = 10
 
-_RANKS_PER_CHUNK = 10_000
+_ITEMS_PER_CHUNK = 10_000
 
-_VISIT = ["user_id", "event_category"]
+_VISIT = ["user_id", "item"]
 
 
-def training_visits(events: DataFrame, cutoff: datetime) -> DataFrame:
-    """A stored table of `events` per user and category before the cutoff."""
-    earlier = complete_rows(events, *_VISIT).where(F.col("event_time") < cutoff)
-    return store(earlier.groupBy(*_VISIT).agg(F.count("*").alias("events")))
+class Recommender:
+    """Learns from the visits before `cutoff`, and recommends `count` categories per user.
 
-
-def _by_taste(visits: DataFrame) -> DataFrame:
-    """Per favourite of a user, the categories that its fans visit, scored by the share who do."""
-    order = [F.desc("events"), "event_category"]
-    favourites = top_per_group(visits, ["user_id"], order, _FAVOURITES)
-    favourites = favourites.select("user_id", F.col("event_category").alias("favourite"))
-    favourites = store(favourites.repartition(shuffle_partitions(visits.sparkSession), "user_id"))
-    together = visits.join(favourites, "user_id").groupBy("favourite", "event_category").count()
-    # Every fan has visited the favourite itself, so the greatest count is the number of fans.
-    fans = F.max("count").over(Window.partitionBy("favourite"))
-    suggestions = top_per_group(
-        together, ["favourite"], [F.desc("count"), "event_category"], _SUGGESTIONS
-    ).withColumn("score", F.col("count") / (fans + _SMOOTHING))
-    return favourites.join(store(suggestions), "favourite").select(*_VISIT, "score")
-
-
-def _by_popularity(visits: DataFrame, count: int) -> DataFrame:
-    """Per user, enough of the most visited categories that `count` of them must be new to them."""
-    audiences = visits.groupBy("event_category").agg(F.count("*").alias("users"))
-    audiences, overall = store_measured(audiences, visits=F.sum("users"))
-    ranked = store(rank_by_count(audiences, "users", "event_category"))
-    needed, first = F.col("needed"), F.col("first")
-    return (
-        visits.groupBy("user_id")
-        .agg((F.count("*") + count).alias("needed"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), needed, F.lit(_RANKS_PER_CHUNK))))
-        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_CHUNK - 1, needed))))
-        .join(ranked, "rank")
-        .select(*_VISIT, (F.col("users") / overall["visits"]).alias("score"))
-    )
-
-
-def _best_unvisited(scored: DataFrame, visits: DataFrame, count: int) -> DataFrame:
-    totals = (
-        scored.join(visits, _VISIT, "anti").groupBy(*_VISIT).agg(F.sum("score").alias("score"))
-    )
-    best = top_per_group(totals, ["user_id"], [F.desc("score"), "event_category"], count, "rec_rank")
-    return best.select("user_id", "rec_rank", "event_category")
-
-
-def recommend(visits: DataFrame, count: int = 10) -> DataFrame:
-    """Per user, `count` unvisited categories, or all there are; popular ones fill any shortfall."""
-    scored = _by_taste(visits).unionByName(_by_popularity(visits, count))
-    return _best_unvisited(scored, visits, count)
-
-
-def recommendation_quality(
-    recommended: DataFrame, visits: DataFrame, events: DataFrame, cutoff: datetime, count: int = 10
-) -> DataFrame:
-    """Of the known users who later visit a known category new to them, the share offered one.
-
-    The baseline offers the most visited categories.
+    Inside, a category is an `item`: its number in the order of falling audience, from 1.
     """
-    discovered = (
-        complete_rows(events, *_VISIT)
-        .where(F.col("event_time") >= cutoff)
-        .select(*_VISIT)
-        .distinct()
-        .join(visits, _VISIT, "anti")
-        .join(visits.select("event_category").distinct(), "event_category")
-        .join(visits.select("user_id").distinct(), "user_id")
-    )
-    baseline = _best_unvisited(_by_popularity(visits, count), visits, count)
-    users = (
-        discovered.join(recommended.select(*_VISIT, F.lit(1).alias("model")), _VISIT, "left")
-        .join(baseline.select(*_VISIT, F.lit(1).alias("baseline")), _VISIT, "left")
-        .groupBy("user_id")
-        .agg(F.max("model").alias("model"), F.max("baseline").alias("baseline"))
-    )
-    return users.agg(
-        F.count("*").alias("users"),
-        F.try_divide(F.count("model"), F.count("*")).alias("model_hit_rate"),
-        F.try_divide(F.count("baseline"), F.count("*")).alias("baseline_hit_rate"),
-    )
+
+    def __init__(self, events: DataFrame, cutoff: datetime, count: int = 10):
+        self._count = count
+        self._tasks = shuffle_partitions(events.sparkSession)
+        known, time = complete_rows(events, "user_id", "event_category"), F.col("event_time")
+        self._held_out = known.where(time >= cutoff)
+
+        earlier = known.where(time < cutoff).groupBy("user_id", "event_category")
+        visits = store(earlier.agg(F.count("*").alias("events")))
+        audiences = store(visits.groupBy("event_category").agg(F.count("*").alias("users")))
+        ranked = rank_by_count(audiences, "users", "event_category")
+        self._items = store(ranked.select("event_category", F.col("rank").alias("item")))
+        self._visits = store(visits.join(self._items, "event_category").select(*_VISIT, "events"))
+
+    def recommend(self) -> DataFrame:
+        """Per user, `count` unvisited categories by `rec_rank`, or all that there are."""
+        # A visit vetoes its item in the same aggregation that adds up scores before the shuffle.
+        unvisited = (
+            self._by_taste()
+            .unionByName(self._fill_ins())
+            .unionByName(self._visits, allowMissingColumns=True)
+            .groupBy(*_VISIT)
+            .agg(F.sum("score").alias("score"), F.count("events").alias("vetoes"))
+            .where(F.col("vetoes") == 0)
+        )
+        order = [F.desc("score"), "item"]
+        best = top_per_group(unvisited, ["user_id"], order, self._count, "rec_rank")
+        return best.join(self._items, "item").select("user_id", "rec_rank", "event_category")
+
+    def quality(self, recommended: DataFrame) -> DataFrame:
+        """Of the known users who later visit a known category new to them, the share offered one.
+
+        The baseline offers the most popular unvisited categories. It hits if few enough of those
+        come before the most popular of the user's discoveries.
+        """
+        pair = ["user_id", "event_category"]
+        discoverers = (
+            self._held_out.select(*pair)
+            .distinct()
+            .join(recommended, pair, "left")
+            .join(self._items, "event_category")
+            .join(self._visits, _VISIT, "anti")
+            .groupBy("user_id")
+            .agg(F.min("item").alias("discovery"), (F.count("rec_rank") > 0).alias("hit"))
+        )
+        judged = (
+            self._visits.join(discoverers, "user_id")
+            .groupBy(discoverers.columns)
+            .agg(F.count_if(F.col("item") < F.col("discovery")).alias("passed_over"))
+        )
+        baseline_hit = F.col("discovery") - F.col("passed_over") <= self._count
+        return judged.agg(
+            F.count("*").alias("users"),
+            F.avg(F.col("hit").cast("int")).alias("model_hit_rate"),
+            F.avg(baseline_hit.cast("int")).alias("baseline_hit_rate"),
+        )
+
+    def _by_taste(self) -> DataFrame:
+        """Per favourite of a user, the items that its fans visit, scored by the share who do."""
+        by_use = [F.desc("events"), "item"]
+        most_used = top_per_group(self._visits, ["user_id"], by_use, _FAVOURITES)
+        favourites = most_used.select("user_id", F.col("item").alias("favourite"))
+        favourites = store(favourites.repartition(self._tasks, "user_id"))
+        together = self._visits.join(favourites, "user_id").groupBy("favourite", "item").count()
+        suggested = top_per_group(together, ["favourite"], [F.desc("count"), "item"], _SUGGESTIONS)
+        # Every fan has visited the favourite itself, so the greatest count is the number of fans.
+        fans = F.max("count").over(Window.partitionBy("favourite"))
+        scored = store(suggested.withColumn("score", F.col("count") / (fans + _SMOOTHING)))
+        return favourites.join(scored, "favourite").select(*_VISIT, "score")
+
+    def _fill_ins(self) -> DataFrame:
+        """Per user, enough of the most popular items that `count` of them must be new to them."""
+        needed, first = F.col("needed"), F.col("first")
+        last = F.least(first + _ITEMS_PER_CHUNK - 1, needed)
+        return (
+            self._visits.groupBy("user_id")
+            .agg((F.count("*") + self._count).alias("needed"))
+            .withColumn("first", F.explode(F.sequence(F.lit(1), needed, F.lit(_ITEMS_PER_CHUNK))))
+            .withColumn("item", F.explode(F.sequence(first, last)))
+            .select(*_VISIT, F.lit(0.0).alias("score"))
+        )

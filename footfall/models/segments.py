@@ -15,7 +15,7 @@ _SHARED_DIMENSIONS = 8
 
 
 def action_shares(events: DataFrame, min_events: int = 10) -> DataFrame:
-    """For users with `min_events` named actions: their `events`, and each action's `share` of them."""
+    """For users with `min_events` named actions: their `events`, and each action's `share`."""
     counts = action_counts(complete_rows(events, "user_id", "event_action"))
     users = counts.groupBy("user_id").agg(F.sum("event_count").alias("events"))
     shares = counts.join(users.where(F.col("events") >= min_events), "user_id")
@@ -41,7 +41,8 @@ def assign_segments(shares: DataFrame, segments: int = 4, seed: int = 0) -> Data
         return profiles.select("user_id", "events", F.lit(0).alias("segment"))
 
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(vectors)
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
+    model = k_means.fit(vectors)
     return model.transform(vectors).select("user_id", "events", "segment")
 
 

@@ -4,6 +4,8 @@ A *narrow* user has a bounded number of categories, so each of their visits has
 partners. A *broad* user, such as the shared id of signed-out visitors, may have seen everything.
 Counts over narrow users set a bar that a related category has to reach. Broad users are then looked
 up only for pairs that could still reach it, and followed only where they could reach it alone.
+
+Until the last step, a `category` is a number that stands for its name and sorts like it.
 """
 
 from pyspark.sql import DataFrame
@@ -22,22 +24,48 @@ _PAIR = ["category", "related"]
 
 
 def distinct_visits(events: DataFrame) -> DataFrame:
-    """One row per `user_id` and `category` that they have visited."""
+    """One row per `user_id` and `event_category` that they have visited."""
     visits = complete_rows(events, "user_id", "event_category")
-    return visits.select("user_id", F.col("event_category").alias("category")).distinct()
+    return visits.select("user_id", "event_category").distinct()
+
+
+def _number_categories(visits: DataFrame, min_audience: int) -> DataFrame:
+    """Each category's number, `audience`, `broad_users` and a `signature` of who those are."""
+    is_broad = F.col("breadth").isNotNull()
+    hashes = [F.bit_xor(F.when(is_broad, F.xxhash64(F.lit(seed), "user_id"))) for seed in range(2)]
+    return (
+        visits.groupBy("event_category")
+        .agg(
+            F.count("*").alias("audience"),
+            F.count("breadth").alias("broad_users"),
+            F.struct(*hashes).alias("signature"),
+        )
+        .where(F.col("audience") >= min_audience)
+        .orderBy("event_category")
+        .withColumn("category", F.monotonically_increasing_id())
+    )
 
 
 def _narrow_counts(narrow: DataFrame) -> DataFrame:
     """The number of narrow users, `shared`, of each ordered pair of categories that has any."""
     by_user = narrow.repartition(shuffle_partitions(narrow.sparkSession), "user_id")
     seen = by_user.groupBy("user_id").agg(F.sort_array(F.collect_list("category")).alias("seen"))
-    halves = (
+    halves = store(
         seen.select("seen", F.posexplode("seen").alias("index", "a"))
         .select("a", F.explode(F.slice("seen", F.col("index") + 2, F.size("seen"))).alias("b"))
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"))
     )
-    return halves.select(F.stack(F.lit(2), "a", "b", "b", "a").alias(*_PAIR), "shared")
+    return halves.union(halves.select("b", "a", "shared")).toDF(*_PAIR, "shared")
+
+
+def _with_bar(categories: DataFrame, narrow: DataFrame, top: int, min_shared: int) -> DataFrame:
+    """Add the `bar`: the fewest shared users with which another category could be in the top."""
+    strong = narrow.where(F.col("shared") > min_shared)
+    leaders = top_per_group(strong, ["category"], [F.desc("shared")], top)
+    bar = F.coalesce("shared", F.lit(min_shared)).alias("bar")
+    last_leader = leaders.where(F.col("rank") == top)
+    return categories.join(last_leader, "category", "left").select(*categories.columns, bar)
 
 
 def _broad_only_pairs(broad: DataFrame, bars: DataFrame, top: int, min_shared: int) -> DataFrame:
@@ -60,61 +88,46 @@ def _broad_only_pairs(broad: DataFrame, bars: DataFrame, top: int, min_shared: i
     return pairs.where((F.col("category") != F.col("related")) & (F.col("ceiling") >= F.col("bar")))
 
 
-def related_categories(
-    events: DataFrame, top: int = 5, min_shared: int = 3, narrow_limit: int = NARROW_LIMIT
-) -> DataFrame:
-    """Per category, the `top` others by shared users, of those that share at least `min_shared`."""
-    visits = store(distinct_visits(events))
-    breadths = visits.groupBy("user_id").agg(F.count("*").alias("breadth"))
-    visits = visits.join(store(breadths.where(F.col("breadth") > narrow_limit)), "user_id", "left")
-    is_broad = F.col("breadth").isNotNull()
-    hashes = [F.bit_xor(F.when(is_broad, F.xxhash64(F.lit(seed), "user_id"))) for seed in range(2)]
-    categories = visits.groupBy("category").agg(
-        F.count("*").alias("audience"),
-        F.count("breadth").alias("broad_users"),
-        F.struct(*hashes).alias("signature"),
-    )
-    categories = store(categories.where(F.col("audience") >= min_shared))
-    visits = visits.join(categories, "category", "semi")
-    broad = visits.where(is_broad)
-
-    narrow = store(_narrow_counts(visits.where(~is_broad)))
-    leaders = top_per_group(narrow.where(F.col("shared") > min_shared), ["category"], [F.desc("shared")], top)
-    bars = store(
-        categories.join(leaders.where(F.col("rank") == top), "category", "left").select(
-            *categories.columns, F.coalesce("shared", F.lit(min_shared)).alias("bar")
-        )
-    )
-
-    contenders = narrow.join(bars, "category").where(
-        F.col("shared") + F.col("broad_users") >= F.col("bar")
-    )
-    outsiders = _broad_only_pairs(broad, bars, top, min_shared).withColumn("shared", F.lit(0))
-    candidates = (
-        contenders.select(*_PAIR, "shared")
-        .unionByName(outsiders.select(*_PAIR, "shared"))
-        .groupBy(*_PAIR)
-        .agg(F.max("shared").alias("shared"))
-    )
+def _add_broad_users(candidates: DataFrame, broad: DataFrame) -> DataFrame:
+    """Complete each candidate's count of `shared` narrow users with the broad ones."""
     visitors = broad.select("category", "user_id")
     also_seen = visitors.toDF("related", "user_id").withColumn("hit", F.lit(1))
-    counted = (
+    return (
         candidates.join(visitors, "category", "left")
         .join(also_seen, ["related", "user_id"], "left")
         .groupBy(*_PAIR)
         .agg((F.max("shared") + F.count("hit")).alias("shared"))
-        .where(F.col("shared") >= min_shared)
     )
 
-    audiences = categories.select("category", F.col("audience").cast("double"))
+
+def related_categories(
+    events: DataFrame, top: int = 5, min_shared: int = 3, narrow_limit: int = NARROW_LIMIT
+) -> DataFrame:
+    """Per category, the `top` others by shared users, of those that share at least `min_shared`."""
+    visits = store(distinct_visits(events))
+    breadths = visits.groupBy("user_id").agg(F.count("*").alias("breadth"))
+    visits = visits.join(store(breadths.where(F.col("breadth") > narrow_limit)), "user_id", "left")
+    categories = store(_number_categories(visits, min_shared))
+    visits = visits.join(categories, "event_category").select("user_id", "breadth", "category")
+    broad = store(complete_rows(visits, "breadth"))
+
+    narrow = _narrow_counts(visits.where(F.col("breadth").isNull()))
+    bars = store(_with_bar(categories, narrow, top, min_shared))
+    within_reach = F.col("shared") + F.col("broad_users") >= F.col("bar")
+    contenders = narrow.join(bars, "category").where(within_reach).select(*_PAIR, "shared")
+    outsiders = _broad_only_pairs(broad, bars, top, min_shared).select(*_PAIR, F.lit(0))
+    candidates = contenders.union(outsiders).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+    counted = _add_broad_users(candidates, broad).where(F.col("shared") >= min_shared)
+
+    named = categories.select("category", "event_category", F.col("audience").cast("double"))
     return (
-        top_per_group(counted, ["category"], [F.desc("shared"), "related"], top)
-        .join(audiences, "category")
-        .join(audiences.toDF("related", "other_audience"), "related")
+        top_per_group(counted, ["category"], [F.desc("shared"), "related"], top, "related_rank")
+        .join(named, "category")
+        .join(named.toDF("related", "related_category", "other_audience"), "related")
         .select(
-            F.col("category").alias("event_category"),
-            F.col("rank").alias("related_rank"),
-            F.col("related").alias("related_category"),
+            "event_category",
+            "related_rank",
+            "related_category",
             F.col("shared").alias("shared_users"),
             (F.col("shared") / F.sqrt(F.col("audience") * F.col("other_audience"))).alias("cosine"),
         )

@@ -1,7 +1,7 @@
 """Who is active: rolling counts, cohorts, growth, shared audiences and the heaviest users.
 
-Events are first reduced to one row per user and day, week or app. Windows per user then hold no more
-rows than the calendar has days, however busy the user is.
+Events are first reduced to one row per user and day, week or app. Windows per user then hold no
+more rows than the calendar has days, however busy the user is.
 """
 
 from collections.abc import Sequence
@@ -55,7 +55,7 @@ def _active_weeks(events: DataFrame, *keys: str) -> DataFrame:
 
 
 def cohort_retention(events: DataFrame) -> DataFrame:
-    """Per week of first appearance and number of weeks since, the share of the cohort that's active."""
+    """Per week of first appearance and number of weeks since, the cohort's active share."""
     first_week = F.min("week_start").over(Window.partitionBy("user_id"))
     week_no = (F.datediff("week_start", "cohort_week") / 7).cast("int")
     cells = (
@@ -137,7 +137,7 @@ def app_overlap(events: DataFrame) -> DataFrame:
 
 
 def engagement_ranking(events: DataFrame) -> DataFrame:
-    """All users ranked by falling events, ties by id, with decile and cumulative share of events."""
+    """All users ranked by falling events, ties by id, with their decile and cumulative share."""
     per_user = (
         complete_rows(events, "user_id", "event_time")
         .groupBy("user_id")

@@ -57,7 +57,7 @@ def _offset_runs(messages: DataFrame) -> DataFrame:
 
 
 def offset_audit(messages: DataFrame) -> DataFrame:
-    """Per partition, the gaps in its offsets and its `repeats` of a value that was logged earlier."""
+    """Per partition, the gaps in its offsets and its `repeats` of values logged earlier."""
     valued = complete_rows(messages, "value")
     first = F.min(F.struct("logged_at", "msg_partition"))["msg_partition"]
     originals = valued.groupBy(_digest("value")).agg(first.alias("msg_partition"))
@@ -124,10 +124,13 @@ def clock_skew(checked: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
 
 
 def arrival_delays(feed: DataFrame, late_after: timedelta = DEFAULT_SPAN) -> DataFrame:
-    """Per date of arrival, how many events came early, late or for a past date, with percentiles."""
+    """Per date of arrival, the events that came early, late or for a past date, and percentiles."""
     delay = F.col("delay")
     delays = feed.withColumns(
-        {"arrival_date": utc_date("arrived_at"), "delay": micros_between("event_time", "arrived_at")}
+        {
+            "arrival_date": utc_date("arrived_at"),
+            "delay": micros_between("event_time", "arrived_at"),
+        }
     )
     counts = delays.groupBy("arrival_date").agg(
         F.count("*").alias("events"),
@@ -137,7 +140,10 @@ def arrival_delays(feed: DataFrame, late_after: timedelta = DEFAULT_SPAN) -> Dat
         F.count_if(utc_date("event_time") < F.col("arrival_date")).alias("backdated"),
         F.max(delay).alias("max_micros"),
     )
-    positions = {"p50_micros": lambda n: ceil_div(n, 2), "p99_micros": lambda n: ceil_div(99 * n, 100)}
+    positions = {
+        "p50_micros": lambda size: ceil_div(size, 2),
+        "p99_micros": lambda size: ceil_div(99 * size, 100),
+    }
     percentiles = order_statistics(delays, ["arrival_date"], "delay", positions)
     report = counts.join(percentiles, "arrival_date", "left")
     return report.select(*counts.drop("max_micros").columns, *positions, "max_micros")

@@ -24,7 +24,7 @@ _SAME_PLAN_EACH_STEP = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
-# A task contracts this many Arrow batches of links at a time, which bounds its memory.
+# A task labels this many Arrow batches of links at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
 
 
@@ -40,7 +40,8 @@ def _stepping(links: DataFrame, size: int, merge: Column) -> Iterator[Callable[.
     tasks, wide = task_count(spark, size), []
     if tasks > 1:
         degrees = links.groupBy("node").count()
-        wide = [row.node for row in degrees.where(f"count > {rows_per_task(spark, size)}").collect()]
+        too_many = F.col("count") > rows_per_task(spark, size)
+        wide = [row.node for row in degrees.where(too_many).collect()]
     is_wide, keys = F.col("node").isin(wide), ["node", "shard"] if wide else ["node"]
     shard = F.when(is_wide, F.pmod(F.xxhash64("target"), tasks)).otherwise(0).cast("int")
     shards = F.sequence(F.lit(0), F.when(is_wide, tasks - 1).otherwise(0))
@@ -90,31 +91,40 @@ def distances(links: DataFrame, roots: DataFrame) -> DataFrame:
         if measured["most"] < horizon:
             return reduce(DataFrame.union, reached).toDF("node", "depth")
         frontier = found.where(depth == horizon)
-        links = store(links.join(found.toDF("target", "value"), "target", "anti").select(links.columns))
+        onward = links.join(found.toDF("target", "value"), "target", "anti")
+        links = store(onward.select("node", "target"))
 
 
-def _contract_locally(links: DataFrame, seed: int) -> DataFrame:
-    """Label each `node` with the lowest `draw` that it is connected to by one task's links."""
+def _label_locally(links: DataFrame, seed: int) -> DataFrame:
+    """Label each `node` with the one of lowest `draw` that one task's links connect it to.
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    The helpers are nested, so that they travel to executors that don't have this package.
+    """
+
+    def lowest_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
+        """Hook the higher end of every link to the lower, and shorten the chains, until stable."""
+        lowest = np.arange(node_count)
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+            ends = lowest[ends]
+        return lowest
+
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
             table = pd.concat(chunk)
-            codes, nodes = pd.factorize(pd.concat([table["node"], table["target"]]).str.encode("utf-8"))
-            nodes = nodes.str.decode("utf-8").to_numpy()
-            draws = np.empty(len(nodes), np.int64)
-            draws[codes] = np.concatenate([table["node_draw"], table["target_draw"]])
-            order = np.argsort(draws)
-            ends, lowest = np.argsort(order)[codes].reshape(2, -1), np.arange(len(nodes))
-            while (ends[0] != ends[1]).any():
-                np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
-                while (lowest != lowest[lowest]).any():
-                    lowest = lowest[lowest]
-                ends = lowest[ends]
-            label = order[lowest]
-            yield pd.DataFrame({"node": nodes[order], "draw": draws[label], "label": nodes[label]})
-
-    draws = {f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("node", "target")}
-    return links.withColumns(draws).mapInPandas(contract, "node string, draw long, label string")
+            names = np.concatenate([table["node"], table["target"]])
+            draws = np.concatenate([table["node_draw"], table["target_draw"]])
+            _, first_seen, codes = np.unique(names, return_index=True, return_inverse=True)
+            # Nodes are numbered in the order of their draws, so the lowest number is the label.
+            by_draw = np.argsort(draws[first_seen])
+            names, draws = names[first_seen[by_draw]], draws[first_seen[by_draw]]
+            lowest = lowest_connected(np.argsort(by_draw)[codes].reshape(2, -1), len(names))
+            yield pd.DataFrame({"node": names, "draw": draws[lowest], "label": names[lowest]})
+
+    drawn = {f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("node", "target")}
+    return links.withColumns(drawn).mapInPandas(label, "node string, draw long, label string")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -127,7 +137,7 @@ def components(links: DataFrame) -> DataFrame:
     spark, passes = links.sparkSession, []
     links, left = store_measured(links.select("node", "target"), size=F.count("*"))
     while left["size"] or not passes:
-        offers = _contract_locally(links.coalesce(task_count(spark, left["size"])), len(passes))
+        offers = _label_locally(links.coalesce(task_count(spark, left["size"])), len(passes))
         labels = store(offers.groupBy("node").agg(F.min_by("label", "draw").alias("label")))
         passes.append(labels)
         merged = links.join(labels, "node").join(labels.toDF("target", "other"), "target")

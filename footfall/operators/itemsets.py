@@ -14,7 +14,7 @@ from footfall.workspace import store, store_measured
 
 
 def _grow(patterns: DataFrame) -> DataFrame:
-    """Move each item of `rest` in turn into `categories`, keeping the items after it as the rest."""
+    """Move each item of `rest` in turn into `categories`, keeping those after it as the rest."""
     grown = patterns.select("*", F.posexplode("rest").alias("index", "item"))
     return grown.where(F.col("index") + 1 < F.size("rest")).select(
         F.array_append("categories", F.col("item")).alias("categories"),
@@ -36,7 +36,8 @@ def frequent_sets(
     basket = ["user_id", "day"]
     items = store(
         complete_rows(events, "user_id", "event_time", "event_category")
-        .select("user_id", utc_date("event_time").alias("day"), F.col("event_category").alias("item"))
+        .select("user_id", utc_date("event_time"), "event_category")
+        .toDF(*basket, "item")
         .distinct()
     )
     total = items.select(*basket).distinct().count()

@@ -128,7 +128,8 @@ def lookalikes(
 
     Only users with `min_categories` take part. One without a match gets a single row of nulls.
     """
-    visits = store(distinct_visits(events).select("user_id", F.xxhash64("category").alias("item")))
+    item = F.xxhash64("event_category").alias("item")
+    visits = store(distinct_visits(events).select("user_id", item))
     eligible = _summaries(visits).where(F.col("size") >= min_categories)
     eligible, counted = store_measured(eligible, users=F.count("*"))
     lot = F.pmod("item", F.ceil(F.col("size") / piece_size))

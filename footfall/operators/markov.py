@@ -9,7 +9,6 @@ from datetime import timedelta
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +36,7 @@ def _link(source: Column | str, target: Column | str, value: Column, name: str)
 def _path_steps(events: DataFrame, goal: str, gap: timedelta) -> DataFrame:
     """The `steps` between states in sessions that are cut short at their first `goal`.
 
-    Steps from an action to itself are left out, since they change no chance of ever getting anywhere.
+    Steps from an action to itself are left out, since they change no chance of getting anywhere.
     """
     timeline = Timeline(events, "user_id", "event_time", "event_action")
     previous = F.col("previous")
@@ -81,8 +80,8 @@ def _solve_dense(links: DataFrame) -> DataFrame:
     but without NumPy's threaded solver, which can hang in a process that has launched Spark.
     """
     table = links.toArrow().to_pandas()
-    codes, states = pd.factorize(pd.concat([table["source"], table["target"]]))
-    source, target = codes.reshape(2, len(table))
+    states, codes = np.unique(table[_LINK].to_numpy().ravel(), return_inverse=True)
+    source, target = codes[0::2], codes[1::2]
     walks = np.zeros((len(states), len(states)))
     walks[source, target] = table["chance"].to_numpy()
     for via in range(len(states)):
@@ -102,9 +101,10 @@ def _bypass(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     state = F.col("state")
     weight = F.struct(state.isin(_START, _GOAL), F.count("*"), F.xxhash64(state), state)
     weights = store(ends.groupBy(state).agg(weight.alias("weight")))
-    kept = ends.join(weights, "state").groupBy(*_LINK).agg(F.max("weight")["state"].alias("state"))
+    heavier = ends.join(weights, "state").groupBy(*_LINK).agg(F.max("weight").alias("weight"))
+    kept = heavier.select("weight.state").distinct()
     loops = links.where(source == target).select(source, 1 / (1 - F.col("chance")))
-    removed = store(loops.toDF("state", "stays").join(kept.select(state).distinct(), "state", "anti"))
+    removed = store(loops.toDF("state", "stays").join(kept, "state", "anti"))
 
     ways_in = between.toDF("source", "state", "entering").join(removed, "state")
     detours = store(ways_in.join(between.toDF("state", "target", "leaving"), "state"))
@@ -145,7 +145,7 @@ def removal_effects(
     gap: timedelta = SESSION_GAP,
     dense_states: int = DENSE_STATES,
 ) -> DataFrame:
-    """Per action, the chance of reaching `goal`: overall, from that action, and if it meant a loss."""
+    """Per action, the chance of reaching `goal`: overall, from it, and if it meant a loss."""
     solved = _solve(_chain(store(_path_steps(events, goal, gap))), dense_states)
     source, target, visits = F.col("source"), F.col("target"), F.col("visits")
 

@@ -65,7 +65,7 @@ def pagerank(events: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
 
 def click_depth(events: DataFrame) -> DataFrame:
-    """Each category's `users`, and its `depth` from the one with most; null if it can't be reached."""
+    """Each category's `users`, and its `depth` from the one with most; null if out of reach."""
     audiences = store(
         complete_rows(events, "user_id", "event_time", "event_category")
         .groupBy(F.col("event_category").alias("node"))

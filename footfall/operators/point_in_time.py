@@ -30,7 +30,7 @@ def _leader(votes: Column) -> Column:
 
 
 def _stretch_tallies(ledger: DataFrame) -> DataFrame:
-    """Per stretch and action: the change of the count, the `earlier` votes and the last standing."""
+    """Per stretch and action: the change of the count, the `earlier` votes and last standing."""
     tallies = ledger.groupBy("user_id", "stretch", "event_action").agg(
         F.sum("u_count").alias("u_count"), F.count_if(F.col("u_count") > 0).alias("votes")
     )
@@ -81,5 +81,6 @@ def enrich_as_of_event(events: DataFrame, span: timedelta = DEFAULT_SPAN) -> Dat
         .withColumn("through", F.when(~untimed, F.col("through")))
         .select(*rows.columns, "through.*")
     )
-    enriched = between_cuts.unionByName(others).withColumn("event_time", F.timestamp_micros(instant))
+    enriched = between_cuts.unionByName(others)
+    enriched = enriched.withColumn("event_time", F.timestamp_micros(instant))
     return enriched.select(*events.columns, "u_count", F.col("leader.label").alias("u_mp_ea"))

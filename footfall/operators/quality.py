@@ -40,7 +40,7 @@ def _cell(field: StructField) -> Column:
 
 
 def column_profile(events: DataFrame) -> DataFrame:
-    """Per date and event column: nulls, empty texts, distinct values, and whether a null is a fault."""
+    """Per date and event column: nulls, empty texts, distinct values, and if a null is a fault."""
     cells = events.withColumn("event_date", utc_date("event_time")).select(
         "event_date", F.inline(F.array(*(_cell(field) for field in EVENT)))
     )
@@ -82,7 +82,7 @@ def compare_with_lake(snapshot: DataFrame, lake: DataFrame) -> DataFrame:
 
 
 def spelling_variants(events: DataFrame) -> DataFrame:
-    """Each spelling of an action with its normalised key, and the commonest spelling of that key."""
+    """Each spelling of an action with its normalised key, and that key's commonest spelling."""
 
     # Spark has no Unicode normalisation. Python sees each distinct action once, not each event.
     @F.pandas_udf(StringType())

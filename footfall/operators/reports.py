@@ -9,7 +9,7 @@ from footfall.operators.quantiles import exact_median
 
 
 def segment_report(snapshot: DataFrame) -> DataFrame:
-    """Events, users and their mean `u_count` per app and most popular action; a user counts once."""
+    """Events, users and the mean of those users' `u_count`, per app and most popular action."""
     per_user = snapshot.groupBy("app_name", "u_mp_ea", "user_id").agg(
         F.count("*").alias("events"), F.max("u_count").alias("u_count")
     )

@@ -43,8 +43,8 @@ class Stretches:
     """The cuts for the groups of `rows` by `keys`, each in ascending `order`.
 
     A cut is the position of an actual row. It ends its stretch, along with all rows that tie with
-    it. A tie too large for one task lies on a cut, where `at_cut` lets callers set it aside. A rough
-    `total` of the rows saves counting them.
+    it. A tie too large for one task lies on a cut, where `at_cut` lets callers set it aside. A
+    rough `total` of the rows saves counting them.
     """
 
     def __init__(
@@ -101,7 +101,8 @@ class Stretches:
 
         def up_to(offset: int) -> Column:
             frame = in_order.rowsBetween(Window.unboundedPreceding, offset)
-            return F.struct(*(how(name).over(frame).alias(name) for name, how in aggregates.items()))
+            totals = [how(name).over(frame).alias(name) for name, how in aggregates.items()]
+            return F.struct(*totals)
 
         totals = own.select("stretch", up_to(-1).alias("before"), up_to(0).alias("through"))
         return F.broadcast(totals)
@@ -162,7 +163,8 @@ def rank_by_count(rows: DataFrame, count: str, tie: str) -> DataFrame:
 
     `tie` must be unique. No task sorts more than a stretch of the rows, which are read four times.
     """
-    scored = rows.withColumns({"deficit": -F.col(count), "rank": F.lit(1), "cumulative": F.col(count)})
+    size = F.col(count)
+    scored = rows.withColumns({"deficit": -size, "rank": F.lit(1), "cumulative": size})
     stretches = Stretches(scored, [], ["deficit", tie])
     ranked = stretches.running(stretches.place(scored), {"rank": F.sum, "cumulative": F.sum})
     return ranked.drop("deficit", "stretch")

@@ -1,8 +1,8 @@
 """Named queries over a data folder.
 
-Every public function of these modules takes `(spark, data_dir)`, runs one job or report on the input
-tables in that folder, and returns a DataFrame. What it writes goes to a scratch folder. Beside each
-module, `*_sql.py` states the same results in plain DuckDB SQL, under the query's name in capitals.
+Every public function of these modules takes `(spark, data_dir)`, runs one job or report on the
+input tables in that folder, and returns a DataFrame. What it writes goes to a scratch folder.
+Beside each module, `*_sql.py` states the results in DuckDB SQL, under the query's name in capitals.
 """
 
 import inspect

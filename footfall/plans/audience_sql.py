@@ -62,7 +62,8 @@ GROUP BY ALL HAVING active_users > 0
 
 APP_AUDIENCE_OVERLAP = f"""
 WITH firsts AS (
-    SELECT user_id, app_name, min(event_time) AS seen, count(*) OVER (PARTITION BY app_name) AS users
+    SELECT user_id, app_name, min(event_time) AS seen,
+           count(*) OVER (PARTITION BY app_name) AS users
     FROM {_APP_USER_EVENTS} GROUP BY user_id, app_name
 )
 SELECT a.app_name AS app_a, b.app_name AS app_b, a.users AS users_a, b.users AS users_b,

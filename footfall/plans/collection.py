@@ -46,7 +46,7 @@ def client_clock_skew(spark: SparkSession, data_dir: str, token: str = DEMO_TOKE
 
 
 def collect_events(spark: SparkSession, data_dir: str, token: str = DEMO_TOKEN) -> DataFrame:
-    """Publish the valid requests and quarantine the rest; returns the messages with their fields."""
+    """Publish the valid requests and quarantine the rest; returns the messages and their fields."""
     folder = scratch_folder(spark, "collect")
     topic = FolderTopic(folder.path("topic"))
     collect(spark, table_path(data_dir, "track_requests"), topic, folder.path("quarantine"), token)
@@ -60,9 +60,10 @@ def collect_events_stream(spark: SparkSession, data_dir: str, token: str = DEMO_
     checkpoint = folder.path("checkpoint")
     replay = Replay(read_table(spark, data_dir, "track_requests"), "received_at")
     for _ in replay.deliver():
-        wait_for(
-            start_collect(spark, replay.inbox, topic, quarantine, token, checkpoint, UNTIL_CAUGHT_UP)
+        queries = start_collect(
+            spark, replay.inbox, topic, quarantine, token, checkpoint, UNTIL_CAUGHT_UP
         )
+        wait_for(queries)
 
     published = decode_messages(topic.read(spark)).select("event_time", F.lit("published"))
     refused = read_folder(spark, quarantine, QUARANTINE).select("received_at", "reason")
@@ -72,7 +73,7 @@ def collect_events_stream(spark: SparkSession, data_dir: str, token: str = DEMO_
 
 
 def republish_lake_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored history again for a new consumer; returns the messages with their fields."""
+    """Publish the history again for a new consumer; returns the messages and their fields."""
     topic = FolderTopic(scratch_folder(spark, "republish").path("topic"))
     republish(spark, table_path(data_dir, "event_lake"), topic)
     return _published(spark, topic)

@@ -11,12 +11,14 @@ ISO_TIME = r"'\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d
 
 def filled(table: str, *columns: str) -> str:
     """The rows of a table in which none of the columns is null."""
-    return f"(SELECT * FROM {table} WHERE {' AND '.join(f'{name} IS NOT NULL' for name in columns)})"
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in columns)
+    return f"(SELECT * FROM {table} WHERE {complete})"
 
 
 def json_object(text: str) -> str:
     """The text if it is a JSON object, and otherwise null."""
-    return f"CASE WHEN json_type(CASE WHEN json_valid({text}) THEN {text} END) = 'OBJECT' THEN {text} END"
+    valid = f"CASE WHEN json_valid({text}) THEN {text} END"
+    return f"CASE WHEN json_type({valid}) = 'OBJECT' THEN {text} END"
 
 
 def json_members(table: str, text: str) -> str:
@@ -37,7 +39,7 @@ def top_actions(events: str) -> str:
 
 
 def enriched(events: str, counted: str, history: str | None = None) -> str:
-    """The events with the count of the user's `counted` rows and top action, both from `history`."""
+    """The events with their user's number of `counted` rows and top action, from `history`."""
     history = history or events
     return f"""
 SELECT events.*, u_count, u_mp_ea

@@ -67,7 +67,8 @@ _GRAPH = f"""nodes AS MATERIALIZED (
 _SCORES_AFTER = "".join(
     f""", scores_{done + 1} AS MATERIALIZED (
     SELECT node, 0.15 / size + 0.85 * (coalesce(received, 0) + (
-        SELECT coalesce(sum(score), 0) FROM scores_{done} ANTI JOIN links USING (node)) / size) AS score
+        SELECT coalesce(sum(score), 0) FROM scores_{done} ANTI JOIN links USING (node)
+    ) / size) AS score
     FROM nodes LEFT JOIN (
         SELECT target AS node, sum(score * moves / leaving) AS received
         FROM scores_{done} JOIN links USING (node) GROUP BY target

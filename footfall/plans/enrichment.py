@@ -43,7 +43,7 @@ def enrich_events_trailing(
     processing_time: TimeArgument = MIDDAY_RUN,
     span: timedelta = DEFAULT_SPAN,
 ) -> DataFrame:
-    """Publish every event with its user's count over the last hours and top action; returns that."""
+    """Publish every event with its user's count of the last hours and top action; returns that."""
     return read_snapshot(spark, _publish(spark, data_dir, Period.trailing(processing_time, span)))
 
 
@@ -53,7 +53,7 @@ def enrich_next_run(
     first_run: TimeArgument = RUN_BEFORE_FEED,
     second_run: TimeArgument = RUN_AFTER_FEED,
 ) -> DataFrame:
-    """Publish a snapshot, append the feed to the lake and replace the snapshot; returns the new one."""
+    """Publish a snapshot, append the feed to the lake and replace the snapshot; returns that."""
     folder = scratch_folder(spark, "enrich")
     lake, target = folder.path("lake"), folder.path("snapshot")
     for table, processing_time in (("event_lake", first_run), ("event_feed", second_run)):
@@ -92,7 +92,7 @@ def lake_recent_events(
     processing_time: TimeArgument = MIDDAY_RUN,
     span: timedelta = DEFAULT_SPAN,
 ) -> DataFrame:
-    """The last hours of events, fetched from a date-partitioned lake without scanning its history."""
+    """The last hours of events, fetched from a date-partitioned lake without reading history."""
     lake = scratch_folder(spark, "recent").path("lake")
     write_lake(read_table(spark, data_dir, "event_lake"), lake)
     return events_in(read_lake(spark, lake), Period.trailing(processing_time, span))
@@ -103,7 +103,8 @@ def counted_events(
 ) -> DataFrame:
     """The events behind the all-history count, each with its hours from the processing time."""
     moment = resolve_time(processing_time)
-    events = read_table(spark, data_dir, "event_lake").where(Period.cumulative(moment).holds_event())
+    counted = Period.cumulative(moment).holds_event()
+    events = read_table(spark, data_dir, "event_lake").where(counted)
     return with_event_date(events).withColumn("hours_after", hours_after("event_time", moment))
 
 
@@ -138,7 +139,7 @@ def user_profile_changes(
 
 
 def backfill_trailing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's three-hour count for every past run. Runs with an unreadable time are reported."""
+    """Each user's three-hour count for every past run. Runs with unreadable times are reported."""
     runs = read_table(spark, data_dir, "enrich_runs")
     publish_report(history.refused_runs(runs), "refused-runs")
     return history.trailing_counts_per_run(read_table(spark, data_dir, "event_lake"), runs)

@@ -96,7 +96,8 @@ WITH runs AS (
     FROM enrich_runs
 )
 SELECT run_id, user_id, processing_time, count(*) AS u_count
-FROM runs JOIN event_lake ON event_time BETWEEN processing_time - INTERVAL 3 HOUR AND processing_time
+FROM runs
+JOIN event_lake ON event_time BETWEEN processing_time - INTERVAL 3 HOUR AND processing_time
 WHERE user_id IS NOT NULL GROUP BY ALL
 """
 
@@ -111,7 +112,7 @@ WITH moments AS (
     FROM {filled("event_lake", "user_id", "event_time", "event_action")}
 ), leaders AS (
     SELECT user_id, event_time, first(event_action ORDER BY votes DESC, event_action) AS u_mp_ea
-    FROM (SELECT * FROM moments JOIN (SELECT DISTINCT user_id, event_action FROM votes) USING (user_id))
+    FROM (FROM moments JOIN (SELECT DISTINCT user_id, event_action FROM votes) USING (user_id))
     ASOF JOIN votes USING (user_id, event_action, event_time)
     GROUP BY ALL
 )

@@ -70,7 +70,7 @@ def ingest_restart(
 def ingest_from_position(
     spark: SparkSession, data_dir: str, start: TimeArgument = "2024-01-26 00:00:00"
 ) -> DataFrame:
-    """Replay the topic from a broker time into a new lake; returns its rows with their positions."""
+    """Replay the topic from a broker time into a new lake; returns its rows and their positions."""
     lake, checkpoint = _new_lake(spark)
     topic, position = _stored_topic(data_dir), resolve_time(start)
     wait_for(

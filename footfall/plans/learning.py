@@ -42,11 +42,9 @@ def category_recommendations(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Ten categories for each user that they hadn't visited by the cutoff."""
-    events = read_table(spark, data_dir, "event_lake")
-    visits = recommendations.training_visits(events, cutoff)
-    recommended = store(recommendations.recommend(visits))
-    quality = recommendations.recommendation_quality(recommended, visits, events, cutoff)
-    publish_report(quality, "recommendation-quality")
+    model = recommendations.Recommender(read_table(spark, data_dir, "event_lake"), cutoff)
+    recommended = store(model.recommend())
+    publish_report(model.quality(recommended), "recommendation-quality")
     return recommended
 
 
@@ -58,5 +56,5 @@ def traffic_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = CUTO
 
 
 def automated_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each user id looks like a script or a shared account, to keep such ids out of metrics."""
+    """How much each id looks like a script or a shared account, to keep it out of the metrics."""
     return automation.automation_scores(read_table(spark, data_dir, "event_lake"))

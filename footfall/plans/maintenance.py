@@ -82,7 +82,7 @@ def expire_old_events(
     today: date = date(2024, 1, 16),
     retention_days: int = RETENTION_DAYS,
 ) -> DataFrame:
-    """Archive and remove the lake's old dates; returns archived and kept events per user and action."""
+    """Archive and remove old dates; returns the archived and kept events per user and action."""
     lake = _stored_lake(spark, data_dir)
     archive = Archive(spark, scratch_folder(spark, "archive").root, lake.root)
     for day in archive.add_expired(today, retention_days):

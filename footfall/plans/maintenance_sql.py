@@ -26,5 +26,6 @@ FROM event_lake GROUP BY user_id, event_action
 
 ERASE_DELETED_USERS = f"""
 SELECT {DATED_EVENT} FROM event_lake
-ANTI JOIN (SELECT user_id FROM {LAKE_AND_FEED} WHERE event_action = 'account_delete') USING (user_id)
+ANTI JOIN (SELECT user_id FROM {LAKE_AND_FEED} WHERE event_action = 'account_delete')
+    USING (user_id)
 """

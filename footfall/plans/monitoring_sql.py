@@ -59,7 +59,8 @@ FROM (
 LAKE_QUALITY_PROFILE = "UNION ALL".join(
     f"""
 SELECT event_time::DATE AS event_date, '{name}' AS column_name, count(*) AS events,
-       count(*) - count({name}) AS null_count, count(*) FILTER ({name}::VARCHAR = '') AS empty_count,
+       count(*) - count({name}) AS null_count,
+       count(*) FILTER ({name}::VARCHAR = '') AS empty_count,
        count(DISTINCT {name}) AS distinct_count,
        {name in REQUIRED_COLUMNS} AND null_count > 0 AS breaks_schema
 FROM event_lake GROUP BY event_date
@@ -72,7 +73,8 @@ _APP_EVENTS = filled("event_lake", "app_name", "event_time")
 TRACKING_OUTAGES = f"""
 SELECT *, (epoch_us(silent_until) - epoch_us(silent_from)) // 1000000 AS silent_seconds
 FROM (
-    SELECT app_name, lag(event_time) OVER (PARTITION BY app_name ORDER BY event_time) AS silent_from,
+    SELECT app_name,
+           lag(event_time) OVER (PARTITION BY app_name ORDER BY event_time) AS silent_from,
            event_time AS silent_until
     FROM {_APP_EVENTS}
 )

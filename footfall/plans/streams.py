@@ -59,7 +59,8 @@ def stream_closed_app_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-hourly figures per app from timely events: the final ones, and those still open."""
     folder = scratch_folder(spark, "windows")
     paths = {name: folder.path(name) for name in ("untimely", "checkpoint")}
-    closed = windows.closed_windows(spark, _replay(spark, data_dir, windows.start_app_windows, **paths))
+    target = _replay(spark, data_dir, windows.start_app_windows, **paths)
+    closed = windows.closed_windows(spark, target)
     return closed.unionByName(windows.open_windows(spark, paths["checkpoint"]))
 
 

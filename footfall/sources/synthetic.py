@@ -29,7 +29,9 @@ def steady_arrivals(
     )
 
 
-def invent_requests(arrivals: DataFrame, token: str, users: int = USERS, seed: int = 0) -> DataFrame:
+def invent_requests(
+    arrivals: DataFrame, token: str, users: int = USERS, seed: int = 0
+) -> DataFrame:
     """A request log with a valid, invented event for each `request_id` and `received_at`."""
 
     def draw(field: str, choices: int) -> Column:

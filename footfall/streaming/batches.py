@@ -34,7 +34,9 @@ class TouchedTime:
         lasts = [before for before, _ in breaks] + days[-1:]
         return cls(list(zip(firsts, lasts, strict=True)))
 
-    def near(self, begins: str, ends: str | None = None, margin: timedelta = timedelta(0)) -> Column:
+    def near(
+        self, begins: str, ends: str | None = None, margin: timedelta = timedelta(0)
+    ) -> Column:
         """A scan filter for rows whose time, or span of time, is within `margin` of the batch's."""
         tests = [
             (F.col(ends or begins) >= F.timestamp_micros(F.lit(micros(first * DAY - margin))))

@@ -79,7 +79,8 @@ def start_abandoned_checkouts(
             )
             users = rows.select("user_id").distinct()
             paid = payments.read_matching(users, where=touched.near("slice", margin=2 * patience))
-            listed = abandoned.read_matching(users, number, touched.near("checkout_time", margin=patience))
+            nearby = touched.near("checkout_time", margin=patience)
+            listed = abandoned.read_matching(users, number, nearby)
             arrived = rows.where(F.col("event_action") == CHECKOUT).drop("event_action")
             checkouts = (
                 listed.withColumn("listed", F.lit(True))
@@ -87,8 +88,10 @@ def start_abandoned_checkouts(
                 .groupBy(*_CHECKOUT_KEY)
                 .agg(F.max("listed").alias("listed"))
             )
-            changed = _with_settled(checkouts, paid, patience).where(F.col("listed") == F.col("settled"))
-            abandoned.write(changed.select(*_CHECKOUT_KEY, F.col("settled").alias("removed")), number)
+            # A listed checkout that is settled goes, and an unlisted one that isn't comes in.
+            changed = _with_settled(checkouts, paid, patience).where("listed = settled")
+            removed = F.col("settled").alias("removed")
+            abandoned.write(changed.select(*_CHECKOUT_KEY, removed), number)
 
     relevant = complete_rows(events, "user_id", "app_name", "event_time")
     relevant = relevant.where(F.col("event_action").isin(CHECKOUT, PAYMENT))

@@ -56,13 +56,14 @@ def start_sliding_counts(
 ) -> StreamingQuery:
     """Keep each user's count per sliding window in the `sliding_count_table` at `target`.
 
-    By default any late event updates its windows, so their state is never dropped. `lateness` bounds
-    the state, at the price of ignoring events that far behind the latest event time seen.
+    By default any late event updates its windows, so their state is never dropped. `lateness`
+    bounds the state, at the price of ignoring events that far behind the latest event time seen.
     """
     timed = complete_rows(events, "user_id", "event_time")
     if lateness is not None:
         timed = timed.withWatermark("event_time", interval(lateness))
-    counts = timed.groupBy("user_id", F.window("event_time", interval(span), interval(slide))).count()
+    window = F.window("event_time", interval(span), interval(slide))
+    counts = timed.groupBy("user_id", window).count()
     counts = counts.select("user_id", "window.start", "window.end", "count")
     table = sliding_count_table(events.sparkSession, target)
     named = counts.toDF("user_id", "window_start", "window_end", "u_count")

@@ -47,7 +47,9 @@ def start_appending(
         raise ValueError(f"{target} holds data that was not written under {checkpoint}")
     writer = rows.writeStream.outputMode("append").format("parquet")
     writer = writer.options(path=target, compression="snappy")
-    return start(spark, writer.partitionBy("event_date") if by_date else writer, checkpoint, trigger)
+    if by_date:
+        writer = writer.partitionBy("event_date")
+    return start(spark, writer, checkpoint, trigger)
 
 
 def start_batches(

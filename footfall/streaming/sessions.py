@@ -53,7 +53,8 @@ def start_sessions(
     def apply(batch: DataFrame, number: int) -> None:
         with cached(session_pieces(batch, gap).drop("slice")) as pieces:
             # A piece can end one gap after it starts, and reaches one gap further.
-            near = TouchedTime.of(pieces, "session_start").near("session_start", "session_end", 2 * gap)
+            touched = TouchedTime.of(pieces, "session_start")
+            near = touched.near("session_start", "session_end", 2 * gap)
             known = table.read_matching(pieces.select("user_id").distinct(), number, near)
             table.write(_changes(known, pieces, gap), number)
 

@@ -20,7 +20,8 @@ def _per_app(per_user: DataFrame) -> DataFrame:
         F.count("user_id").alias("users"),
         F.sum("value_sum").alias("value_sum"),
     )
-    return totals.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
+    start = F.col("window.start").alias("window_start")
+    return totals.select(start, "app_name", "events", "users", "value_sum")
 
 
 def start_app_windows(

@@ -69,7 +69,7 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def store_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Like `store`, also returning the named aggregates of the rows; each is 0 if there are none."""
+    """Like `store`, also returning the named aggregates of the rows; each is 0 without rows."""
     observation = Observation()
     named = [total.alias(name) for name, total in totals.items()]
     stored = store(rows.observe(observation, *named))

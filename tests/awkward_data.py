@@ -57,7 +57,8 @@ def _events(draw: random.Random, starts: list[datetime], visits: int) -> list[tu
             time += timedelta(seconds=draw.choice([0, 1, 60, 300, 300, 1500, 1800]))
     copied = (starts[-1], 7, "shop", "tap", "garden", 1)
     events += draw.choices(events, k=visits // 4) + [copied] * 40 + [(None,) * 6] * 3
-    events += [(starts[-1], 11, "shop", None, "garden", None), (None, 12, "shop", "tap", None, None)]
+    events.append((starts[-1], 11, "shop", None, "garden", None))
+    events.append((None, 12, "shop", "tap", None, None))
     draw.shuffle(events)
     return events
 
@@ -77,7 +78,7 @@ def _payload(draw: random.Random, event: tuple) -> str | None:
 
 def tables(seed: int = 0) -> dict[str, list[tuple]]:
     draw = random.Random(seed)
-    days = [_utc(2023, 12, 15) + timedelta(days=day) for day in range(32) if day not in range(5, 13)]
+    days = [_utc(2023, 12, 15) + timedelta(days=day) for day in (*range(5), *range(13, 32))]
     edges = [_utc(1970, 1, 1), _utc(2024, 3, 10, 6), _utc(2024, 1, 15, 12), _utc(2024, 1, 15, 12)]
     lake = _events(draw, days + edges, 400)
     lake += [(None, 2, None, "account_delete", None, None), (_utc(2020, 2, 2), 2, "a", "b", "c", 1)]
@@ -88,7 +89,8 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         for event in _events(draw, [_utc(2024, 1, 16, 12), _utc(2024, 1, 17)], 120)
     ]
     feed += [(_utc(2024, 1, 18), *event) for event in draw.sample(lake, 40)]
-    feed += [(_utc(2024, 1, 18), None, user, None, "account_delete", None, None) for user in (3, 99)]
+    for user in (3, 99):
+        feed.append((_utc(2024, 1, 18), None, user, None, "account_delete", None, None))
 
     topic, offsets = [], {0: 60, 1: 2**40, 5: -70}
     for event in _events(draw, [_utc(2024, 1, 25), _utc(2024, 1, 26)], 100):
@@ -104,7 +106,9 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
     requests = [
         (
             number,
-            _utc(2024, 2, 2, 15, 0, 1) + timedelta(seconds=10 * draw.randint(-90, 90)) + _nudge(draw),
+            _utc(2024, 2, 2, 15, 0, 1)
+            + timedelta(seconds=10 * draw.randint(-90, 90))
+            + _nudge(draw),
             draw.choice(["demo-token"] * 12 + ["Demo-Token", "", None]),
             body,
         )

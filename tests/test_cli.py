@@ -100,7 +100,9 @@ def test_tables_are_kept_current_from_a_feed(footfall, tmp_path):
 
 
 def test_a_named_query_keeps_its_result_and_its_report(footfall, awkward_dir, tmp_path):
-    footfall(f"query backfill_trailing_counts --data-dir {awkward_dir} --output @out --reports @side")
+    footfall(
+        f"query backfill_trailing_counts --data-dir {awkward_dir} --output @out --reports @side"
+    )
     refused = pq.read_table(tmp_path / "side/refused-runs")["processing_tmstmp"].to_pylist()
     assert sorted(refused) == ["", "170532000000", "2024-01-15", "2024-02-30 00:00:00"]
     assert pq.read_table(tmp_path / "out").num_rows

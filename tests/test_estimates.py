@@ -85,7 +85,7 @@ def test_spellings_map_to_the_commonest_of_their_kind(spark, data_dir):
 
 def test_the_compaction_report_counts_the_feeds_rows(spark, awkward_dir):
     report = maintenance.compact_lake(spark, awkward_dir)
-    sql = "SELECT event_time::DATE, count(*), sum(event_value)::BIGINT, 1 FROM event_feed GROUP BY 1"
+    sql = "FROM event_feed SELECT event_time::DATE, count(*), sum(event_value)::INT8, 1 GROUP BY 1"
     assert_rows(report.drop("files_before"), rows_of(run_sql(sql, awkward_dir)))
     assert not report.where("files_before > 1").isEmpty()
 

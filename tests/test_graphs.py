@@ -28,7 +28,8 @@ def test_depth_has_no_limit_and_follows_the_direction(spark):
 
 def test_components_of_long_chains_and_a_star_spread_over_tasks(spark):
     groups = [[f"{name}-{number}" for number in range(300)] for name in ("a", "b", "star")]
-    links = [*pairwise(groups[0]), *pairwise(groups[1]), *((leaf, "star-0") for leaf in groups[2][1:])]
+    links = [*pairwise(groups[0]), *pairwise(groups[1])]
+    links += [(leaf, "star-0") for leaf in groups[2][1:]]
     links += [("", "x\x00a"), ("x\x00b", "😀")]
     labels = graphs.components(frame(spark, links, LINKS).repartition(4))
 
@@ -80,7 +81,11 @@ def test_removal_effects_equal_solving_each_chain(spark, request, tables):
 
 @pytest.mark.parametrize("dense_states", [3, DENSE_STATES])
 def test_a_dead_end_and_a_bottleneck_have_a_chance_of_exactly_zero(spark, dense_states):
-    paths = [["a", "b", "a", "gate", PAYMENT, "after"], ["b", "b", "gate", "a"], ["a", "x", "y", "x"]]
+    paths = [
+        ["a", "b", "a", "gate", PAYMENT, "after"],
+        ["b", "b", "gate", "a"],
+        ["a", "x", "y", "x"],
+    ]
     paths += [["a", f"rare-{number}", "b"] for number in range(9)]
     rows = [
         event(at(place), user, action=action)

@@ -13,7 +13,8 @@ SCHEMA = "name string, amount long"
 def test_upserts_and_removals_survive_folding(spark, tmp_path):
     table, expected = UpsertTable(spark, str(tmp_path), SCHEMA, ["name"], fold_after=2), {}
     for batch, (name, removed) in enumerate([(None, 0), ("a", 0), ("b", 0), ("a", 1), ("b", 0)]):
-        table.write(frame(spark, [(name, batch, bool(removed))], f"{SCHEMA}, removed boolean"), batch)
+        change = frame(spark, [(name, batch, bool(removed))], f"{SCHEMA}, removed boolean")
+        table.write(change, batch)
         expected = {key: value for key, value in expected.items() if key != name}
         expected |= {} if removed else {name: batch}
         assert_rows(table.read(), expected.items())

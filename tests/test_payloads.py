@@ -1,4 +1,4 @@
-"""Validation, decoding and encoding of JSON. All payloads are made up, many of them to be broken."""
+"""Validation, decoding and encoding of JSON. All payloads are made up, many to be broken."""
 
 import json
 import random

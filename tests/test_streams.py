@@ -1,4 +1,4 @@
-"""Streaming jobs after each delivery. Every batch is run twice, as after a stop before its commit."""
+"""Streaming jobs after each delivery. Every batch runs twice, as after a stop before its commit."""
 
 from functools import partial
 
