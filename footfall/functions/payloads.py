@@ -29,8 +29,9 @@ _STRICT = {
 _INTEGER = "-?[0-9]+"
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
 # Listed one by one, because Java tests a class with a range in it several times more slowly.
-_CONTROL_CHARACTERS = "".join(rf"\x{code:02x}" for code in range(32))
-_PLAIN_TEXT = rf'[^"\\{_CONTROL_CHARACTERS}]*+'
+_PLAIN_ASCII = "".join(rf"\x{code:02x}" for code in range(32, 128) if chr(code) not in '"\\')
+# Bytes that aren't UTF-8 reach a pattern as U+FFFD.
+_PLAIN_TEXT = rf"(?:[{_PLAIN_ASCII}]+|[^\x00-\x7f\x{{fffd}}])*+"
 _PLAIN_RAW = rf'"{_PLAIN_TEXT}(?=")|(?:null|0|-?[1-9][0-9]*+)(?!")'
 
 
@@ -68,7 +69,7 @@ def with_payload(rows: DataFrame, text: Column, keys: Sequence[str]) -> DataFram
     is_plain = F.get("plain", len(keys)) == "}"
     names = [_QUOTE + key for key in keys] + [_END_KEY]
     object_type = f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
-    read = rows.withColumn("plain", _plain_values(F.try_validate_utf8(text), keys))
+    read = rows.withColumn("plain", _plain_values(text, keys))
     read = read.withColumn("framed", _framed(F.when(~is_plain, text), object_type))
 
     def plain_value(index: int) -> Column:
@@ -143,7 +144,8 @@ def as_scalar_text(raw: Column) -> Column:
 
 def as_int(raw: Column) -> Column:
     """An unquoted signed 32-bit integer without a fraction; null for any other value."""
-    return raw.try_cast("int")
+    # A cast that fails is far slower than one that works, so the usual failures are kept from it.
+    return F.when(~raw.startswith(_QUOTE) & ~raw.contains("."), raw.try_cast("int"))
 
 
 def as_digits(raw: Column) -> Column:
