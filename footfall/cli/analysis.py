@@ -1,17 +1,40 @@
 """Commands that answer questions and change nothing."""
 
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from datetime import date, datetime, timedelta
+from inspect import Parameter, signature
 from textwrap import fill
 
 from pyspark.sql import SparkSession
 
-from footfall.cli.options import command, deliver, option, output_options, path, time_options
+from footfall.cli.options import (
+    command,
+    deliver,
+    hours,
+    key_and_value,
+    option,
+    output_options,
+    path,
+    time_options,
+)
+from footfall.functions.times import TimeArgument, resolve_time
 from footfall.jobs.reporting import REPORT_DIR
 from footfall.operators.periods import Period, events_in
-from footfall.plans import named_queries
+from footfall.plans import Query, named_queries
 from footfall.session import settings
 from footfall.sources.lake import read_lake
 
+# How the text of `--set` is read, by the type of the parameter.
+_READERS = {
+    TimeArgument: resolve_time,
+    datetime: resolve_time,
+    date: date.fromisoformat,
+    timedelta: hours,
+    float: float,
+    int: int,
+    str: str,
+}
+
 
 @command("recent", path("lake", "the lake"), time_options, output_options)
 def _recent(spark: SparkSession, args: Namespace) -> None:
@@ -20,12 +43,30 @@ def _recent(spark: SparkSession, args: Namespace) -> None:
     deliver(events_in(read_lake(spark, args.lake), period), args)
 
 
+def _parameters(query: Query) -> dict[str, Parameter]:
+    """What a query takes besides the session and the data folder."""
+    return dict(list(signature(query).parameters.items())[2:])
+
+
+def _describe(name: str, query: Query) -> str:
+    entry = f"{name:28}{query.__doc__.splitlines()[0]}"
+    if parameters := _parameters(query):
+        entry += f" [{', '.join(parameters)}]"
+    return fill(entry, 100, subsequent_indent=" " * 28)
+
+
 def _query_name(parser: ArgumentParser) -> None:
     queries = named_queries()
     parser.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     parser.formatter_class = RawDescriptionHelpFormatter
-    entries = [f"{name:28}{query.__doc__.splitlines()[0]}" for name, query in queries.items()]
-    parser.epilog = "\n".join(fill(entry, 100, subsequent_indent=" " * 28) for entry in entries)
+    parser.epilog = "\n".join(_describe(name, query) for name, query in queries.items())
+
+
+def _read_arguments(query: Query, texts: dict[str, str]) -> dict[str, object]:
+    parameters = _parameters(query)
+    if unknown := texts.keys() - parameters.keys():
+        raise ValueError(f"{query.__name__} takes {list(parameters)}, not {sorted(unknown)}")
+    return {name: _READERS[parameters[name].annotation](text) for name, text in texts.items()}
 
 
 @command(
@@ -34,11 +75,21 @@ def _query_name(parser: ArgumentParser) -> None:
     path("data-dir", "the folder of input tables"),
     output_options,
     option("--reports", metavar="PATH", help="keep side reports, such as a model's quality, here"),
+    option(
+        "--set",
+        type=key_and_value,
+        action="append",
+        default=[],
+        metavar="PARAMETER=VALUE",
+        help="one of the query's parameters, listed in brackets; a span is in hours",
+    ),
 )
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named report, model or rehearsal of a job on a folder of input tables."""
+    query = named_queries()[args.name]
+    arguments = _read_arguments(query, dict(args.set))
     with settings(spark, {REPORT_DIR: args.reports} if args.reports else {}):
-        deliver(named_queries()[args.name](spark, args.data_dir), args)
+        deliver(query(spark, args.data_dir, **arguments), args)
 
 
 COMMANDS = (_recent, _query)

@@ -3,6 +3,7 @@
 Their state is stored in the shared folder every few steps, so a lost executor repeats only those.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -13,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import SHUFFLE_PARTITIONS, rows_per_task, settings, task_count
+from footfall.session import SHUFFLE_PARTITIONS, min_task_rows, rows_per_task, settings, task_count
 from footfall.workspace import cached, store, store_measured
 
 _STEPS_PER_STORE = 7
@@ -71,28 +72,52 @@ def walk(links: DataFrame, start: str, steps: int) -> DataFrame:
     return values
 
 
+def _search_tail(links: DataFrame, frontier: DataFrame, depth: int) -> DataFrame:
+    """Finish a search whose remaining links fit in one task, from a `frontier` at that `depth`."""
+
+    def search(tail: pd.DataFrame) -> pd.DataFrame:
+        targets = defaultdict(list)
+        for node, target in zip(tail["node"], tail["target"], strict=True):
+            targets[node].append(target)
+        depths, level = {}, set(tail["node"][tail["is_start"].notna()])
+        for next_depth in count(depth + 1):
+            level = {target for node in level for target in targets[node] if target not in depths}
+            if not level:
+                return pd.DataFrame(depths.items(), columns=["node", "value"])
+            depths.update(dict.fromkeys(level, next_depth))
+
+    marked = links.join(frontier.select("node", F.lit(True).alias("is_start")), "node", "left")
+    return marked.groupBy().applyInPandas(search, "node string, value int")
+
+
 def distances(links: DataFrame, roots: DataFrame) -> DataFrame:
     """The least number of links, `depth`, from any `node` of `roots` to each node that they reach.
 
     After every few steps the links into reached nodes are dropped, so a long thin tail doesn't pay
-    for the dense core again.
+    for the dense core again. Once the rest is too little to share out, one task follows it to its
+    end, which saves a shuffle per level.
     """
     depth = F.col("value")
     frontier = store(roots.select("node", F.lit(0).alias("value")))
-    links, reached = links.select("node", "target"), []
+    links, size, reached = links.select("node", "target"), links.count(), []
     for horizon in count(_STEPS_PER_STORE, _STEPS_PER_STORE):
         # A link of length 0 to itself lets a node keep the depth that it has.
         ends = links.select("target").union(frontier.select("node")).distinct()
         loops = ends.select("target", "target", F.lit(0))
         ways = links.withColumn("length", F.lit(1)).union(loops)
-        with _stepping(ways, links.count(), F.min(depth + F.col("length"))) as advance:
+        with _stepping(ways, size, F.min(depth + F.col("length"))) as advance:
             found, measured = store_measured(advance(frontier, _STEPS_PER_STORE), most=F.max(depth))
         reached.append(found.where(depth < horizon))
         if measured["most"] < horizon:
-            return reduce(DataFrame.union, reached).toDF("node", "depth")
+            break
         frontier = found.where(depth == horizon)
         onward = links.join(found.toDF("target", "value"), "target", "anti")
-        links = store(onward.select("node", "target"))
+        links, left = store_measured(onward.select("node", "target"), size=F.count("*"))
+        size = left["size"]
+        if size <= min_task_rows(links.sparkSession):
+            reached += [frontier, _search_tail(links, frontier, horizon)]
+            break
+    return reduce(DataFrame.union, reached).toDF("node", "depth")
 
 
 def _label_locally(links: DataFrame, seed: int) -> DataFrame:

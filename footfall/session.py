@@ -55,10 +55,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def min_task_rows(spark: SparkSession) -> int:
+    """The fewest rows that are worth a task of their own."""
+    return int(spark.conf.get(MIN_TASK_ROWS, _DEFAULT_MIN_TASK_ROWS))
+
+
 def rows_per_task(spark: SparkSession, total: int) -> int:
     """The most rows of `total` that one group may bring to a task: a quarter of its fair share."""
-    least = int(spark.conf.get(MIN_TASK_ROWS, _DEFAULT_MIN_TASK_ROWS))
-    return max(least, ceil(total / (4 * shuffle_partitions(spark))))
+    return max(min_task_rows(spark), ceil(total / (4 * shuffle_partitions(spark))))
 
 
 def task_count(spark: SparkSession, total: int) -> int:

@@ -26,7 +26,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """The declared columns of a table, which is a file or a folder, with or without dates."""
+    schema = TABLE_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(schema.fieldNames())
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -108,6 +108,18 @@ def test_a_named_query_keeps_its_result_and_its_report(footfall, awkward_dir, tm
     assert pq.read_table(tmp_path / "out").num_rows
 
 
+def test_a_named_query_takes_parameters_and_a_lake_of_date_folders(footfall, tmp_path):
+    deliver_file(tmp_path / "delivery", [event(NOON + DAY), event(at(-90) + DAY), event()])
+    footfall("merge --source @delivery --lake @data/event_lake.parquet")
+    footfall(
+        "query lake_recent_events --data-dir @data --output @out"
+        " --set processing_time=2024-01-16T12:00 --set span=1"
+    )
+    assert [row[:6] for row in rows_of(pq.read_table(tmp_path / "out"))] == [event(NOON + DAY)]
+    with pytest.raises(ValueError, match="takes"):
+        footfall("query lake_recent_events --data-dir @data --set spam=1")
+
+
 def test_an_unreadable_processing_time_is_an_error(footfall):
     with pytest.raises(SystemExit, match="2"):
         footfall("enrich --source @lake --target @snapshot --processing-time yesterday")

@@ -10,6 +10,7 @@ from footfall.actions import PAYMENT
 from footfall.operators import graphs
 from footfall.operators.markov import DENSE_STATES, removal_effects
 from footfall.operators.timeline import SESSION_GAP
+from footfall.session import MIN_TASK_ROWS, settings
 from tests.helpers import assert_rows, at, event, frame, lake_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("small_tasks")
@@ -26,6 +27,15 @@ def test_depth_has_no_limit_and_follows_the_direction(spark):
     assert_rows(depths, expected + [(leaf, 8) for _, leaf in star])
 
 
+def test_a_thin_tail_of_thousands_of_levels_is_followed_to_its_end(spark):
+    chain = [f"page-{number}" for number in range(3000)]
+    links = [*pairwise(chain), *pairwise(chain[::-1]), ("island", chain[-1]), (chain[9], "side")]
+    roots = frame(spark, [(chain[0],)], "node string")
+    with settings(spark, {MIN_TASK_ROWS: str(len(links))}):
+        depths = graphs.distances(frame(spark, links, LINKS), roots)
+    assert_rows(depths, [("side", 10), *((page, depth) for depth, page in enumerate(chain))])
+
+
 def test_components_of_long_chains_and_a_star_spread_over_tasks(spark):
     groups = [[f"{name}-{number}" for number in range(300)] for name in ("a", "b", "star")]
     links = [*pairwise(groups[0]), *pairwise(groups[1])]
