@@ -1,5 +1,8 @@
 """The command line, run through a working day."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,6 +11,7 @@ from footfall.cli import build_parser, main
 from footfall.cli.options import TOKEN_VARIABLE, topic_of
 from footfall.functions.times import DAY
 from footfall.operators.messages import decode_messages
+from footfall.plans import named_queries
 from footfall.schemas import FEED, MESSAGE
 from footfall.sources.snapshot import read_snapshot
 from footfall.sources.topics import FolderTopic, KafkaTopic
@@ -120,6 +124,11 @@ def test_a_named_query_takes_parameters_and_a_lake_of_date_folders(footfall, tmp
         footfall("query lake_recent_events --data-dir @data --set spam=1")
 
 
+def test_the_catalogue_lists_every_named_query():
+    catalogue = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == set(named_queries())
+
+
 def test_an_unreadable_processing_time_is_an_error(footfall):
     with pytest.raises(SystemExit, match="2"):
         footfall("enrich --source @lake --target @snapshot --processing-time yesterday")
