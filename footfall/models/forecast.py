@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import EPOCH, HOUR
 from footfall.operators.quality import hourly_counts
+from footfall.workspace import store
 
 _WEEK_HOURS = 168
 _HISTORY_WEEKS = 5
@@ -24,7 +25,7 @@ def forecast_traffic(events: DataFrame, cutoff: datetime) -> DataFrame:
     """
     hour, count = F.col("hour"), F.col("actual_events")
     start = (cutoff - EPOCH) // HOUR
-    counts = hourly_counts(events)
+    counts = store(hourly_counts(events))
     recent = F.when(hour >= start - _HISTORY_WEEKS * _WEEK_HOURS, hour)
     grid = (
         counts.groupBy("app_name")

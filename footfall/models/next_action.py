@@ -50,6 +50,16 @@ def _repeat_rows(rows: DataFrame) -> DataFrame:
     return bounded.withColumn("times", F.explode(F.sequence(F.lit(1), times))).drop("times")
 
 
+def _last_resort(common: DataFrame, events: DataFrame, cutoff: datetime) -> str | None:
+    """The commonest successor in training or, if there was no pair at all, the commonest action."""
+    (action,) = common.agg(most_voted("actual_action", "everyone")).first()
+    if action is None:
+        known = complete_rows(events, "user_id", "event_action")
+        uses = known.where(F.col("event_time") < cutoff).groupBy("event_action").count()
+        (action,) = uses.agg(most_voted("event_action", "count")).first()
+    return action
+
+
 def predict_next_actions(events: DataFrame, cutoff: datetime) -> DataFrame:
     """For each pair of actions that starts at or after the cutoff, the second one as predicted.
 
@@ -74,9 +84,7 @@ def predict_next_actions(events: DataFrame, cutoff: datetime) -> DataFrame:
         .groupBy("user_id", "event_action")
         .agg(most_voted("actual_action", "lead").alias("habit"))
     )
-    earlier = complete_rows(events, "user_id", "event_action").where(F.col("event_time") < cutoff)
-    commonest = earlier.groupBy("event_action").count().agg(most_voted("event_action", "count"))
-    predicted = F.coalesce("habit", "baseline_action", commonest.scalar())
+    predicted = F.coalesce("habit", "baseline_action", F.lit(_last_resort(common, events, cutoff)))
     return (
         _repeat_rows(pairs.where(F.col("event_time") >= cutoff))
         .join(defaults, "event_action", "left")

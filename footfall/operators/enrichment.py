@@ -38,7 +38,8 @@ class StoredMetrics:
 
     def _salted_join(self, events: DataFrame) -> DataFrame:
         """Split each user into pieces of at most half a task's fair share of the events."""
-        shares = 2 * shuffle_partitions(events.sparkSession)
+        tasks = shuffle_partitions(events.sparkSession)
+        shares = 2 * tasks
         needed = F.ceil(F.col("events") / self._totals["events"] * shares).cast("int")
         users = self._users.withColumn("pieces", needed)
         # Fewer than `shares` users can hold more than one share each, which bounds this broadcast.
@@ -48,6 +49,9 @@ class StoredMetrics:
         piece = F.spark_partition_id() % pieces
         salted = events.join(heavy, "user_id", "left").withColumn("piece", piece)
         copies = users.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        if self._totals["size"] / tasks <= self._broadcast_bytes:
+            # A task can hold its share of the users in memory, so the events need no sorting.
+            copies = copies.hint("shuffle_hash")
         return salted.join(copies, ["user_id", "piece"], "left")
 
 

@@ -12,6 +12,7 @@ from footfall.functions.frames import complete_rows
 from footfall.functions.times import DAY, WEEK, micros, micros_between
 from footfall.operators.stretches import Stretches
 from footfall.operators.timeline import SESSION_GAP, user_steps
+from footfall.workspace import store
 
 
 def transitions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -130,7 +131,7 @@ def funnel(
     and counts if that start is recent enough.
     """
     actions = F.lit(list(steps))
-    hits = (
+    hits = store(
         complete_rows(events, "user_id", "app_name", "event_time")
         .where(F.col("event_action").isin(*steps))
         .select(
@@ -177,7 +178,7 @@ def last_touch(events: DataFrame, lookback: timedelta = WEEK) -> DataFrame:
     paid = action == PAYMENT
     placed = user.isNotNull() & time.isNotNull() & F.col("event_category").isNotNull()
     touched = (action == PROMOTION) & placed
-    relevant = events.where(paid | touched)
+    relevant = store(events.where(paid | touched).drop("app_name"))
     stretches = Stretches(relevant, ["user_id"], ["event_time"])
     moments = (
         stretches.place(relevant)

@@ -7,26 +7,34 @@ from pyspark.sql import functions as F
 
 from footfall.functions.counting import ceil_div
 from footfall.functions.frames import join_null_safe
+from footfall.workspace import store
 
 Position = Callable[[Column], Column]
 
 
 def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    positions: Mapping[str, Position],
+    copies: str | None = None,
 ) -> DataFrame:
     """Per group, the values at given positions in the ascending order of its non-null integers.
 
     Each entry of `positions` names an output column, and maps the group's size to a position that
-    counts from 1. Equal values are counted together and then put in bands by their square root, so
-    both the bands of a group and the values of a band are bounded by the root of the value range,
-    however many rows there are. Only bands that hold a wanted position are sorted.
+    counts from 1. A row counts once, or as often as the column `copies` says.
+
+    Values are put in bands by their square root, so both the bands of a group and the distinct
+    values of a band are bounded by the root of the value range, however many rows there are. A
+    first pass counts the bands, and a second sorts only those that hold a wanted position.
     """
     number = F.col(value)
-    band = F.floor(F.signum(number) * F.sqrt(F.abs(number.cast("double"))))
-    banded = rows.where(number.isNotNull()).select(*keys, value, band.alias("band"))
+    band = F.floor(F.signum(number) * F.sqrt(F.abs(number.cast("double")))).alias("band")
+    weight = (F.col(copies) if copies else F.lit(1)).alias("weight")
+    banded = rows.where(number.isNotNull()).select(*keys, value, band, weight)
 
     group = Window.partitionBy(*keys)
-    bands = banded.groupBy(*keys, "band").agg(F.count("*").alias("in_band"))
+    bands = banded.groupBy(*keys, "band").agg(F.sum("weight").alias("in_band"))
     bands = bands.withColumns(
         {
             "below": F.sum("in_band").over(group.orderBy("band")) - F.col("in_band"),
@@ -35,18 +43,24 @@ def order_statistics(
     )
     wanted = {name: at(F.col("size")) - F.col("below") for name, at in positions.items()}
     in_band = [place.between(1, F.col("in_band")) for place in wanted.values()]
-    bands = bands.where(F.array_contains(F.array(*in_band), True))
+    bands = store(bands.where(F.array_contains(F.array(*in_band), True)))
 
-    tallies = banded.groupBy(*keys, "band", value).agg(F.count("*").alias("copies"))
-    reached = F.sum("copies").over(Window.partitionBy(*keys, "band").orderBy(value))
-    placed = join_null_safe(tallies, bands, [*keys, "band"]).withColumn("reached", reached)
-    return placed.groupBy(*keys).agg(
-        *(F.min(F.when(F.col("reached") >= at, number)).alias(name) for name, at in wanted.items())
+    reached = F.sum("weight").over(Window.partitionBy(*keys, "band").orderBy(value))
+    found = {name: F.min(F.when(F.col("reached") >= at, number)) for name, at in wanted.items()}
+    return (
+        join_null_safe(banded, bands, [*keys, "band"])
+        .groupBy(*bands.columns, value)
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("reached", reached)
+        .groupBy(*keys)
+        .agg(*(least.alias(name) for name, least in found.items()))
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, copies: str | None = None
+) -> DataFrame:
     """Per group with a non-null value, the `median`: the mean of the one or two middle values."""
     middle = {"lower": lambda n: ceil_div(n, 2), "upper": lambda n: ceil_div(n + 1, 2)}
-    median = (F.col("lower").cast("double") + F.col("upper")) / 2
-    return order_statistics(rows, keys, value, middle).select(*keys, median.alias("median"))
+    median = ((F.col("lower").cast("double") + F.col("upper")) / 2).alias("median")
+    return order_statistics(rows, keys, value, middle, copies).select(*keys, median)

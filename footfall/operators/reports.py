@@ -1,11 +1,12 @@
 """Dashboard tables over the lake and the snapshot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.frames import complete_rows, join_null_safe, top_per_group
 from footfall.functions.times import utc_date
 from footfall.operators.quantiles import exact_median
+from footfall.workspace import store
 
 
 def segment_report(snapshot: DataFrame) -> DataFrame:
@@ -23,21 +24,31 @@ def segment_report(snapshot: DataFrame) -> DataFrame:
 def activity_rollup(events: DataFrame) -> DataFrame:
     """Events, exact users and value by date, app and action, with subtotals told apart by `depth`.
 
-    Events are summed per user first, so that the rollup multiplies those rows instead of events.
+    Events are summed per user and cell first. Marking each user's first cell in a group of every
+    depth then turns distinct users into sums, so only the table of cells needs rolling up.
     """
     levels = ["event_date", "app_name", "event_action"]
-    per_user = (
+    sums = [F.sum(name).alias(name) for name in ("events", "value_sum")]
+    in_order = Window.partitionBy("user_id").orderBy(*levels)
+    marks, is_first = {}, F.row_number().over(in_order) == 1
+    for level in levels:
+        marks[f"first_above_{level}"] = is_first
+        is_first |= ~F.lag(level).over(in_order).eqNullSafe(F.col(level))
+    marks["first_in_cell"] = F.lit(True)
+
+    known = F.col("user_id").isNotNull()
+    cells = (
         events.withColumn("event_date", utc_date("event_time"))
         .groupBy(*levels, "user_id")
         .agg(F.count("*").alias("events"), F.sum("event_value").alias("value_sum"))
+        .withColumns(marks)
+        .groupBy(*levels)
+        .agg(*sums, *(F.count_if(known & F.col(mark)).alias(mark) for mark in marks))
     )
-    totals = per_user.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.sum("events").alias("events"),
-        F.count_distinct("user_id").alias("users"),
-        F.sum("value_sum").alias("value_sum"),
-    )
-    return totals.select("depth", *levels, "events", "users", "value_sum")
+    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
+    totals = cells.rollup(*levels).agg(depth, *sums, F.array(*map(F.sum, marks)).alias("users"))
+    users = F.get("users", "depth").alias("users")
+    return totals.select("depth", *levels, "events", users, "value_sum")
 
 
 def top_categories(events: DataFrame, top: int = 10) -> DataFrame:
@@ -64,5 +75,6 @@ def value_statistics(events: DataFrame) -> DataFrame:
         (F.sum("event_value") / F.count("event_value")).alias("value_mean"),
         F.stddev_samp("event_value").alias("value_stddev"),
     )
-    medians = exact_median(events, keys, "event_value").withColumnRenamed("median", "value_median")
+    tallies = store(events.groupBy(*keys, "event_value").agg(F.count("*").alias("copies")))
+    medians = exact_median(tallies, keys, "event_value", "copies").toDF(*keys, "value_median")
     return join_null_safe(moments, medians, keys, "left")

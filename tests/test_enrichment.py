@@ -70,6 +70,13 @@ def test_small_metrics_are_joined_without_shuffling_the_events(spark, lake):
     assert plan.count("Join") == 1 and "hashpartitioning" not in plan
 
 
+def test_metrics_that_tasks_can_hold_in_parts_are_joined_without_sorting_the_events(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        enriched = enrich(frame(spark, EVENTS), Period.cumulative(NOON), broadcast_bytes=200)
+        assert_rows(enriched, CUMULATIVE)
+    assert "ShuffledHashJoin" in plan_of(enriched)
+
+
 def test_large_metrics_are_joined_with_the_heavy_user_split_up(spark):
     rows = [event(user=7)] * 3000 + [event(user=number) for number in range(100, 3100)]
     events = frame(spark, rows).repartition(16)

@@ -1,5 +1,6 @@
 """Every named query that has SQL gives the same columns, types and rows as DuckDB does."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.plans import named_queries
-from tests.helpers import assert_rows, rows_of, run_sql
+from tests.helpers import assert_rows, plan_of, rows_of, run_sql
 
 QUERIES = named_queries()
 
@@ -28,6 +29,7 @@ def test_query_agrees_with_its_sql(spark, request, name, tables):
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_rows(result, rows_of(expected))
     assert expected.num_rows or tables == "empty_dir"
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
