@@ -32,6 +32,9 @@ from footfall.workspace import store
 # A delivery of up to this many events has its 8-byte hashes broadcast to sift the lake.
 BROADCAST_EVENTS = 4_000_000
 
+# Spark counts a tiny file as 4 MB, so among many of them the few large ones would share one task.
+_TASKS_BY_BYTES = {"spark.sql.files.openCostInBytes": "256k"}
+
 _log = logging.getLogger(__name__)
 
 
@@ -72,6 +75,19 @@ def with_file(lake_rows: DataFrame) -> DataFrame:
     return lake_rows.withColumn("file", F.col("_metadata.file_name"))
 
 
+def _file_sizes(rows: DataFrame) -> DataFrame:
+    """Per date and `file`, its `size` in rows and the rows in the date's `earlier` files."""
+    sizes = rows.groupBy("event_date", "file").agg(F.count("*").alias("size"))
+    so_far = F.sum("size").over(Window.partitionBy("event_date").orderBy("file"))
+    return sizes.withColumn("earlier", so_far - F.col("size"))
+
+
+def _untidy_dates(sizes: DataFrame, rows_per_file: int) -> list[LakeDate]:
+    too_many = F.count("*") > ceil_div(F.sum("size"), rows_per_file)
+    untidy = (too_many | (F.max("size") > rows_per_file)).alias("untidy")
+    return dates_of(sizes.groupBy("event_date").agg(untidy).where("untidy"))
+
+
 def compact(spark: SparkSession, lake: str, rows_per_file: int = ROWS_PER_FILE) -> list[LakeDate]:
     """Rewrite each date into the fewest files of at most `rows_per_file`; return the changed dates.
 
@@ -80,18 +96,13 @@ def compact(spark: SparkSession, lake: str, rows_per_file: int = ROWS_PER_FILE)
     """
     stored = read_for_rewrite(spark, lake)
     rows = with_file(stored).withColumn("place", F.col("_metadata.row_index"))
-    size = F.col("size")
-    earlier = F.sum(size).over(Window.partitionBy("event_date").orderBy("file")) - size
-    sizes = rows.groupBy("event_date", "file").agg(F.count("*").alias("size"))
-    sizes = store(sizes.withColumn("earlier", earlier))
-
-    untidy = (F.count("*") > ceil_div(F.sum(size), rows_per_file)) | (F.max(size) > rows_per_file)
-    days = dates_of(sizes.groupBy("event_date").agg(untidy.alias("untidy")).where("untidy"))
-    if days:
-        placed = join_null_safe(rows.where(on_dates(days)), sizes, ["event_date", "file"])
-        file_no = ceil_div(F.col("earlier") + F.col("place") + 1, rows_per_file)
-        numbered = placed.select(*stored.columns, file_no.alias("file_no"))
-        replace_dates(numbered, lake, days, rows_per_file)
+    with settings(spark, _TASKS_BY_BYTES):
+        sizes = store(_file_sizes(rows))
+        if days := _untidy_dates(sizes, rows_per_file):
+            placed = join_null_safe(rows.where(on_dates(days)), sizes, ["event_date", "file"])
+            file_no = ceil_div(F.col("earlier") + F.col("place") + 1, rows_per_file)
+            numbered = placed.select(*stored.columns, file_no.alias("file_no"))
+            replace_dates(numbered, lake, days, rows_per_file)
     return days
 
 

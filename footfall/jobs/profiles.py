@@ -51,16 +51,16 @@ class ProfileStore:
         if delivery in applied:
             return False
         batch = len(applied)
-        known = complete_rows(events, "user_id")
         tallies = action_counts(
-            known,
+            complete_rows(events, "user_id"),
             F.count("event_time").alias("timed"),
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
         )
         self._tallies.write(tallies, batch)
 
-        totals = self._tallies.read_matching(known.select("user_id").distinct())
+        changed_users = self._tallies.latest_keys().select("user_id").distinct()
+        totals = self._tallies.read_matching(changed_users)
         profiles = totals.groupBy("user_id").agg(
             null_if_zero(F.sum("timed")).alias("u_count"),
             most_voted("event_action", "event_count").alias("u_mp_ea"),

@@ -38,10 +38,11 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed day by day, then compact the small files; returns rows and files per date."""
     lake = scratch_folder(spark, "lake").root
     for delivery in _daily_deliveries(spark, data_dir).values():
-        write_lake(delivery, lake)
+        write_lake(delivery, lake, rebalance=False)
 
     def measure(files_column: str) -> DataFrame:
-        return maintenance.with_file(read_lake(spark, lake)).groupBy("event_date").agg(
+        rows = maintenance.with_file(read_lake(spark, lake))
+        return rows.groupBy("event_date").agg(
             F.count("*").alias("events"),
             F.sum("event_value").alias("value_sum"),
             F.count_distinct("file").alias(files_column),

@@ -66,6 +66,10 @@ class IncrementalTable(ABC):
         changes = self._changes(self._current_folders(before)).join(wanted, wanted.columns, "semi")
         return self._rows(changes if where is None else changes.where(where))
 
+    def latest_keys(self) -> DataFrame:
+        """The keys that the latest batch wrote, those that it folded in included."""
+        return self._changes(self._current_folders()[-1:]).select(self.keys)
+
     def next_batch(self) -> int:
         folders = self._current_folders()
         return folders[-1].last + 1 if folders else 0

@@ -90,14 +90,17 @@ def open_for_writing(spark: SparkSession, path: str) -> None:
         _apply_rewrite(spark, path, rewrite)
 
 
-def write_lake(events: DataFrame, path: str, mode: str = "append") -> None:
+def write_lake(events: DataFrame, path: str, mode: str = "append", rebalance: bool = True) -> None:
     """Write events to their date folders, creating the lake if need be.
 
-    Rebalancing gathers a small date in one file and shares a large date among many tasks.
+    Rebalancing gathers a small date in one file and shares a large date among many tasks. Without
+    it nothing is shuffled, and each task leaves a file per date for a later compaction.
     """
     open_for_writing(events.sparkSession, path)
-    by_date = with_event_date(events).hint("rebalance", "event_date")
-    files.write_parquet(by_date, path, mode, ["event_date"])
+    dated = with_event_date(events)
+    if rebalance:
+        dated = dated.hint("rebalance", "event_date")
+    files.write_parquet(dated, path, mode, ["event_date"])
 
 
 def replace_dates(

@@ -21,7 +21,7 @@ from footfall.jobs.retention import Archive
 from footfall.schemas import DISTINCT_LAKE
 from footfall.sources import files
 from footfall.sources.files import OwnFolder
-from footfall.sources.lake import folder_name, read_events, read_lake, write_lake
+from footfall.sources.lake import folder_name, leftover_copies, read_events, read_lake, write_lake
 from footfall.workspace import scratch_folder, scratch_scope
 from tests.helpers import NOON, assert_rows, at, data_files, deliver_file, event, frame, rows_of
 
@@ -117,6 +117,14 @@ def test_erasure_leaves_no_file_with_the_users_rows(spark, lake):
     assert erase_users(users, lake) == []
 
 
+def test_erasure_names_the_copies_that_an_interrupted_run_left(spark, lake, caplog):
+    with stop_at_write(3):
+        compact(spark, lake)
+    erase_users(frame(spark, [(1,)], "user_id int"), lake)
+    assert_rows(read_events(spark, lake), [row for row in EVENTS if row[1] != 1])
+    assert leftover_copies(spark, lake)[0] in caplog.text
+
+
 def test_rewrites_keep_the_further_columns_of_a_lake(spark, lake, tmp_path):
     distinct = str(tmp_path / "distinct")
     deduplicate(spark, lake, distinct)
