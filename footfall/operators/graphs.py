@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.session import SHUFFLE_PARTITIONS, min_task_rows, rows_per_task, settings, task_count
-from footfall.workspace import cached, store, store_measured
+from footfall.workspace import cached, ship_package, store, store_measured
 
 _STEPS_PER_STORE = 7
 
@@ -120,21 +120,22 @@ def distances(links: DataFrame, roots: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, reached).toDF("node", "depth")
 
 
-def _label_locally(links: DataFrame, seed: int) -> DataFrame:
-    """Label each `node` with the one of lowest `draw` that one task's links connect it to.
+def lowest_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """For each node number, the lowest that the links from `ends[0]` to `ends[1]` connect it to.
 
-    The helpers are nested, so that they travel to executors that don't have this package.
+    Hooks the higher end of every link to the lower, and shortens the chains, until stable.
     """
+    lowest = np.arange(node_count)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+        ends = lowest[ends]
+    return lowest
+
 
-    def lowest_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
-        """Hook the higher end of every link to the lower, and shorten the chains, until stable."""
-        lowest = np.arange(node_count)
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
-            while (lowest != lowest[lowest]).any():
-                lowest = lowest[lowest]
-            ends = lowest[ends]
-        return lowest
+def _label_locally(links: DataFrame, seed: int) -> DataFrame:
+    """Label each `node` with the one of lowest `draw` that one task's links connect it to."""
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
@@ -149,7 +150,9 @@ def _label_locally(links: DataFrame, seed: int) -> DataFrame:
             yield pd.DataFrame({"node": names, "draw": draws[lowest], "label": names[lowest]})
 
     drawn = {f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("node", "target")}
-    return links.withColumns(drawn).mapInPandas(label, "node string, draw long, label string")
+    kind = links.schema["node"].dataType.simpleString()
+    ship_package(links.sparkSession)
+    return links.withColumns(drawn).mapInPandas(label, f"node {kind}, draw long, label {kind}")
 
 
 def components(links: DataFrame) -> DataFrame:

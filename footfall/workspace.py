@@ -4,10 +4,15 @@ Intermediate results are stored there rather than on executors, so a lost execut
 tasks that it was running.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from io import BytesIO
+from pathlib import Path
 from uuid import uuid4
+from zipfile import ZipFile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,21 +24,44 @@ from footfall.sources.files import OwnFolder
 _SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 _scratch_folders: list[OwnFolder] = []
+_supplied_applications: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may leave it unset, and then gets a folder that lasts as long as Python.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="footfall-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package, unless it came as an archive through `--py-files`.
+
+    The copy outlives every `scratch_scope`, because executors that join later fetch it too.
+    """
+    package, application = Path(__file__).parent, spark.sparkContext.applicationId
+    if application in _supplied_applications or not package.is_dir():
+        return
+    content = BytesIO()
+    with ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = files.join(shared_folder(spark), f"{package.name}-{uuid4().hex}.zip")
+    files.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _supplied_applications.add(application)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """Create an empty folder that lasts until the end of the `scratch_scope`, if there is one."""
     folder = OwnFolder(spark, files.join(shared_folder(spark), f"{label}-{uuid4().hex}"))
