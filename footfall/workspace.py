@@ -15,6 +15,7 @@ from uuid import uuid4
 from zipfile import ZipFile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.session import settings
 from footfall.sources import files
@@ -105,6 +106,12 @@ def store_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[s
     return stored, {name: measured.get(name) or 0 for name in totals}
 
 
+def store_for_join(rows: DataFrame, broadcast_rows: int = 200_000) -> DataFrame:
+    """Like `store`, for rows of a small fixed width. Joins broadcast them if they are few enough."""
+    stored, measured = store_measured(rows, size=F.count("*"))
+    return F.broadcast(stored) if measured["size"] <= broadcast_rows else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""
