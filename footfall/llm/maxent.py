@@ -9,8 +9,10 @@ and add the weights of hashed n-gram and skip features.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from math import log, log10
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,9 @@ from footfall.workspace import store
 
 _ENDING_BYTES = 3
 _MINIBATCH_TOKENS = 2048
-# Keeps exponentials within the range of 32-bit floats.
+# These keep exponentials and logarithms within the range of 32-bit floats.
 _MAX_LOGIT = 60.0
+_LEAST_MASS = 1e-9
 # Weights travel between tasks in blocks of this many rows.
 _BLOCK_ROWS = 256
 
@@ -44,7 +47,7 @@ class Settings:
     classes: int = 32
     hash_bits: int = 16
     epochs: int = 1
-    learning_rate: float = 0.5
+    learning_rate: float = 1.0
     max_head_size: int = 1 << 21
 
 
@@ -59,6 +62,25 @@ def _groups(words: Words, ranks: np.ndarray, count: int) -> np.ndarray:
     return np.where((ranks >= 0) & (ranks < single), ranks, shared)
 
 
+class Choices(NamedTuple):
+    """One softmax for each of the `tokens`: its weight `rows` by template, its logits without
+    features, and the outcome that was `chosen`.
+    """
+
+    tokens: np.ndarray
+    rows: np.ndarray
+    priors: np.ndarray
+    chosen: np.ndarray
+
+    def odds(self, weights: np.ndarray) -> np.ndarray:
+        """The probabilities of all outcomes, before they are normalized."""
+        logits = weights.take(self.rows[0], axis=0)
+        logits += self.priors
+        for rows in self.rows[1:]:
+            logits += weights.take(rows, axis=0)
+        return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+
+
 @dataclass(frozen=True)
 class UnitModel:
     """The part of the model that every task holds.
@@ -86,69 +108,63 @@ class UnitModel:
                 feature[:] = feature * GOLDEN + earlier.view(np.uint64)
         return mix(features)
 
-    def choices(self, words: Words, units: np.ndarray):
-        """Yield minibatches of the two choices behind each token: its class, and its unit in that.
+    def choices(self, words: Words, units: np.ndarray) -> Iterator[Choices]:
+        """Minibatches of the two choices behind each token: its class, and its unit in that class.
 
-        Each has the tokens, their weight rows by template, their prior logits and the right choices.
         A minibatch takes tokens from all over the batch, so that no one text dominates a step.
         """
         size, bits = self.settings.classes, self.settings.hash_bits
-        masses = np.maximum(self.masses.reshape(size, size), 1e-9)
-        class_priors = np.log(masses.sum(axis=1) / masses.sum(), dtype=np.float32)
-        unit_priors = np.log(masses / masses.sum(axis=1, keepdims=True), dtype=np.float32)
+        masses = np.maximum(self.masses.reshape(size, size), _LEAST_MASS)
+        masses = np.vstack([masses, masses.sum(axis=1)])
+        priors = np.log(masses / masses.sum(axis=1, keepdims=True), dtype=np.float32)
         features = self._features(words, units)
         regions = np.arange(len(features))[:, None] << bits
         stride = -(-len(units) // _MINIBATCH_TOKENS)
         for first in range(stride):
-            tokens = slice(first, None, stride)
-            hashes, (classes, members) = features[:, tokens], np.divmod(units[tokens], size)
-            within = (hashes + classes.view(np.uint64)) * GOLDEN
-            yield tokens, regions + (hashes >> 64 - bits).view(np.int64), class_priors, classes
-            yield tokens, regions + (within >> 64 - bits).view(np.int64), unit_priors[classes], members
+            tokens = np.arange(first, len(units), stride)
+            hashes, classes = features.take(tokens, axis=1), units[tokens] // size
+            among_classes = (np.full(len(tokens), size), classes)
+            for among, chosen in (among_classes, (classes, units[tokens] - classes * size)):
+                rows = ((hashes + among.view(np.uint64)) * GOLDEN >> 64 - bits).view(np.int64)
+                yield Choices(tokens, regions + rows, priors.take(among, axis=0), chosen)
 
     def log_probabilities(self, words: Words, units: np.ndarray) -> np.ndarray:
         """The natural logarithm of P(unit | history) for each token."""
         total = np.zeros(len(units))
-        for tokens, rows, priors, chosen in self.choices(words, units):
-            odds, sums = _odds(self.weights, rows, priors)
-            total[tokens] += np.log(odds[np.arange(len(chosen)), chosen]) - np.log(sums)
+        for choices in self.choices(words, units):
+            odds = choices.odds(self.weights)
+            of_chosen = odds[np.arange(len(odds)), choices.chosen]
+            total[choices.tokens] += np.log(of_chosen) - np.log(np.einsum("ij->i", odds))
         return total
 
 
-def _odds(weights: np.ndarray, rows: np.ndarray, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The softmax of each token before it is normalized, and its sum."""
-    logits = weights.take(rows[0], axis=0) + priors
-    for more in rows[1:]:
-        logits += weights.take(more, axis=0)
-    odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-    return odds, np.einsum("ij->i", odds)
-
-
 def _descend(model: UnitModel, batches: Batches) -> Results:
-    """Run stochastic gradient descent over a task's texts, and yield the changes by block."""
+    """Run stochastic gradient descent over a task's texts, and yield the changes by block.
+
+    The gradient for a choice is its observed outcome less the expected one. One outcome drawn from
+    the model estimates the latter without bias, so a step changes two weights of a row, not all.
+    """
     weights, uses = model.weights.copy(), np.zeros(len(model.weights))
-    # Adding two floats as one complex number halves the cost of the scattered update.
-    pairs, half = weights.view(np.complex64).ravel(), model.settings.classes // 2
+    width, random = model.settings.classes, np.random.default_rng(0)
+    noise = np.exp(random.gumbel(size=8 * _MINIBATCH_TOKENS * width), dtype=np.float32)
     for (texts,) in batches:
         words = tokens_of(texts)
-        units = model.units(words, model.head.ranks(words))
-        for _, rows, priors, chosen in model.choices(words, units):
-            errors, sums = _odds(weights, rows, priors)
-            errors[np.arange(len(chosen)), chosen] -= sums
+        for choices in model.choices(words, model.units(words, model.head.ranks(words))):
+            odds, rows = choices.odds(weights), choices.rows
+            odds *= noise[random.integers(len(noise) - odds.size) :][: odds.size].reshape(-1, width)
             earlier = uses[rows]
             np.add.at(uses, rows.ravel(), 1.0)
             # A row's steps shrink with its use, and with the number of tokens that move it at once.
             damping = np.sqrt(uses[rows] + 16) + (uses[rows] - earlier) / 8
-            steps = (-model.settings.learning_rate / (damping * sums)).astype(np.float32)
-            for row, step in zip(rows, steps, strict=True):
-                cells = row[:, None] * half + np.arange(half)
-                np.add.at(pairs, cells.ravel(), (errors * step[:, None]).view(np.complex64).ravel())
+            steps = (model.settings.learning_rate / damping).astype(np.float32).ravel()
+            np.add.at(weights.ravel(), (rows * width + choices.chosen).ravel(), steps)
+            np.add.at(weights.ravel(), (rows * width + odds.argmax(axis=1)).ravel(), -steps)
     uses = uses.astype(np.float32).reshape(-1, _BLOCK_ROWS)
-    changes = (weights - model.weights).astype(np.float16).reshape(len(uses), _BLOCK_ROWS, -1)
+    changes = (weights - model.weights).reshape(len(uses), _BLOCK_ROWS, width)
     blocks = np.flatnonzero(uses.any(axis=1))
     yield {
-        "changes": [changes[block, uses[block] > 0].tobytes() for block in blocks],
-        "uses": [uses[block].tobytes() for block in blocks],
+        "changes": [changes[at, uses[at] > 0].astype(np.float16).tobytes() for at in blocks],
+        "uses": [uses[at].tobytes() for at in blocks],
         "block": blocks,
     }
 
