@@ -6,7 +6,7 @@ and Viterbi decoding finds the best product. A plain word has one reading and ne
 """
 
 from dataclasses import dataclass
-from functools import cache, cached_property, lru_cache
+from functools import cache, lru_cache
 from itertools import groupby
 from typing import NamedTuple
 
@@ -54,7 +54,6 @@ _PLANE = 1 << 16
 
 # The roles of a character, as bits. `_SUFFIX` is leetspeak that isn't punctuation after a word.
 _LETTER, _LEET, _SUFFIX, _SPACER, _JOINER = 1, 2, 4, 8, 16
-_CACHED_STRETCHES, _CACHED_LENGTH = 1 << 16, 64
 
 
 def _symbol(character: str) -> int:
@@ -138,7 +137,7 @@ def _edges(character: str, count: int) -> list[tuple[str, float, bytes]]:
     return [(*edge, bytes(map(_symbol, edge.text))) for edge in readings(character, count)]
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class CharacterModel:
     """The log probability of each symbol after each three symbols of the same word."""
 
@@ -178,13 +177,9 @@ class CharacterModel:
             parts.append(text)
         return "".join(reversed(parts))
 
-    @cached_property
-    def _remembering_decode(self):
-        return lru_cache(maxsize=_CACHED_STRETCHES)(self.decode)
-
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with every suspect stretch replaced by its best reading."""
-        lowered = [text.lower() for text in texts.to_pylist()]
+        lowered, decode = [text.lower() for text in texts.to_pylist()], cache(self.decode)
         origins = np.cumsum([1, *(len(text) + 1 for text in lowered)])
         stretches = _suspect_stretches(_code_points(lowered))
         rows = np.searchsorted(origins, stretches[:, 0], "right") - 1
@@ -192,7 +187,6 @@ class CharacterModel:
         for row, found in groupby(places, key=lambda place: place[0]):
             text, parts, done = lowered[row], [], 0
             for _, start, end in found:
-                decode = self._remembering_decode if end - start <= _CACHED_LENGTH else self.decode
                 parts += [text[done:start], decode(text[start:end])]
                 done = end
             lowered[row] = "".join([*parts, text[done:]])

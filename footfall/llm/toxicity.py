@@ -35,7 +35,11 @@ STEM_BYTES = (4, 5)
 # the G statistic of that difference passes the test at p = 0.001.
 _MIN_RATIO = 4.0
 _MIN_G_STATISTIC = 10.83
-_RIDGE = 0.05
+# A term's strength is estimated as if so many more examples, of the usual mix, had it.
+_PRIOR_EXAMPLES = 10
+# Smaller inputs make the many weights of single features dearer than the two shared ones.
+_FEATURE_SCALE = 0.1
+_RIDGE = 0.1
 _COUNTING_BATCH_BYTES = 4 << 20
 
 
@@ -69,16 +73,36 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
+def _design(
+    rows: np.ndarray, features: np.ndarray, strengths: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows, columns and values of the regression's sparse inputs for `count` texts.
+
+    After a column per feature come the strength of the text's strongest feature, through which one
+    clear insult is enough, and a constant.
+    """
+    every, strongest = np.arange(count), np.zeros(count)
+    np.maximum.at(strongest, rows, strengths[features])
+    return (
+        np.concatenate([rows, every, every]),
+        np.concatenate([features, np.repeat([len(strengths), len(strengths) + 1], count)]),
+        np.concatenate([strengths[features] * _FEATURE_SCALE, strongest, np.ones(count)]),
+    )
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
+    """The hashes of the terms that are `features`, and by how much each raises the log odds."""
+
     characters: CharacterModel
     features: np.ndarray
+    strengths: np.ndarray
     weights: np.ndarray
-    bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        rows, features = _present(self.characters.restore(texts), self.features)
-        return _sigmoid(self.bias + np.bincount(rows, self.weights[features], len(texts)))
+        present = _present(self.characters.restore(texts), self.features)
+        rows, columns, values = _design(*present, self.strengths, len(texts))
+        return _sigmoid(np.bincount(rows, self.weights[columns] * values))
 
 
 def _count_terms(batches: Batches) -> Results:
@@ -90,8 +114,8 @@ def _count_terms(batches: Batches) -> Results:
         yield {"term": distinct, "clean": counts[::2], "toxic": counts[1::2]}
 
 
-def _select_features(examples: DataFrame, toxic: int, clean: int, max_features: int) -> np.ndarray:
-    """The terms that most clearly set the `toxic` examples apart from the `clean` ones."""
+def _select_features(examples: DataFrame, toxic: int, clean: int, max_features: int) -> pa.Table:
+    """Each `term` that clearly sets `toxic` examples apart from `clean` ones, and its `strength`."""
     schema = "term long, clean int, toxic int"
     counts = per_task(examples, _count_terms, schema, _COUNTING_BATCH_BYTES).groupBy("term")
     counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
@@ -103,11 +127,14 @@ def _select_features(examples: DataFrame, toxic: int, clean: int, max_features:
     evidence = surprise(F.col("toxic"), toxic) + surprise(F.col("clean"), clean)
     is_marked = F.col("toxic") * clean >= _MIN_RATIO * toxic * F.col("clean")
     telling = counts.where(is_marked & (evidence >= _MIN_G_STATISTIC))
-    return telling.orderBy(-evidence, "term").limit(max_features).toArrow()["term"].to_numpy()
+    prior = _PRIOR_EXAMPLES / max(toxic + clean, 1)
+    lift = (F.col("toxic") / max(toxic, 1) + prior) / (F.col("clean") / max(clean, 1) + prior)
+    best = telling.orderBy(-evidence, "term").limit(max_features)
+    return best.select("term", F.log(lift).alias("strength")).toArrow()
 
 
-def _fit_regression(examples: DataFrame, features: np.ndarray) -> np.ndarray:
-    """The weights of the features, and last the bias. Examples that look alike are merged first."""
+def _fit_regression(examples: DataFrame, features: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+    """The weights for the columns of `_design`. Examples that look alike are merged first."""
 
     def describe(restored: pa.Array) -> Columns:
         rows, present = _present(restored, features)
@@ -118,16 +145,17 @@ def _fit_regression(examples: DataFrame, features: np.ndarray) -> np.ndarray:
     table = merged.orderBy("present", "label").toArrow()
     # One clean example without features keeps the bias below zero when there is nothing to learn.
     labels, counts = np.append(table["label"], 0), np.append(table["count"], 1)
-    columns = pc.list_flatten(table["present"]).to_numpy()
-    rows = owners_of(bounds_of(pc.list_value_length(table["present"]).to_numpy()))
+    present = pc.list_flatten(table["present"]).to_numpy()
+    owners = owners_of(bounds_of(pc.list_value_length(table["present"]).to_numpy()))
+    rows, columns, values = _design(owners, present, strengths, len(labels))
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = weights[-1] + np.bincount(rows, weights[columns], len(labels))
+        logits = np.bincount(rows, weights[columns] * values)
         errors = counts * (_sigmoid(logits) - labels)
-        gradient = np.append(np.bincount(columns, errors[rows], len(features)), errors.sum())
+        gradient = np.bincount(columns, errors[rows] * values)
         return counts @ (np.logaddexp(0, logits) - labels * logits), gradient
 
-    return minimize(loss, len(features) + 1, _RIDGE)
+    return minimize(loss, len(features) + 2, _RIDGE)
 
 
 def fit_toxicity_model(
@@ -148,9 +176,10 @@ def fit_toxicity_model(
     examples, totals = store_measured(
         sample.select("restored", "label"), toxic=F.sum("label"), clean=F.sum(1 - F.col("label"))
     )
-    features = _select_features(examples, totals["toxic"], totals["clean"], max_features)
-    fitted = _fit_regression(examples, features)
-    return ToxicityModel(characters, features, fitted[:-1], fitted[-1])
+    selected = _select_features(examples, totals["toxic"], totals["clean"], max_features)
+    features, strengths = (column.to_numpy() for column in selected.columns)
+    weights = _fit_regression(examples, features, strengths)
+    return ToxicityModel(characters, features, strengths, weights)
 
 
 def _verdict(documents: DataFrame, model: ToxicityModel, threshold: float, text: str) -> Column:
