@@ -43,6 +43,8 @@ _IMPLIED_ENDS = {
 } | dict.fromkeys(HEADINGS, HEADINGS)
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read thousands of digits, and eight are beyond Unicode already.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -55,9 +57,15 @@ class TagPath:
     tag: str
     is_furniture: bool = False
     is_article: bool = False
+    has_class: bool = False
     elements: int = 0
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
+    @property
+    def is_bare(self) -> bool:
+        """Whether it is a division with no class and no blocks inside."""
+        return self.tag == "div" and not self.has_class and not self.children
+
 
 class Block(NamedTuple):
     path: TagPath
@@ -80,7 +88,7 @@ class BlockReader(HTMLParser):
         self._open, self._open_tags = [_Element("html", self.paths[0], False)], Counter()
         self._texts, self._link_length = [], 0
         # The line feed completes a character reference at the very end.
-        self.feed(html + "\n")
+        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html) + "\n")
         self.close()
         self._end_block()
 
@@ -120,8 +128,10 @@ class BlockReader(HTMLParser):
         if tag not in _BLOCK_TAGS:
             return _Element(tag, parent, is_unread or is_named and parent.tag not in FLOW_TAGS)
         is_article = tag in ("article", "main") or role in ("article", "main")
-        kind = (tag, is_named or tag in _FURNITURE_TAGS, is_article)
-        key = (*kind, *_NAME_WORD.findall(classes))
+        kind = (tag, is_named or tag in _FURNITURE_TAGS, is_article, bool(classes))
+        # Regions without a class needn't have anything in common, so each is a path of its own.
+        is_unique = tag in _REGION_TAGS and not classes
+        key = (*kind, len(self.paths)) if is_unique else (*kind, *_NAME_WORD.findall(classes))
         if key not in parent.children:
             parent.children[key] = TagPath(parent, len(self.paths), *kind)
             self.paths.append(parent.children[key])

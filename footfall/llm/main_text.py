@@ -6,6 +6,7 @@ paragraphs, then fused into one score and compared with the best score of the pa
 """
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？]")
 _REGION_LEAK = 0.1
 # The weight of paths outside the article, on a page that marks one.
 _OUTSIDE_ARTICLE = 0.02
+# So many bare divisions side by side are taken for paragraphs.
+_MIN_BARE_RUN = 3
 
 
 def _unmark_wrappers(paths: list[TagPath]) -> None:
@@ -65,9 +68,10 @@ def _smooth(paths: list[TagPath], ratios: np.ndarray) -> np.ndarray:
 
     Running text, repeated elements and the parts of an article belong to the region around them.
     """
-    pooled = ratios.tolist()
+    pooled, bare = ratios.tolist(), Counter(path.parent for path in paths if path.is_bare)
     for path in reversed(paths[1:]):
-        is_part = path.tag in FLOW_TAGS or path.elements > 1 or path.parent.tag == "article"
+        is_repeated = path.elements > 1 or path.is_bare and bare[path.parent] >= _MIN_BARE_RUN
+        is_part = path.tag in FLOW_TAGS or is_repeated or path.parent.tag == "article"
         share = 1.0 if is_part and not path.is_article else _REGION_LEAK
         length, marks, *per_node = (share * ratio for ratio in pooled[path.number])
         around = pooled[path.parent.number]
