@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.words import bounds_of, owners_of
 from footfall.operators.graphs import lowest_connected
-from footfall.workspace import ship_package, store
+from footfall.workspace import ship_package, store_for_join
 
 # A block value that fewer fingerprints share can't crowd an anchor, as few values surround each.
 _MIN_SHARERS = 3
@@ -69,7 +69,7 @@ def _crowded_anchors(values: DataFrame, blocks: int, length: int, tile_size: int
     is_resident = F.col("is_resident")
     grids = _visits(shared, blocks, length).groupBy("anchor")
     grids = grids.agg(slices(is_resident).alias("rows"), slices(~is_resident).alias("columns"))
-    return store(grids.where(F.col("columns") > 1))
+    return store_for_join(grids.where(F.col("columns") > 1))
 
 
 def _tiled(visits: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -126,8 +126,8 @@ def link_fingerprints(
     """Links from `node` to `target` that connect the distinct values of `fingerprint` exactly as
     all pairs within `max_distance` bits would, without listing those pairs.
 
-    An anchor with many more than `tile_size` visitors is cut into tiles for different tasks. Spark
-    broadcasts the table of such anchors only if its stored size allows.
+    An anchor with many more than `tile_size` visitors is cut into tiles for different tasks. The
+    table of such anchors is broadcast only if its counted size allows.
     """
     if not 0 <= max_distance <= 15:
         raise ValueError("max_distance must be between 0 and 15")

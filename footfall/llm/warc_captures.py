@@ -5,7 +5,8 @@ from string import ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.workspace import store
+from footfall.llm.batches import unused_name
+from footfall.workspace import store, store_for_join
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -32,7 +33,7 @@ def _originals(identified: DataFrame, min_revisit_bytes: int) -> DataFrame:
     candidates = identified.where(F.length("payload") >= min_revisit_bytes).groupBy("payload_key")
     latest = F.max(F.struct("sequence", "capture"))["capture"].alias("original")
     groups = candidates.agg(latest, F.count("*").alias("copies"))
-    return store(groups.where(F.col("copies") > 1).drop("copies"))
+    return store_for_join(groups.where(F.col("copies") > 1).drop("copies"))
 
 
 def capture_records(captures: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
@@ -126,7 +127,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     The records are read several times, so store them first. Responses are never grouped.
     """
     kind = F.col("record_type")
-    companions = records.where(kind.isin(*_COMPANIONS)).join(_links(records), "record_id")
+    companions = records.select("record_id", kind, "date", "http_head", "payload")
+    companions = companions.where(kind.isin(*_COMPANIONS)).join(_links(records), "record_id")
     nested = {
         "requests": ("request", F.struct("record_id", "date", "http_head", "payload")),
         "metadata": ("metadata", F.struct("record_id", _fields(F.col("payload")).alias("fields"))),
@@ -150,8 +152,9 @@ def unmatched_records(records: DataFrame) -> DataFrame:
     """The records that are part of no capture, such as `warcinfo` or an unanswered request."""
     is_response = F.coalesce(F.col("record_type").isin(*_RESPONSES), F.lit(False))
     responses = records.where(is_response).select(F.col("record_id").alias("capture_id"))
-    matched = _links(records).join(responses, "capture_id", "semi").toDF("capture_id", "matched")
-    is_matched = (F.col("record_id") == F.col("matched")) & F.col("record_type").isin(*_COMPANIONS)
+    name = unused_name()
+    matched = _links(records).join(responses, "capture_id", "semi").select("record_id").toDF(name)
+    is_matched = (F.col("record_id") == F.col(name)) & F.col("record_type").isin(*_COMPANIONS)
     return records.where(~is_response).join(matched, is_matched, "anti")
 
 
@@ -164,7 +167,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     wanted = captures.select(F.col("response.refers_to").alias("capture_id")).dropna().distinct()
     measures = ("response.file", "response.payload_bytes", "response.payload_sha1")
     described = F.struct("capture_id", "target_uri", "date", "metadata", *measures)
-    originals = captures.join(wanted, "capture_id").groupBy(F.col("capture_id").alias("referred"))
-    originals = store(originals.agg(F.min(described).alias("original")))
-    refers = F.col("response.refers_to") == originals["referred"]
-    return captures.drop("original").join(originals, refers, "left").drop(originals["referred"])
+    originals = captures.join(wanted, "capture_id").groupBy("capture_id").agg(F.min(described))
+    name = unused_name()
+    originals = store(originals.toDF(name, "original"))
+    refers = F.col("response.refers_to") == F.col(name)
+    return captures.drop("original").join(originals, refers, "left").drop(name)
