@@ -1,8 +1,9 @@
 """Strict reading of JSON objects, with no Python in the tasks.
 
-`from_json` alone is too lenient to validate with: it ignores text after the first object, and a
-string column can't tell `7` from `"7"`. So members are first read as *raw values*: a string keeps
-its opening quote, any other value is its JSON text, and a null or an absent key is null.
+`from_json` alone is too lenient to validate with: it ignores text after the first object, a string
+column can't tell `7` from `"7"`, and `1.10` comes back as `1.1`. So members are first read as *raw
+values*: a string keeps its opening quote, any other value is its JSON text with numbers as they
+were written, and a null or an absent key is null.
 
 Nearly all payloads are *plain*: flat objects of integers, nulls and strings without escapes. One
 pattern reads those, and only the rest pay for the edits that make `from_json` strict.
@@ -18,6 +19,7 @@ from footfall.functions.frames import with_costly_column
 from footfall.functions.times import from_epoch_seconds, matches, parse_iso_time
 
 _QUOTE = '"'
+_NUMBER_TAG = "#"
 _END_KEY = "end"
 _SEPARATOR = "\x1f"
 _STRICT = {
@@ -28,6 +30,8 @@ _STRICT = {
 
 _INTEGER = "-?[0-9]+"
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
+_NUMBER_VALUE = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}])"
+_UP_TO_A_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
 # Listed one by one, because Java tests a class with a range in it several times more slowly.
 _PLAIN_ASCII = "".join(rf"\x{code:02x}" for code in range(32, 128) if chr(code) not in '"\\')
 # Bytes that aren't UTF-8 reach a pattern as U+FFFD.
@@ -39,10 +43,12 @@ def _framed(text: Column, object_type: str) -> Column:
     """Parse the text as the first element of an array whose second is an end marker.
 
     Every string, keys included, gets a quote as its first character. The marker's key has none, so
-    no payload can imitate it. `fault` is set where the parser stumbled and then carried on.
+    no payload can imitate it. Every number becomes a tagged string, which the parser leaves as it
+    is. `fault` is set where the parser stumbled and then carried on.
     """
     quoted = F.regexp_replace(F.try_validate_utf8(text), f'"{_STRING_REST}', r'"\\"$1')
-    framed = F.concat(F.lit('{"items":['), quoted, F.lit(f',{{"{_END_KEY}":""}}]}}'))
+    tagged = F.regexp_replace(quoted, _UP_TO_A_NUMBER + _NUMBER_VALUE, f'$1"{_NUMBER_TAG}$2"')
+    framed = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_END_KEY}":""}}]}}'))
     return F.from_json(framed, f"items array<{object_type}>, fault string", _STRICT)
 
 
@@ -52,6 +58,10 @@ def _unframed(framed: str) -> Column:
     return F.when(complete, F.get(items, 0))
 
 
+def _untagged(value: Column) -> Column:
+    return F.ltrim(value, F.lit(_NUMBER_TAG))
+
+
 def _plain_values(text: Column, keys: Sequence[str]) -> Column:
     """The last value of each key, followed by "}" if the text is a plain payload."""
     wanted = "|".join(f'{re.escape(key)}": ?({_PLAIN_RAW})' for key in keys)
@@ -78,7 +88,7 @@ def with_payload(rows: DataFrame, text: Column, keys: Sequence[str]) -> DataFram
 
     parsed = _unframed("framed")
     from_plain = F.struct(*(plain_value(index).alias(key) for index, key in enumerate(keys)))
-    from_parsed = F.struct(*(parsed[_QUOTE + key].alias(key) for key in keys))
+    from_parsed = F.struct(*(_untagged(parsed[_QUOTE + key]).alias(key) for key in keys))
     payload = F.when(is_plain, from_plain).when(parsed.isNotNull(), from_parsed)
     return read.withColumn("payload", payload).drop("plain", "framed")
 
@@ -109,7 +119,8 @@ def explode_members(rows: DataFrame, text: Column) -> DataFrame:
     )
     last_place = F.size("from_end") - F.array_position("from_end", F.col("key"))
     latest = members.where(F.col("from_end").isNull() | (F.col("place") == last_place))
-    return latest.select(*rows.columns, _unquoted(F.col("key")).alias("key"), "raw")
+    key, raw = _unquoted(F.col("key")), _untagged(F.col("raw"))
+    return latest.select(*rows.columns, key.alias("key"), raw.alias("raw"))
 
 
 def _unquoted(raw: Column) -> Column:
@@ -134,7 +145,8 @@ def is_integer(raw: Column) -> Column:
 
 def as_text(raw: Column) -> Column:
     """A string unchanged, and any other value as its compact JSON text."""
-    return F.coalesce(_unquoted(raw), F.regexp_replace(raw, rf'"\\"{_STRING_REST}', '"$1'))
+    marked = rf'(")\\"{_STRING_REST}|"{_NUMBER_TAG}([^"]*+)"'
+    return F.coalesce(_unquoted(raw), F.regexp_replace(raw, marked, "$1$2$3"))
 
 
 def as_scalar_text(raw: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import re
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,11 +17,22 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 
-# The accepted ISO 8601 forms: a date, "T" or a space, a time of day and an optional zone.
+# The accepted ISO 8601 forms: a calendar date, "T" or a space, a time of day and an optional zone,
+# with or without separators. Nearly all times have the usual form.
 _TO_THE_MINUTE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
-_SECONDS = r":[0-9]{2}(?:\.[0-9]+)?"
+_USUAL_TIME = _TO_THE_MINUTE + r":[0-9]{2}(?:\.[0-9]+)?"
+_SECONDS = r"[0-9]{2}(?:[.,][0-9]+)?"
+_BASIC_TIME = rf"(?!0000)[0-9]{{8}}[T ][0-9]{{4}}(?:{_SECONDS})?"
 _ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
-_ISO_TIME = f"{_TO_THE_MINUTE}(?:{_SECONDS})?{_ZONE}?"
+_ISO_TIME = f"(?:{_TO_THE_MINUTE}(?::{_SECONDS})?|{_BASIC_TIME}){_ZONE}?"
+
+# The edits that give any accepted form its separators, seconds, decimal point and zone.
+_COMPLETIONS = (
+    (r"\A(....)-?(..)-?(.....):?(..):?", "$1-$2-$3:$4:"),
+    (r":(?![0-9])", ":00"),
+    (",", "."),
+    (r"\A.{19}[.0-9]*\z", "$0Z"),
+)
 _EPOCH_DIGITS = "[0-9]{1,11}"
 
 # The first and last second of the years 1 to 9999.
@@ -76,13 +88,9 @@ def matches(text: Column, pattern: str) -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """A real ISO 8601 date and time, in UTC unless it has a zone; null for any other text."""
-    with_seconds = F.regexp_replace(text, rf"\A({_TO_THE_MINUTE})(?!:)", "$1:00")
-    complete = (
-        F.when(matches(text, _TO_THE_MINUTE + _SECONDS), F.concat(text, F.lit("Z")))
-        .when(matches(text, _TO_THE_MINUTE), F.concat(text, F.lit(":00Z")))
-        .when(matches(text, _ISO_TIME), with_seconds)
-    )
-    return complete.try_cast("timestamp")
+    completed = reduce(lambda edited, edit: F.regexp_replace(edited, *edit), _COMPLETIONS, text)
+    usual = F.when(matches(text, _USUAL_TIME), F.concat(text, F.lit("Z")))
+    return usual.when(matches(text, _ISO_TIME), completed).try_cast("timestamp")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

@@ -22,7 +22,12 @@ VALID = '"user_id": 1, "app_name": "shop", "event_category": "garden"'
 VALUES = ["null", "0", "-0", "7", "-2147483648", "2147483648", "1.5", "true", '"7"', '"-07"', '""']
 VALUES += ['"null"', '"a b"', '"é😀"', r'"é\n"', r'"\"q\\"', '"}"', '"�"', "[1]"]
 VALUES += ['{"user_id":"2"}', '"2024-01-15 12:00:00"', '"2024-01-15T17:30:00.5+05:30"']
+NUMBERS = ["1.10", "12345678.9", "0.0001", "3.14159265358979323846", "1e999", "-0", "-2.50E+3"]
+VALUES += NUMBERS
 REFUSALS = {
+    f"{{{VALID}, 5: 5}}": "malformed",
+    f'{{{VALID}, "more": 1.}}': "malformed",
+    f'{{{VALID}, "more": [1.5 2]}}': "malformed",
     f"{{{VALID}}}": None,
     f' {{\n\t{VALID} , "more": {{"a": [1]}} }}\r\n': None,
     f'{{{VALID}, "user_id": "7", "app_name": 5, "event_action": false, "event_time": -1}}': None,
@@ -94,7 +99,7 @@ def decoded_in_python(text: str) -> tuple:
         if name in ("user_id", "event_value"):
             return int(value) if whole and -(2**31) <= int(value) < 2**31 else None
         if value is None or isinstance(value, str):
-            return str(int(value)) if whole else value and str(value)
+            return value and str(value)
         return json.dumps(json.loads(text)[name], ensure_ascii=False, separators=(",", ":"))
 
     return tuple(map(read, EVENT_COLUMNS))
@@ -129,6 +134,19 @@ def test_decoding_agrees_with_a_strict_parser(spark):
     assert_rows(decode_messages(messages, keep=["text"]), expected)
 
 
+def test_numbers_in_text_fields_stay_as_they_were_written(spark):
+    bodies = [f'{{{VALID}, "event_action": {number}}}' for number in NUMBERS]
+    accepted = accepted_events(check_requests(requests_of(spark, bodies), TOKEN))
+    assert_rows(accepted, [event(action=number) for number in NUMBERS])
+
+    bodies += ['{"event_action": {"1.10": [1.10, -0, "#1", 1e999 ]}}', '{"event_action": "#1,\\n"}']
+    decoded = decode_messages(frame(spark, [(body.encode(),) for body in bodies], "value binary"))
+    texts = [*NUMBERS, '{"1.10":[1.10,-0,"#1",1e999]}', "#1,\n"]
+    assert_rows(decoded.select("event_action"), zip(texts))
+    fields = payload_fields(requests_of(spark, ['{"a": 1e999}']))
+    assert rows_of(fields.select("json_type")) == [("number",)]
+
+
 def test_bytes_that_are_not_utf8_give_a_row_of_nulls(spark):
     messages = frame(spark, [(b'{"user_id": 1, "app_name": "\xff"}',), (None,)], "value binary")
     assert rows_of(decode_messages(messages)) == [(None,) * 6] * 2

@@ -26,11 +26,15 @@ TIMES = {
     "2024-01-15T10:00:00-0200": NOON,
     "2024-01-15T12:00:00.000001999Z": at(micros=1),
     "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30, tzinfo=UTC),
+    "2024-01-15T12:00:00,5": at(micros=500_000),
+    "20240115T120000": NOON,
+    "20240115T1300+01": NOON,
+    "20240115T173000,25+0530": at(micros=250_000),
     "1705320000": NOON,
     "0": EPOCH,
 }
 NOT_TIMES = ["", "now", "2024-01-15", "2024-02-30 00:00:00", "2024-01-15 25:00:00", "-5", "1.5"]
-NOT_TIMES += ["170532000000", " 1705320000", "2024-01-15 12:00:00\n"]
+NOT_TIMES += ["170532000000", " 1705320000", "2024-01-15 12:00:00\n", "20240230T1200"]
 
 
 def test_a_time_argument_is_utc_unless_it_has_a_zone():
