@@ -15,18 +15,20 @@ from footfall.workspace import store_measured
 ACTIVE_DAYS = 14
 HORIZON_DAYS = 7
 
-# Training examples are taken as of this many days before the cutoff, so their outcome is known.
-_TRAINING_LAGS = (7, 14, 21)
-
 _AUC_BINS = 100_000
 
 
 def _examples(events: DataFrame, cutoff: datetime) -> DataFrame:
-    """Per user and `lag` in days, their activity before then, and whether they next `churned`."""
-    first, last = cutoff - (max(_TRAINING_LAGS) + ACTIVE_DAYS) * DAY, cutoff + HORIZON_DAYS * DAY
+    """Per user and `lag`, their activity before then, and whether they next `churned`.
+
+    The lags are all whole weeks before the cutoff, in days. A day of activity is the outcome for
+    one of them and the past for the next two, so the work is linear in the history.
+    """
+    outcome_lag = -HORIZON_DAYS * F.floor(F.col("day") / HORIZON_DAYS)
+    lags = F.sequence(F.greatest(outcome_lag - ACTIVE_DAYS, F.lit(0)), outcome_lag, F.lit(HORIZON_DAYS))
     days = (
         complete_rows(events, "user_id")
-        .where(F.col("event_time").between(first, last))
+        .where(F.col("event_time") < cutoff + HORIZON_DAYS * DAY)
         .withColumn("day", F.floor(micros_between(F.lit(cutoff), "event_time") / micros(DAY)))
         .groupBy("user_id", "day")
         .agg(
@@ -34,7 +36,7 @@ def _examples(events: DataFrame, cutoff: datetime) -> DataFrame:
             F.max("event_time").alias("last_seen"),
             F.count_if(F.col("event_action") == ACCOUNT_DELETION).alias("deletions"),
         )
-        .withColumn("lag", F.explode(F.lit([0, *_TRAINING_LAGS])))
+        .withColumn("lag", F.explode(lags))
     )
     day = F.col("day") + F.col("lag")
     seen = day.between(-ACTIVE_DAYS, -1)
@@ -63,9 +65,9 @@ def _features() -> list[Column]:
 def predict_churn(events: DataFrame, cutoff: datetime) -> DataFrame:
     """A `churn_probability` for each user active in the two weeks before the cutoff.
 
-    A logistic regression on recency and frequency is trained on the same question asked in earlier
-    weeks. Events from the cutoff on only decide `churned`. Where history has just one outcome or
-    none, everyone gets its smoothed rate.
+    A logistic regression on recency and frequency is trained on the same question asked in every
+    earlier week. Events from the cutoff on only decide `churned`. Where history has just one
+    outcome or none, everyone gets its smoothed rate.
     """
     past = F.col("lag") > 0
     examples, seen = store_measured(

@@ -1,53 +1,73 @@
 """Next week's hourly traffic per app, from its daily and weekly rhythm."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.functions.times import EPOCH, HOUR
+from footfall.functions.times import EPOCH, HOUR, WEEK
 from footfall.operators.quality import hourly_counts
 from footfall.workspace import store
 
+HALF_LIFE = 4 * WEEK
+
 _WEEK_HOURS = 168
-_HISTORY_WEEKS = 5
 
 # A weekday's factor is pulled towards 1 as if this many more events had come as expected.
-_WEEKDAY_PRIOR = 300
+_WEEKDAY_PRIOR = 200
+
 
+def _hour_grid(counts: DataFrame, start: int) -> DataFrame:
+    """Per app known before the hour `start`, its `actual_events` in every hour of its active days
+    and of the weeks before and after `start`. So a stray time adds a day, not the years between.
+    """
+    day = F.floor((F.col("hour") - start) / 24).alias("day")
+    active = counts.where(F.col("hour") < start).select("app_name", day)
+    apps = active.groupBy("app_name").agg(F.min("day").alias("first_day"))
+    around = apps.select("app_name", F.explode(F.sequence(F.lit(-7), F.lit(6))))
+    first_hour = start + 24 * F.col("day")
+    return (
+        active.union(around)
+        .distinct()
+        .join(apps, "app_name")
+        .withColumn("hour", F.explode(F.sequence(first_hour, first_hour + 23)))
+        .join(counts, ["app_name", "hour"], "left")
+        .withColumn("actual_events", F.coalesce("events", F.lit(0)))
+    )
 
-def forecast_traffic(events: DataFrame, cutoff: datetime) -> DataFrame:
+
+def forecast_traffic(
+    events: DataFrame, cutoff: datetime, half_life: timedelta = HALF_LIFE
+) -> DataFrame:
     """Per app known before the cutoff, a full hour, `forecast_events` for each of the next 168.
 
-    The forecast is the recent mean for that hour of day times a factor for the weekday. Silent
-    hours count as 0, surges are clipped, and times outside the recent weeks are ignored. A window
-    holds only one app's few hundred hours. `baseline_events` repeats the count of a week earlier.
+    The forecast is the mean for that hour of day times a factor for the weekday. Both are learned
+    from the last week and all earlier days on which the app was active, with weights that halve
+    every `half_life`. Silent hours count as 0, and surges are clipped. A window holds one app's
+    hours, which the calendar bounds. `baseline_events` repeats the count of a week earlier.
     """
     hour, count = F.col("hour"), F.col("actual_events")
     start = (cutoff - EPOCH) // HOUR
-    counts = store(hourly_counts(events))
-    recent = F.when(hour >= start - _HISTORY_WEEKS * _WEEK_HOURS, hour)
-    grid = (
-        counts.groupBy("app_name")
-        .agg(F.min(hour).alias("first_ever"), F.least(F.min(recent), F.lit(start)).alias("first"))
-        .where(F.col("first_ever") < start)
-        .withColumn("hour", F.explode(F.sequence("first", F.lit(start + _WEEK_HOURS - 1))))
-        .join(counts, ["app_name", "hour"], "left")
-        .withColumn("actual_events", F.coalesce("events", F.lit(0)))
-        .withColumn("past", F.when(hour < start, count))
-    )
+    is_past = F.col("day").between(F.col("first_day"), -1)
+    weight = F.when(is_past, F.pow(0.5, (start - hour) / (half_life / HOUR))).otherwise(0.0)
+
+    def total(column: str, among: WindowSpec) -> Column:
+        return F.sum(weight * F.col(column)).over(among)
+
+    def mean(column: str, among: WindowSpec) -> Column:
+        return total(column, among) / F.sum(weight).over(among)
 
     app = Window.partitionBy("app_name")
     hour_of_day = Window.partitionBy("app_name", F.pmod(hour, 24))
     weekday = Window.partitionBy("app_name", F.pmod(F.floor(hour / 24), 7))
-    ceiling = 2 * F.percentile("past", 0.9).over(hour_of_day) + 3 * F.avg("past").over(app)
-    observed = F.sum("clipped").over(weekday) + _WEEKDAY_PRIOR
-    expected = F.sum(F.when(hour < start, F.col("usual"))).over(weekday) + _WEEKDAY_PRIOR
+    ceiling = 3 * (mean("actual_events", hour_of_day) + mean("actual_events", app))
+    observed, expected = (total(column, weekday) + _WEEKDAY_PRIOR for column in ("clipped", "usual"))
     return (
-        grid.withColumn("baseline_events", F.lag(count, _WEEK_HOURS, 0).over(app.orderBy(hour)))
-        .withColumn("clipped", F.when(hour < start, F.least("past", ceiling)))
-        .withColumn("usual", F.coalesce(F.avg("clipped").over(hour_of_day), F.lit(0.0)))
-        .withColumn("forecast_events", F.col("usual") * F.coalesce(observed / expected, F.lit(1.0)))
+        _hour_grid(store(hourly_counts(events)), start)
+        .withColumn("baseline_events", F.lag(count, _WEEK_HOURS, 0).over(app.orderBy(hour)))
+        .withColumn("clipped", F.least(count, ceiling))
+        .withColumn("usual", mean("clipped", hour_of_day))
+        .withColumn("forecast_events", F.col("usual") * observed / expected)
         .where(hour >= start)
         .withColumn("hour_start", F.timestamp_seconds(hour * 3600))
         .select("app_name", "hour_start", "actual_events", "forecast_events", "baseline_events")

@@ -1,40 +1,48 @@
-"""Categories that a user hasn't visited, recommended from what users with the same favourites saw.
+"""Categories that a user hasn't visited, recommended from what users of the same taste visit.
 
-Each user has a fixed number of favourites and each favourite a fixed number of suggestions, so
-training and scoring both grow linearly with the visits. Where that gives a user too few, the most
-popular categories that are new to them make up the number.
+Tastes are a mixture of distributions over categories, fitted to every visit by assigning users to
+their likeliest taste and counting again. Each taste ranks all categories, and a user gets the first
+that are new to them, however far down those lie. All steps are linear in the visits.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.frames import complete_rows, top_per_group
-from footfall.operators.stretches import rank_by_count
-from footfall.session import shuffle_partitions
-from footfall.workspace import store
+from footfall.operators.stretches import Stretches, rank_by_count
+from footfall.workspace import store, store_measured
 
-_FAVOURITES = 8
-_SUGGESTIONS = 30
+TASTES = 64
 
-# Added to a favourite's number of fans, so that the taste of a handful counts for less.
-_SMOOTHING = 10
+# A taste is pulled towards overall popularity as if it had this many more visits.
+_PRIOR_VISITS = 300
 
-_ITEMS_PER_CHUNK = 10_000
+# Log likelihoods are added as whole numbers of this many to the unit, so that their order is moot.
+_PRECISION = 1000
+
+_PLACES_PER_CHUNK = 10_000
 
 _VISIT = ["user_id", "item"]
 
 
 class Recommender:
-    """Learns from the visits before `cutoff`, and recommends `count` categories per user.
+    """Learns `tastes` tastes in `steps` steps from the visits before `cutoff`, and recommends
+    `count` categories per user.
 
     Inside, a category is an `item`: its number in the order of falling audience, from 1.
     """
 
-    def __init__(self, events: DataFrame, cutoff: datetime, count: int = 10):
-        self._count = count
-        self._tasks = shuffle_partitions(events.sparkSession)
+    def __init__(
+        self,
+        events: DataFrame,
+        cutoff: datetime,
+        count: int = 10,
+        tastes: int = TASTES,
+        steps: int = 3,
+    ):
+        self._count, self._tastes = count, tastes
         known, time = complete_rows(events, "user_id", "event_category"), F.col("event_time")
         self._held_out = known.where(time >= cutoff)
 
@@ -45,19 +53,24 @@ class Recommender:
         self._items = store(ranked.select("event_category", F.col("rank").alias("item")))
         self._visits = store(visits.join(self._items, "event_category").select(*_VISIT, "events"))
 
+        favourite = F.min_by("item", F.struct(-F.col("events"), "item"))
+        self._users = self._assign(self._visits, favourite % tastes)
+        for _ in range(steps):
+            self._users = self._reassign()
+
     def recommend(self) -> DataFrame:
         """Per user, `count` unvisited categories by `rec_rank`, or all that there are."""
-        # A visit vetoes its item in the same aggregation that adds up scores before the shuffle.
+        needed, first = F.col("visited") + self._count, F.col("first")
+        last = F.least(first + _PLACES_PER_CHUNK - 1, needed)
+        chunks = F.explode(F.sequence(F.lit(1), needed, F.lit(_PLACES_PER_CHUNK)))
         unvisited = (
-            self._by_taste()
-            .unionByName(self._fill_ins())
-            .unionByName(self._visits, allowMissingColumns=True)
-            .groupBy(*_VISIT)
-            .agg(F.sum("score").alias("score"), F.count("events").alias("vetoes"))
-            .where(F.col("vetoes") == 0)
+            self._users.withColumn("first", chunks)
+            .repartition("user_id", "first")
+            .withColumn("place", F.explode(F.sequence(first, last)))
+            .join(self._rankings(), ["taste", "place"])
+            .join(self._visits, _VISIT, "anti")
         )
-        order = [F.desc("score"), "item"]
-        best = top_per_group(unvisited, ["user_id"], order, self._count, "rec_rank")
+        best = top_per_group(unvisited, ["user_id"], ["place"], self._count, "rec_rank")
         return best.join(self._items, "item").select("user_id", "rec_rank", "event_category")
 
     def quality(self, recommended: DataFrame) -> DataFrame:
@@ -88,27 +101,38 @@ class Recommender:
             F.avg(baseline_hit.cast("int")).alias("baseline_hit_rate"),
         )
 
-    def _by_taste(self) -> DataFrame:
-        """Per favourite of a user, the items that its fans visit, scored by the share who do."""
-        by_use = [F.desc("events"), "item"]
-        most_used = top_per_group(self._visits, ["user_id"], by_use, _FAVOURITES)
-        favourites = most_used.select("user_id", F.col("item").alias("favourite"))
-        favourites = store(favourites.repartition(self._tasks, "user_id"))
-        together = self._visits.join(favourites, "user_id").groupBy("favourite", "item").count()
-        suggested = top_per_group(together, ["favourite"], [F.desc("count"), "item"], _SUGGESTIONS)
-        # Every fan has visited the favourite itself, so the greatest count is the number of fans.
-        fans = F.max("count").over(Window.partitionBy("favourite"))
-        scored = store(suggested.withColumn("score", F.col("count") / (fans + _SMOOTHING)))
-        return favourites.join(scored, "favourite").select(*_VISIT, "score")
-
-    def _fill_ins(self) -> DataFrame:
-        """Per user, enough of the most popular items that `count` of them must be new to them."""
-        needed, first = F.col("needed"), F.col("first")
-        last = F.least(first + _ITEMS_PER_CHUNK - 1, needed)
-        return (
-            self._visits.groupBy("user_id")
-            .agg((F.count("*") + self._count).alias("needed"))
-            .withColumn("first", F.explode(F.sequence(F.lit(1), needed, F.lit(_ITEMS_PER_CHUNK))))
-            .withColumn("item", F.explode(F.sequence(first, last)))
-            .select(*_VISIT, F.lit(0.0).alias("score"))
+    @staticmethod
+    def _assign(visits: DataFrame, taste: Column) -> DataFrame:
+        """Each user's `taste` by an aggregate of their visits, and how many items they `visited`."""
+        return store(visits.groupBy("user_id").agg(taste.alias("taste"), F.count("*").alias("visited")))
+
+    def _chances(self) -> DataFrame:
+        """Per item, the list of its `chances` under each taste."""
+        sizes = dict(self._users.groupBy("taste").agg(F.sum("visited")).collect())
+        fans = self._visits.join(self._users, "user_id").groupBy("item", "taste").count()
+        items = fans.groupBy("item").agg(
+            F.map_from_entries(F.collect_list(F.struct("taste", "count"))).alias("fans"),
+            (_PRIOR_VISITS * F.sum("count") / sum(sizes.values())).alias("prior"),
+        )
+        chances = F.transform(
+            F.lit([float(sizes.get(taste, 0) + _PRIOR_VISITS) for taste in range(self._tastes)]),
+            lambda size, taste: (F.coalesce(F.col("fans")[taste], F.lit(0)) + F.col("prior")) / size,
+        )
+        return store(items.select("item", chances.alias("chances")))
+
+    def _reassign(self) -> DataFrame:
+        """Give each user the taste that makes all their visits likeliest; repeats weigh a little."""
+        fits = ", ".join(
+            f"sum(bigint(weight * ln(chances[{taste}])))" for taste in range(self._tastes)
         )
+        likeliest = F.expr(f"array_position(array({fits}), greatest({fits}, NULL)) - 1")
+        weighted = self._visits.withColumn("weight", _PRECISION * F.log1p("events"))
+        return self._assign(weighted.join(self._chances(), "item"), likeliest)
+
+    def _rankings(self) -> DataFrame:
+        """Each item's `place` in the ranking of each taste."""
+        chances = self._chances().select("item", F.posexplode("chances").alias("taste", "chance"))
+        scored = chances.withColumns({"deficit": -F.col("chance"), "place": F.lit(1)})
+        stretches = Stretches(scored, ["taste"], ["deficit", "item"])
+        ranked = stretches.running(stretches.place(scored), {"place": F.sum})
+        return store(ranked.select("taste", "place", "item"))

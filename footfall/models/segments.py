@@ -1,18 +1,16 @@
 """Behaviour segments: users clustered by their whole mix of actions."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from footfall.functions.frames import complete_rows
 from footfall.operators.metrics import action_counts
+from footfall.operators.stretches import rank_by_count
 from footfall.workspace import store, store_measured
 
-# The weightiest actions get a dimension each, and all others are hashed into a few more.
-_OWN_DIMENSIONS = 40
-_SHARED_DIMENSIONS = 8
-
 
 def action_shares(events: DataFrame, min_events: int = 10) -> DataFrame:
     """For users with `min_events` named actions: their `events`, and each action's `share`."""
@@ -22,28 +20,25 @@ def action_shares(events: DataFrame, min_events: int = 10) -> DataFrame:
     return store(shares.withColumn("share", F.col("event_count") / F.col("events")))
 
 
-def assign_segments(shares: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
-    """Each user's `segment`, from k-means on the result of `action_shares`."""
-    weights = shares.groupBy("event_action").agg(F.sum(F.col("share") ** 2).alias("weight"))
-    weightiest = weights.orderBy(F.desc("weight"), "event_action").limit(_OWN_DIMENSIONS)
-    actions = [row.event_action for row in weightiest.collect()]
-
-    place = F.array_position(F.lit(actions).cast("array<string>"), F.col("event_action"))
-    hashed = -F.pmod(F.hash("event_action"), _SHARED_DIMENSIONS)
-    placed = shares.withColumn("dimension", F.when(place > 0, place).otherwise(hashed))
-    counts = ", ".join(
-        f"sum(if(dimension = {dimension}, event_count, 0)) / events"
-        for dimension in range(1 - _SHARED_DIMENSIONS, len(actions) + 1)
-    )
-    profiles = placed.groupBy("user_id", "events").agg(F.expr(f"array({counts})").alias("profile"))
-    profiles, measured = store_measured(profiles, users=F.count("*"))
-    if not measured["users"]:
-        return profiles.select("user_id", "events", F.lit(0).alias("segment"))
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector. No function builds a sparse one, but JSON of its fields parses as one."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    described = F.array(F.struct(*(value.alias(name) for name, value in fields.items())))
+    return F.from_json(F.to_json(described), ArrayType(VectorUDT()))[0]
 
-    vectors = profiles.withColumn("features", array_to_vector("profile"))
+
+def assign_segments(shares: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
+    """Each user's `segment`, from k-means on `action_shares` with a dimension for every action."""
+    actions, counted = store_measured(shares.groupBy("event_action").count(), size=F.count("*"))
+    if not counted["size"]:
+        return shares.select("user_id", "events", F.lit(0).alias("segment"))
+
+    numbered = shares.join(store(rank_by_count(actions, "count", "event_action")), "event_action")
+    entries = F.sort_array(F.collect_list(F.struct((F.col("rank") - 1).alias("index"), "share")))
+    profile = _sparse_vector(counted["size"], entries["index"], entries["share"])
+    profiles = store(numbered.groupBy("user_id", "events").agg(profile.alias("features")))
     k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
-    model = k_means.fit(vectors)
-    return model.transform(vectors).select("user_id", "events", "segment")
+    return k_means.fit(profiles).transform(profiles).select("user_id", "events", "segment")
 
 
 def describe_segments(shares: DataFrame, assigned: DataFrame) -> DataFrame:

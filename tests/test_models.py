@@ -12,10 +12,14 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from footfall.functions.times import HOUR, MINUTE, WEEK
+from footfall.functions.times import DAY, HOUR, MINUTE, WEEK
 from footfall.jobs.reporting import REPORT_DIR
 from footfall.models.automation import automation_scores
+from footfall.models.churn import predict_churn
+from footfall.models.forecast import forecast_traffic
 from footfall.models.next_action import predict_next_actions
+from footfall.models.recommendations import Recommender
+from footfall.models.segments import action_shares, assign_segments
 from footfall.operators.timeline import SESSION_GAP
 from footfall.plans import learning
 from footfall.plans.learning import CUTOFF
@@ -165,3 +169,39 @@ def test_a_script_and_a_shared_id_stand_out_from_people(spark):
     shared = [event(at(step * 20), user=-2, app=f"app-{step % 12}") for step in range(3000)]
     kinds = automation_scores(frame(spark, people + script + shared)).select("user_id", "kind")
     assert_rows(kinds.where("kind != 'person'"), [(-1, "script"), (-2, "shared")])
+
+
+def test_segments_tell_users_apart_by_actions_however_rare(spark):
+    common = [f"common-{number}" for number in range(50)] * 2
+    rows = [
+        event(user=user, action=action)
+        for user in range(40)
+        for action in [*common, *(f"rare-{user % 4}-{number}" for number in range(80))]
+    ]
+    assigned = rows_of(assign_segments(action_shares(frame(spark, rows))))
+    assert len({(user % 4, segment) for user, _, segment in assigned}) == 4
+    assert {segment for *_, segment in assigned} == {0, 1, 2, 3}
+
+
+def test_the_forecast_learns_from_old_weeks_but_not_from_a_stray_time(spark):
+    week = [CUTOFF - day * DAY for day in range(1, 8)]
+    earlier = {"plain": [], "busier": [CUTOFF - 9 * WEEK] * 3, "stray": [CUTOFF - 2800 * WEEK] * 3}
+    rows = [event(time, app=app) for app, times in earlier.items() for time in week + times]
+    forecasts = rows_of(forecast_traffic(frame(spark, rows), CUTOFF))
+    first = {app: forecast for app, hour, _, forecast, _ in forecasts if hour == CUTOFF}
+    assert first["busier"] > 1.05 and [first["plain"], first["stray"]] == pytest.approx([1, 1])
+
+
+def test_churn_is_learned_from_weeks_however_old(spark):
+    rows = [event(CUTOFF - 30 * WEEK, user) for user in range(49)] + [event(CUTOFF - DAY, 99)]
+    assert rows_of(predict_churn(frame(spark, rows), CUTOFF)) == [(99, CUTOFF - DAY, True, 0.99)]
+
+
+def test_a_users_least_visited_categories_decide_between_tastes(spark):
+    common = [f"common-{number}" for number in range(40)]
+    tastes = {name: [f"{name}-{number}" for number in range(6)] for name in ("cooking", "sport")}
+    visits = {user: common + tastes["sport" if user % 2 else "cooking"] * 2 for user in range(200)}
+    visits |= {-1: common * 2 + tastes["sport"][:5], -2: common * 2 + tastes["cooking"][:5]}
+    rows = [event(CUTOFF - DAY, user, category=name) for user in visits for name in visits[user]]
+    recommended = Recommender(frame(spark, rows), CUTOFF, count=1).recommend()
+    assert_rows(recommended.where("user_id < 0"), [(-1, 1, "sport-5"), (-2, 1, "cooking-5")])
