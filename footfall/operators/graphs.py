@@ -3,19 +3,19 @@
 Their state is stored in the shared folder every few steps, so a lost executor repeats only those.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import SHUFFLE_PARTITIONS, min_task_rows, rows_per_task, settings, task_count
-from footfall.workspace import cached, ship_package, store, store_measured
+from footfall.operators import contraction
+from footfall.session import SHUFFLE_PARTITIONS, rows_per_task, sibling_session, task_count
+from footfall.workspace import cached, reopen, ship_package, store, store_measured
 
 _STEPS_PER_STORE = 7
 
@@ -30,33 +30,35 @@ _BATCHES_AT_ONCE = 100
 
 
 @contextmanager
-def _stepping(links: DataFrame, size: int, merge: Column) -> Iterator[Callable[..., DataFrame]]:
-    """Lay out about `size` links once, and yield a function that takes steps along them.
+def _stepping(links: DataFrame, merge: Column) -> Iterator[Callable[[DataFrame, int], DataFrame]]:
+    """Lay out the links once, and yield a function that takes stored values some steps along them.
 
     In a step every node sends its `value` along its links, and `merge` gives each target its new
     one. Only values are shuffled. The links of a node with too many for one task are dealt out to
     all tasks, and there are at most four times as many such nodes as tasks.
     """
     spark = links.sparkSession
-    tasks, wide = task_count(spark, size), []
+    links, measured = store_measured(links, size=F.count("*"))
+    tasks, wide = task_count(spark, measured["size"]), []
     if tasks > 1:
         degrees = links.groupBy("node").count()
-        too_many = F.col("count") > rows_per_task(spark, size)
+        too_many = F.col("count") > rows_per_task(spark, measured["size"])
         wide = [row.node for row in degrees.where(too_many).collect()]
     is_wide, keys = F.col("node").isin(wide), ["node", "shard"] if wide else ["node"]
     shard = F.when(is_wide, F.pmod(F.xxhash64("target"), tasks)).otherwise(0).cast("int")
     shards = F.sequence(F.lit(0), F.when(is_wide, tasks - 1).otherwise(0))
+    own = sibling_session(spark, _SAME_PLAN_EACH_STEP | {SHUFFLE_PARTITIONS: str(tasks)})
 
-    def advance(values: DataFrame, steps: int) -> DataFrame:
+    def advance(stored: DataFrame, steps: int) -> DataFrame:
+        values = reopen(stored, own)
         for _ in range(steps):
             sent = values.withColumn("shard", F.explode(shards)) if wide else values
             received = laid_out.join(sent.hint("shuffle_hash"), keys).groupBy("target")
             values = received.agg(merge).toDF("node", "value")
-        return values
+        return reopen(store(values), spark)
 
-    with settings(spark, _SAME_PLAN_EACH_STEP | {SHUFFLE_PARTITIONS: str(tasks)}):
-        with cached(links.withColumn("shard", shard).repartition(tasks, *keys)) as laid_out:
-            yield advance
+    with cached(reopen(links, own).withColumn("shard", shard).repartition(tasks, *keys)) as laid_out:
+        yield advance
 
 
 def walk(links: DataFrame, start: str, steps: int) -> DataFrame:
@@ -64,60 +66,54 @@ def walk(links: DataFrame, start: str, steps: int) -> DataFrame:
 
     A link passes on the value of its node times its `weight`.
     """
-    links, measured = store_measured(links, size=F.count("*"))
-    values = links.where(F.col("node") == start).select("target", "weight").toDF("node", "value")
-    with _stepping(links, measured["size"], F.sum(F.col("value") * F.col("weight"))) as advance:
-        for taken in range(1, steps, _STEPS_PER_STORE):
-            values = store(advance(values, min(_STEPS_PER_STORE, steps - taken)))
+    one = links.sparkSession.range(1, numPartitions=1).select(F.lit(start), F.lit(1.0))
+    values = store(one.toDF("node", "value"))
+    with _stepping(links, F.sum(F.col("value") * F.col("weight"))) as advance:
+        for taken in range(0, steps, _STEPS_PER_STORE):
+            values = advance(values, min(_STEPS_PER_STORE, steps - taken))
     return values
 
 
-def _search_tail(links: DataFrame, frontier: DataFrame, depth: int) -> DataFrame:
-    """Finish a search whose remaining links fit in one task, from a `frontier` at that `depth`."""
-
-    def search(tail: pd.DataFrame) -> pd.DataFrame:
-        targets = defaultdict(list)
-        for node, target in zip(tail["node"], tail["target"], strict=True):
-            targets[node].append(target)
-        depths, level = {}, set(tail["node"][tail["is_start"].notna()])
-        for next_depth in count(depth + 1):
-            level = {target for node in level for target in targets[node] if target not in depths}
-            if not level:
-                return pd.DataFrame(depths.items(), columns=["node", "value"])
-            depths.update(dict.fromkeys(level, next_depth))
-
-    marked = links.join(frontier.select("node", F.lit(True).alias("is_start")), "node", "left")
-    return marked.groupBy().applyInPandas(search, "node string, value int")
+def _explore(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The least `depth` of each node within a few steps, and whether only the last step gave it."""
+    # A value is a depth and, in its lowest digit, the number of steps taken.
+    base = _STEPS_PER_STORE + 1
+    # A free link to itself lets a node keep the value that it has.
+    ends = links.select("target").union(frontier.select("node")).distinct()
+    ways = links.withColumn("length", base * F.col("length") + 1)
+    ways = ways.union(ends.select("target", "target", F.lit(0)))
+    values = store(frontier.select("node", (base * F.col("depth")).alias("value")))
+    with _stepping(ways, F.min(F.col("value") + F.col("length"))) as advance:
+        found = advance(values, _STEPS_PER_STORE)
+    is_fresh = F.col("value") % base == _STEPS_PER_STORE
+    return found.select("node", F.expr(f"value div {base}"), is_fresh).toDF("node", "depth", "fresh")
 
 
 def distances(links: DataFrame, roots: DataFrame) -> DataFrame:
     """The least number of links, `depth`, from any `node` of `roots` to each node that they reach.
 
-    After every few steps the links into reached nodes are dropped, so a long thin tail doesn't pay
-    for the dense core again. Once the rest is too little to share out, one task follows it to its
-    end, which saves a shuffle per level.
+    The search takes a few steps, drops the nodes whose depth is then final, and contracts the thin
+    parts of what remains. A long tail so shrinks by a constant factor per pass, instead of costing
+    a shuffle per level. The contracted nodes get their depths last, in reverse order.
     """
-    depth = F.col("value")
-    frontier = store(roots.select("node", F.lit(0).alias("value")))
-    links, size, reached = links.select("node", "target"), links.count(), []
-    for horizon in count(_STEPS_PER_STORE, _STEPS_PER_STORE):
-        # A link of length 0 to itself lets a node keep the depth that it has.
-        ends = links.select("target").union(frontier.select("node")).distinct()
-        loops = ends.select("target", "target", F.lit(0))
-        ways = links.withColumn("length", F.lit(1)).union(loops)
-        with _stepping(ways, size, F.min(depth + F.col("length"))) as advance:
-            found, measured = store_measured(advance(frontier, _STEPS_PER_STORE), most=F.max(depth))
-        reached.append(found.where(depth < horizon))
-        if measured["most"] < horizon:
-            break
-        frontier = found.where(depth == horizon)
-        onward = links.join(found.toDF("target", "value"), "target", "anti")
-        links, left = store_measured(onward.select("node", "target"), size=F.count("*"))
-        size = left["size"]
-        if size <= min_task_rows(links.sparkSession):
-            reached += [frontier, _search_tail(links, frontier, horizon)]
+    depth, passes = F.col("depth"), []
+    frontier = roots.select("node", F.lit(0).cast("long").alias("depth"))
+    links = links.select("node", "target", F.lit(1).cast("long").alias("length"))
+    while True:
+        found = _explore(links, frontier)
+        horizon = found.agg(F.min(F.when(F.col("fresh"), depth))).first()[0]
+        known = found.drop("fresh")
+        if horizon is None:
             break
-    return reduce(DataFrame.union, reached).toDF("node", "depth")
+        settled, frontier = known.where(depth < horizon), known.where(depth >= horizon)
+        onward = links.join(settled, "node", "anti")
+        onward = onward.join(settled.toDF("target", "depth"), "target", "anti")
+        parts = contraction.divide(onward, kept=frontier)
+        passes.append((parts, settled))
+        links = contraction.contract(parts)
+    for parts, settled in reversed(passes):
+        known = contraction.expand(parts, known).union(settled)
+    return known.withColumn("depth", depth.cast("int"))
 
 
 def lowest_connected(ends: np.ndarray, node_count: int) -> np.ndarray:

@@ -3,21 +3,26 @@
 Everything follows from N(a, b), the expected visits to b of a walk that starts at a. The chance of
 paying from a is N(a, goal), and the part of all payments that passes through a is
 N(start, a) * N(a, goal) / N(a, a). So the chain is solved once, not once per removed action.
+
+Rare actions, which have few links, are linked past with joins. The well-connected core that remains
+is eliminated block by block, and the solution is then carried back out to the rare actions.
 """
 
 from datetime import timedelta
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.actions import PAYMENT
+from footfall.operators.elimination import BLOCK_STATES, visits_back
 from footfall.operators.timeline import SESSION_GAP, Timeline
 from footfall.workspace import store, store_measured
 
-# A chain of up to this many states is solved as one dense matrix of at most 8 MB.
-DENSE_STATES = 1_000
+# A state is rare with at most this many links, which bounds the shortcuts that replace it. Linking
+# past rare states goes on while a pass takes out at least this share of all states.
+_RARE_LINKS = 32
+_WORTHWHILE_SHARE = 0.2
 
 # An action's state is its name after a prefix, so no action can be mistaken for the other two.
 _ACTION, _START, _GOAL = ">", "start", "goal"
@@ -73,39 +78,25 @@ def _chain(steps: DataFrame) -> DataFrame:
     return listed.groupBy(*_LINK).agg(F.sum("chance").alias("chance"))
 
 
-def _solve_dense(links: DataFrame) -> DataFrame:
-    """For each link, the `visits` N(target, source) on the way back.
-
-    Walks are allowed to pass through one more state at a time. That amounts to inverting a matrix,
-    but without NumPy's threaded solver, which can hang in a process that has launched Spark.
-    """
-    table = links.toArrow().to_pandas()
-    states, codes = np.unique(table[_LINK].to_numpy().ravel(), return_inverse=True)
-    source, target = codes[0::2], codes[1::2]
-    walks = np.zeros((len(states), len(states)))
-    walks[source, target] = table["chance"].to_numpy()
-    for via in range(len(states)):
-        walks += np.outer(walks[:, via], walks[via] / (1 - walks[via, via]))
-    solved = table[_LINK].assign(visits=walks[target, source] + (source == target))
-    return links.sparkSession.createDataFrame(solved, "source string, target string, visits double")
-
-
-def _bypass(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Take out the states that have fewer links than all their neighbours, by linking past them.
-
-    Returns the smaller chain, in which N is unchanged, and the detours through the removed states.
-    """
+def _removable(links: DataFrame) -> DataFrame:
+    """Each rare `state` with fewer links than all its neighbours, and its expected `stays`."""
     source, target = F.col("source"), F.col("target")
     between = links.where(source != target)
     ends = between.select(*_LINK, F.explode(F.array(source, target)).alias("state"))
     state = F.col("state")
-    weight = F.struct(state.isin(_START, _GOAL), F.count("*"), F.xxhash64(state), state)
+    is_core = (state.isin(_START, _GOAL) | (F.count("*") > _RARE_LINKS)).alias("is_core")
+    weight = F.struct(is_core, F.count("*"), F.xxhash64(state), state)
     weights = store(ends.groupBy(state).agg(weight.alias("weight")))
     heavier = ends.join(weights, "state").groupBy(*_LINK).agg(F.max("weight").alias("weight"))
-    kept = heavier.select("weight.state").distinct()
+    lightest = weights.where("NOT weight.is_core").join(heavier.select("weight.state"), "state", "anti")
     loops = links.where(source == target).select(source, 1 / (1 - F.col("chance")))
-    removed = store(loops.toDF("state", "stays").join(kept, "state", "anti"))
+    return loops.toDF("state", "stays").join(lightest, "state", "semi")
 
+
+def _bypass(links: DataFrame, removed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The chain without the `removed` states, in which N is unchanged, and the detours via them."""
+    source, target, state = F.col("source"), F.col("target"), F.col("state")
+    between = links.where(source != target)
     ways_in = between.toDF("source", "state", "entering").join(removed, "state")
     detours = store(ways_in.join(between.toDF("state", "target", "leaving"), "state"))
     untouched = links.join(removed, source == state, "anti").join(removed, target == state, "anti")
@@ -127,15 +118,15 @@ def _restore(solved: DataFrame, detours: DataFrame) -> DataFrame:
     return store(solved.union(restored.groupBy(*_LINK).agg(F.sum("visits"))))
 
 
-def _solve(links: DataFrame, dense_states: int) -> DataFrame:
-    """Shrink the chain with joins until it is small enough to solve, then work back up."""
+def _solve(links: DataFrame, block_states: int) -> DataFrame:
+    """For each link, the `visits` N(target, source) on the way back."""
     bypassed = []
     while True:
-        loop = F.col("source") == F.col("target")
-        links, measured = store_measured(links, states=F.count_if(loop))
-        if measured["states"] <= dense_states:
-            return reduce(_restore, reversed(bypassed), _solve_dense(links))
-        links, detours = _bypass(links)
+        links, chain = store_measured(links, states=F.count_if(F.col("source") == F.col("target")))
+        removed, fringe = store_measured(_removable(links), states=F.count("*"))
+        if fringe["states"] <= _WORTHWHILE_SHARE * chain["states"]:
+            return reduce(_restore, reversed(bypassed), visits_back(links, block_states))
+        links, detours = _bypass(links, removed)
         bypassed.append(detours)
 
 
@@ -143,10 +134,10 @@ def removal_effects(
     events: DataFrame,
     goal: str = PAYMENT,
     gap: timedelta = SESSION_GAP,
-    dense_states: int = DENSE_STATES,
+    block_states: int = BLOCK_STATES,
 ) -> DataFrame:
     """Per action, the chance of reaching `goal`: overall, from it, and if it meant a loss."""
-    solved = _solve(_chain(store(_path_steps(events, goal, gap))), dense_states)
+    solved = _solve(_chain(store(_path_steps(events, goal, gap))), block_states)
     source, target, visits = F.col("source"), F.col("target"), F.col("visits")
 
     def chance(value: Column, scale: Column | float = 1.0) -> Column:

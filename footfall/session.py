@@ -50,6 +50,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def sibling_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `values`, which so don't affect the caller's other queries."""
+    sibling = spark.newSession()
+    for key, value in (spark.conf.getAll | values).items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

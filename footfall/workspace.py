@@ -5,12 +5,14 @@ tasks that it was running.
 """
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from io import BytesIO
 from pathlib import Path
+from urllib.parse import unquote
 from uuid import uuid4
 from zipfile import ZipFile
 
@@ -97,6 +99,12 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def reopen(stored: DataFrame, spark: SparkSession) -> DataFrame:
+    """A result of `store`, as a table of another session."""
+    folders = {posixpath.dirname(unquote(file)) for file in stored.inputFiles()}
+    return spark.read.schema(stored.schema).parquet(*folders)
+
+
 def store_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
     """Like `store`, also returning the named aggregates of the rows; each is 0 without rows."""
     observation = Observation()

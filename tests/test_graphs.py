@@ -8,7 +8,8 @@ import pytest
 
 from footfall.actions import PAYMENT
 from footfall.operators import graphs
-from footfall.operators.markov import DENSE_STATES, removal_effects
+from footfall.operators.elimination import BLOCK_STATES
+from footfall.operators.markov import removal_effects
 from footfall.operators.timeline import SESSION_GAP
 from footfall.session import MIN_TASK_ROWS, settings
 from tests.helpers import assert_rows, at, event, frame, lake_rows, rows_of
@@ -36,6 +37,22 @@ def test_a_thin_tail_of_thousands_of_levels_is_followed_to_its_end(spark):
     assert_rows(depths, [("side", 10), *((page, depth) for depth, page in enumerate(chain))])
 
 
+def test_a_braided_tail_of_many_tasks_worth_of_links_is_contracted(spark):
+    draw, pages = np.random.default_rng(0), 60_000
+    links = [*pairwise(range(pages))]
+    links += [(page, page + draw.choice([-3, 2, 3])) for page in range(3, pages - 3, 4)]
+    targets, depths, queue = defaultdict(list), {0: 0}, [0]
+    for page, target in links:
+        targets[page].append(target)
+    for page in queue:
+        queue += (new := [target for target in targets[page] if target not in depths])
+        depths |= dict.fromkeys(new, depths[page] + 1)
+    named = frame(spark, [(str(page), str(target)) for page, target in links], LINKS)
+    with settings(spark, {MIN_TASK_ROWS: "20000"}):
+        found = graphs.distances(named, frame(spark, [("0",)], "node string"))
+    assert_rows(found, [(str(page), depth) for page, depth in depths.items()])
+
+
 def test_components_of_long_chains_and_a_star_spread_over_tasks(spark):
     groups = [[f"{name}-{number}" for number in range(300)] for name in ("a", "b", "star")]
     links = [*pairwise(groups[0]), *pairwise(groups[1])]
@@ -89,8 +106,8 @@ def test_removal_effects_equal_solving_each_chain(spark, request, tables):
     assert_rows(removal_effects(frame(spark, rows)), removal_effects_in_python(rows))
 
 
-@pytest.mark.parametrize("dense_states", [3, DENSE_STATES])
-def test_a_dead_end_and_a_bottleneck_have_a_chance_of_exactly_zero(spark, dense_states):
+@pytest.mark.parametrize("block_states", [3, BLOCK_STATES])
+def test_a_dead_end_and_a_bottleneck_have_a_chance_of_exactly_zero(spark, block_states):
     paths = [
         ["a", "b", "a", "gate", PAYMENT, "after"],
         ["b", "b", "gate", "a"],
@@ -102,17 +119,45 @@ def test_a_dead_end_and_a_bottleneck_have_a_chance_of_exactly_zero(spark, dense_
         for user, path in enumerate(paths)
         for place, action in enumerate(path)
     ]
-    effects = rows_of(removal_effects(frame(spark, rows), dense_states=dense_states))
+    effects = rows_of(removal_effects(frame(spark, rows), block_states=block_states))
     assert_rows(effects, removal_effects_in_python(rows))
     assert {action for action, _, paid_from, _ in effects if paid_from == 0} == {"x", "y"}
     assert {action for action, *_, paid_without in effects if paid_without == 0} == {"gate"}
 
 
-@pytest.mark.parametrize("dense_states", [10, DENSE_STATES])
-def test_removal_effects_of_a_long_tail_of_actions(spark, dense_states):
+@pytest.mark.parametrize("block_states", [10, BLOCK_STATES])
+def test_removal_effects_of_a_long_tail_of_actions(spark, block_states):
     rows = [event(at(), user, action=f"rare-{user}") for user in range(400)]
     rows += [event(at(1), user, action=PAYMENT) for user in range(100)]
     expected = [
         (f"rare-{user}", 0.25, float(user < 100), (100 - (user < 100)) / 400) for user in range(400)
     ]
-    assert_rows(removal_effects(frame(spark, rows), dense_states=dense_states), expected)
+    assert_rows(removal_effects(frame(spark, rows), block_states=block_states), expected)
+
+
+def test_removal_effects_of_over_a_thousand_well_connected_actions(spark):
+    draw, actions = np.random.default_rng(0), 1100
+    paths = [[*draw.integers(actions, size=40), actions + user % 2] for user in range(800)]
+    rows = [
+        event(at(place / 60), user, action=PAYMENT if action == actions else str(action))
+        for user, path in enumerate(paths)
+        for place, action in enumerate(path)
+    ]
+    counts, start, goal = np.zeros((actions + 3,) * 2), actions + 2, actions
+    np.add.at(counts, tuple(np.array([s for path in paths for s in pairwise([start, *path])]).T), 1)
+    chances = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+
+    def paid(removed: int) -> np.ndarray:
+        values = np.zeros(len(chances))
+        for _ in range(1200):
+            values[[goal, removed]] = 1, 0
+            values = np.bincount(sources, weights * values[targets], len(values))
+        return values
+
+    sources, targets = np.nonzero(chances)
+    weights = chances[sources, targets]
+    with settings(spark, {MIN_TASK_ROWS: "50000"}):
+        effects = {action: rest for action, *rest in rows_of(removal_effects(frame(spark, rows)))}
+    whole = paid(start)
+    for action in (0, 555, 1099):
+        assert effects[str(action)] == pytest.approx([0.5, whole[action], paid(action)[start]])
