@@ -2,16 +2,22 @@
 
 A *narrow* user has a bounded number of categories, so each of their visits has a bounded number of
 partners. A *broad* user, such as the shared id of signed-out visitors, may have seen everything.
-Counts over narrow users set a bar that a related category has to reach. Broad users are then looked
-up only for pairs that could still reach it, and followed only where they could reach it alone.
+Broad users are numbered from the broadest, and a category holds its own as words of a bitmap. The
+first word, its `mask`, has the 64 *crawlers*.
+
+Exact counts over narrow users alone, and over crawlers alone, set a bar that a related category has
+to reach. Other broad users are followed only where a pair could still reach it, and the bitmaps
+then complete the counts. Every join that can multiply rows is cut into tiles of categories.
 
 Until the last step, a `category` is a number that stands for its name and sorts like it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.frames import complete_rows, top_per_group
+from footfall.operators.stretches import rank_by_count
+from footfall.operators.tiles import TILE_SIZE, tiled_join
 from footfall.session import shuffle_partitions
 from footfall.workspace import store
 
@@ -20,6 +26,10 @@ NARROW_LIMIT = 100
 # The most broad visitors of one category that are passed over when following them.
 _MOST_SKIPPED = 64
 
+# Every mask is first compared with so many of the fullest ones, to see what it has to beat.
+_PROBES = 64
+
+_WORD_BITS = 64
 _PAIR = ["category", "related"]
 
 
@@ -29,15 +39,29 @@ def distinct_visits(events: DataFrame) -> DataFrame:
     return visits.select("user_id", "event_category").distinct()
 
 
+def _broad_users(visits: DataFrame, narrow_limit: int) -> DataFrame:
+    """Each broad user's `number`, and the `word` and `bit` that stand for them."""
+    breadths = store(visits.groupBy("user_id").count().where(F.col("count") > narrow_limit))
+    numbered = rank_by_count(breadths, "count", "user_id").selectExpr("user_id", "rank - 1 AS number")
+    position = (f"number div {_WORD_BITS} AS word", f"1L << int(number % {_WORD_BITS}) AS bit")
+    return store(numbered.selectExpr("*", *position))
+
+
+def _overlap(bits: str, other_bits: Column | str) -> Column:
+    other_bits = F.col(other_bits) if isinstance(other_bits, str) else other_bits
+    return F.bit_count(F.col(bits).bitwiseAND(other_bits))
+
+
 def _number_categories(visits: DataFrame, min_audience: int) -> DataFrame:
-    """Each category's number, `audience`, `broad_users` and a `signature` of who those are."""
-    is_broad = F.col("breadth").isNotNull()
+    """Each category's number, `audience`, `mask`, `broad_users` and a `signature` of those."""
+    is_broad = F.col("number").isNotNull()
     hashes = [F.bit_xor(F.when(is_broad, F.xxhash64(F.lit(seed), "user_id"))) for seed in range(2)]
     return (
         visits.groupBy("event_category")
         .agg(
             F.count("*").alias("audience"),
-            F.count("breadth").alias("broad_users"),
+            F.count("number").alias("broad_users"),
+            F.bit_or(F.when(F.col("word") == 0, F.col("bit")).otherwise(0)).alias("mask"),
             F.struct(*hashes).alias("signature"),
         )
         .where(F.col("audience") >= min_audience)
@@ -59,63 +83,98 @@ def _narrow_counts(narrow: DataFrame) -> DataFrame:
     return halves.union(halves.select("b", "a", "shared")).toDF(*_PAIR, "shared")
 
 
-def _with_bar(categories: DataFrame, narrow: DataFrame, top: int, min_shared: int) -> DataFrame:
-    """Add the `bar`: the fewest shared users with which another category could be in the top."""
-    strong = narrow.where(F.col("shared") > min_shared)
-    leaders = top_per_group(strong, ["category"], [F.desc("shared")], top)
-    bar = F.coalesce("shared", F.lit(min_shared)).alias("bar")
+def _crawler_counts(categories: DataFrame, top: int, min_shared: int, tile_size: int) -> DataFrame:
+    """Per category, the `top` others by `shared` crawlers. No other pair can win by crawlers alone.
+
+    Only distinct masks are compared, and only pairs as good as the probes' leave the join.
+    """
+    crawled = categories.where(F.bit_count("mask") >= min_shared).select("category", "mask")
+    firsts = store(top_per_group(crawled, ["mask"], ["category"], top + 1))
+    masks = firsts.where(F.col("rank") == 1).select("mask", F.lit(0).alias("word"))
+    fullest = masks.orderBy(F.bit_count("mask").desc()).limit(_PROBES).collect()
+    probes = F.lit([str(row.mask) for row in fullest]).cast("array<long>")
+    scores = F.sort_array(F.transform(probes, lambda probe: _overlap("mask", probe)), asc=False)
+    seekers = store(masks.withColumn("bar", F.greatest(F.get(scores, top), F.lit(min_shared))))
+
+    pairs = tiled_join(seekers, masks.toDF("other_mask", "word"), ["word"], tile_size)
+    pairs = pairs.withColumn("shared", _overlap("mask", "other_mask")).where("shared >= bar")
+    offers = pairs.join(firsts.drop("rank").toDF("related", "other_mask"), "other_mask")
+    best = top_per_group(offers, ["mask"], [F.desc("shared"), "related"], top + 1)
+    related = crawled.join(store(best), "mask").where(F.col("category") != F.col("related"))
+    return related.select(*_PAIR, "shared")
+
+
+def _with_bar(categories: DataFrame, counts: DataFrame, top: int, min_shared: int) -> DataFrame:
+    """Add the `bar`: the fewest shared users with which another category could be in the top.
+
+    `counts` may have a pair twice, for different users.
+    """
+    known = counts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+    leaders = top_per_group(known, ["category"], [F.desc("shared")], top)
+    bar = F.greatest("shared", F.lit(min_shared)).alias("bar")
     last_leader = leaders.where(F.col("rank") == top)
     return categories.join(last_leader, "category", "left").select(*categories.columns, bar)
 
 
-def _broad_only_pairs(broad: DataFrame, bars: DataFrame, top: int, min_shared: int) -> DataFrame:
-    """Pairs that might reach the bar through broad users alone.
+def _pairs_by_other_broad_users(
+    broad: DataFrame, bars: DataFrame, top: int, min_shared: int, tile_size: int
+) -> DataFrame:
+    """Pairs that might reach the bar through broad users alone, not all of them crawlers.
 
     A partner must share `bar` of them, so it is still found after skipping the `bar` - 1 broadest.
     Of categories with the very same broad visitors, only the first few by name can win a tie.
     """
-    hopeful = broad.join(bars.where(F.col("broad_users") >= F.col("bar")), "category")
-    broadest = top_per_group(hopeful, ["category"], [F.desc("breadth"), "user_id"], _MOST_SKIPPED)
-    skipped = broadest.where(F.col("rank") < F.col("bar"))
-    followed = hopeful.join(skipped, ["category", "user_id"], "anti")
+    others = broad.where(F.col("word") > 0).select("category", "number")
+    bars = bars.withColumn("others", F.col("broad_users") - F.bit_count("mask"))
+    hopeful = others.join(bars.where(F.col("broad_users") >= F.col("bar")), "category")
+    broadest = top_per_group(hopeful, ["category"], ["number"], _MOST_SKIPPED)
+    skipped = broadest.where(F.bit_count("mask") + F.col("rank") < F.col("bar"))
+    followed = hopeful.join(skipped, ["category", "number"], "anti")
+    followed = store(followed.select("number", "category", "mask", "others", "bar"))
 
     eligible = bars.where(F.col("broad_users") >= min_shared)
     partners = top_per_group(eligible, ["broad_users", "signature"], ["category"], top + 1)
-    offered = broad.join(partners, "category").select(
-        "user_id", F.col("category").alias("related"), F.col("broad_users").alias("ceiling")
-    )
-    pairs = followed.join(offered, "user_id")
-    return pairs.where((F.col("category") != F.col("related")) & (F.col("ceiling") >= F.col("bar")))
+    offered = others.join(partners, "category").select("number", "category", "mask", "others")
+    offered = store(offered.toDF("number", "related", "other_mask", "other_others"))
+    ceiling = _overlap("mask", "other_mask") + F.least("others", "other_others")
+    pairs = tiled_join(followed, offered, ["number"], tile_size)
+    return pairs.where((F.col("category") != F.col("related")) & (ceiling >= F.col("bar")))
 
 
 def _add_broad_users(candidates: DataFrame, broad: DataFrame) -> DataFrame:
     """Complete each candidate's count of `shared` narrow users with the broad ones."""
-    visitors = broad.select("category", "user_id")
-    also_seen = visitors.toDF("related", "user_id").withColumn("hit", F.lit(1))
+    words = store(broad.groupBy("category", "word").agg(F.bit_or("bit").alias("bits")))
+    in_common = F.zeroifnull(F.sum(_overlap("bits", "other_bits")))
     return (
-        candidates.join(visitors, "category", "left")
-        .join(also_seen, ["related", "user_id"], "left")
+        candidates.join(words, "category", "left")
+        .join(words.toDF("related", "word", "other_bits"), ["related", "word"], "left")
         .groupBy(*_PAIR)
-        .agg((F.max("shared") + F.count("hit")).alias("shared"))
+        .agg((F.max("shared") + in_common).alias("shared"))
     )
 
 
 def related_categories(
-    events: DataFrame, top: int = 5, min_shared: int = 3, narrow_limit: int = NARROW_LIMIT
+    events: DataFrame,
+    top: int = 5,
+    min_shared: int = 3,
+    narrow_limit: int = NARROW_LIMIT,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Per category, the `top` others by shared users, of those that share at least `min_shared`."""
     visits = store(distinct_visits(events))
-    breadths = visits.groupBy("user_id").agg(F.count("*").alias("breadth"))
-    visits = visits.join(store(breadths.where(F.col("breadth") > narrow_limit)), "user_id", "left")
+    visits = visits.join(_broad_users(visits, narrow_limit), "user_id", "left")
     categories = store(_number_categories(visits, min_shared))
-    visits = visits.join(categories, "event_category").select("user_id", "breadth", "category")
-    broad = store(complete_rows(visits, "breadth"))
+    visits = visits.join(categories.select("event_category", "category"), "event_category")
+    broad = store(complete_rows(visits, "number").select("category", "number", "word", "bit"))
 
-    narrow = _narrow_counts(visits.where(F.col("breadth").isNull()))
-    bars = store(_with_bar(categories, narrow, top, min_shared))
+    narrow = _narrow_counts(visits.where(F.col("number").isNull()))
+    crawled = _crawler_counts(categories, top, min_shared, tile_size)
+    strong = narrow.union(crawled).where(F.col("shared") > min_shared)
+    bars = store(_with_bar(categories, strong, top, min_shared))
     within_reach = F.col("shared") + F.col("broad_users") >= F.col("bar")
     contenders = narrow.join(bars, "category").where(within_reach).select(*_PAIR, "shared")
-    outsiders = _broad_only_pairs(broad, bars, top, min_shared).select(*_PAIR, F.lit(0))
+    followed = _pairs_by_other_broad_users(broad, bars, top, min_shared, tile_size)
+    outsiders = followed.select(*_PAIR).union(crawled.select(*_PAIR)).withColumn("shared", F.lit(0))
     candidates = contenders.union(outsiders).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
     counted = _add_broad_users(candidates, broad).where(F.col("shared") >= min_shared)
 

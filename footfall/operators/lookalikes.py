@@ -1,62 +1,93 @@
-"""Users who visit largely the same categories, found by MinHash and checked exactly.
+"""Users who visit largely the same categories, by an exact similarity join with prefix filtering.
 
-Similar users are likely to share a bucket in at least one band of their MinHash values. A crowded
-bucket is not paired up as a whole. A first pass looks at small cells of a few bands, which gives
-users with many lookalikes all the matches they need. Only those who still lack some go on to all
-bands and ever larger cells, until they have met everyone in their buckets, so crowding costs no
-match. A small bitmap of each set rules out most false candidates before they are shuffled.
+With categories ordered from rare to common, two similar sets must share one of their first few. So
+only those are joined, and what everyone visits pairs up nobody. Users with equal sets are merged
+beforehand. Lengths, positions and a small bitmap of each set rule out most candidates inside the
+join. A first pass within small cells serves the users who have many lookalikes, so that a crowd of
+them is never paired up as a whole; the second pass finds every pair that anyone still needs.
 """
 
-from functools import reduce
-from math import ceil, log
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.frames import top_per_group
 from footfall.operators.affinity import distinct_visits
-from footfall.session import shuffle_partitions
-from footfall.workspace import store, store_measured
+from footfall.operators.tiles import TILE_SIZE, tiled_join
+from footfall.workspace import store
 
 FIRST_CELL_SIZE = 32
 PIECE_SIZE = 4_096
 
-_FIRST_BANDS = 4
-_CELL_GROWTH = 16
-
-# The chance that a pair right at the threshold shares no bucket. More similar pairs fare better.
-_MISS_CHANCE = 0.03
-_MIN_BANDS = 24
+# Items with equal audiences are ordered in this many tiers.
+_TIERS = 64
+# Keeps rounding from raising a required overlap.
+_SLACK = 1e-6
 
 _PAIR = ["user_id", "similar_user_id"]
 _BITMAP = [f"word_{index}" for index in range(4)]
-
-
-def _banding(users: int, threshold: float) -> tuple[int, int]:
-    """Bands and hashes per band. More users need more selective buckets, and so more bands."""
-    hashes = max(int(log(max(users, 1), 64)) + 1, 2)
-    bands = ceil(log(_MISS_CHANCE) / log(1 - threshold**hashes)) if threshold < 1 else 1
-    return max(bands, _MIN_BANDS), hashes
+_OTHER = {"user_id": "similar_user_id"} | {
+    name: f"other_{name}" for name in ("size", "rest", *_BITMAP)
+}
 
 
 def _summaries(visits: DataFrame) -> DataFrame:
-    """Per user, the `size` of their set and a bitmap in which each item sets one bit."""
+    """Per user, the `size` and 128-bit `digest` of their set, and a bitmap with a bit per item."""
     word, bit = F.pmod(F.shiftright("item", 6), len(_BITMAP)), F.expr("1L << int(item & 63)")
     words = [
         F.bit_or(F.when(word == index, bit).otherwise(0)).alias(name)
         for index, name in enumerate(_BITMAP)
     ]
-    return visits.groupBy("user_id").agg(F.count("*").alias("size"), *words)
+    digest = F.array(F.bit_xor("item"), F.bit_xor(F.xxhash64("item"))).alias("digest")
+    return visits.groupBy("user_id").agg(F.count("*").alias("size"), digest, *words)
 
 
-def _buckets(visits: DataFrame, bands: int, hashes: int) -> DataFrame:
-    """Each user's `bucket` in every `band`."""
-    minima = [F.min(F.xxhash64("item", "band", F.lit(seed))) for seed in range(hashes)]
-    return (
-        visits.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("user_id", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-    )
+def _prefixes(visits: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The visits that can be the rarest one shared with a match, each with the `rest` of its set.
+
+    Only the tiers of a set are sorted, of which even a crawler has few.
+    """
+    audiences = store(visits.groupBy("item").agg(F.count("*").alias("audience")).where("audience > 1"))
+    tier = F.col("audience") * _TIERS + F.pmod("item", _TIERS)
+    shared = store(visits.select("user_id", "item").join(audiences, "item").withColumn("tier", tier))
+    rest = F.sum("count").over(Window.partitionBy("user_id").orderBy(F.desc("tier")))
+    tiers = shared.groupBy("user_id", "tier").count().withColumn("rest", rest).join(sets, "user_id")
+    early = tiers.where(F.col("rest") >= threshold * F.col("size") - _SLACK)
+    return shared.join(early, ["user_id", "tier"]).select("item", "audience", *_OTHER)
+
+
+def _as_smaller(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """The shorter prefixes that suffice for the smaller set of a pair, under the other's names."""
+    needed = 2 * threshold / (1 + threshold) * F.col("size") - _SLACK
+    return prefixes.where(F.col("rest") >= needed).drop("audience").withColumnsRenamed(_OTHER)
+
+
+def _cell_mates(prefixes: DataFrame, threshold: float, cell_size: int) -> DataFrame:
+    """Pairs of visits to an item within random cells of at most about `cell_size` visitors."""
+    cells = F.ceil(F.col("audience") / cell_size)
+    placed = prefixes.withColumn("cell", F.pmod(F.xxhash64("user_id", "item"), cells))
+    return placed.join(_as_smaller(placed, threshold), ["item", "cell"])
+
+
+def _all_mates(prefixes: DataFrame, served: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """All pairs of visits to an item, but for those in which both users are `served`."""
+    flags = served.select("user_id", F.lit(True).alias("served"))
+    marked = store(prefixes.join(flags, "user_id", "left").fillna(False, "served"))
+    partners = F.explode(F.when(F.col("served"), F.lit([False])).otherwise(F.lit([False, True])))
+    smaller = _as_smaller(marked, threshold).withColumn("served", partners)
+    return tiled_join(marked, smaller, ["item", "served"], tile_size)
+
+
+def _candidates(mates: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs, larger set first, whose summaries allow a match.
+
+    Every bit in which two bitmaps differ stands for an item that only one of the sets has.
+    """
+    size, other_size = F.col("size"), F.col("other_size")
+    is_first = (size > other_size) | (size == other_size) & (F.col(_PAIR[0]) < F.col(_PAIR[1]))
+    differing = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(_OTHER[word]))) for word in _BITMAP)
+    possible = F.least("rest", "other_rest", (size + other_size - differing) / 2)
+    needed = threshold / (1 + threshold) * (size + other_size) - _SLACK
+    return mates.where(is_first & (possible >= needed)).select(*_PAIR, size, other_size).distinct()
 
 
 def _piece_count(size: Column, piece_size: int) -> Column:
@@ -75,32 +106,6 @@ def _pieces(visits: DataFrame, threshold: float, piece_size: int) -> DataFrame:
     )
 
 
-def _cell_mates(
-    seekers: DataFrame, members: DataFrame, cell_size: int, threshold: float
-) -> DataFrame:
-    """Distinct pairs of a seeker and a member of the same cell, whose summaries allow a match.
-
-    Every bit in which two bitmaps differ stands for an item that only one of the sets has.
-    """
-    cells = F.coalesce(F.ceil(F.col("crowd") / cell_size), F.lit(1))
-    cell = F.pmod(F.xxhash64("user_id", "bucket"), cells).alias("cell")
-    renamed = {name: f"other_{name}" for name in ("size", *_BITMAP)}
-    renamed["user_id"] = "similar_user_id"
-    others = members.select("bucket", cell, *renamed).withColumnsRenamed(renamed)
-
-    differing = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(renamed[word]))) for word in _BITMAP)
-    unshared = F.greatest(differing, F.abs(F.col("size") - F.col("other_size")))
-    sizes = F.col("size") + F.col("other_size")
-    possible = (sizes - unshared) / (sizes + unshared) >= threshold
-    return (
-        seekers.select("bucket", cell, *renamed)
-        .join(others.hint("shuffle_hash"), ["bucket", "cell"])
-        .where(possible & (F.col("user_id") != F.col("similar_user_id")))
-        .select(*_PAIR, "size", "other_size")
-        .distinct()
-    )
-
-
 def _verified(pairs: DataFrame, pieces: DataFrame, threshold: float, piece_size: int) -> DataFrame:
     """The pairs whose exact `jaccard` similarity reaches the threshold."""
     other_pieces = pieces.toDF("similar_user_id", "pieces", "piece", "other_items")
@@ -116,6 +121,22 @@ def _verified(pairs: DataFrame, pieces: DataFrame, threshold: float, piece_size:
     )
 
 
+def _best(matched: DataFrame, matches: int) -> DataFrame:
+    return top_per_group(matched, ["user_id"], [F.desc("jaccard"), "similar_user_id"], matches)
+
+
+def _for_all_users(matched: DataFrame, users: DataFrame, sets: DataFrame, matches: int) -> DataFrame:
+    """Turn the matches between distinct sets into matches between the users who have them."""
+    members = store(users.select("digest", F.col("user_id").alias("member")).join(sets, "digest"))
+    members = members.select("user_id", "member")
+    offered = top_per_group(members, ["user_id"], ["member"], matches + 1).drop("rank")
+    equal = sets.select("user_id", "user_id", F.lit(1.0))
+    offers = matched.union(equal).join(offered.toDF("similar_user_id", "offer"), "similar_user_id")
+    pairs = members.join(store(offers), "user_id").where(F.col("member") != F.col("offer"))
+    best = _best(pairs.select("member", "offer", "jaccard").toDF(*_PAIR, "jaccard"), matches)
+    return users.select("user_id").join(best.drop("rank"), "user_id", "left")
+
+
 def lookalikes(
     events: DataFrame,
     matches: int = 5,
@@ -123,37 +144,29 @@ def lookalikes(
     min_categories: int = 5,
     cell_size: int = FIRST_CELL_SIZE,
     piece_size: int = PIECE_SIZE,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """Up to `matches` others per user whose categories have a Jaccard similarity of `threshold`.
+    """Per user, `matches` others whose categories have a Jaccard similarity of `threshold`, or all
+    that there are.
 
     Only users with `min_categories` take part. One without a match gets a single row of nulls.
     """
     item = F.xxhash64("event_category").alias("item")
     visits = store(distinct_visits(events).select("user_id", item))
-    eligible = _summaries(visits).where(F.col("size") >= min_categories)
-    eligible, counted = store_measured(eligible, users=F.count("*"))
-    lot = F.pmod("item", F.ceil(F.col("size") / piece_size))
-    visits = visits.join(eligible.select("user_id", "size"), "user_id")
-    visits = visits.repartition(shuffle_partitions(events.sparkSession), "user_id", lot)
+    users = store(_summaries(visits).where(F.col("size") >= min_categories))
+    twins = (F.count("*") - 1).alias("twins")
+    sets = store(users.groupBy("size", "digest", *_BITMAP).agg(F.min("user_id").alias("user_id"), twins))
+    visits = visits.join(sets.select("user_id", "size"), "user_id")
     pieces = store(_pieces(visits, threshold, piece_size))
-
-    buckets = _buckets(visits, *_banding(counted["users"], threshold))
-    members = store(buckets.join(eligible, "user_id"))
-    crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd"))
-    crowds, seen = store_measured(crowds.where(F.col("crowd") > cell_size), largest=F.max("crowd"))
-    members = members.join(crowds, "bucket", "left")
-
-    passes = [(members.where(F.col("band") <= _FIRST_BANDS), cell_size)] if seen["largest"] else []
-    passes.append((members, cell_size * _CELL_GROWTH))
-    while (searched := passes[-1][1]) < seen["largest"]:
-        passes.append((members.where(F.col("crowd") > searched), searched * _CELL_GROWTH))
-
-    best_first, found = [F.desc("jaccard"), "similar_user_id"], []
-    served = eligible.limit(0)
-    for pool, size in passes:
-        pairs = _cell_mates(pool.join(served, "user_id", "anti"), pool, size, threshold)
-        matched = _verified(pairs, pieces, threshold, piece_size)
-        so_far = reduce(DataFrame.unionByName, found, matched).distinct()
-        best = store(top_per_group(so_far, ["user_id"], best_first, matches))
-        found, served = [best.drop("rank")], best.where(F.col("rank") == matches)
-    return eligible.select("user_id").join(found[0], "user_id", "left")
+    prefixes = store(_prefixes(visits, sets, threshold))
+
+    def matches_among(mates: DataFrame) -> DataFrame:
+        verified = _verified(_candidates(mates, threshold), pieces, threshold, piece_size)
+        return verified.select(F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR), "jaccard")
+
+    first = store(_best(matches_among(_cell_mates(prefixes, threshold, cell_size)), matches))
+    found = first.select("user_id", F.lit(1).alias("found")).union(sets.select("user_id", "twins"))
+    served = found.groupBy("user_id").agg(F.sum("found").alias("found")).where(F.col("found") >= matches)
+    second = matches_among(_all_mates(prefixes, served, threshold, tile_size))
+    best = _best(first.drop("rank").union(second).distinct(), matches)
+    return _for_all_users(best.drop("rank"), users, sets.select("digest", "user_id"), matches)

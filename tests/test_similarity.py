@@ -7,10 +7,12 @@ from collections.abc import Iterable
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.operators.affinity import related_categories
 from footfall.operators.itemsets import frequent_sets
 from footfall.operators.lookalikes import lookalikes
+from footfall.operators.tiles import tiled_join
 from tests.helpers import assert_rows, event, frame, lake_rows, rows_of
 
 
@@ -33,9 +35,7 @@ def random_sets() -> dict[int, list[str]]:
     return {user: draw.sample(names[: 10 + 2 * size], size) for user, size in enumerate(sizes)}
 
 
-@pytest.mark.parametrize("narrow_limit", [0, 5, 12, 100])
-def test_related_categories_are_exact_wherever_users_count_as_broad(spark, narrow_limit):
-    sets = random_sets()
+def related_in_python(sets: dict[int, list[str]]) -> list[tuple]:
     shared = Counter((a, b) for names in sets.values() for a in names for b in names)
     expected = []
     for name in {a for a, _ in shared}:
@@ -44,8 +44,29 @@ def test_related_categories_are_exact_wherever_users_count_as_broad(spark, narro
             (name, rank, other, -n, -n / math.sqrt(shared[name, name] * shared[other, other]))
             for rank, (n, other) in enumerate(others[:5], start=1)
         ]
+    return expected
+
+
+@pytest.mark.parametrize("narrow_limit", [0, 5, 12, 100])
+def test_related_categories_are_exact_wherever_users_count_as_broad(spark, narrow_limit):
+    sets = random_sets()
     events = frame(spark, visits_of(sets))
-    assert_rows(related_categories(events, narrow_limit=narrow_limit), expected)
+    assert_rows(related_categories(events, narrow_limit=narrow_limit), related_in_python(sets))
+
+
+@pytest.mark.parametrize("crawlers", [30, 90])
+def test_related_categories_are_exact_among_crawlers_of_random_halves(spark, crawlers):
+    draw, names = random.Random(0), [f"category-{number}" for number in range(240)]
+    sets = {user: draw.sample(names, 120) for user in range(crawlers)}
+    events = frame(spark, visits_of(sets))
+    assert_rows(related_categories(events, tile_size=32), related_in_python(sets))
+
+
+def test_the_pairs_of_one_key_are_spread_over_all_tasks(spark):
+    left, right = (spark.range(300).selectExpr("0 AS key", f"id AS {side}") for side in "ab")
+    pairs = rows_of(tiled_join(left, right, ["key"], 30).select("a", "b", F.spark_partition_id()))
+    assert len(pairs) == len({pair[:2] for pair in pairs}) == 300**2
+    assert max(Counter(task for *_, task in pairs).values()) < 0.4 * len(pairs)
 
 
 def test_frequent_sets_stop_at_the_largest_size(spark):
@@ -62,7 +83,7 @@ def test_frequent_sets_stop_at_the_largest_size(spark):
 
 
 def check_lookalikes(found: list[tuple], sets: dict[int, set[str]]) -> None:
-    """Every match is true and exact, and nine in ten of those that could be listed are."""
+    """Every match is true and exact, and all that could be listed are."""
     sets = {user: names for user, names in sets.items() if len(names) >= 5}
     listed = defaultdict(dict)
     for user, other, jaccard in found:
@@ -76,7 +97,7 @@ def check_lookalikes(found: list[tuple], sets: dict[int, set[str]]) -> None:
         assert listed[user] == {None: None} or listed[user].items() <= true.items()
         assert len(listed[user]) <= 5
         possible += min(len(true), 5)
-    assert sum(other is not None for _, other, _ in found) >= int(0.9 * possible) > 0
+    assert sum(other is not None for _, other, _ in found) == possible > 0
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -89,6 +110,19 @@ def test_lookalikes_among_a_crowd_of_twins_and_very_broad_users(spark):
     sets = random_sets() | {user: "abcde" for user in range(1000, 1300)}
     sets |= {-1: map(str, range(400)), -2: map(str, range(200)), -3: map(str, range(40, 440))}
     rows = visits_of(sets)
-    found = rows_of(lookalikes(frame(spark, rows), cell_size=2, piece_size=64))
+    found = rows_of(lookalikes(frame(spark, rows), cell_size=2, piece_size=64, tile_size=8))
     check_lookalikes(found, sets_of(rows))
     assert (-1, -3, 360 / 440) in found
+
+
+def test_categories_that_everyone_visits_pair_up_nobody(spark, monkeypatch):
+    def counting_join(*arguments):
+        joined.append(tiled_join(*arguments))
+        return joined[-1]
+
+    joined = []
+    monkeypatch.setattr("footfall.operators.lookalikes.tiled_join", counting_join)
+    sets = {user: [*"abcd", f"x{user}", f"y{user}", f"z{user // 2}"] for user in range(2000)}
+    found = lookalikes(frame(spark, visits_of(sets)))
+    assert_rows(found, [(user, user ^ 1, 5 / 9) for user in sets])
+    assert sum(pairs.count() for pairs in joined) <= 2 * len(sets)
