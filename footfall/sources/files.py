@@ -69,6 +69,22 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
     return any(not name.startswith(("_", ".")) for name in names_in(spark, folder))
 
 
+def holds_parquet(spark: SparkSession, folder: str) -> bool:
+    """Whether a Parquet file lies anywhere under the folder, hidden places included."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        found = file_system.listFiles(location, True)
+        while found.hasNext():
+            if found.next().getPath().getName().endswith(".parquet"):
+                return True
+    return False
+
+
+def is_complete(spark: SparkSession, table: str) -> bool:
+    """Whether the write of a table has finished."""
+    return exists(spark, join(table, SUCCESS_MARKER))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.mkdirs(location):

@@ -1,4 +1,11 @@
-"""The published snapshot: one flat Parquet table that each enrichment run replaces."""
+"""The published snapshot: one flat Parquet table that each enrichment run replaces.
+
+Overwriting a table is not atomic, so its successor is first staged in a hidden folder beside it.
+A run that fails until then leaves the old snapshot, and one that fails later the staged new one.
+"""
+
+import posixpath
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,21 +13,48 @@ from footfall.schemas import SNAPSHOT
 from footfall.sources import files
 
 
+def _staging_prefix(target: str) -> str:
+    parent, name = posixpath.split(target.rstrip("/"))
+    return files.join(parent or ".", f".{name}-staged-")
+
+
 def write_snapshot(enriched: DataFrame, target: str, file_count: int | None = None) -> None:
     """Replace the snapshot, in `file_count` files if given and otherwise one per task.
 
     A target that holds anything but an earlier flat table is refused, so that a mistyped path
     can't overwrite other data.
     """
-    names = files.names_in(enriched.sparkSession, target)
+    spark, rows = enriched.sparkSession, enriched.select(SNAPSHOT.fieldNames())
+    names = files.names_in(spark, target)
     foreign = [name for name in names if not name.startswith(("part-", "_", "."))]
     if foreign:
         raise ValueError(f"{target} is not a snapshot: it holds {foreign[0]}")
-    rows = enriched.select(SNAPSHOT.fieldNames())
-    if file_count is not None:
-        rows = rows.repartition(file_count)
-    files.write_parquet(rows, target, "overwrite")
+
+    def publish(rows: DataFrame) -> None:
+        files.write_parquet(rows.repartition(file_count) if file_count else rows, target, "overwrite")
+
+    if not files.is_complete(spark, target):
+        publish(rows)
+        return
+    staged = files.OwnFolder(spark, f"{_staging_prefix(target)}{time.time_ns()}")
+    try:
+        files.write_parquet(rows, staged.path("rows"))
+        publish(spark.read.schema(SNAPSHOT).parquet(staged.path("rows")))
+    finally:
+        if files.is_complete(spark, target):
+            staged.remove()
+
+
+def locate_snapshot(spark: SparkSession, path: str) -> str:
+    """The folder with the complete snapshot for `path`. Without one, an error: never a part."""
+    if files.is_complete(spark, path):
+        return path
+    parent, prefix = posixpath.split(_staging_prefix(path))
+    for name in reversed(files.names_in(spark, parent)):
+        if name.startswith(prefix) and files.is_complete(spark, files.join(parent, name, "rows")):
+            return files.join(parent, name, "rows")
+    raise FileNotFoundError(f"{path} holds no complete snapshot")
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SNAPSHOT).parquet(path)
+    return spark.read.schema(SNAPSHOT).parquet(locate_snapshot(spark, path))

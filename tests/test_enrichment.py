@@ -15,9 +15,11 @@ from footfall.operators.metrics import action_ranks
 from footfall.operators.periods import DEFAULT_SPAN, Period, events_in
 from footfall.operators.point_in_time import enrich_as_of_event
 from footfall.operators.quality import compare_with_lake
+from footfall.schemas import SNAPSHOT
 from footfall.session import settings
+from footfall.sources import files
 from footfall.sources.lake import folder_name, read_events, read_lake, write_lake
-from footfall.sources.snapshot import read_snapshot
+from footfall.sources.snapshot import read_snapshot, write_snapshot
 from tests.helpers import (
     NOON,
     assert_rows,
@@ -122,6 +124,30 @@ def test_an_unreadable_lake_is_an_error_that_keeps_the_old_snapshot(spark, lake,
     assert_rows(read_snapshot(spark, target), CUMULATIVE)
 
 
+def test_a_failed_write_leaves_a_whole_snapshot_to_read(spark, tmp_path, monkeypatch):
+    target, old = str(tmp_path / "snapshot"), frame(spark, CUMULATIVE, SNAPSHOT)
+    failing = old.repartition(2).withColumn("u_count", F.expr("raise_error(app_name)").cast("long"))
+    with pytest.raises(Exception, match="shop"):
+        write_snapshot(failing, target)
+    with pytest.raises(FileNotFoundError):
+        read_snapshot(spark, target)
+
+    write_snapshot(old, target)
+    with pytest.raises(Exception, match="shop"):
+        write_snapshot(failing, target)
+    assert_rows(read_snapshot(spark, target), CUMULATIVE)
+    assert list(tmp_path.iterdir()) == [Path(target)]
+
+    def write_unless_published(rows, path, *mode):
+        write(failing if path == target else rows, path, *mode)
+
+    write = files.write_parquet
+    monkeypatch.setattr(files, "write_parquet", write_unless_published)
+    with pytest.raises(Exception, match="shop"):
+        write_snapshot(frame(spark, CUMULATIVE[:1], SNAPSHOT), target)
+    assert_rows(read_snapshot(spark, target), CUMULATIVE[:1])
+
+
 def test_inspection_reports_what_is_stored(spark, tmp_path):
     inspection = inspect(spark, deliver_file(tmp_path, EVENTS), preview_rows=2, newest=True)
     assert rows_of(inspection.columns)[-1] == (6, "event_value", "integer", True, len(EVENTS))
