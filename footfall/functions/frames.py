@@ -11,6 +11,16 @@ def complete_rows(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
+def equals_any(column: str, values: Sequence[int]) -> Column:
+    """Like `isin`, of which Parquet's page index would use only the least and the greatest value."""
+
+    def either(some: Sequence[int]) -> str:
+        half = len(some) // 2
+        return f"({either(some[:half])} OR {either(some[half:])})" if half else f"`{column}` = {some[0]:d}"
+
+    return F.expr(either(values) if values else "false")
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but later filters on the column reuse its value.
 

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.counting import most_voted, null_if_zero
-from footfall.functions.frames import complete_rows
+from footfall.functions.frames import complete_rows, equals_any
 from footfall.operators.metrics import action_counts
 from footfall.sources import files
 from footfall.sources.incremental import TallyTable, UpsertTable
+from footfall.workspace import cached
+
+_MOST_LOOKUPS = 256
 
 
 class ProfileStore:
@@ -57,16 +60,23 @@ class ProfileStore:
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
         )
-        self._tallies.write(tallies, batch)
+        with cached(tallies):
+            self._tallies.write(tallies, batch)
+            self._profiles.write(self.recompute(tallies.select("user_id").distinct()), batch)
+        files.make_folder(self._spark, files.join(self._markers, delivery))
+        return True
 
-        changed_users = self._tallies.latest_keys().select("user_id").distinct()
-        totals = self._tallies.read_matching(changed_users)
-        profiles = totals.groupBy("user_id").agg(
+    def recompute(self, users: DataFrame) -> DataFrame:
+        """The profile of each distinct `user_id`, from its tallies.
+
+        For few users, the scan skips to their pages. Many would touch most pages anyway.
+        """
+        ids = [user for (user,) in users.limit(_MOST_LOOKUPS + 1).collect()]
+        lookup = equals_any("user_id", ids) if len(ids) <= _MOST_LOOKUPS else None
+        totals = self._tallies.read_matching(users, where=lookup)
+        return totals.groupBy("user_id").agg(
             null_if_zero(F.sum("timed")).alias("u_count"),
             most_voted("event_action", "event_count").alias("u_mp_ea"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
-        self._profiles.write(profiles, batch)
-        files.make_folder(self._spark, files.join(self._markers, delivery))
-        return True

@@ -3,7 +3,8 @@
 Each batch writes one folder, and readers combine the folders. Writing a batch again overwrites its
 folder, so a batch that is replayed after a stop counts once. When folders pile up, a batch folds
 the recent ones into its own. Old, large folders are folded ever more rarely, so a row is rewritten
-only about as often as the table doubles in age.
+only about as often as the table doubles in age. Files are sorted by key and have small pages, so a
+filter on the first key column skips all but a few of them.
 """
 
 import re
@@ -18,6 +19,9 @@ from footfall.sources import files
 
 FOLD_AFTER = 24
 
+# A reader has to load a column's whole dictionary for any of its pages.
+_SEEKABLE = {"parquet.page.row.count.limit": 2_000, "parquet.dictionary.page.size": 1 << 14}
+
 _FOLDER_NAME = re.compile(r"(\d+)-from-(\d+)")
 
 
@@ -66,10 +70,6 @@ class IncrementalTable(ABC):
         changes = self._changes(self._current_folders(before)).join(wanted, wanted.columns, "semi")
         return self._rows(changes if where is None else changes.where(where))
 
-    def latest_keys(self) -> DataFrame:
-        """The keys that the latest batch wrote, those that it folded in included."""
-        return self._changes(self._current_folders()[-1:]).select(self.keys)
-
     def next_batch(self) -> int:
         folders = self._current_folders()
         return folders[-1].last + 1 if folders else 0
@@ -92,7 +92,7 @@ class IncrementalTable(ABC):
         path = files.join(self.path, f"{batch:010d}-from-{first}")
         if not files.exists(self.spark, path):
             self._own_folders[path] = files.OwnFolder(self.spark, path)
-        files.write_parquet(changes, path, "overwrite")
+        files.write_parquet(changes.sortWithinPartitions(self.keys), path, "overwrite", **_SEEKABLE)
         if folded:
             # The folders just folded stay until the next fold, for readers who are still on them.
             for stale in self._own_folders.keys() - {path, *(folder.path for folder in folders)}:
@@ -117,7 +117,7 @@ class IncrementalTable(ABC):
             if not match or (before is not None and int(match[1]) >= before):
                 continue
             folder = _Folder(int(match[2]), int(match[1]), files.join(self.path, name))
-            if files.exists(self.spark, files.join(folder.path, files.SUCCESS_MARKER)):
+            if files.is_complete(self.spark, folder.path):
                 current.insert(0, folder)
                 before = folder.first
         return current

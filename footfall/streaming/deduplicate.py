@@ -3,23 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.jobs.maintenance import merge_events
 from footfall.schemas import EVENT_COLUMNS
-from footfall.streaming.running import EVERY_MINUTE, Trigger, start_batches
-from footfall.workspace import cached
+from footfall.sources.lake import with_event_date
+from footfall.streaming.running import EVERY_MINUTE, Trigger, start_appending
 
 
 def start_deduplication(
     events: DataFrame, target: str, checkpoint: str, trigger: Trigger = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Append the first delivery of each event to the lake at `target`.
+    """Append the first delivery of each event to the landing lake at `target`.
 
-    The lake itself is the memory of what was seen. A repeat is recognised however much later it
-    comes, without a second copy of all history in a state store, and a replayed batch adds nothing.
+    Every event seen is a key in the state store, on disk and without a watermark. So a repeat is
+    recognised however much later it comes, at the cost of one lookup, and the lake is never read.
     """
-
-    def apply(batch: DataFrame, _: int) -> None:
-        with cached(batch) as delivery:
-            merge_events(delivery, target)
-
-    return start_batches(events.select(*EVENT_COLUMNS), apply, checkpoint, trigger)
+    first_deliveries = events.select(*EVENT_COLUMNS).dropDuplicates()
+    return start_appending(with_event_date(first_deliveries), target, checkpoint, trigger, by_date=True)

@@ -11,7 +11,7 @@ from footfall.functions.frames import complete_rows
 from footfall.functions.times import HOUR, interval
 from footfall.operators.enrichment import StoredMetrics
 from footfall.operators.periods import DEFAULT_SPAN
-from footfall.sources.incremental import UpsertTable
+from footfall.sources.incremental import TallyTable, UpsertTable
 from footfall.streaming.running import EVERY_MINUTE, Trigger, start_appending, start_batches
 
 
@@ -40,9 +40,10 @@ def start_profiles(
     return start_batches(profiles, table.write, checkpoint, trigger)
 
 
-def sliding_count_table(spark: SparkSession, path: str) -> UpsertTable:
+def sliding_count_table(spark: SparkSession, path: str) -> TallyTable:
     schema = "user_id int, window_start timestamp, window_end timestamp, u_count long"
-    return UpsertTable(spark, path, schema, ["user_id", "window_start"])
+    keys = ["user_id", "window_start", "window_end"]
+    return TallyTable(spark, path, schema, keys, {"u_count": F.sum})
 
 
 def start_sliding_counts(
@@ -52,22 +53,20 @@ def start_sliding_counts(
     trigger: Trigger = EVERY_MINUTE,
     span: timedelta = DEFAULT_SPAN,
     slide: timedelta = HOUR,
-    lateness: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep each user's count per sliding window in the `sliding_count_table` at `target`.
 
-    By default any late event updates its windows, so their state is never dropped. `lateness`
-    bounds the state, at the price of ignoring events that far behind the latest event time seen.
+    A batch only adds its own counts to the table. There is no state, so no event is too late.
     """
-    timed = complete_rows(events, "user_id", "event_time")
-    if lateness is not None:
-        timed = timed.withWatermark("event_time", interval(lateness))
-    window = F.window("event_time", interval(span), interval(slide))
-    counts = timed.groupBy("user_id", window).count()
-    counts = counts.select("user_id", "window.start", "window.end", "count")
     table = sliding_count_table(events.sparkSession, target)
-    named = counts.toDF("user_id", "window_start", "window_end", "u_count")
-    return start_batches(named, table.write, checkpoint, trigger)
+    window = F.window("event_time", interval(span), interval(slide))
+
+    def apply(batch: DataFrame, number: int) -> None:
+        counts = batch.groupBy("user_id", window).count().select("user_id", "window.*", "count")
+        table.write(counts.toDF(*table.keys, "u_count"), number)
+
+    timed = complete_rows(events.select("user_id", "event_time"), "user_id", "event_time")
+    return start_batches(timed, apply, checkpoint, trigger)
 
 
 def start_enrichment(

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from footfall.schemas import EVENT
+from footfall.session import settings
 from footfall.sources.tables import TABLE_SCHEMAS
 
 NOON = datetime(2024, 1, 15, 12, tzinfo=UTC)
@@ -101,3 +102,12 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """The rows that Parquet scans hand on while the result is computed."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
