@@ -14,12 +14,25 @@ from footfall.jobs.profiles import ProfileStore
 from footfall.jobs.retention import RETENTION_DAYS, Archive
 from footfall.sources import files
 from footfall.sources.lake import ROWS_PER_FILE, folder_name, read_events
+from footfall.streaming.handover import start_handover
+from footfall.streaming.running import wait_for
 
 _log = logging.getLogger(__name__)
 
 _LAKE = path("lake", "the lake to change")
 
 
+@command(
+    "hand-over",
+    path("source", "a landing lake, which a stream writes"),
+    _LAKE,
+    path("checkpoint", "the record of what has been handed over"),
+)
+def _hand_over(spark: SparkSession, args: Namespace) -> None:
+    """Append to a lake all new rows of a landing lake, repeats included."""
+    wait_for(start_handover(spark, args.source, args.lake, args.checkpoint))
+
+
 @command("merge", path("source", "a table of delivered events"), _LAKE)
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Add to a lake the delivered events that it doesn't hold yet."""
@@ -77,4 +90,4 @@ def _upsert_profiles(spark: SparkSession, args: Namespace) -> None:
         _log.info("%s had been applied already", args.delivery)
 
 
-COMMANDS = (_merge, _deduplicate, _compact, _erase, _expire, _upsert_profiles)
+COMMANDS = (_hand_over, _merge, _deduplicate, _compact, _erase, _expire, _upsert_profiles)

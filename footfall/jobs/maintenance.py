@@ -3,8 +3,6 @@
 Each job touches only the dates that need it, and changes nothing when it is run again.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from footfall.sources import files
 from footfall.sources.lake import (
     ROWS_PER_FILE,
     LakeDate,
+    date_text,
     dates_of,
     leftover_copies,
     on_dates,
@@ -36,8 +35,6 @@ BROADCAST_EVENTS = 4_000_000
 # Spark counts a tiny file as 4 MB, so among many of them the few large ones would share one task.
 _TASKS_BY_BYTES = {"spark.sql.files.openCostInBytes": "256k"}
 
-_log = logging.getLogger(__name__)
-
 
 def merge_events(events: DataFrame, lake: str, broadcast_events: int = BROADCAST_EVENTS) -> None:
     """Append, once each, the distinct events that the lake lacks. No stored file is rewritten.
@@ -50,7 +47,8 @@ def merge_events(events: DataFrame, lake: str, broadcast_events: int = BROADCAST
     files.make_folder(spark, lake)
     open_for_writing(spark, lake)
     delivered = events.select(*EVENT_COLUMNS)
-    per_date = dict(with_event_date(delivered).groupBy("event_date").count().collect())
+    counts = with_event_date(delivered).groupBy("event_date").count()
+    per_date = dict(counts.select(date_text(), "count").collect())
     if not per_date:
         return
 
@@ -112,14 +110,31 @@ def deleted_users(events: DataFrame, action: str = ACCOUNT_DELETION) -> DataFram
     return events.where(F.col("event_action") == action).select("user_id")
 
 
+def _erase_from_copies(erased: DataFrame, lake: str) -> None:
+    """Rewrite, without the users, the staged copies that interrupted runs have left in the lake."""
+    spark, incomplete = erased.sparkSession, []
+    for path in (files.join(copy, "rows") for copy in leftover_copies(spark, lake)):
+        if not files.holds_parquet(spark, path):
+            continue
+        if not files.is_complete(spark, path):
+            incomplete.append(path)
+        elif not (rows := spark.read.parquet(path)).join(erased, "user_id", "semi").isEmpty():
+            kept = rows.join(erased, "user_id", "anti").select(rows.columns)
+            files.write_parquet(store(kept), path, "overwrite")
+    if incomplete:
+        raise RuntimeError(f"to finish erasing, delete the half-written {', '.join(incomplete)}")
+
+
 def erase_users(users: DataFrame, lake: str) -> list[LakeDate]:
-    """Rewrite, without their rows, the dates that hold any of the users; return those dates."""
+    """Rewrite, without their rows, the dates that hold any of the users; return those dates.
+
+    It ends in an error if a killed job has left files in the lake that can't be searched for them.
+    """
     erased = store(complete_rows(users.select("user_id"), "user_id").distinct())
     rows = read_for_rewrite(users.sparkSession, lake)
     days = dates_of(rows.join(erased, "user_id", "semi"))
     if days:
         kept = rows.where(on_dates(days)).join(erased, "user_id", "anti")
         replace_dates(kept.select(rows.columns), lake, days)
-    for copy in leftover_copies(users.sparkSession, lake):
-        _log.warning("an interrupted run left events in %s: delete it to finish erasing", copy)
+    _erase_from_copies(erased, lake)
     return days

@@ -5,10 +5,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.jobs.maintenance import with_file
 from footfall.sources import files
 from footfall.sources.incremental import TallyTable, UpsertTable
-from footfall.sources.lake import open_for_writing, read_lake, stored_dates
+from footfall.sources.lake import (
+    LakeDate,
+    mark_archived,
+    open_for_writing,
+    read_with_origin,
+    stored_dates,
+)
 
 RETENTION_DAYS = 30
 
@@ -20,7 +25,8 @@ class Archive:
     """Totals of a lake's expired events, with the list of the data files that they came from.
 
     Going by files instead of dates means that a rerun counts nothing twice, while an event that
-    reaches an expired date late is still counted.
+    reaches an expired date late is still counted. Compaction and erasure give files new names, but
+    in archived dates they note each row's original one.
     """
 
     def __init__(self, spark: SparkSession, path: str, lake: str):
@@ -38,16 +44,17 @@ class Archive:
             {"archived_events": F.sum},
         )
 
-    def add_expired(self, today: date, retention_days: int = RETENTION_DAYS) -> list[date]:
+    def add_expired(self, today: date, retention_days: int = RETENTION_DAYS) -> list[LakeDate]:
         """Archive the dates more than `retention_days` before `today`, and return them.
 
-        Their folders are then safe to delete, which is left to whoever owns the lake. It must be
-        done before those dates are compacted or erased, since that gives their files new names.
+        Their folders are then safe to delete, which is left to whoever owns the lake.
         """
         open_for_writing(self._spark, self._lake)
         first_kept = today - timedelta(days=retention_days)
-        expired = [day for day in stored_dates(self._spark, self._lake) if day and day < first_kept]
-        if expired:
+        # Years beyond 9999 begin with a plus sign, and all other dates sort as text.
+        days = [day for day in stored_dates(self._spark, self._lake) if day and day[0] != "+"]
+        if expired := [day for day in days if day < first_kept.isoformat()]:
+            mark_archived(self._spark, self._lake, expired)
             # The totals commit the batch: a list of files without them is written again.
             batch = self._totals.next_batch()
             rows = self._unarchived(batch).where(F.col("event_date") < first_kept)
@@ -66,5 +73,5 @@ class Archive:
         return totals.fillna(0, counts)
 
     def _unarchived(self, batch: int) -> DataFrame:
-        rows = with_file(read_lake(self._spark, self._lake))
+        rows = read_with_origin(self._spark, self._lake).withColumnRenamed("origin_file", "file")
         return rows.join(self._files.read(before=batch), _FILE, "anti")

@@ -6,12 +6,11 @@ says which files count. Any other lake is written by batch jobs, which may also
 
 import json
 from collections.abc import Collection
-from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.functions.times import utc_date
 from footfall.schemas import EVENT_COLUMNS, LAKE
@@ -23,8 +22,15 @@ _FOLDER_PREFIX = "event_date="
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_LOG = "_spark_metadata"
 _REWRITES = "_rewrites"
+_RECEIVED = "_received"
+_ARCHIVED = "_archived"
 
-LakeDate = date | None
+# A date as its folder spells it, or None for the null date. Faulty clocks give years such as 0 and
+# 10000, which Python's dates can't hold.
+LakeDate = str | None
+
+# In an archived date that has been rewritten, the name of the file that a row came from.
+_ORIGIN = StructField("origin_file", StringType())
 
 
 def with_event_date(events: DataFrame) -> DataFrame:
@@ -39,18 +45,22 @@ def stored_dates(spark: SparkSession, path: str) -> list[LakeDate]:
     """The dates that have a folder in the lake."""
     names = [name for name in files.names_in(spark, path) if name.startswith(_FOLDER_PREFIX)]
     days = [name.removeprefix(_FOLDER_PREFIX) for name in names]
-    return [None if day == _NULL_DATE else date.fromisoformat(day) for day in days]
+    return [None if day == _NULL_DATE else day for day in days]
 
 
 def on_dates(days: Collection[LakeDate]) -> Column:
     """A filter that prunes a lake to the given dates, where None stands for the null date."""
-    named = F.col("event_date").isin([day for day in days if day is not None])
-    return F.coalesce(F.when(F.col("event_date").isNotNull(), named), F.lit(None in days))
+    return F.coalesce(date_text(), F.lit(_NULL_DATE)).isin([day or _NULL_DATE for day in days])
+
+
+def date_text() -> Column:
+    """The `event_date` of a row as a `LakeDate`."""
+    return F.col("event_date").cast("string")
 
 
 def dates_of(rows: DataFrame) -> list[LakeDate]:
     """The distinct values of `event_date`, whose number the calendar bounds."""
-    return [row.event_date for row in rows.select("event_date").distinct().collect()]
+    return [day for (day,) in rows.select("event_date").distinct().select(date_text()).collect()]
 
 
 def read_lake(spark: SparkSession, path: str, schema: StructType = LAKE) -> DataFrame:
@@ -62,19 +72,40 @@ def read_lake(spark: SparkSession, path: str, schema: StructType = LAKE) -> Data
     rows = spark.read.schema(schema).parquet(path).select(schema.fieldNames())
     for rewrite in _unfinished_rewrites(spark, path):
         staged = spark.read.schema(schema).parquet(files.join(rewrite, "rows"))
-        rows = rows.where(~on_dates(_read_plan(spark, rewrite)[0])).unionByName(staged)
+        rows = rows.where(~on_dates(_read_plan(spark, rewrite)["dates"])).unionByName(staged)
     return rows
 
 
-def read_for_rewrite(spark: SparkSession, path: str) -> DataFrame:
-    """Like `read_lake`, with every column that the files have, since a rewrite must lose none."""
-    open_for_writing(spark, path)
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns of a lake's newest files, which may be more than an event's, and the date."""
     for day in reversed(stored_dates(spark, path)):
         folder = files.join(path, folder_name(day))
         if files.holds_data(spark, folder):
-            stored = spark.read.parquet(folder).schema
-            return read_lake(spark, path, StructType([*stored, LAKE["event_date"]]))
-    return read_lake(spark, path)
+            # Only the commit log knows which files of a landing lake are complete.
+            stored = spark.read.parquet(path if _is_landing(spark, path) else folder)
+            return StructType([*stored.drop("event_date", _ORIGIN.name).schema, LAKE["event_date"]])
+    return LAKE
+
+
+def mark_archived(spark: SparkSession, path: str, days: Collection[LakeDate]) -> None:
+    """Make the rows of these dates keep their `origin_file` through all later rewrites."""
+    for day in days:
+        files.make_folder(spark, files.join(path, _ARCHIVED, folder_name(day)))
+
+
+def read_with_origin(spark: SparkSession, path: str, schema: StructType = LAKE) -> DataFrame:
+    """Like `read_lake`, with each row's `origin_file`; null unless its date is marked archived."""
+    rows = read_lake(spark, path, StructType([*schema, _ORIGIN]))
+    is_archived = on_dates(stored_dates(spark, files.join(path, _ARCHIVED)))
+    origin = F.coalesce(_ORIGIN.name, "_metadata.file_name")
+    return rows.withColumn(_ORIGIN.name, F.when(is_archived, origin))
+
+
+def read_for_rewrite(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lake`, with every column that a rewrite has to keep."""
+    open_for_writing(spark, path)
+    read = read_with_origin if files.exists(spark, files.join(path, _ARCHIVED)) else read_lake
+    return read(spark, path, stored_schema(spark, path))
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
@@ -84,8 +115,8 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 
 def open_for_writing(spark: SparkSession, path: str) -> None:
     """Check that a batch job may change the lake, and complete any interrupted replacement."""
-    if files.exists(spark, files.join(path, _COMMIT_LOG)):
-        raise ValueError(f"{path} is a landing lake, which only its stream may change")
+    if _is_landing(spark, path):
+        raise ValueError(f"{path} is a landing lake, which only its stream may change: hand it over")
     for rewrite in _unfinished_rewrites(spark, path):
         _apply_rewrite(spark, path, rewrite)
 
@@ -103,6 +134,18 @@ def write_lake(events: DataFrame, path: str, mode: str = "append", rebalance: bo
     files.write_parquet(dated, path, mode, ["event_date"])
 
 
+def append_once(events: DataFrame, path: str, delivery: str) -> None:
+    """Append all rows of the named delivery, repeats included, unless the lake has received it.
+
+    The files are staged and then moved in. After a stop, the next writer moves the rest.
+    """
+    spark = events.sparkSession
+    open_for_writing(spark, path)
+    if not files.exists(spark, files.join(path, _RECEIVED, delivery)):
+        dated = with_event_date(events).hint("rebalance", "event_date")
+        _stage_and_apply(dated, path, {"dates": [], "delivery": delivery}, ["event_date"])
+
+
 def replace_dates(
     rows: DataFrame, path: str, days: Collection[LakeDate], rows_per_file: int = ROWS_PER_FILE
 ) -> None:
@@ -113,17 +156,7 @@ def replace_dates(
     staged in a hidden folder of the lake. From then on readers use the staged copy, and after a
     stop the next writer completes the replacement from it.
     """
-    spark = rows.sparkSession
-    rewrite = files.OwnFolder(spark, files.join(path, _REWRITES, uuid4().hex))
-    try:
-        files.write_parquet(rows, rewrite.path("rows"))
-    except Exception:
-        rewrite.remove()
-        raise
-    plan = {"dates": [day and day.isoformat() for day in days], "rows_per_file": rows_per_file}
-    files.write_text(spark, rewrite.path("plan.json"), json.dumps(plan))
-    _apply_rewrite(spark, path, rewrite.root)
-    rewrite.remove()
+    _stage_and_apply(rows, path, {"dates": list(days), "rows_per_file": rows_per_file})
 
 
 def leftover_copies(spark: SparkSession, path: str) -> list[str]:
@@ -137,13 +170,50 @@ def _unfinished_rewrites(spark: SparkSession, path: str) -> list[str]:
     return [copy for copy in copies if files.exists(spark, files.join(copy, "plan.json"))]
 
 
-def _read_plan(spark: SparkSession, rewrite: str) -> tuple[list[LakeDate], int]:
-    plan = json.loads(files.read_text(spark, files.join(rewrite, "plan.json")))
-    return [day and date.fromisoformat(day) for day in plan["dates"]], plan["rows_per_file"]
+def _is_landing(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, files.join(path, _COMMIT_LOG))
+
+
+def _read_plan(spark: SparkSession, rewrite: str) -> dict:
+    return json.loads(files.read_text(spark, files.join(rewrite, "plan.json")))
+
+
+def _stage_and_apply(
+    rows: DataFrame, path: str, plan: dict, partition_by: list[str] | None = None
+) -> None:
+    """Writing the plan commits the change."""
+    spark = rows.sparkSession
+    rewrite = files.OwnFolder(spark, files.join(path, _REWRITES, uuid4().hex))
+    try:
+        files.write_parquet(rows, rewrite.path("rows"), partition_by=partition_by)
+    except Exception:
+        rewrite.remove()
+        raise
+    files.write_text(spark, rewrite.path("plan.json"), json.dumps(plan))
+    _apply_rewrite(spark, path, rewrite.root)
+    rewrite.remove()
 
 
 def _apply_rewrite(spark: SparkSession, path: str, rewrite: str) -> None:
-    days, rows_per_file = _read_plan(spark, rewrite)
+    plan = _read_plan(spark, rewrite)
+    if "delivery" in plan:
+        _move_in(spark, files.join(rewrite, "rows"), path)
+        files.make_folder(spark, files.join(path, _RECEIVED, plan["delivery"]))
+    else:
+        _overwrite_dates(spark, rewrite, path, plan["dates"], plan["rows_per_file"])
+    files.move(spark, files.join(rewrite, "plan.json"), files.join(rewrite, "applied.json"))
+
+
+def _move_in(spark: SparkSession, staged: str, path: str) -> None:
+    for folder in map(folder_name, stored_dates(spark, staged)):
+        files.make_folder(spark, files.join(path, folder))
+        for name in files.names_in(spark, files.join(staged, folder)):
+            files.move(spark, files.join(staged, folder, name), files.join(path, folder, name))
+
+
+def _overwrite_dates(
+    spark: SparkSession, rewrite: str, path: str, days: list[LakeDate], rows_per_file: int
+) -> None:
     staged = spark.read.parquet(files.join(rewrite, "rows"))
     numbered = "file_no" in staged.columns
     files.write_parquet(
@@ -158,4 +228,3 @@ def _apply_rewrite(spark: SparkSession, path: str, rewrite: str) -> None:
     for day in set(days) - set(dates_of(staged)):
         no_rows = staged.select(*EVENT_COLUMNS).limit(0)
         files.write_parquet(no_rows, files.join(path, folder_name(day)), "overwrite")
-    files.move(spark, files.join(rewrite, "plan.json"), files.join(rewrite, "applied.json"))

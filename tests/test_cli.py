@@ -15,7 +15,16 @@ from footfall.plans import named_queries
 from footfall.schemas import FEED, MESSAGE
 from footfall.sources.snapshot import read_snapshot
 from footfall.sources.topics import FolderTopic, KafkaTopic
-from tests.helpers import NOON, assert_rows, at, data_files, deliver_file, event, rows_of
+from tests.helpers import (
+    NOON,
+    assert_rows,
+    at,
+    data_files,
+    deliver_file,
+    event,
+    forget_last_commit,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -92,6 +101,20 @@ def test_a_lake_is_kept_in_order(spark, footfall, tmp_path):
     assert expired.split() == [f"{tmp_path}/lake/event_date=2023-12-06"]
 
 
+def test_an_ingested_lake_is_handed_over_and_compacted_with_its_repeats(spark, footfall, tmp_path):
+    value = b'{"event_time": "2024-01-15 12:00:00", "user_id": 1, "event_action": "tap"}'
+    for _ in range(2):
+        deliver_file(tmp_path / "topic", [(0, 0, NOON, value)] * 2 + [(0, 1, NOON, None)], MESSAGE)
+        footfall("ingest --topic-dir @topic --target @landing --checkpoint @ingested --once")
+        footfall("hand-over --source @landing --lake @lake --checkpoint @handed")
+        footfall("compact --lake @lake")
+        forget_last_commit(tmp_path / "handed")
+    footfall("enrich --source @lake --target @snapshot")
+    assert len(data_files(tmp_path / "lake")) == 2
+    counts = read_snapshot(spark, str(tmp_path / "snapshot")).select("user_id", "u_count")
+    assert_rows(counts, [(1, 4)] * 4 + [(None, None)] * 2)
+
+
 def test_tables_are_kept_current_from_a_feed(footfall, tmp_path):
     deliver_file(tmp_path / "feed", [(NOON, *event(action="swipe"))], FEED)
     footfall("stream profiles --source @feed --target @live --checkpoint @a --once")

@@ -1,12 +1,13 @@
 """Messages reach the lake exactly once, whatever happens to the stream in between."""
 
 import json
-from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from footfall.functions.times import WEEK
+from footfall.operators.messages import decode_messages
 from footfall.schemas import MESSAGE
 from footfall.sources.lake import folder_name, read_lake, stored_dates, write_lake
 from footfall.sources.topics import FolderTopic, KafkaTopic
@@ -53,7 +54,7 @@ def test_late_and_damaged_messages_join_their_own_folders(spark, consumer):
     earlier_files = data_files(consumer.lake)
     # The second message is deliberately cut off.
     assert consumer.run([message(2, NOON - WEEK), (0, 3, NOON, b'{"user_id": 3')]) == [-1, 1, 2]
-    assert set(stored_dates(spark, str(consumer.lake))) == {date(2024, 1, 8), NOON.date(), None}
+    assert set(stored_dates(spark, str(consumer.lake))) == {"2024-01-08", "2024-01-15", None}
     assert earlier_files < data_files(consumer.lake)
 
 
@@ -122,3 +123,15 @@ def test_kafka_gets_the_position_on_the_reader(start, position):
     shared = {"kafka.bootstrap.servers": "broker.invalid:9092", "maxOffsetsPerTrigger": "9"}
     assert topic.source_options(start) == {**shared, "subscribe": "events", **position}
     assert topic.sink_options() == {**shared, "topic": "events"}
+
+
+def test_kafka_records_become_messages_with_their_positions(spark, monkeypatch):
+    columns = """key binary, value binary, topic string, partition int, offset long,
+        timestamp timestamp, timestampType int"""
+    values = [b'{"user_id": 7}', None]
+    records = frame(spark, [(b"key", value, "events", 3, 2**40, NOON, 0) for value in values], columns)
+    monkeypatch.setattr(DataFrameReader, "load", lambda reader: records)
+    messages = KafkaTopic().read(spark)
+    assert messages.schema.simpleString() == MESSAGE.simpleString()
+    assert rows_of(messages) == [(3, 2**40, NOON, value) for value in values]
+    assert rows_of(decode_messages(messages).select("user_id")) == [(7,), (None,)]

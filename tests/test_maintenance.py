@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY
 from footfall.jobs.maintenance import (
@@ -18,12 +19,34 @@ from footfall.jobs.maintenance import (
 )
 from footfall.jobs.profiles import ProfileStore
 from footfall.jobs.retention import Archive
-from footfall.schemas import DISTINCT_LAKE
+from footfall.operators.messages import decode_messages
+from footfall.schemas import DISTINCT_LAKE, EVENT
 from footfall.sources import files
 from footfall.sources.files import OwnFolder
-from footfall.sources.lake import folder_name, leftover_copies, read_events, read_lake, write_lake
+from footfall.sources.lake import (
+    append_once,
+    dates_of,
+    folder_name,
+    leftover_copies,
+    read_events,
+    read_lake,
+    write_lake,
+)
+from footfall.sources.tables import stream_folder
+from footfall.streaming.deduplicate import start_deduplication
+from footfall.streaming.running import UNTIL_CAUGHT_UP, wait_for
 from footfall.workspace import scratch_folder, scratch_scope
-from tests.helpers import NOON, assert_rows, at, data_files, deliver_file, event, frame, rows_of
+from tests.helpers import (
+    NOON,
+    assert_rows,
+    at,
+    data_files,
+    deliver_file,
+    event,
+    frame,
+    rows_of,
+    rows_scanned,
+)
 
 OLD, YESTERDAY = NOON - 40 * DAY, NOON - DAY
 EVENTS = [event(at(number), user=number % 3) for number in range(7)]
@@ -67,7 +90,7 @@ def files_of(lake: str, time: datetime) -> set[Path]:
 
 def test_compaction_gives_the_fewest_files_and_then_rests(spark, lake):
     tidy = files_of(lake, YESTERDAY)
-    assert set(compact(spark, lake, rows_per_file=3)) == {NOON.date(), OLD.date(), None}
+    assert set(compact(spark, lake, rows_per_file=3)) == {"2024-01-15", "2023-12-06", None}
     assert sorted(pq.read_metadata(file).num_rows for file in files_of(lake, NOON)) == [1, 3, 3]
     assert files_of(lake, YESTERDAY) == tidy
     assert_rows(read_events(spark, lake), EVENTS)
@@ -110,19 +133,85 @@ def test_a_merge_adds_only_what_is_new(spark, lake, broadcast_events):
 
 def test_erasure_leaves_no_file_with_the_users_rows(spark, lake):
     untouched, users = files_of(lake, YESTERDAY), frame(spark, [(1,), (1,), (None,)], "user_id int")
-    assert set(erase_users(users, lake)) == {NOON.date(), OLD.date(), None}
+    assert set(erase_users(users, lake)) == {"2024-01-15", "2023-12-06", None}
     stored = [row for file in data_files(lake) for row in rows_of(pq.ParquetFile(file).read())]
     assert_rows(stored, [row for row in EVENTS if row[1] != 1])
     assert files_of(lake, YESTERDAY) == untouched
     assert erase_users(users, lake) == []
 
 
-def test_erasure_names_the_copies_that_an_interrupted_run_left(spark, lake, caplog):
+def test_erasure_reaches_the_copies_that_an_interrupted_run_left(spark, lake):
     with stop_at_write(3):
         compact(spark, lake)
     erase_users(frame(spark, [(1,)], "user_id int"), lake)
     assert_rows(read_events(spark, lake), [row for row in EVENTS if row[1] != 1])
-    assert leftover_copies(spark, lake)[0] in caplog.text
+    assert data_files(leftover_copies(spark, lake)[0])
+    for file in data_files(lake):
+        assert 1 not in pq.ParquetFile(file).read()["user_id"].to_pylist()
+
+
+def test_erasure_fails_while_a_half_written_copy_may_hold_the_user(spark, lake):
+    attempt = Path(lake, "_rewrites/killed/rows/_temporary")
+    attempt.mkdir(parents=True)
+    deliver_file(attempt, [event()])
+    with pytest.raises(RuntimeError, match="killed"):
+        erase_users(frame(spark, [(1,)], "user_id int"), lake)
+    assert_rows(read_events(spark, lake), [row for row in EVENTS if row[1] != 1])
+
+
+def test_upkeep_handles_the_years_0_and_10000(spark, tmp_path):
+    # Deliberately impossible clocks.
+    times = ["0001-01-01T00:00:00+01:00", "9999-12-31T23:30:00-01:00"]
+    lake, days = str(tmp_path / "lake"), {"0000-12-31", "+10000-01-01"}
+    for user in (1, 2, 2):
+        values = [(f'{{"event_time": "{time}", "user_id": {user}}}'.encode(),) for time in times]
+        merge_events(decode_messages(frame(spark, values, "value binary")), lake)
+    assert set(compact(spark, lake)) == days
+    assert set(erase_users(frame(spark, [(1,)], "user_id int"), lake)) == days
+    archive = Archive(spark, str(tmp_path / "archive"), lake)
+    assert archive.add_expired(NOON.date()) == ["0000-12-31"]
+    assert rows_of(archive.lifetime_totals()) == [(2, None, 1, 1)]
+
+    paths = [str(tmp_path / name) for name in ("distinct", "checkpoint")]
+    wait_for(start_deduplication(stream_folder(spark, lake, EVENT), *paths, UNTIL_CAUGHT_UP))
+    assert set(dates_of(read_lake(spark, paths[0]))) == days
+
+
+def test_rewrites_between_two_expiries_count_no_event_twice(spark, lake, tmp_path):
+    archive = Archive(spark, str(tmp_path / "archive"), lake)
+    archive.add_expired(NOON.date())
+    write_lake(frame(spark, [event(OLD, 1), event(OLD, 9)]), lake)
+    assert "2023-12-06" in compact(spark, lake)
+    assert rows_of(archive.lifetime_totals().where("user_id = 1")) == [(1, "tap", 2, 4)]
+    assert erase_users(frame(spark, [(9,)], "user_id int"), lake) == ["2023-12-06"]
+    archive.add_expired(NOON.date())
+    assert rows_of(archive.lifetime_totals().where("user_id = 1")) == [(1, "tap", 3, 3)]
+
+
+def test_a_delivery_that_was_half_moved_in_is_appended_once(spark, lake, monkeypatch):
+    move = files.move
+
+    def failing(spark, source: str, target: str) -> None:
+        if folder_name("2024-01-15") in target:
+            raise Stopped
+        move(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "move", failing)
+        append_once(frame(spark, EVENTS), lake, "monday")
+    assert_rows(read_events(spark, lake), EVENTS * 2)
+    append_once(frame(spark, EVENTS), lake, "monday")
+    assert_rows(spark.read.parquet(lake).drop("event_date"), EVENTS * 2)
+
+
+def test_a_small_delivery_reads_no_more_of_a_longer_history(spark, tmp_path):
+    def tallies_read(users: int) -> int:
+        history = frame(spark, [event()]).withColumn("user_id", F.explode(F.sequence(F.lit(1), F.lit(users))))
+        profiles = ProfileStore(spark, str(tmp_path / str(users)))
+        profiles.apply("history", history)
+        return rows_scanned(profiles.recompute(frame(spark, [(7,), (15_000,)], "user_id int")))
+
+    assert 0 < tallies_read(300_000) <= 1.2 * tallies_read(30_000)
 
 
 def test_rewrites_keep_the_further_columns_of_a_lake(spark, lake, tmp_path):
@@ -143,7 +232,7 @@ def test_expiry_archives_each_event_once(spark, lake, tmp_path):
     with stop_at_write(2):
         archive.add_expired(NOON.date())
     for _ in range(2):
-        assert archive.add_expired(NOON.date()) == [OLD.date()]
+        assert archive.add_expired(NOON.date()) == ["2023-12-06"]
         assert totals_of_user() == [(1, "tap", 2, 3)]
 
     write_lake(frame(spark, [event(OLD, 1)]), lake)
