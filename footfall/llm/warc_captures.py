@@ -31,7 +31,7 @@ def _record_id(capture: Column, role: str) -> Column:
 def _originals(identified: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """The `original` capture of each payload that several have."""
     candidates = identified.where(F.length("payload") >= min_revisit_bytes).groupBy("payload_key")
-    latest = F.max(F.struct("sequence", "capture"))["capture"].alias("original")
+    latest = F.max(F.struct("sequence", "capture")).alias("original")
     groups = candidates.agg(latest, F.count("*").alias("copies"))
     return store_for_join(groups.where(F.col("copies") > 1).drop("copies"))
 
@@ -42,8 +42,9 @@ def capture_records(captures: DataFrame, min_revisit_bytes: int = 0) -> DataFram
     A capture has a `sequence` number, a `target_uri`, a `date` in ISO 8601, the HTTP `request_head`
     and `response_head`, a `payload` (null is empty) and a map of `metadata`. Without a request head
     or metadata, that record is left out. Among equal payloads of at least `min_revisit_bytes`, the
-    capture with the largest sequence number (null is least) is the response, and the others are
-    revisit records that refer to it. A row that is repeated whole gives the same records again.
+    capture with the largest sequence number (null is least) is the response, as are any that tie
+    with it, and the others are revisit records that refer to it. A row that is repeated whole gives
+    the same records again.
 
     Payloads are shuffled only if the table of repeated digests is too large to broadcast.
     """
@@ -54,7 +55,8 @@ def capture_records(captures: DataFrame, min_revisit_bytes: int = 0) -> DataFram
     identified = keyed.withColumn("capture", F.md5(F.to_json(F.struct(*described, "payload_key"))))
     rows = identified.join(_originals(identified, min_revisit_bytes), "payload_key", "left")
 
-    capture, is_revisit = F.col("capture"), F.col("original") != F.col("capture")
+    capture, original = F.col("capture"), F.col("original")
+    is_revisit = original.isNotNull() & ~original["sequence"].eqNullSafe(F.col("sequence"))
     rows = rows.withColumns({"sha1": F.sha1("payload"), "id": _record_id(capture, "response")})
     lines = F.transform(
         F.map_entries("metadata"),
@@ -71,7 +73,7 @@ def capture_records(captures: DataFrame, min_revisit_bytes: int = 0) -> DataFram
         "http_head": F.col("response_head"),
         "payload": F.when(is_revisit, None).otherwise(F.col("payload")),
         "payload_digest": F.concat(F.lit("sha1:"), _base32(F.col("sha1"))),
-        "refers_to": F.when(is_revisit, _record_id(F.col("original"), "response")),
+        "refers_to": F.when(is_revisit, _record_id(original["capture"], "response")),
         "profile": F.when(is_revisit, REVISIT_PROFILE),
     }
 
@@ -120,7 +122,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     Beside `capture_id` (that record's id), `target_uri` and `date`, it has the record as `response`
     and the lists `requests` and `metadata`, ordered by record id. Those are the records that name
-    the response in WARC-Concurrent-To, or that it names there, in whatever file they lie. A repeated
+    the response in WARC-Concurrent-To, or that it names there, in whatever file. A repeated
     response gives a repeated row, a repeated companion is listed once, and a response without an id
     or without companions has empty lists. `unmatched_records` returns what no capture holds.
 
