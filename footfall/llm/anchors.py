@@ -101,7 +101,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(visits: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    """Compare residents with the visitors of their tile, and keep a spanning forest of the links."""
+    """Compare residents with their tile's visitors, and keep a spanning forest of the links."""
     bounds, fingerprints = _tile_bounds(visits), visits["fingerprint"].to_numpy()
     is_resident = visits["is_resident"].to_numpy(zero_copy_only=False)
     residents = np.flatnonzero(is_resident)

@@ -221,7 +221,8 @@ def find_contamination(
     with a null id hits words but isn't listed.
     """
     name = unused_name()
-    return with_fields(_with_verdict(documents, benchmark, rule, text, name), F.col(name)).drop(name)
+    judged = _with_verdict(documents, benchmark, rule, text, name)
+    return with_fields(judged, F.col(name)).drop(name)
 
 
 def drop_contaminated(

@@ -15,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import Batches, Columns, Results, per_task, per_text, whole_text, with_fields
+from footfall.llm.batches import (
+    Batches,
+    Columns,
+    Results,
+    per_task,
+    per_text,
+    whole_text,
+    with_fields,
+)
 
 # The letters that each character can stand for.
 LEET = {
@@ -219,10 +227,11 @@ def fit_character_model(documents: DataFrame, text: str = "text") -> CharacterMo
 
 
 def restore_text(documents: DataFrame, model: CharacterModel, text: str = "text") -> DataFrame:
-    """Add `restored`, the text in lower case with its disguises undone. Null gives the empty text."""
+    """Add `restored`, the text in lower case with its disguises undone; empty for null."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def restore(texts: pa.Array) -> Columns:
         return {"restored": shared.value.restore(texts)}
 
-    return with_fields(documents, per_text(documents, restore, [whole_text(text)], "restored string"))
+    restored = per_text(documents, restore, [whole_text(text)], "restored string")
+    return with_fields(documents, restored)

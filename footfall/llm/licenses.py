@@ -23,7 +23,8 @@ from footfall.workspace import store
 # Templates are broadcast, which this limit keeps to some tens of megabytes.
 MAX_TEMPLATE_WORDS = 500_000
 
-_SCANNED = "words array<string>, grams array<long>, mentions array<struct<start long, label string>>"
+_SCANNED = """words array<string>, grams array<long>,
+    mentions array<struct<start long, label string>>"""
 
 
 @dataclass(frozen=True)
@@ -57,8 +58,10 @@ def _grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _template_grams(spark: SparkSession, rules: LicenseRules) -> DataFrame:
     words = _split([text for _, text in rules.templates])
-    if len(words) > MAX_TEMPLATE_WORDS or (words.counts < rules.gram_words).any():
-        raise ValueError(f"a template needs {rules.gram_words} words; all, {MAX_TEMPLATE_WORDS} at most")
+    if len(words) > MAX_TEMPLATE_WORDS:
+        raise ValueError(f"the templates may have {MAX_TEMPLATE_WORDS} words in all")
+    if (words.counts < rules.gram_words).any():
+        raise ValueError(f"a template needs at least {rules.gram_words} words")
     firsts, hashes = _grams(words, rules.gram_words)
     templates = words.owners[firsts]
     columns = {
@@ -75,7 +78,8 @@ def _template_grams(spark: SparkSession, rules: LicenseRules) -> DataFrame:
 def _mentions(words: Words, names: Mapping[str, str]) -> pa.ListArray:
     """The `start` and `label` of every place where the words of a name stand together."""
     phrases, spaced, found = _split(list(names)), b" " + words.data, []
-    for label, origin, size in zip(names.values(), phrases.bounds[:-1], phrases.counts, strict=True):
+    for number, label in enumerate(names.values()):
+        origin, size = phrases.bounds[number], phrases.counts[number]
         first, *rest = phrases.phrase(origin, size).split()
         # Only the first word is consumed, so that occurrences may overlap.
         pattern = b" %s(?=%s )" % (first, b"".join(b" " + word for word in rest))
@@ -150,7 +154,7 @@ def _verified(bands: DataFrame, rules: LicenseRules) -> DataFrame:
 
     aligned = F.aggregate("votes", alignment(F.lit(0), F.lit(0), F.lit(0)), extend)
     start = F.col("votes")[0]["position"].cast("long").alias("start")
-    spans = bands.withColumn("aligned", aligned).select("row", "label", "length", start, "aligned.*")
+    spans = bands.withColumn("span", aligned).select("row", "label", "length", start, "span.*")
     longer = F.greatest("length", F.col("end") - F.col("start"))
     rated = spans.withColumn("similarity", F.col("shared") / longer)
     return rated.where(F.col("similarity") >= rules.min_similarity)
@@ -173,10 +177,10 @@ def find_licenses(
 ) -> DataFrame:
     """The `doc_id`, `n_words`, `mentions` and `notices` of every row.
 
-    A mention is the `start` and `label` of a name. A notice is the `start`, exclusive `end`, `label`
-    and `similarity` of a verified span; of equally good spans in one place, the first label wins.
-    Both are ordered, and count words from 0. A null or empty text has empty lists. Rows are judged
-    apart, whatever their ids, so no group is larger than one text. Only votes are shuffled.
+    A mention is the `start` and `label` of a name. A notice is the `start`, exclusive `end`,
+    `label` and `similarity` of a verified span; of equally good spans in one place, the first label
+    wins. Both are ordered, and count words from 0. A null or empty text has empty lists. Rows are
+    judged apart, whatever their ids, so no group is larger than one text. Only votes are shuffled.
     """
     scanned = store(_scan(documents, rules, text))
     votes = scanned.where("is_equal").drop("summary").repartition("row")

@@ -174,7 +174,8 @@ class _Lattices:
             draws = draws - np.exp(self._through(nodes, pieces) - self.forward[nodes])
             pieces = self.model.shorter[pieces]
             more = np.flatnonzero((draws >= 0) & (pieces != _NONE))
-            undecided, nodes, pieces, draws = undecided[more], nodes[more], pieces[more], draws[more]
+            undecided, nodes = undecided[more], nodes[more]
+            pieces, draws = pieces[more], draws[more]
             chosen[undecided] = pieces
         return chosen
 

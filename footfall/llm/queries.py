@@ -62,8 +62,9 @@ def checked_pieces(documents: DataFrame, model_path: str | None = None) -> DataF
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its counts of words and repeats, its boilerplate lines and whether it is kept."""
-    model = fit_line_model(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    """Per document, counts of words and repeats, its boilerplate lines and whether it is kept."""
+    labels = training_labels(spark, data_dir)
+    model = fit_line_model(read_table(spark, data_dir, "documents"), labels)
     return judge_quality(_documents(spark, data_dir), model).drop("text")
 
 
@@ -84,8 +85,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words it shares with benchmark passages, and with which items."""
-    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.select(
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_contamination(_documents(spark, data_dir), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",

@@ -22,7 +22,8 @@ WITH texts AS (
 ), hits AS (
     SELECT found.id, unnest(range(found.first, found.first + found.size)) AS word,
         item.id::VARCHAR AS item_id
-    FROM (FROM windows WHERE NOT is_item) found JOIN (FROM windows WHERE is_item) item USING (phrase)
+    FROM (FROM windows WHERE NOT is_item) found
+    JOIN (FROM windows WHERE is_item) item USING (phrase)
 )
 SELECT id AS doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,

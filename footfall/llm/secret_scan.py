@@ -75,7 +75,8 @@ ALLOW_LIST = (
     r"(?i).*(?:example|placeholder|changeme|xxxxxx|abcdefgh|0123456789).*",
 )
 
-_SECRETS = "secrets array<struct<kind string, start long, end long, value_start long, entropy double>>"
+_SECRETS = """secrets array<
+    struct<kind string, start long, end long, value_start long, entropy double>>"""
 
 
 @cache
@@ -179,7 +180,8 @@ def mask_secrets(
 
     def rewrite(texts: pa.Array) -> Columns:
         rows = zip(texts, rules.find(texts), strict=True)
-        return {"masked": [_masked(row.as_py(), found, mask) if found else None for row, found in rows]}
+        masked = [_masked(row.as_py(), found, mask) if found else None for row, found in rows]
+        return {"masked": masked}
 
     result = per_text(documents, rewrite, [whole_text(text)], "masked string")
     return documents.withColumn(text, F.coalesce(result["masked"], F.col(text)))

@@ -115,7 +115,7 @@ def _count_terms(batches: Batches) -> Results:
 
 
 def _select_features(examples: DataFrame, toxic: int, clean: int, max_features: int) -> pa.Table:
-    """Each `term` that clearly sets `toxic` examples apart from `clean` ones, and its `strength`."""
+    """Each `term` that clearly tells `toxic` examples from `clean` ones, and its `strength`."""
     schema = "term long, clean int, toxic int"
     counts = per_task(examples, _count_terms, schema, _COUNTING_BATCH_BYTES).groupBy("term")
     counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))

@@ -15,7 +15,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,7 +68,7 @@ def write_records(records: DataFrame, folder: str, compression_level: int = 1) -
     percent-encoded, so that no value can forge a header.
     """
 
-    def line(name: str, value):
+    def line(name: str, value: Column) -> Column:
         escaped = F.replace(F.replace(value, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
         return F.concat(F.lit(f"{name}: "), escaped, F.lit("\r\n"))
 
@@ -134,7 +134,9 @@ def _parse(chunks: Iterable[bytes]) -> Iterator[dict]:
         yield _describe(header, bytes(block[:length])) | {"is_intact": is_intact}
 
 
-def read_records(spark: SparkSession, folder: str, payload_types: set[str] | None = None) -> DataFrame:
+def read_records(
+    spark: SparkSession, folder: str, payload_types: set[str] | None = None
+) -> DataFrame:
     """A row of `RECORD` for each record in the `.warc.gz` and `.warc` files under a folder.
 
     `payload_bytes` and `payload_sha1` (base32) are measured, while `payload_digest` is what the

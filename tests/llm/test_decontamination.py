@@ -30,7 +30,8 @@ def searched_in_python(rows: list[tuple], items: list[tuple], window: int = 13)
                     hit.update(range(start, start + size))
                     found |= matched
         ids = sorted(map(str, found - {None}))
-        results.append((doc_id, len(words), len(hit), ids, bool(hit) and 20 * len(hit) >= len(words)))
+        is_contaminated = bool(hit) and 20 * len(hit) >= len(words)
+        results.append((doc_id, len(words), len(hit), ids, is_contaminated))
     return results
 
 

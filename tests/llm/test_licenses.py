@@ -71,7 +71,8 @@ def test_the_report_on_the_sample_corpus(spark, sample_dir):
         mentions = mentions_in_python(text)
         starts = [mention["start"] for mention in mentions] or [None]
         labels = ",".join(sorted({mention["label"] for mention in mentions}))
-        expected.append((doc_id, len(plain_words(text)), len(mentions), starts[0], starts[-1], labels))
+        counts = (len(plain_words(text)), len(mentions))
+        expected.append((doc_id, *counts, starts[0], starts[-1], labels))
     rows = rows_of(queries.document_licenses(spark, sample_dir))
     assert_rows([row[:6] for row in rows], expected)
     assert {("cc-by", "cc-by,cc-by-nc", 1.0), ("", "", 0.0)} <= {row[5:8] for row in rows}

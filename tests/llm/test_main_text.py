@@ -48,7 +48,8 @@ def test_the_article_is_told_from_what_surrounds_it(layout):
 
 
 def test_smoothing_keeps_the_short_parts_of_an_article():
-    parts = "<h2 id=related>Part</h2><ul><li>one<li>two</ul><table><tr><th>a<td>1</table><pre> b\n c"
+    parts = "<h2 id=related>Part</h2><ul><li>one<li>two</ul>"
+    parts += "<table><tr><th>a<td>1</table><pre> b\n c"
     page = f'<div class="a">Hello.</div><div class="b">{BODY}{parts}</div>'
     assert content_blocks(page, 0.5) == [*PARAGRAPHS, "Part", "one", "two", "a", "1", "b c"]
     assert content_blocks(page, 0.0)[0] == "Hello."

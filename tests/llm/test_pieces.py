@@ -25,7 +25,8 @@ def segmentations(model: PieceModel, rest: bytes) -> Iterator[tuple[int, ...]]:
         yield ()
     for size in range(1, len(rest) + 1):
         if rest[:size] in model.ids:
-            yield from ((model.ids[rest[:size]], *tail) for tail in segmentations(model, rest[size:]))
+            for tail in segmentations(model, rest[size:]):
+                yield model.ids[rest[:size]], *tail
 
 
 @pytest.mark.parametrize(("text", "alpha"), [("there", 0.0), ("thé  in", 0.15), ("other", 0.5)])

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
+from footfall.llm.__main__ import main
 from footfall.llm.pieces import PieceModel, decode_pieces
 from footfall.workspace import store
 from tests.helpers import arrow_table, assert_rows, rows_of
@@ -57,3 +58,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(tmp_path))) == []
+
+
+def test_a_report_runs_from_the_command_line(spark, tmp_path):
+    data_dir = write_tables(tmp_path, documents=[(1, "All rights reserved.", *[None] * 4)])
+    main(["licenses", data_dir, str(tmp_path / "out")], spark)
+    assert pq.read_table(tmp_path / "out")["labels"].to_pylist() == ["all-rights-reserved"]

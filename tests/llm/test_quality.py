@@ -1,4 +1,4 @@
-"""Quality counts against plain Python, and the line model against enumeration and held-out labels."""
+"""Quality counts against plain Python, and the line model against enumeration and labels."""
 
 import random
 from collections import Counter
@@ -29,9 +29,11 @@ def counts_in_python(doc_id: int | None, text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if spaced_words(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    repeated = {start + step for start in starts for step in range(5)}
     letters = "".join(words)
-    counts = (len(words), len(letters), sum(map(letters.count, "#*$%&|<>")), len(lines) - len(set(lines)))
+    symbols = sum(map(letters.count, "#*$%&|<>"))
+    counts = (len(words), len(letters), symbols, len(lines) - len(set(lines)))
     return doc_id, *counts, len(repeated), len(words) < 10 or 5 * len(repeated) > len(words)
 
 
@@ -62,7 +64,8 @@ def test_viterbi_finds_the_best_of_all_labellings():
 
 def test_the_loss_and_its_gradient_equal_those_of_enumeration():
     draw = np.random.default_rng(1)
-    features, labels, at = draw.normal(size=(5, 1, 3)), draw.integers(2, size=(5, 1)), draw.normal(size=7)
+    features, labels = draw.normal(size=(5, 1, 3)), draw.integers(2, size=(5, 1))
+    at = draw.normal(size=7)
 
     def enumerated(parameters) -> float:
         chain = (features[:, 0] @ parameters[:3], parameters[3:].reshape(2, 2))

@@ -19,7 +19,8 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, spaced_words, table_row
 def fingerprint_in_python(text: str | None) -> int:
     words = spaced_words(text)
     starts = range(max(len(words) - 2, 1) if words else 0)
-    hashes = np.array([xxh64_intdigest(" ".join(words[at : at + 3]).encode(), 42) for at in starts], "u8")
+    shingles = [" ".join(words[start : start + 3]).encode() for start in starts]
+    hashes = np.array([xxh64_intdigest(shingle, 42) for shingle in shingles], "u8")
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 

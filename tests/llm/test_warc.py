@@ -49,7 +49,8 @@ def test_any_payload_comes_back_with_its_request_and_metadata(spark, tmp_path):
         digest = b32encode(sha1(payload).digest()).decode()
         assert request.http_head == "GET / HTTP/1.1\r\nHost: a.test"
         assert row.response.is_intact and row.response.payload == payload
-        assert (row.response.payload_digest, row.response.payload_sha1) == (f"sha1:{digest}", digest)
+        assert row.response.payload_digest == f"sha1:{digest}"
+        assert row.response.payload_sha1 == digest
 
     members = []
     for file in (tmp_path / "warc").glob("part-*.warc.gz"):
