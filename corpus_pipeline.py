@@ -5,6 +5,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 counts as an empty one but stays null, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,12 @@ from footfall.llm.secret_scan import mask_secrets
 from footfall.llm.simhash import drop_near_duplicates
 from footfall.llm.tables import read_table, read_texts, training_labels
 from footfall.llm.toxicity import drop_toxic, fit_toxicity_model
-from footfall.workspace import store
+from footfall.session import build_session
+from footfall.workspace import scratch_scope, store
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of these documents and their labels finds toxic; without labels, nothing."""
+    """Drop what a model of these documents and their labels finds toxic; unlabelled, nothing."""
     return drop_toxic(docs, fit_toxicity_model(docs, training_labels(spark, sf_dir)))
 
 
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the piece ids")
+    arguments = parser.parse_args()
+    with scratch_scope():
+        run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
