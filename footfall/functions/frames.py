@@ -12,11 +12,12 @@ def complete_rows(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def equals_any(column: str, values: Sequence[int]) -> Column:
-    """Like `isin`, of which Parquet's page index would use only the least and the greatest value."""
+    """Like `isin`, of which Parquet's page index would use only the least and greatest value."""
 
     def either(some: Sequence[int]) -> str:
-        half = len(some) // 2
-        return f"({either(some[:half])} OR {either(some[half:])})" if half else f"`{column}` = {some[0]:d}"
+        if half := len(some) // 2:
+            return f"({either(some[:half])} OR {either(some[half:])})"
+        return f"`{column}` = {some[0]:d}"
 
     return F.expr(either(values) if values else "false")
 

@@ -25,7 +25,8 @@ def _examples(events: DataFrame, cutoff: datetime) -> DataFrame:
     one of them and the past for the next two, so the work is linear in the history.
     """
     outcome_lag = -HORIZON_DAYS * F.floor(F.col("day") / HORIZON_DAYS)
-    lags = F.sequence(F.greatest(outcome_lag - ACTIVE_DAYS, F.lit(0)), outcome_lag, F.lit(HORIZON_DAYS))
+    least_lag = F.greatest(outcome_lag - ACTIVE_DAYS, F.lit(0))
+    lags = F.sequence(least_lag, outcome_lag, F.lit(HORIZON_DAYS))
     days = (
         complete_rows(events, "user_id")
         .where(F.col("event_time") < cutoff + HORIZON_DAYS * DAY)

@@ -61,7 +61,7 @@ def forecast_traffic(
     hour_of_day = Window.partitionBy("app_name", F.pmod(hour, 24))
     weekday = Window.partitionBy("app_name", F.pmod(F.floor(hour / 24), 7))
     ceiling = 3 * (mean("actual_events", hour_of_day) + mean("actual_events", app))
-    observed, expected = (total(column, weekday) + _WEEKDAY_PRIOR for column in ("clipped", "usual"))
+    observed, expected = (total(name, weekday) + _WEEKDAY_PRIOR for name in ("clipped", "usual"))
     return (
         _hour_grid(store(hourly_counts(events)), start)
         .withColumn("baseline_events", F.lag(count, _WEEK_HOURS, 0).over(app.orderBy(hour)))

@@ -103,8 +103,9 @@ class Recommender:
 
     @staticmethod
     def _assign(visits: DataFrame, taste: Column) -> DataFrame:
-        """Each user's `taste` by an aggregate of their visits, and how many items they `visited`."""
-        return store(visits.groupBy("user_id").agg(taste.alias("taste"), F.count("*").alias("visited")))
+        """Each user's `taste`, an aggregate of their visits, and the number of items `visited`."""
+        visited = F.count("*").alias("visited")
+        return store(visits.groupBy("user_id").agg(taste.alias("taste"), visited))
 
     def _chances(self) -> DataFrame:
         """Per item, the list of its `chances` under each taste."""
@@ -116,12 +117,12 @@ class Recommender:
         )
         chances = F.transform(
             F.lit([float(sizes.get(taste, 0) + _PRIOR_VISITS) for taste in range(self._tastes)]),
-            lambda size, taste: (F.coalesce(F.col("fans")[taste], F.lit(0)) + F.col("prior")) / size,
+            lambda size, taste: (F.zeroifnull(F.col("fans")[taste]) + F.col("prior")) / size,
         )
         return store(items.select("item", chances.alias("chances")))
 
     def _reassign(self) -> DataFrame:
-        """Give each user the taste that makes all their visits likeliest; repeats weigh a little."""
+        """Give each user the taste that makes all their visits likeliest; repeats add a little."""
         fits = ", ".join(
             f"sum(bigint(weight * ln(chances[{taste}])))" for taste in range(self._tastes)
         )

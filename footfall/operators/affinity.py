@@ -42,7 +42,8 @@ def distinct_visits(events: DataFrame) -> DataFrame:
 def _broad_users(visits: DataFrame, narrow_limit: int) -> DataFrame:
     """Each broad user's `number`, and the `word` and `bit` that stand for them."""
     breadths = store(visits.groupBy("user_id").count().where(F.col("count") > narrow_limit))
-    numbered = rank_by_count(breadths, "count", "user_id").selectExpr("user_id", "rank - 1 AS number")
+    ranked = rank_by_count(breadths, "count", "user_id")
+    numbered = ranked.selectExpr("user_id", "rank - 1 AS number")
     position = (f"number div {_WORD_BITS} AS word", f"1L << int(number % {_WORD_BITS}) AS bit")
     return store(numbered.selectExpr("*", *position))
 

@@ -48,7 +48,7 @@ def _contract_part(part: pa.Table) -> pa.Table:
     leaving, entering = defaultdict(dict), defaultdict(dict)
     for node, target, length in _rows(part, *_LINK, "length"):
         leaving[node][target] = entering[target][node] = length
-    degrees = dict(_rows(part, "node", "node_degree")) | dict(_rows(part, "target", "target_degree"))
+    degrees = {node: degree for end in _LINK for node, degree in _rows(part, end, f"{end}_degree")}
     own = [node for node in degrees if len(leaving[node]) + len(entering[node]) == degrees[node]]
     for node in sorted(own, key=degrees.get):
         if len(entering[node]) * len(leaving[node]) > _MOST_SHORTCUTS:
@@ -59,7 +59,8 @@ def _contract_part(part: pa.Table) -> pa.Table:
             if source != target and first + second < leaving[source].get(target, inf):
                 leaving[source][target] = entering[target][source] = first + second
     links = [(node, *way) for node, ways in leaving.items() for way in ways.items()]
-    return pa.Table.from_struct_array(pa.array(links, pa.struct(part.select([*_LINK, "length"]).schema)))
+    link_type = pa.struct(part.select([*_LINK, "length"]).schema)
+    return pa.Table.from_struct_array(pa.array(links, link_type))
 
 
 def contract(parts: DataFrame) -> DataFrame:
@@ -86,5 +87,6 @@ def _expand_part(part: pa.Table) -> pa.Table:
 
 def expand(parts: DataFrame, known: DataFrame) -> DataFrame:
     """Extend the `depth` of each reached `node` of the smaller graph to the contracted ones."""
-    reached = parts.join(known, "node", "left").groupBy("part").applyInArrow(_expand_part, known.schema)
+    started = parts.join(known, "node", "left")
+    reached = started.groupBy("part").applyInArrow(_expand_part, known.schema)
     return store(known.union(reached).groupBy("node").agg(F.min("depth").alias("depth")))

@@ -61,15 +61,20 @@ def _tiles(placed: DataFrame, blocks: int, side: int) -> DataFrame:
 
 def _pass_through(tiles: DataFrame, block: int, side: int) -> DataFrame:
     """Add the walks that enter `block`, return to it any number of times, and leave it."""
+
+    def loop_and_leave(within: np.ndarray, leaving: np.ndarray) -> np.ndarray:
+        return np.linalg.solve(np.eye(side) - within, leaving)
+
+    def add_detours(walks: np.ndarray, entering: np.ndarray, leaving: np.ndarray) -> np.ndarray:
+        return walks + entering @ leaving
+
     into, out_of = F.col("target_block") == block, F.col("source_block") == block
     pivot = tiles.where(into & out_of).select("source_block", F.col("tile").alias("within"))
-    looped = _on_tiles(side, lambda own, out: np.linalg.solve(np.eye(side) - own, out), "within", "tile")
-    leaving = tiles.where(out_of).join(F.broadcast(pivot), "source_block")
+    looped = _on_tiles(side, loop_and_leave, "within", "tile").alias("leaving")
+    leaving = tiles.join(F.broadcast(pivot), "source_block").select("target_block", looped)
     entering = tiles.where(into).select("source_block", F.col("tile").alias("entering"))
-    joined = tiles.join(entering, "source_block").join(
-        leaving.select("target_block", looped.alias("leaving")), "target_block"
-    )
-    longer = _on_tiles(side, lambda old, left, right: old + left @ right, "tile", "entering", "leaving")
+    joined = tiles.join(entering, "source_block").join(leaving, "target_block")
+    longer = _on_tiles(side, add_detours, "tile", "entering", "leaving")
     return store(joined.select(*_TILE, longer.alias("tile")))
 
 

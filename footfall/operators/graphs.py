@@ -57,7 +57,8 @@ def _stepping(links: DataFrame, merge: Column) -> Iterator[Callable[[DataFrame,
             values = received.agg(merge).toDF("node", "value")
         return reopen(store(values), spark)
 
-    with cached(reopen(links, own).withColumn("shard", shard).repartition(tasks, *keys)) as laid_out:
+    sharded = reopen(links, own).withColumn("shard", shard)
+    with cached(sharded.repartition(tasks, *keys)) as laid_out:
         yield advance
 
 
@@ -86,7 +87,7 @@ def _explore(links: DataFrame, frontier: DataFrame) -> DataFrame:
     with _stepping(ways, F.min(F.col("value") + F.col("length"))) as advance:
         found = advance(values, _STEPS_PER_STORE)
     is_fresh = F.col("value") % base == _STEPS_PER_STORE
-    return found.select("node", F.expr(f"value div {base}"), is_fresh).toDF("node", "depth", "fresh")
+    return found.select("node", F.expr(f"value div {base} AS depth"), is_fresh.alias("fresh"))
 
 
 def distances(links: DataFrame, roots: DataFrame) -> DataFrame:

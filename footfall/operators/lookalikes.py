@@ -46,9 +46,9 @@ def _prefixes(visits: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
 
     Only the tiers of a set are sorted, of which even a crawler has few.
     """
-    audiences = store(visits.groupBy("item").agg(F.count("*").alias("audience")).where("audience > 1"))
+    audiences = visits.groupBy("item").agg(F.count("*").alias("audience")).where("audience > 1")
     tier = F.col("audience") * _TIERS + F.pmod("item", _TIERS)
-    shared = store(visits.select("user_id", "item").join(audiences, "item").withColumn("tier", tier))
+    shared = store(visits.drop("size").join(store(audiences), "item").withColumn("tier", tier))
     rest = F.sum("count").over(Window.partitionBy("user_id").orderBy(F.desc("tier")))
     tiers = shared.groupBy("user_id", "tier").count().withColumn("rest", rest).join(sets, "user_id")
     early = tiers.where(F.col("rest") >= threshold * F.col("size") - _SLACK)
@@ -68,7 +68,9 @@ def _cell_mates(prefixes: DataFrame, threshold: float, cell_size: int) -> DataFr
     return placed.join(_as_smaller(placed, threshold), ["item", "cell"])
 
 
-def _all_mates(prefixes: DataFrame, served: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _all_mates(
+    prefixes: DataFrame, served: DataFrame, threshold: float, tile_size: int
+) -> DataFrame:
     """All pairs of visits to an item, but for those in which both users are `served`."""
     flags = served.select("user_id", F.lit(True).alias("served"))
     marked = store(prefixes.join(flags, "user_id", "left").fillna(False, "served"))
@@ -125,7 +127,7 @@ def _best(matched: DataFrame, matches: int) -> DataFrame:
     return top_per_group(matched, ["user_id"], [F.desc("jaccard"), "similar_user_id"], matches)
 
 
-def _for_all_users(matched: DataFrame, users: DataFrame, sets: DataFrame, matches: int) -> DataFrame:
+def _for_users(matched: DataFrame, users: DataFrame, sets: DataFrame, matches: int) -> DataFrame:
     """Turn the matches between distinct sets into matches between the users who have them."""
     members = store(users.select("digest", F.col("user_id").alias("member")).join(sets, "digest"))
     members = members.select("user_id", "member")
@@ -154,8 +156,8 @@ def lookalikes(
     item = F.xxhash64("event_category").alias("item")
     visits = store(distinct_visits(events).select("user_id", item))
     users = store(_summaries(visits).where(F.col("size") >= min_categories))
-    twins = (F.count("*") - 1).alias("twins")
-    sets = store(users.groupBy("size", "digest", *_BITMAP).agg(F.min("user_id").alias("user_id"), twins))
+    leader, twins = F.min("user_id").alias("user_id"), (F.count("*") - 1).alias("twins")
+    sets = store(users.groupBy("size", "digest", *_BITMAP).agg(leader, twins))
     visits = visits.join(sets.select("user_id", "size"), "user_id")
     pieces = store(_pieces(visits, threshold, piece_size))
     prefixes = store(_prefixes(visits, sets, threshold))
@@ -166,7 +168,8 @@ def lookalikes(
 
     first = store(_best(matches_among(_cell_mates(prefixes, threshold, cell_size)), matches))
     found = first.select("user_id", F.lit(1).alias("found")).union(sets.select("user_id", "twins"))
-    served = found.groupBy("user_id").agg(F.sum("found").alias("found")).where(F.col("found") >= matches)
+    totals = found.groupBy("user_id").agg(F.sum("found").alias("found"))
+    served = totals.where(F.col("found") >= matches)
     second = matches_among(_all_mates(prefixes, served, threshold, tile_size))
     best = _best(first.drop("rank").union(second).distinct(), matches)
-    return _for_all_users(best.drop("rank"), users, sets.select("digest", "user_id"), matches)
+    return _for_users(best.drop("rank"), users, sets.select("digest", "user_id"), matches)

@@ -88,7 +88,8 @@ def _removable(links: DataFrame) -> DataFrame:
     weight = F.struct(is_core, F.count("*"), F.xxhash64(state), state)
     weights = store(ends.groupBy(state).agg(weight.alias("weight")))
     heavier = ends.join(weights, "state").groupBy(*_LINK).agg(F.max("weight").alias("weight"))
-    lightest = weights.where("NOT weight.is_core").join(heavier.select("weight.state"), "state", "anti")
+    rare = weights.where("NOT weight.is_core")
+    lightest = rare.join(heavier.select("weight.state"), "state", "anti")
     loops = links.where(source == target).select(source, 1 / (1 - F.col("chance")))
     return loops.toDF("state", "stays").join(lightest, "state", "semi")
 

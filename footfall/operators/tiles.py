@@ -28,7 +28,8 @@ def tiled_join(
     tile = [*keys, *slices]
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = side.join(grids, list(keys)).withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
+        draw = F.xxhash64(*side.columns)
+        placed = side.join(grids, list(keys)).withColumn(own, F.pmod(draw, own))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         return copied.repartition(shuffle_partitions(side.sparkSession), *tile)
 

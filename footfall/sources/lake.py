@@ -116,7 +116,7 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 def open_for_writing(spark: SparkSession, path: str) -> None:
     """Check that a batch job may change the lake, and complete any interrupted replacement."""
     if _is_landing(spark, path):
-        raise ValueError(f"{path} is a landing lake, which only its stream may change: hand it over")
+        raise ValueError(f"{path} is a landing lake: hand its rows over to another to change them")
     for rewrite in _unfinished_rewrites(spark, path):
         _apply_rewrite(spark, path, rewrite)
 

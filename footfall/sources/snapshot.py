@@ -31,7 +31,8 @@ def write_snapshot(enriched: DataFrame, target: str, file_count: int | None = No
         raise ValueError(f"{target} is not a snapshot: it holds {foreign[0]}")
 
     def publish(rows: DataFrame) -> None:
-        files.write_parquet(rows.repartition(file_count) if file_count else rows, target, "overwrite")
+        divided = rows.repartition(file_count) if file_count else rows
+        files.write_parquet(divided, target, "overwrite")
 
     if not files.is_complete(spark, target):
         publish(rows)

@@ -16,5 +16,5 @@ def start_deduplication(
     Every event seen is a key in the state store, on disk and without a watermark. So a repeat is
     recognised however much later it comes, at the cost of one lookup, and the lake is never read.
     """
-    first_deliveries = events.select(*EVENT_COLUMNS).dropDuplicates()
-    return start_appending(with_event_date(first_deliveries), target, checkpoint, trigger, by_date=True)
+    first_deliveries = with_event_date(events.select(*EVENT_COLUMNS).dropDuplicates())
+    return start_appending(first_deliveries, target, checkpoint, trigger, by_date=True)

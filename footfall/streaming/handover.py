@@ -11,7 +11,11 @@ from footfall.streaming.running import UNTIL_CAUGHT_UP, Trigger, start_batches
 
 
 def start_handover(
-    spark: SparkSession, landing: str, lake: str, checkpoint: str, trigger: Trigger = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    landing: str,
+    lake: str,
+    checkpoint: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Append every committed row of `landing` to `lake` exactly once, repeated rows included.
 

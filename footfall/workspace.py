@@ -115,7 +115,7 @@ def store_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[s
 
 
 def store_for_join(rows: DataFrame, broadcast_rows: int = 200_000) -> DataFrame:
-    """Like `store`, for rows of a small fixed width. Joins broadcast them if they are few enough."""
+    """Like `store`, for rows of a small fixed width, which joins broadcast if there are few."""
     stored, measured = store_measured(rows, size=F.count("*"))
     return F.broadcast(stored) if measured["size"] <= broadcast_rows else stored
 

@@ -109,5 +109,6 @@ def rows_scanned(result: DataFrame) -> int:
     with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         result.collect()
     leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    nodes = map(leaves.apply, range(leaves.size()))
+    scans = [node for node in nodes if "parquet" in node.nodeName()]
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

@@ -129,7 +129,8 @@ def test_kafka_records_become_messages_with_their_positions(spark, monkeypatch):
     columns = """key binary, value binary, topic string, partition int, offset long,
         timestamp timestamp, timestampType int"""
     values = [b'{"user_id": 7}', None]
-    records = frame(spark, [(b"key", value, "events", 3, 2**40, NOON, 0) for value in values], columns)
+    rows = [(b"key", value, "events", 3, 2**40, NOON, 0) for value in values]
+    records = frame(spark, rows, columns)
     monkeypatch.setattr(DataFrameReader, "load", lambda reader: records)
     messages = KafkaTopic().read(spark)
     assert messages.schema.simpleString() == MESSAGE.simpleString()

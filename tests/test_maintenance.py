@@ -206,7 +206,8 @@ def test_a_delivery_that_was_half_moved_in_is_appended_once(spark, lake, monkeyp
 
 def test_a_small_delivery_reads_no_more_of_a_longer_history(spark, tmp_path):
     def tallies_read(users: int) -> int:
-        history = frame(spark, [event()]).withColumn("user_id", F.explode(F.sequence(F.lit(1), F.lit(users))))
+        ids = F.explode(F.sequence(F.lit(1), F.lit(users)))
+        history = frame(spark, [event()]).withColumn("user_id", ids)
         profiles = ProfileStore(spark, str(tmp_path / str(users)))
         profiles.apply("history", history)
         return rows_scanned(profiles.recompute(frame(spark, [(7,), (15_000,)], "user_id int")))

@@ -16,7 +16,11 @@ MIDNIGHT = at(720)
 @pytest.fixture
 def report(spark, tmp_path):
     """A function that runs a named query on the given rows of one table."""
-    return lambda query, rows, table="event_lake": query(spark, write_tables(tmp_path, {table: rows}))
+
+    def run(query, rows, table="event_lake"):
+        return query(spark, write_tables(tmp_path, {table: rows}))
+
+    return run
 
 
 def actions(user: int, names: str, *times) -> list[tuple]:
@@ -69,7 +73,8 @@ def test_sessions_end_after_more_than_half_an_hour_and_belong_to_their_first_day
     rows = [event(at(700), action=None), *actions(1, "b a c", at(730), at(730), at(760, 1))]
     rows += [event(user=2, action=None), event(None), event(user=None)]
     sessions = [(1, 1, at(700), at(730), 3, "a", "b"), (1, 2, at(760, 1), at(760, 1), 1, "c", "c")]
-    assert_rows(report(journeys.user_sessions, rows), [*sessions, (2, 1, NOON, NOON, 1, None, None)])
+    sessions += [(2, 1, NOON, NOON, 1, None, None)]
+    assert_rows(report(journeys.user_sessions, rows), sessions)
     days = [(MONDAY, 2, 2, 0.5, 2.0, 900.0), (TUESDAY, 1, 1, 1.0, 1.0, 0.0)]
     assert_rows(report(journeys.daily_session_metrics, rows), days)
 
@@ -132,7 +137,8 @@ def test_weeks_begin_on_monday_and_users_may_skip_one(report):
 def test_a_clock_is_off_beyond_a_minute(report):
     times = ['"2024-01-15 12:01:00"', '"2024-01-15 12:01:00.000001"', '"2024-01-15 11:58"', "null"]
     body = '{"user_id": 1, "app_name": "shop", "event_category": "garden", "event_time": %s}'
-    rows = [(1, NOON, collection.DEMO_TOKEN, body % time) for time in times] + [(2, NOON, "", body % 0)]
+    rows = [(1, NOON, collection.DEMO_TOKEN, body % time) for time in times]
+    rows += [(2, NOON, "", body % 0)]
     skews = report(collection.client_clock_skew, rows, "track_requests")
     assert_rows(skews, [("shop", 4, 3, 1, 1, 120_000_000)])
 
