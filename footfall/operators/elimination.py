@@ -95,8 +95,9 @@ def visits_back(links: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame
     ship_package(links.sparkSession)
     ends = links.select(F.explode(F.array("source", "target")).alias("state"))
     states, measured = store_measured(ends.groupBy("state").count(), size=F.count("*"))
-    blocks = ceil(measured["size"] / block_states)
-    side = ceil(measured["size"] / blocks) if blocks else 1
+    size = max(measured["size"], 1)
+    blocks = ceil(size / block_states)
+    side = ceil(size / blocks)
     numbered = rank_by_count(states, "count", "state")
     position = (f"(rank - 1) div {side} AS block", f"(rank - 1) % {side} AS place")
     places = store(numbered.selectExpr("state", *position))
@@ -110,7 +111,8 @@ def visits_back(links: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame
     entries = F.collect_list(F.struct("source", "target", "source_place", "target_place"))
     wanted = links.groupBy(*_TILE).agg(entries.alias("links"))
     back = wanted.join(tiles.toDF(*reversed(_TILE), "tile"), _TILE)
-    picked = back.select("links", F.arrow_udf(_pick, "array<double>")("tile", "links").alias("walks"))
+    pick = F.arrow_udf(_pick, "array<double>")
+    picked = back.select("links", pick("tile", "links").alias("walks"))
     solved = picked.select(F.inline(F.arrays_zip("links", "walks"))).select("links.*", "walks")
     stay = (F.col("source") == F.col("target")).cast("double")
     return store(solved.select("source", "target", (F.col("walks") + stay).alias("visits")))
