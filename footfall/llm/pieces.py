@@ -217,6 +217,14 @@ def _sample(model: PieceModel, texts: pa.Array, seeds: np.ndarray, alpha: float)
     return lists(np.searchsorted(starts, text_bounds), piece_from[starts])
 
 
+def _decode(model: PieceModel, id_lists: pa.Array) -> pa.Array:
+    ids = id_lists.flatten()
+    is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(model.surfaces)))
+    data, bounds = bytes_of(model.spellings.take(pc.if_else(is_known, ids, None)))
+    spelled = strings_of(data, bounds[bounds_of(id_lists.value_lengths().to_numpy())]).to_pylist()
+    return pa.array([text.removeprefix(model.prefix).decode(errors="replace") for text in spelled])
+
+
 def sample_pieces(
     documents: DataFrame,
     model: PieceModel,
@@ -224,6 +232,7 @@ def sample_pieces(
     seed: int = 0,
     key: str = "doc_id",
     text: str = "text",
+    verify: bool = False,
 ) -> DataFrame:
     """Add `piece_ids`, a sampled segmentation of the text, without a shuffle.
 
@@ -231,18 +240,22 @@ def sample_pieces(
     one is drawn. The sample depends only on the text, its `key` (null is a key like any other) and
     the `seed`, so repeated rows and retried tasks agree; give each epoch its own seed. Text isn't
     normalized, the names of special tokens in it are plain text, and characters without a piece
-    are spelled in bytes. A null or empty text has no pieces.
+    are spelled in bytes. A null or empty text has no pieces. With `verify`, the ids are decoded at
+    once, and `lossless` says whether that gave the text back.
     """
     if not 0 <= alpha <= 20:
         raise ValueError("alpha must be between 0 and 20")
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def sample(texts: pa.Array, seeds: pa.Array) -> Columns:
-        return {"piece_ids": _sample(shared.value, texts, seeds.to_numpy(), alpha)}
+        sampled = {"piece_ids": _sample(shared.value, texts, seeds.to_numpy(), alpha)}
+        if verify:
+            sampled["lossless"] = pc.equal(_decode(shared.value, sampled["piece_ids"]), texts)
+        return sampled
 
     inputs = [whole_text(text), F.xxhash64(F.lit(seed).cast("long"), F.col(key).cast("string"))]
-    sampled = per_text(documents, sample, inputs, "piece_ids array<int>", _BATCH_BYTES)
-    return with_fields(documents, sampled)
+    returns = "piece_ids array<int>" + (", lossless boolean" if verify else "")
+    return with_fields(documents, per_text(documents, sample, inputs, returns, _BATCH_BYTES))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, piece_ids: str = "piece_ids") -> DataFrame:
@@ -254,12 +267,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel, piece_ids: str = "piece_id
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def decode(id_lists: pa.Array) -> Columns:
-        spellings, prefix = shared.value.spellings, shared.value.prefix
-        ids = id_lists.flatten()
-        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
-        data, bounds = bytes_of(spellings.take(pc.if_else(is_known, ids, None)))
-        texts = strings_of(data, bounds[bounds_of(id_lists.value_lengths().to_numpy())]).to_pylist()
-        return {"decoded": [text.removeprefix(prefix).decode(errors="replace") for text in texts]}
+        return {"decoded": _decode(shared.value, id_lists)}
 
     ids = F.coalesce(F.col(piece_ids), F.array())
     return with_fields(rows, per_text(rows, decode, [ids], "decoded string"))

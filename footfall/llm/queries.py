@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import whole_text
 from footfall.llm.decontamination import find_contamination
 from footfall.llm.licenses import find_licenses
 from footfall.llm.main_text import extract_main_text
 from footfall.llm.maxent import fit_language_model, score_texts
-from footfall.llm.pieces import PieceModel, decode_pieces, sample_pieces
+from footfall.llm.pieces import PieceModel, sample_pieces
 from footfall.llm.quality import fit_line_model, judge_quality
 from footfall.llm.secret_scan import FORMS, find_secrets
 from footfall.llm.simhash import near_duplicate_groups
@@ -53,12 +52,9 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def checked_pieces(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     """`doc_id`, `piece_ids`, `n_pieces`, and `lossless`: whether decoding gives back the text."""
     model = PieceModel.load(model_path)
-    return decode_pieces(sample_pieces(documents.select("doc_id", "text"), model), model).select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        (F.col("decoded") == whole_text("text")).alias("lossless"),
-    )
+    sampled = sample_pieces(documents.select("doc_id", "text"), model, verify=True)
+    count = F.size("piece_ids").cast("long").alias("n_pieces")
+    return sampled.select("doc_id", "piece_ids", count, "lossless")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
