@@ -1,8 +1,8 @@
 """Expected visits in a Markov chain, by Gauss-Jordan elimination over a grid of matrix tiles.
 
 The matrix starts with the chances of single steps. Each pass lets walks also lead through one more
-block of states, and after the last it sums walks of every length. No task holds more than a few
-tiles, and the driver holds none.
+block of states, and after the last it sums walks of every length. The tiles stay distributed, and
+no task holds more than a few.
 """
 
 from collections.abc import Callable
