@@ -192,15 +192,16 @@ def _with_verdict(
             part, _search(rows, items.where(in_block).distinct(), rule.window, text)
         )
 
-    def united(field: str) -> Column:
-        return F.sort_array(F.array_distinct(F.concat(*(F.col(part)[field] for part in parts))))
-
-    n_words, n_hit = F.col(parts[0])["n_words"], _covered(united("hit_spans"))
+    spans, item_ids = (
+        F.sort_array(F.concat(*(F.col(part)[field] for part in parts)))
+        for field in ("hit_spans", "item_ids")
+    )
+    n_words, n_hit = F.col(parts[0])["n_words"], _covered(spans)
     verdict = F.struct(
         n_words.alias("n_words"),
         n_hit.alias("n_hit"),
-        united("hit_spans").alias("hit_spans"),
-        united("item_ids").alias("item_ids"),
+        spans.alias("hit_spans"),
+        F.array_distinct(item_ids).alias("item_ids"),
         ((n_hit > 0) & (100 * n_hit >= rule.min_hit_percent * n_words)).alias("contaminated"),
     )
     return rows.withColumn(name, verdict).drop(*parts)

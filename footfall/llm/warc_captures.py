@@ -137,7 +137,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     }
     gathered = companions.groupBy("capture_id").agg(
         *(
-            F.sort_array(F.array_distinct(F.collect_set(F.when(kind == wanted, value)))).alias(name)
+            F.sort_array(F.collect_set(F.when(kind == wanted, value))).alias(name)
             for name, (wanted, value) in nested.items()
         )
     )
