@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -19,8 +19,7 @@ _BLOCK_TAGS = FLOW_TAGS | _REGION_TAGS
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _FRAME_TAGS = frozenset("body head html".split())
 _UNREAD_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+    "audio button canvas iframe noscript object select svg template video".split()
 )
 
 # What marks the furniture of a page: elements, ARIA roles, and words in a class or id.
@@ -42,6 +41,18 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 } | dict.fromkeys(HEADINGS, HEADINGS)
 
+# As in a browser, markup that isn't finished runs to the end of the page. So a page is read in
+# linear time, where the standard library's parser starts over at every unfinished tag.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:-->|\Z))
+    | <(?P<raw>script|style|textarea|title)(?=[\s/>])(?![^>]*+(?<=/)>)
+        .*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
+        (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+    | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read thousands of digits, and eight are beyond Unicode already.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -79,43 +90,45 @@ class _Element(NamedTuple):
     is_unread: bool
 
 
-class BlockReader(HTMLParser):
+class BlockReader:
     """Collects `blocks` in page order and `paths` with parents first. Any markup is accepted."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.paths, self.blocks = [TagPath(None, 0, "html")], []
         self._open, self._open_tags = [_Element("html", self.paths[0], False)], Counter()
-        self._texts, self._link_length = [], 0
-        # The line feed completes a character reference at the very end.
-        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html) + "\n")
-        self.close()
+        self._texts, self._link_length, done = [], 0, 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[done : markup.start()])
+            done = markup.end()
+            if markup["end"]:
+                self._end_tag(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start_tag(markup["tag"].lower(), markup["attributes"])
+        self._add_text(html[done:])
         self._end_block()
 
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """HTML reads `<![` as the start of a comment, where the base class may raise an error."""
-        return self.parse_bogus_comment(start, report)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS or tag == "br":
             self._end_block()
         if tag in _BLOCK_TAGS:
             while (inner := self._open[-1].path.tag) == "p" or inner in _IMPLIED_ENDS.get(tag, ()):
                 self._close(inner)
-        if tag not in _VOID_TAGS and tag not in _FRAME_TAGS:
-            self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
+        if tag not in _VOID_TAGS and tag not in _FRAME_TAGS and not attributes.endswith("/"):
+            values = {name.lower(): max(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
+            self._open.append(self._element(tag, values))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag in HEADINGS and self._open[-1].path.tag in HEADINGS:
             tag = self._open[-1].path.tag
         if self._open_tags[tag]:
             self._close(tag)
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unread:
-            self._texts.append(data)
-            self._link_length += len(data.strip()) if self._open_tags["a"] else 0
+    def _add_text(self, escaped: str) -> None:
+        if escaped and not self._open[-1].is_unread:
+            text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", escaped))
+            self._texts.append(text)
+            self._link_length += len(text.strip()) if self._open_tags["a"] else 0
 
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         _, parent, is_unread = self._open[-1]

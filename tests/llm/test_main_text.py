@@ -75,6 +75,8 @@ def test_odd_pages(spark):
         f"<nav>{ASIDE}</nav><article></article>": "",
         "bare text": "bare text",
         "<div>" * 20_000 + "deep": "deep",
+        **{"a" + start * 100_000: "a" for start in ("<a ", "<!--", '<a b="', "</x", "<style ")},
+        """<p title='a>b' CLASS=x>1 < 2<script src="s"/><svg/> <br/>3""": "1 < 2\n3",
         BODY * 3000: "\n".join(PARAGRAPHS * 3000),
     }
     pages = frame(spark, [(html, "clash") for html in texts] * 2, "html string, text string")
