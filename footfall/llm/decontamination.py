@@ -100,7 +100,7 @@ class _BenchmarkIndex:
         short_sizes = np.unique(words.counts[(words.counts > 0) & (words.counts < window)])
         patterns = {size: words.bounds[:-1][words.counts == size] for size in short_sizes.tolist()}
         patterns[window] = words.windows(window)
-        hashes = words.hashes()
+        hashes = words.hashes
         self.tables = [_PatternTables(hashes, firsts, size) for size, firsts in patterns.items()]
         self.words = Words(words.data, words.starts, words.bounds)
 
@@ -111,7 +111,7 @@ class _BenchmarkIndex:
 
     def search(self, texts: pa.Array) -> Columns:
         words = Words.split(texts, NOT_ALPHANUMERIC)
-        hashes, is_hit = words.hashes(), np.zeros(len(words), bool)
+        hashes, is_hit = words.hashes, np.zeros(len(words), bool)
         items_of, phrases_of = {}, defaultdict(set)
         for tables in self.tables:
             for first, patterns in tables.candidates(words, hashes):

@@ -53,7 +53,7 @@ def _split(texts: Sequence[str] | pa.Array) -> Words:
 def _grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the rolling hash of every k-gram."""
     firsts = words.windows(size)
-    return firsts, rolling_hashes(words.hashes(), size)[firsts].view(np.int64)
+    return firsts, rolling_hashes(words.hashes, size)[firsts].view(np.int64)
 
 
 def _template_grams(spark: SparkSession, rules: LicenseRules) -> DataFrame:
@@ -100,7 +100,7 @@ def _scan(documents: DataFrame, rules: LicenseRules, text: str) -> DataFrame:
         words = _split(texts)
         firsts, hashes = _grams(words, rules.gram_words)
         return {
-            "words": lists(words.bounds, words.strings().view(pa.large_string()).cast(pa.string())),
+            "words": lists(words.bounds, words.strings.view(pa.large_string()).cast(pa.string())),
             "grams": lists(np.searchsorted(firsts, words.bounds), hashes),
             "mentions": _mentions(words, rules.names),
         }

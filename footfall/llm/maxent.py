@@ -11,24 +11,28 @@ and add the weights of hashed n-gram and skip features.
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from math import log, log10
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import Batches, Columns, Results, lists, per_task, per_text, whole_text
 from footfall.llm.vocabulary import Head, Vocabulary, as_words, count_vocabulary, tokens_of
-from footfall.llm.words import GOLDEN, Words, bounds_of, mix
+from footfall.llm.words import Words, bounds_of, mix
 from footfall.workspace import store
 
 _ENDING_BYTES = 3
 _MINIBATCH_TOKENS = 2048
-# These keep exponentials and logarithms within the range of 32-bit floats.
-_MAX_LOGIT = 60.0
+# Stands in for the mass of a unit that a small vocabulary leaves empty.
 _LEAST_MASS = 1e-9
+# The most that all features together may add to a logit, so that odds fit 32-bit floats.
+_MAX_LOGIT = 50.0
+_CACHE_LINE = 64
 # Weights travel between tasks in blocks of this many rows.
 _BLOCK_ROWS = 256
 
@@ -54,31 +58,42 @@ class Settings:
 DEFAULT_SETTINGS = Settings()
 
 
-def _groups(words: Words, ranks: np.ndarray, count: int) -> np.ndarray:
-    """One of `count` groups for each word: half are single tokens, and half hashed endings."""
-    single, sizes = count // 2, np.minimum(words.sizes, _ENDING_BYTES)
-    endings = mix(words.packed(words.starts[1:] - 1 - sizes, sizes))
-    shared = single + ((endings >> 32) * (count - single) >> 32).view(np.int64)
-    return np.where((ranks >= 0) & (ranks < single), ranks, shared)
+def _groups(words: Words, singles: np.ndarray, count: int) -> np.ndarray:
+    """One of `count` groups for each word: its own if its hash is one of the `singles`, which take
+    up the first half, and otherwise that of its ending.
+    """
+    groups = pd.Index(singles).get_indexer(words.hashes)
+    others = np.flatnonzero(groups < 0)
+    sizes = np.minimum(words.sizes[others], _ENDING_BYTES)
+    endings = mix(words.packed(words.starts[others + 1] - 1 - sizes, sizes))
+    groups[others] = count // 2 + ((endings >> 32) * (count - count // 2) >> 32)
+    return groups
+
+
+def _aligned_copy(weights: np.ndarray) -> np.ndarray:
+    """A copy whose rows begin at cache lines, as fetching random rows is most of the work."""
+    room = np.empty(weights.nbytes + _CACHE_LINE, np.uint8)
+    copy = np.ndarray(weights.shape, weights.dtype, room, -room.ctypes.data % _CACHE_LINE)
+    copy[:] = weights
+    return copy
 
 
 class Choices(NamedTuple):
-    """One softmax for each of the `tokens`: its weight `rows` by template, its logits without
-    features, and the outcome that was `chosen`.
+    """One softmax for each of the `tokens`: its weight `rows` by template, its probabilities
+    without features, and the outcome that was `chosen`.
     """
 
-    tokens: np.ndarray
+    tokens: slice
     rows: np.ndarray
     priors: np.ndarray
     chosen: np.ndarray
 
-    def odds(self, weights: np.ndarray) -> np.ndarray:
+    def odds(self, factors: np.ndarray) -> np.ndarray:
         """The probabilities of all outcomes, before they are normalized."""
-        logits = weights.take(self.rows[0], axis=0)
-        logits += self.priors
-        for rows in self.rows[1:]:
-            logits += weights.take(rows, axis=0)
-        return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        odds = self.priors
+        for rows in self.rows:
+            odds *= factors.take(rows, axis=0)
+        return odds
 
 
 @dataclass(frozen=True)
@@ -90,52 +105,68 @@ class UnitModel:
     """
 
     settings: Settings
-    head: Head
+    singles: np.ndarray
     unit_of_group: np.ndarray
     masses: np.ndarray
     weights: np.ndarray
 
-    def units(self, words: Words, ranks: np.ndarray) -> np.ndarray:
-        return self.unit_of_group[_groups(words, ranks, len(self.masses))]
+    @cached_property
+    def factors(self) -> np.ndarray:
+        """The exponentials of the weights, so that a softmax needs only products."""
+        return _aligned_copy(np.exp(self.weights))
+
+    def units(self, words: Words) -> np.ndarray:
+        return self.unit_of_group[_groups(words, self.singles, len(self.masses))]
 
-    def _features(self, words: Words, units: np.ndarray) -> np.ndarray:
-        """A hash for each template and token. Before a text's start lies a unit of its own."""
-        places = np.arange(len(units)) - words.bounds[words.owners]
-        features = np.ones((len(self.settings.templates), len(units)), np.uint64)
-        for feature, template in zip(features, self.settings.templates, strict=True):
-            for back in template:
-                earlier = np.where(places >= back, np.roll(units, back), len(self.masses))
-                feature[:] = feature * GOLDEN + earlier.view(np.uint64)
-        return mix(features)
+    def _histories(self, words: Words, units: np.ndarray) -> np.ndarray:
+        """For each token, its unit and those before it. Before a text lies a unit of its own."""
+        reach, outside = max(map(max, self.settings.templates)), len(self.masses)
+        histories = np.empty((len(units), reach + 1), np.min_scalar_type(outside))
+        histories[:, 0] = units
+        for back in range(1, reach + 1):
+            histories[1:, back] = histories[:-1, back - 1]
+            histories[words.bounds[:-1], back] = outside
+        return histories
 
     def choices(self, words: Words, units: np.ndarray) -> Iterator[Choices]:
         """Minibatches of the two choices behind each token: its class, and its unit in that class.
 
         A minibatch takes tokens from all over the batch, so that no one text dominates a step.
         """
-        size, bits = self.settings.classes, self.settings.hash_bits
+        templates, size = self.settings.templates, self.settings.classes
         masses = np.maximum(self.masses.reshape(size, size), _LEAST_MASS)
         masses = np.vstack([masses, masses.sum(axis=1)])
-        priors = np.log(masses / masses.sum(axis=1, keepdims=True), dtype=np.float32)
-        features = self._features(words, units)
-        regions = np.arange(len(features))[:, None] << bits
+        priors = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+        histories = self._histories(words, units)
+        multipliers = mix(np.arange(1, histories.shape[1] + 1, dtype=np.uint64)[:, None]) | 1
+        regions = np.arange(len(templates))[:, None] << self.settings.hash_bits
         stride = -(-len(units) // _MINIBATCH_TOKENS)
-        for first in range(stride):
-            tokens = np.arange(first, len(units), stride)
-            hashes, classes = features.take(tokens, axis=1), units[tokens] // size
-            among_classes = (np.full(len(tokens), size), classes)
-            for among, chosen in (among_classes, (classes, units[tokens] - classes * size)):
-                rows = ((hashes + among.view(np.uint64)) * GOLDEN >> 64 - bits).view(np.int64)
-                yield Choices(tokens, regions + rows, priors.take(among, axis=0), chosen)
+        for tokens in (slice(first, None, stride) for first in range(stride)):
+            history = histories[tokens].T.astype(np.int64, order="C")
+            terms = history.view(np.uint64) * multipliers
+            features = np.stack([sum(terms[back] for back in template) for template in templates])
+            classes = history[0] // size
+            first_choice = (np.full(len(classes), size), classes)
+            for among, chosen in (first_choice, (classes, history[0] - classes * size)):
+                hashes = features + among.view(np.uint64) * multipliers[0]
+                rows = regions + (hashes >> 64 - self.settings.hash_bits).view(np.int64)
+                yield Choices(tokens, rows, priors.take(among, axis=0), chosen)
 
     def log_probabilities(self, words: Words, units: np.ndarray) -> np.ndarray:
         """The natural logarithm of P(unit | history) for each token."""
-        total = np.zeros(len(units))
+        chances, ones = np.ones(len(units)), np.ones(self.settings.classes, np.float32)
         for choices in self.choices(words, units):
-            odds = choices.odds(self.weights)
-            of_chosen = odds[np.arange(len(odds)), choices.chosen]
-            total[choices.tokens] += np.log(of_chosen) - np.log(np.einsum("ij->i", odds))
-        return total
+            odds = choices.odds(self.factors)
+            of_chosen = odds.take(np.arange(0, odds.size, len(ones)) + choices.chosen)
+            chances[choices.tokens] *= of_chosen.astype(float) / (odds @ ones)
+        return np.log(chances)
+
+
+def _draw(odds: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """One outcome for each row of `odds`."""
+    running = np.tri(odds.shape[1], dtype=np.float32) @ odds.T
+    passed = running[:-1] < running[-1] * random.random(len(odds), np.float32)
+    return passed.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(passed)))
 
 
 def _descend(model: UnitModel, batches: Batches) -> Results:
@@ -144,23 +175,22 @@ def _descend(model: UnitModel, batches: Batches) -> Results:
     The gradient for a choice is its observed outcome less the expected one. One outcome drawn from
     the model estimates the latter without bias, so a step changes two weights of a row, not all.
     """
-    weights, uses = model.weights.copy(), np.zeros(len(model.weights))
-    width, random = model.settings.classes, np.random.default_rng(0)
-    noise = np.exp(random.gumbel(size=8 * _MINIBATCH_TOKENS * width), dtype=np.float32)
+    factors, uses = _aligned_copy(model.factors), np.zeros(len(model.weights), np.float32)
+    cells, width, random = factors.ravel(), model.settings.classes, np.random.default_rng(0)
     for (texts,) in batches:
         words = tokens_of(texts)
-        for choices in model.choices(words, model.units(words, model.head.ranks(words))):
-            odds, rows = choices.odds(weights), choices.rows
-            odds *= noise[random.integers(len(noise) - odds.size) :][: odds.size].reshape(-1, width)
-            earlier = uses[rows]
-            np.add.at(uses, rows.ravel(), 1.0)
+        for choices in model.choices(words, model.units(words)):
+            rows, drawn = choices.rows.ravel(), _draw(choices.odds(factors), random)
+            earlier = uses.take(rows)
+            np.add.at(uses, rows, np.float32(1))
             # A row's steps shrink with its use, and with the number of tokens that move it at once.
-            damping = np.sqrt(uses[rows] + 16) + (uses[rows] - earlier) / 8
-            steps = (model.settings.learning_rate / damping).astype(np.float32).ravel()
-            np.add.at(weights.ravel(), (rows * width + choices.chosen).ravel(), steps)
-            np.add.at(weights.ravel(), (rows * width + odds.argmax(axis=1)).ravel(), -steps)
-    uses = uses.astype(np.float32).reshape(-1, _BLOCK_ROWS)
-    changes = (weights - model.weights).reshape(len(uses), _BLOCK_ROWS, width)
+            used = uses.take(rows)
+            damping = np.sqrt(used + 16) + (used - earlier) / 8
+            gains = np.exp(model.settings.learning_rate / damping)
+            np.multiply.at(cells, (choices.rows * width + choices.chosen).ravel(), gains)
+            np.multiply.at(cells, (choices.rows * width + drawn).ravel(), 1 / gains)
+    uses = uses.reshape(-1, _BLOCK_ROWS)
+    changes = (np.log(factors) - model.weights).reshape(len(uses), _BLOCK_ROWS, width)
     blocks = np.flatnonzero(uses.any(axis=1))
     yield {
         "changes": [changes[at, uses[at] > 0].astype(np.float16).tobytes() for at in blocks],
@@ -183,40 +213,38 @@ def _average(batches: Batches, width: int) -> Results:
 
 
 def _train_epoch(texts: DataFrame, model: UnitModel) -> UnitModel:
-    """One round of iterative parameter mixing (McDonald, Hall and Mann, 2010)."""
+    """One epoch of iterative parameter mixing (McDonald, Hall and Mann, 2010)."""
     shared, width = texts.sparkSession.sparkContext.broadcast(model), model.settings.classes
     schema = "changes binary, uses binary, block int"
     changes = per_task(texts, lambda batches: _descend(shared.value, batches), schema)
-    mixed = per_task(
-        changes.repartition("block"), lambda batches: _average(batches, width), "block int, change binary"
-    )
+    average = partial(_average, width=width)
+    mixed = per_task(changes.repartition("block"), average, "block int, change binary")
     weights = model.weights.copy()
     for block, change in mixed.collect():
         weights.reshape(-1, _BLOCK_ROWS * width)[block] += np.frombuffer(change, np.float32)
     shared.destroy()
-    return replace(model, weights=weights)
+    limit = _MAX_LOGIT / len(model.settings.templates)
+    return replace(model, weights=weights.clip(-limit, limit))
 
 
 def _untrained(vocabulary: Vocabulary, settings: Settings) -> UnitModel:
     """Weigh the units over the whole vocabulary, and number them by descending mass."""
-    head = vocabulary.counts.sparkSession.sparkContext.broadcast(vocabulary.head)
     count = settings.classes**2
+    singles = np.unique(as_words(vocabulary.head.tokens[: count // 2]).hashes)
 
     def weigh(batches: Batches) -> Results:
         masses = np.zeros(count, np.int64)
         for tokens, counts in batches:
-            words = as_words(tokens)
-            np.add.at(masses, _groups(words, head.value.ranks(words), count), counts.to_numpy() + 1)
+            np.add.at(masses, _groups(as_words(tokens), singles, count), counts.to_numpy() + 1)
         yield {"group": np.arange(count), "mass": masses}
 
     masses = (np.arange(count) >= count // 2).astype(float)
-    partial = per_task(vocabulary.counts, weigh, "group int, mass long")
-    for group, mass in partial.groupBy("group").agg(F.sum("mass")).collect():
+    weighed = per_task(vocabulary.counts, weigh, "group int, mass long")
+    for group, mass in weighed.groupBy("group").agg(F.sum("mass")).collect():
         masses[group] += mass
-    head.destroy()
-    order = np.argsort(-masses, kind="stable")
-    weights = np.zeros((len(settings.templates) << settings.hash_bits, settings.classes), np.float32)
-    return UnitModel(settings, vocabulary.head, np.argsort(order), masses[order], weights)
+    order, rows = np.argsort(-masses, kind="stable"), len(settings.templates) << settings.hash_bits
+    weights = np.zeros((rows, settings.classes), np.float32)
+    return UnitModel(settings, singles, np.argsort(order), masses[order], weights)
 
 
 @dataclass(frozen=True)
@@ -233,8 +261,8 @@ def fit_language_model(
     In an epoch each task descends from the same weights over its own texts, and Spark averages the
     changes. So the weights, but not the counts, depend a little on how the texts are partitioned.
     """
-    if settings.classes % 2 or 1 << settings.hash_bits < _BLOCK_ROWS:
-        raise ValueError("classes must be even, and hash_bits at least 8")
+    if 1 << settings.hash_bits < _BLOCK_ROWS:
+        raise ValueError("hash_bits must be at least 8")
     vocabulary = count_vocabulary(documents, settings.max_head_size, text)
     model = _untrained(vocabulary, settings)
     for _ in range(settings.epochs):
@@ -242,20 +270,20 @@ def fit_language_model(
     return LanguageModel(vocabulary, model)
 
 
-def _score_head(model: UnitModel, texts: pa.Array) -> Columns:
+def _score_head(model: UnitModel, head: Head, texts: pa.Array) -> Columns:
     """All that a task can know of each text's scores, and the `rare` tokens that it can't count."""
     words = tokens_of(texts)
-    ranks = model.head.ranks(words)
-    units, is_rare = model.units(words, ranks), ranks < 0
+    ranks = head.ranks(words)
+    units, is_rare = model.units(words), ranks < 0
     per_mass = model.log_probabilities(words, units) - np.log(model.masses[units])
-    log_counts = np.log10(np.append(model.head.counts, 0)[ranks] + 1)
+    log_counts = np.log10(np.append(head.counts, 0)[ranks] + 1)
     rare_bounds = bounds_of(is_rare)[words.bounds]
     return {
         "n_tokens": words.counts,
         "n_frequent": words.counts - np.diff(rare_bounds),
         "log_counts": np.add.reduceat(log_counts, words.bounds[:-1]),
         "log_per_mass": np.add.reduceat(per_mass, words.bounds[:-1]) / log(10),
-        "rare": lists(rare_bounds, words.strings().filter(is_rare)),
+        "rare": lists(rare_bounds, words.strings.filter(is_rare)),
     }
 
 
@@ -266,16 +294,18 @@ def score_texts(documents: DataFrame, model: LanguageModel, text: str = "text")
     add-one counts alone, in which an unseen token has the count 0. A null or empty text is one
     token, its end. Rows are scored apart, whatever their ids. Only rare tokens are shuffled.
     """
-    vocabulary, shared = model.vocabulary, documents.sparkSession.sparkContext.broadcast(model.units)
-    partial = per_text(
-        documents, lambda texts: _score_head(shared.value, texts), [whole_text(text)], _HEAD_SCORES
+    vocabulary = model.vocabulary
+    shared = documents.sparkSession.sparkContext.broadcast((model.units, vocabulary.head))
+    part = per_text(
+        documents, lambda texts: _score_head(*shared.value, texts), [whole_text(text)], _HEAD_SCORES
     )
     row = F.monotonically_increasing_id().alias("row")
-    scored = store(documents.select("doc_id", partial.alias("part")).select(row, "doc_id", "part.*"))
+    scored = store(documents.select("doc_id", part.alias("part")).select(row, "doc_id", "part.*"))
 
     rare = scored.select("row", F.explode("rare").alias("token")).join(vocabulary.counts, "token")
     found = rare.groupBy("row").agg(
-        F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts")
+        F.count("*").alias("rare_known"),
+        F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
     )
     log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
     log_total = log10(vocabulary.total + vocabulary.size + 1)

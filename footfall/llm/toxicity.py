@@ -46,7 +46,7 @@ _COUNTING_BATCH_BYTES = 4 << 20
 def _terms(restored: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word its text and its row in the third array: hashes of the word and its stems."""
     words = Words.split(restored, NOT_ALPHANUMERIC)
-    codes, hashes = pd.factorize(words.hashes())
+    codes, hashes = pd.factorize(words.hashes)
     examples = np.empty(len(hashes), np.int64)
     examples[codes] = np.arange(len(codes))
     starts, sizes = words.starts[examples], words.sizes[examples]

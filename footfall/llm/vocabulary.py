@@ -43,14 +43,14 @@ class Head:
 
     @cached_property
     def _by_hash(self) -> pd.Series:
-        ranks = pd.Series(np.arange(len(self.tokens)), as_words(self.tokens).hashes())
+        ranks = pd.Series(np.arange(len(self.tokens)), as_words(self.tokens).hashes)
         return ranks[~ranks.index.duplicated()]
 
     def ranks(self, words: Words) -> np.ndarray:
         """The place of each word in the head, or -1. A hash finds it, and its bytes confirm it."""
-        ranks = np.append(self._by_hash, -1)[self._by_hash.index.get_indexer(words.hashes())]
+        ranks = np.append(self._by_hash, -1)[self._by_hash.index.get_indexer(words.hashes)]
         expected = self.tokens.take(pa.array(ranks, mask=ranks < 0))
-        is_equal = pc.equal(expected, words.strings()).fill_null(False)
+        is_equal = pc.equal(expected, words.strings).fill_null(False)
         return np.where(is_equal.to_numpy(zero_copy_only=False), ranks, -1)
 
 
@@ -72,7 +72,7 @@ def _count_tokens(batches: Batches) -> Results:
 
     held = []
     for (texts,) in batches:
-        held.append(tokens_of(texts).strings().value_counts())
+        held.append(tokens_of(texts).strings.value_counts())
         if sum(part.nbytes for part in held) >= _HELD_BYTES:
             yield merged(held)
             held = []

@@ -112,6 +112,7 @@ class Words:
         """The number of bytes in each word."""
         return np.diff(self.starts) - 1
 
+    @cached_property
     def strings(self) -> pa.LargeBinaryArray:
         return strings_of(self.data.translate(None, b" "), self.starts - np.arange(len(self) + 1))
 
@@ -133,6 +134,7 @@ class Words:
         overlapping = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))
         return overlapping[offsets] & _LOW_BYTES[np.minimum(sizes, 8)]
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
         sums = self.packed(self.starts[:-1], self.sizes) + self.sizes.view(np.uint64) * GOLDEN

@@ -42,12 +42,13 @@ def test_a_skip_feature_learns_what_a_bigram_cannot_and_probabilities_add_up(spa
     draw = random.Random(0)
     topics = [draw.randrange(6) for _ in range(6000)]
     rows = list(enumerate(f"open{topic} filler close{topic}" for topic in topics))
-    training, held_out = documents(spark, rows[100:]).repartition(2), pa.array(dict(rows[:100]).values())
+    training = documents(spark, rows[100:]).repartition(2)
+    held_out = pa.array([text for _, text in rows[:100]])
 
     def closing_probabilities(templates: tuple, texts: pa.Array) -> np.ndarray:
         words = tokens_of(texts)
         model = models[templates]
-        scores = model.log_probabilities(words, model.units(words, model.head.ranks(words)))
+        scores = model.log_probabilities(words, model.units(words))
         return np.exp(scores[words.bounds[:-1] + 2])
 
     bigram, with_skip = ((1,),), ((1,), (2,))
@@ -59,7 +60,7 @@ def test_a_skip_feature_learns_what_a_bigram_cannot_and_probabilities_add_up(spa
     assert closing_probabilities(with_skip, held_out).mean() > 0.7
 
     words = tokens_of(pa.array(["open1 filler any"] * 64))
-    units = models[with_skip].units(words, models[with_skip].head.ranks(words))
+    units = models[with_skip].units(words)
     units[2::4] = np.arange(64)
     total = np.exp(models[with_skip].log_probabilities(words, units)[2::4]).sum()
     assert total == pytest.approx(1, abs=1e-5)

@@ -20,15 +20,15 @@ def test_words_are_those_of_the_patterns(texts):
     sliced = pa.array(["left out", *texts], pa.string())[1:]
     for separators, split in ((WHITE_SPACE, spaced_words), (NOT_ALPHANUMERIC, plain_words)):
         words = Words.split(sliced, separators)
-        found = [word.decode() for word in words.strings().to_pylist()]
+        found = [word.decode() for word in words.strings.to_pylist()]
         assert [found[a:b] for a, b in pairwise(words.bounds)] == list(map(split, texts))
-        pairs = set(zip(found, words.hashes(), strict=True))
-        assert len(pairs) == len(set(found)) == len(set(words.hashes()))
+        pairs = set(zip(found, words.hashes, strict=True))
+        assert len(pairs) == len(set(found)) == len(set(words.hashes))
 
 
 def test_a_hash_covers_every_byte_of_a_long_word():
     variants = ["a" * place + "b" + "a" * (40 - place) for place in range(41)]
-    assert len(set(Words.split(pa.array(variants), WHITE_SPACE).hashes())) == 41
+    assert len(set(Words.split(pa.array(variants), WHITE_SPACE).hashes)) == 41
 
 
 def test_a_rolling_hash_depends_only_on_its_window():
