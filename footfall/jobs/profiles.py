@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.counting import most_voted, null_if_zero
@@ -10,7 +10,6 @@ from footfall.functions.frames import complete_rows, equals_any
 from footfall.operators.metrics import action_counts
 from footfall.sources import files
 from footfall.sources.incremental import TallyTable, UpsertTable
-from footfall.workspace import cached
 
 _MOST_LOOKUPS = 256
 
@@ -60,19 +59,20 @@ class ProfileStore:
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
         )
-        with cached(tallies):
-            self._tallies.write(tallies, batch)
-            self._profiles.write(self.recompute(tallies.select("user_id").distinct()), batch)
+        delivered = Observation()
+        user_count = F.approx_count_distinct("user_id").alias("users")
+        self._tallies.write(tallies.observe(delivered, user_count), batch)
+        are_few = (delivered.get.get("users") or 0) <= _MOST_LOOKUPS
+        self._profiles.write(self.recompute(tallies.select("user_id").distinct(), are_few), batch)
         files.make_folder(self._spark, files.join(self._markers, delivery))
         return True
 
-    def recompute(self, users: DataFrame) -> DataFrame:
+    def recompute(self, users: DataFrame, are_few: bool = False) -> DataFrame:
         """The profile of each distinct `user_id`, from its tallies.
 
-        For few users, the scan skips to their pages. Many would touch most pages anyway.
+        If the users `are_few`, the scan skips to their pages. Many would touch most pages anyway.
         """
-        ids = [user for (user,) in users.limit(_MOST_LOOKUPS + 1).collect()]
-        lookup = equals_any("user_id", ids) if len(ids) <= _MOST_LOOKUPS else None
+        lookup = equals_any("user_id", [user for (user,) in users.collect()]) if are_few else None
         totals = self._tallies.read_matching(users, where=lookup)
         return totals.groupBy("user_id").agg(
             null_if_zero(F.sum("timed")).alias("u_count"),

@@ -210,7 +210,8 @@ def test_a_small_delivery_reads_no_more_of_a_longer_history(spark, tmp_path):
         history = frame(spark, [event()]).withColumn("user_id", ids)
         profiles = ProfileStore(spark, str(tmp_path / str(users)))
         profiles.apply("history", history)
-        return rows_scanned(profiles.recompute(frame(spark, [(7,), (15_000,)], "user_id int")))
+        delivered = frame(spark, [(7,), (15_000,)], "user_id int")
+        return rows_scanned(profiles.recompute(delivered, are_few=True))
 
     assert 0 < tallies_read(300_000) <= 1.2 * tallies_read(30_000)
 
