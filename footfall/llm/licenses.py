@@ -110,15 +110,16 @@ def _scan(documents: DataFrame, rules: LicenseRules, text: str) -> DataFrame:
         "doc_id",
         per_text(documents, scan, [whole_text(text)], _SCANNED).alias("scanned"),
     ).select("row", "doc_id", "scanned.*")
-    grams = scanned.select("*", F.posexplode_outer("grams").alias("position", "gram"))
+    # A null after the last k-gram, which matches nothing, stands for the text itself.
+    closed = F.array_append("grams", F.lit(None).cast("long"))
+    grams = scanned.select("*", F.posexplode(closed).alias("position", "gram"))
     templates = F.broadcast(_template_grams(documents.sparkSession, rules))
-    is_first = F.coalesce("position", F.lit(0)) == 0
-    joined = grams.join(templates, "gram", "left").where(is_first | F.isnotnull("template"))
+    joined = grams.join(templates, "gram", "left").where(F.isnull("gram") | F.isnotnull("template"))
     summary = F.struct("doc_id", F.size("words").cast("long").alias("n_words"), "mentions")
     found = (F.get("words", F.col("position") + step) for step in range(rules.gram_words))
     return joined.select(
         "row",
-        F.when(is_first, summary).alias("summary"),
+        F.when(F.isnull("gram"), summary).alias("summary"),
         *("template", "label", "length", "position", "offset"),
         (F.concat_ws(" ", *found) == F.col("expected")).alias("is_equal"),
     )

@@ -30,6 +30,11 @@ def test_every_template_is_found_under_its_own_label_alone(spark):
     assert notices_in(spark, texts) == expected
 
 
+def test_a_text_that_begins_with_words_of_many_templates_has_one_row(spark):
+    texts = ["Licensed under the Apache License, Version 2.0", "licensed under the"]
+    assert notices_in(spark, texts) == [[(0, 8, "apache", 1.0)], []]
+
+
 def test_edits_move_a_notice_to_neighbouring_diagonals(spark):
     words = [f"w{number}" for number in range(40)]
     cases = [
