@@ -29,7 +29,7 @@ from footfall.llm.words import NOT_ALPHANUMERIC, Words, bounds_of, mix, owners_o
 from footfall.workspace import store_measured
 
 # A word's first so many bytes are its stems, which carry over to forms that no example has.
-STEM_BYTES = (4, 5)
+STEM_BYTES = (4, 5, 6, 7, 8)
 
 # A term is a feature if it is this many times as common in toxic examples as in others, and
 # the G statistic of that difference passes the test at p = 0.001.
@@ -44,13 +44,17 @@ _COUNTING_BATCH_BYTES = 4 << 20
 
 
 def _terms(restored: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its text and its row in the third array: hashes of the word and its stems."""
+    """For each word its text and its row in the third array: hashes of the word and its stems.
+
+    A word stands in for the stems that it is too short for.
+    """
     words = Words.split(restored, NOT_ALPHANUMERIC)
     codes, hashes = pd.factorize(words.hashes)
     examples = np.empty(len(hashes), np.int64)
     examples[codes] = np.arange(len(codes))
     starts, sizes = words.starts[examples], words.sizes[examples]
-    stems = [mix(words.packed(starts, np.minimum(sizes, size))) + size for size in STEM_BYTES]
+    heads = words.packed(starts, sizes)
+    stems = [np.where(sizes < size, hashes, mix(heads << 64 - 8 * size)) for size in STEM_BYTES]
     return words.owners, codes, np.column_stack([hashes, *stems]).view(np.int64)
 
 
