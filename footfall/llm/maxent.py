@@ -256,7 +256,7 @@ class LanguageModel:
 def fit_language_model(
     documents: DataFrame, settings: Settings = DEFAULT_SETTINGS, text: str = "text"
 ) -> LanguageModel:
-    """Learn from every token of every text; a null text is only its end, and no texts are allowed.
+    """Learn from every token of every text; a null text is only its end. The table may be empty.
 
     In an epoch each task descends from the same weights over its own texts, and Spark averages the
     changes. So the weights, but not the counts, depend a little on how the texts are partitioned.

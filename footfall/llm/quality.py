@@ -17,7 +17,8 @@ from footfall.llm.batches import Columns, lists, per_text, whole_text, with_fiel
 from footfall.llm.fitting import labelled_sample, minimize
 from footfall.llm.words import WHITE_SPACE, Words, bounds_of, mix, owners_of, rolling_hashes
 
-BOILERPLATE, CONTENT = 0, 1
+# The label of a content line. That of boilerplate is 0.
+CONTENT = 1
 REPEAT_WINDOW = 5
 
 # The kinds of bytes that are counted per line. A non-ASCII character is a letter and continuations.

@@ -141,8 +141,8 @@ def read_records(
 
     `payload_bytes` and `payload_sha1` (base32) are measured, while `payload_digest` is what the
     header declares. With `payload_types`, only records of those types carry their payload. A record
-    that is cut off or has no valid length is returned with `is_intact` false. An uncompressed file
-    is held in memory whole.
+    that is cut off or has no valid length is returned with `is_intact` false, but a broken gzip
+    stream is an error. An uncompressed file is held in memory whole.
     """
     ship_package(spark)
     schema = to_arrow_schema(StructType.fromDDL(RECORD))
