@@ -98,5 +98,6 @@ def drop_near_duplicates(
     members = store(documents.select(identity.alias("member"), fingerprint))
     key, rank = unused_name(), unused_name()
     leaders = _leaders(members, max_distance).select(F.col("leader").alias(key)).distinct()
-    distinct = top_per_group(documents.withColumn(key, identity), [key], ["doc_id"], 1, rank)
-    return distinct.join(leaders, key, "semi").drop(key, rank)
+    # The join reuses the window's shuffle only if it is an inner one, on keys of the same type.
+    keyed = documents.withColumn(key, identity.cast(leaders.schema[key].dataType))
+    return top_per_group(keyed, [key], ["doc_id"], 1, rank).join(leaders, key).drop(key, rank)

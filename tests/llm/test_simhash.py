@@ -12,7 +12,7 @@ from footfall.llm import queries
 from footfall.llm.anchors import link_fingerprints
 from footfall.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from footfall.session import settings
-from tests.helpers import assert_rows, frame, rows_of
+from tests.helpers import assert_rows, frame, plan_of, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, spaced_words, table_rows
 
 
@@ -81,7 +81,9 @@ def test_groups_of_odd_rows_copies_and_a_chain(spark, copies):
 def test_exactly_one_row_of_each_group_stays(spark, copies):
     grouped = zip(copies, grouped_in_python(copies), strict=True)
     leaders = {row for row, (doc_id, _, least) in grouped if doc_id == least}
-    kept = drop_near_duplicates(documents(spark, copies, "leader"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents(spark, copies, "leader"))
+        assert plan_of(kept).count("Exchange") == 2
     assert_rows(kept, [(*row, "clash") for row in leaders])
 
 
