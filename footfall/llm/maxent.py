@@ -73,7 +73,8 @@ def _groups(words: Words, singles: np.ndarray, count: int) -> np.ndarray:
 def _aligned_copy(weights: np.ndarray) -> np.ndarray:
     """A copy whose rows begin at cache lines, as fetching random rows is most of the work."""
     room = np.empty(weights.nbytes + _CACHE_LINE, np.uint8)
-    copy = np.ndarray(weights.shape, weights.dtype, room, -room.ctypes.data % _CACHE_LINE)
+    # With the type object of an unpickled array, NumPy's `at` would take a far slower path.
+    copy = np.ndarray(weights.shape, np.float32, room, -room.ctypes.data % _CACHE_LINE)
     copy[:] = weights
     return copy
 
