@@ -8,7 +8,7 @@ from footfall.llm.__main__ import main
 from footfall.llm.pieces import PieceModel, decode_pieces
 from footfall.workspace import store
 from tests.helpers import arrow_table, assert_rows, rows_of
-from tests.llm.corpus import ODD_ROWS, prose
+from tests.llm.corpus import ODD_ROWS, prose, table_rows
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long, score string",
@@ -56,6 +56,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_rows(decoded, [(doc_id, text or "", True) for doc_id, text in kept])
 
 
+def test_most_of_the_sample_corpus_comes_out_once_and_without_loss(spark, sample_dir):
+    texts = dict(table_rows(sample_dir, "documents", "doc_id", "text"))
+    rows = rows_of(corpus_pipeline.run(spark, sample_dir).select("doc_id", "lossless"))
+    assert all(lossless for _, lossless in rows)
+    assert 0.75 * len(texts) < len({texts[doc_id] for doc_id, _ in rows}) == len(rows)
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(tmp_path))) == []
 

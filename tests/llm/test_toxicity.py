@@ -82,6 +82,11 @@ def test_one_disguised_insult_at_the_end_of_a_long_text_is_caught(model):
     assert scores[0] < 0.1 and scores[1:].min() > 0.5
 
 
+def test_stems_carry_over_to_forms_that_no_example_has(model):
+    scores = model.scores(pa.array(["such stupidity", "two idiots", "a student's idea"]))
+    assert (scores > 0.5).tolist() == [True, True, False]
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     rows = documents(spark, [*ODD_ROWS, (1, "what a l0ser")], "score", "is_toxic")
     scored = rows_of(score_toxicity(rows, model).select("doc_id", "score", "is_toxic"))
