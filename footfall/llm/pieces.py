@@ -8,6 +8,7 @@ import os
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
+from math import exp, log
 from pathlib import Path
 
 import numpy as np
@@ -22,9 +23,9 @@ from footfall.llm.words import GOLDEN, bounds_of, bytes_of, mix, owners_of, stri
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
-# A run that pieces could span from end to end gets a piece boundary after about this many bytes,
-# which bounds the number of sequential steps. No word comes near it.
-MAX_RUN_BYTES = 2048
+# Runs of up to this many bytes are worked on side by side, one array step for each byte. A longer
+# one would take those steps alone, so it gets a plain loop. The sample is the same either way.
+LOCKSTEP_BYTES = 2048
 
 _SPACE_MARK = "▁"
 _NONE = -1
@@ -132,7 +133,10 @@ class _Lattices:
         self.ends = bounds[1:] + np.arange(len(runs))
         self.longest = np.insert(self._longest_pieces(data, bounds), bounds[:-1], _NONE)
         self.forward = np.zeros(len(self.longest))
-        nodes, ends = self.ends - np.diff(bounds) + 1, self.ends
+        firsts, is_long = self.ends - np.diff(bounds) + 1, np.diff(bounds) > LOCKSTEP_BYTES
+        for first, end in zip(firsts[is_long], self.ends[is_long], strict=True):
+            self._sum_paths_along(range(first, end + 1))
+        nodes, ends = firsts[~is_long], self.ends[~is_long]
         while nodes.size:
             self._sum_paths(nodes)
             unfinished = np.flatnonzero(nodes < ends)
@@ -166,6 +170,17 @@ class _Lattices:
             nodes, pieces = nodes[more], self.model.shorter[pieces[more]]
             self.forward[nodes] = np.logaddexp(self.forward[nodes], self._through(nodes, pieces))
 
+    def _sum_paths_along(self, nodes: range) -> None:
+        tables = (self.forward, self.longest, self.weights, self.model.sizes, self.model.shorter)
+        forward, longest, weights, sizes, shorter = map(memoryview, tables)
+        for node in nodes:
+            piece, ways = longest[node], []
+            while piece != _NONE:
+                ways.append(forward[node - sizes[piece]] + weights[piece])
+                piece = shorter[piece]
+            best = max(ways)
+            forward[node] = best + log(sum(exp(way - best) for way in ways))
+
     def last_pieces(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """The piece into each node that a uniform draw picks, by its share of the paths there."""
         chosen = self.longest[nodes]
@@ -185,14 +200,22 @@ def _run_bounds(model: PieceModel, data: np.ndarray, text_bounds: np.ndarray) ->
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~model.spanned[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    for run in np.flatnonzero(np.diff(cuts) > MAX_RUN_BYTES):
-        characters = np.flatnonzero(_starts_character(data[cuts[run] : cuts[run + 1]]))
-        firsts = np.unique(characters // MAX_RUN_BYTES, return_index=True)[1]
-        is_cut[cuts[run] + characters[firsts]] = True
     return np.flatnonzero(is_cut)
 
 
+def _draws(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (mix(keys + places.view(np.uint64) * GOLDEN) >> 11).view(np.int64) * 2.0**-53
+
+
+def _walk_back(sizes: list[int]) -> list[int]:
+    """The places on the way from the last one to the start, where each says how far to go back."""
+    path, place = [], len(sizes) - 1
+    while place >= 0:
+        path.append(place)
+        place -= sizes[place]
+    return path
+
+
 def _sample(model: PieceModel, texts: pa.Array, seeds: np.ndarray, alpha: float) -> pa.ListArray:
     """Filter each distinct run once, then walk back through all occurrences in step."""
     prefixed = pc.if_else(pc.equal(texts, ""), b"", surrounded(texts, before=model.prefix))
@@ -205,9 +228,15 @@ def _sample(model: PieceModel, texts: pa.Array, seeds: np.ndarray, alpha: float)
     keys = keys[owners_of(np.searchsorted(cuts, text_bounds))]
     at, nodes = cuts[1:], lattices.ends[runs.indices.to_numpy()]
     piece_from = np.full(len(data), _NONE, np.int32)
+    is_long = np.diff(cuts) > LOCKSTEP_BYTES
+    for run in np.flatnonzero(is_long):
+        places = np.arange(cuts[run], at[run]) + 1
+        pieces = lattices.last_pieces(places - at[run] + nodes[run], _draws(keys[run], places))
+        path = _walk_back(model.sizes[pieces].tolist())
+        piece_from[places[path] - model.sizes[pieces[path]]] = pieces[path]
+    at, nodes, keys = at[~is_long], nodes[~is_long], keys[~is_long]
     while at.size:
-        draws = (mix(keys + at.view(np.uint64) * GOLDEN) >> 11).view(np.int64) * 2.0**-53
-        pieces = lattices.last_pieces(nodes, draws)
+        pieces = lattices.last_pieces(nodes, _draws(keys, at))
         sizes = model.sizes[pieces]
         at, nodes = at - sizes, nodes - sizes
         piece_from[at] = pieces

@@ -6,10 +6,11 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from footfall.llm import queries
+from footfall.llm import pieces, queries
 from footfall.llm.pieces import DEFAULT_MODEL_FILE, PieceModel, decode_pieces, sample_pieces
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -52,6 +53,21 @@ def test_a_sample_depends_only_on_text_key_and_seed(spark, model):
     assert first != sampled(documents(spark, rows).coalesce(1), seed=1)
 
 
+def test_every_place_of_a_long_run_can_lie_inside_a_piece(spark, model):
+    rows = enumerate(["a" * 3 * pieces.LOCKSTEP_BYTES] * 60)
+    sampled = rows_of(sample_pieces(documents(spark, rows), model, alpha=0.0))
+    ends = [set(model.sizes[ids].cumsum()[:-1]) for *_, ids in sampled]
+    assert not set.intersection(*ends)
+
+
+def test_a_run_gives_the_same_sample_alone_as_beside_others(model, monkeypatch):
+    texts = pa.array([prose(1, 500), "ab" * 900, " " * 700, "é😀\x00" * 50, ""])
+    seeds = np.arange(len(texts))
+    side_by_side = pieces._sample(model, texts, seeds, 0.2)
+    monkeypatch.setattr(pieces, "LOCKSTEP_BYTES", 0)
+    assert pieces._sample(model, texts, seeds, 0.2) == side_by_side
+
+
 def test_decoding_restores_every_odd_text(spark, model):
     rows = [*ODD_ROWS, (1, "  two  spaces "), (2, "é" * 5000), (3, " " * 5000), (4, "▁a▁▁ ▁")]
     source = documents(spark, rows, "piece_ids", "decoded").coalesce(2)
