@@ -117,6 +117,12 @@ def _links(records: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _of_captures(linked: DataFrame, records: DataFrame) -> DataFrame:
+    """The linked rows whose `capture_id` is that of a response among the records."""
+    responses = records.where(F.col("record_type").isin(*_RESPONSES))
+    return linked.join(responses.select("record_id").toDF("capture_id"), "capture_id", "semi")
+
+
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row for each response, revisit or resource record of `read_records`.
 
@@ -126,11 +132,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     response gives a repeated row, a repeated companion is listed once, and a response without an id
     or without companions has empty lists. `unmatched_records` returns what no capture holds.
 
-    The records are read several times, so store them first. Responses are never grouped.
+    The records are read several times, so store them first. Only a capture's own companions are
+    grouped: no responses, and no records that name something else, however many agree on it.
     """
     kind = F.col("record_type")
     companions = records.select("record_id", kind, "date", "http_head", "payload")
     companions = companions.where(kind.isin(*_COMPANIONS)).join(_links(records), "record_id")
+    companions = _of_captures(companions, records)
     nested = {
         "requests": ("request", F.struct("record_id", "date", "http_head", "payload")),
         "metadata": ("metadata", F.struct("record_id", _fields(F.col("payload")).alias("fields"))),
@@ -153,9 +161,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def unmatched_records(records: DataFrame) -> DataFrame:
     """The records that are part of no capture, such as `warcinfo` or an unanswered request."""
     is_response = F.coalesce(F.col("record_type").isin(*_RESPONSES), F.lit(False))
-    responses = records.where(is_response).select(F.col("record_id").alias("capture_id"))
     name = unused_name()
-    matched = _links(records).join(responses, "capture_id", "semi").select("record_id").toDF(name)
+    matched = _of_captures(_links(records), records).select("record_id").toDF(name)
     is_matched = (F.col("record_id") == F.col(name)) & F.col("record_type").isin(*_COMPANIONS)
     return records.where(~is_response).join(matched, is_matched, "anti")
 

@@ -1,8 +1,8 @@
 """Reading and writing WARC files (ISO 28500) as tables of records.
 
 Files pass through Spark's text source and sink, which leave bytes as they are. So they can lie on
-any file system that Spark reaches, a failed task leaves nothing behind, and a compressed file is
-streamed record by record.
+any file system that Spark reaches, a failed task leaves nothing behind, and every file is streamed
+record by record.
 """
 
 import re
@@ -21,8 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from footfall.llm.batches import BATCH_BYTES, Columns, per_text
+from footfall.session import settings
 from footfall.sources import files
-from footfall.workspace import ship_package
+from footfall.workspace import ship_package, store
 
 # The columns that are header fields. `concurrent_to` lists the values of a field that may repeat.
 HEADER_FIELDS = {
@@ -48,6 +49,12 @@ _FOLD = re.compile(r"\r\n[ \t]+")
 _GZIP = 31
 _EMPTY_MEMBER = zlib.compress(b"", wbits=_GZIP)
 
+# A payload may look like records, so a file can be read only from its start, and mustn't be split.
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+}
+
 
 def _gzip_member(head: bytes, http_head: bytes, payload: bytes, level: int) -> bytes:
     """A record as a gzip member of its own, less the zero byte that the sink puts after each row.
@@ -142,13 +149,14 @@ def read_records(
     `payload_bytes` and `payload_sha1` (base32) are measured, while `payload_digest` is what the
     header declares. With `payload_types`, only records of those types carry their payload. A record
     that is cut off or has no valid length is returned with `is_intact` false, but a broken gzip
-    stream is an error. An uncompressed file is held in memory whole.
+    stream is an error. Uncompressed files are read at once, into a scratch table.
     """
     ship_package(spark)
     schema = to_arrow_schema(StructType.fromDDL(RECORD))
 
-    def chunks_of(pattern: str, **options: str | bool) -> DataFrame:
-        lines = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True, **options)
+    def chunks_of(pattern: str) -> DataFrame:
+        reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+        lines = reader.text(folder, lineSep=_MARKER.decode())
         return lines.select("_metadata.file_path", F.col("value").cast("binary"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,5 +172,8 @@ def read_records(
                     pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, schema)
 
-    compressed = chunks_of("*.warc.gz", lineSep=_MARKER.decode())
-    return compressed.union(chunks_of("*.warc", wholetext=True)).mapInArrow(parse, RECORD)
+    records, uncompressed = chunks_of("*.warc.gz").mapInArrow(parse, RECORD), chunks_of("*.warc")
+    if not uncompressed.inputFiles():
+        return records
+    with settings(spark, _ONE_TASK_PER_FILE):
+        return records.union(store(uncompressed.mapInArrow(parse, RECORD)))

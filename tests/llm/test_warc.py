@@ -12,6 +12,7 @@ from footfall.llm.warc_captures import (
     unmatched_records,
 )
 from footfall.llm.warc_files import read_records, write_records
+from footfall.session import settings
 from footfall.workspace import store
 from tests.helpers import assert_rows, frame, rows_of
 
@@ -107,5 +108,23 @@ def test_damaged_records_are_marked_and_reading_goes_on(spark, tmp_path):
     assert_rows(records.select("record_id", "is_intact", "payload"), expected)
 
 
+def test_an_uncompressed_file_is_never_split_inside_a_payload(spark, tmp_path):
+    nested = record("response", "inner") * 500
+    for name in "ab":
+        (tmp_path / f"{name}.warc").write_bytes(record("resource", name, block=nested) * 3)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        records = read_records(spark, str(tmp_path)).select("record_id", "payload", "is_intact")
+        assert_rows(records, [("<a>", nested, True), ("<b>", nested, True)] * 3)
+
+
+def test_records_that_all_name_the_crawl_belong_to_no_capture(spark, tmp_path):
+    notes = [record("metadata", f"m{number}", "crawl") for number in range(2000)]
+    others = [record("warcinfo", "crawl"), record("response", "r", "m7")]
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(notes + others)))
+    records = store(read_records(spark, str(tmp_path)))
+    assert rows_of(assemble_captures(records).select("metadata.record_id")) == [(["<m7>"],)]
+    assert unmatched_records(records).count() == 2000
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     assert rows_of(resolve_revisits(assemble_captures(round_trip(spark, tmp_path, [])))) == []
