@@ -23,6 +23,7 @@ from footfall.cli.options import (
 from footfall.functions.times import resolve_time
 from footfall.jobs.collect import collect, republish, store_dead_letters
 from footfall.jobs.enrich import PREVIEW_ROWS, inspect, publish_snapshot
+from footfall.jobs.export import FORMATS, write_export
 from footfall.jobs.flow import ENRICH_INTERVAL, operate, run_flow
 from footfall.operators.messages import repair_messages
 from footfall.operators.quality import compare_with_lake
@@ -104,6 +105,19 @@ def _inspect(spark: SparkSession, args: Namespace) -> None:
     inspection.columns.show(len(inspection.preview.columns), truncate=False)
 
 
+@command(
+    "export-snapshot",
+    path("snapshot", "the published snapshot"),
+    option("--format", choices=FORMATS, required=True),
+    path("target", "the export to replace"),
+    option("--compression", default="none", metavar="CODEC", help="such as gzip (%(default)s)"),
+)
+def _export_snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Write a snapshot as CSV or JSON lines, and check that the files hold all its rows."""
+    rows = write_export(spark, args.snapshot, args.format, args.target, args.compression)
+    _log.info("exported %d rows", rows)
+
+
 @command("audit", path("snapshot", "the snapshot"), path("lake", "its source"), output_options)
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """List the dates on which a snapshot doesn't hold exactly the events of its lake."""
@@ -131,11 +145,12 @@ def _flow(spark: SparkSession, args: Namespace) -> None:
     path("snapshot", "the snapshot to keep replacing"),
     stream_options,
     option("--enrich-every", type=hours, default=ENRICH_INTERVAL, metavar="HOURS", help="(3)"),
+    option("--main-lake", metavar="PATH", help="a lake to hand over to, compact and enrich"),
 )
 def _operate(spark: SparkSession, args: Namespace) -> None:
     """Ingest continuously, and enrich the committed batches at every interval."""
     paths = args.lake, args.checkpoint, args.snapshot
-    operate(spark, topic_of(args), *paths, args.trigger, args.enrich_every)
+    operate(spark, topic_of(args), *paths, args.trigger, args.enrich_every, args.main_lake)
 
 
 @command("republish", path("source", "the lake"), topic_options)
@@ -178,6 +193,7 @@ COMMANDS = (
     _ingest,
     _enrich,
     _inspect,
+    _export_snapshot,
     _audit,
     _flow,
     _operate,

@@ -7,30 +7,53 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.cli.options import command, option, path
+from footfall.cli.options import command, deliver, option, output_options, path, token_option
 from footfall.functions.times import resolve_time
 from footfall.jobs import maintenance
+from footfall.jobs.evolution import append_requests
 from footfall.jobs.profiles import ProfileStore
 from footfall.jobs.retention import RETENTION_DAYS, Archive
+from footfall.operators.added_fields import AddedField
 from footfall.sources import files
 from footfall.sources.lake import ROWS_PER_FILE, folder_name, read_events
-from footfall.streaming.handover import start_handover
+from footfall.streaming.handover import handed_over_files, start_handover
 from footfall.streaming.running import wait_for
 
 _log = logging.getLogger(__name__)
 
 _LAKE = path("lake", "the lake to change")
+_LANDING = path("source", "a landing lake, which a stream writes")
+
+
+@command("hand-over", _LANDING, _LAKE)
+def _hand_over(spark: SparkSession, args: Namespace) -> None:
+    """Append to a lake all new rows of a landing lake, repeats included."""
+    wait_for(start_handover(spark, args.source, args.lake))
+
+
+@command("handed-over", _LANDING, path("lake", "the lake that receives its rows"), output_options)
+def _handed_over(spark: SparkSession, args: Namespace) -> None:
+    """List the files of a landing lake that have been handed over, and so are safe to delete."""
+    deliver(handed_over_files(spark, args.source, args.lake), args)
 
 
 @command(
-    "hand-over",
-    path("source", "a landing lake, which a stream writes"),
+    "extend",
+    path("source", "the request log"),
     _LAKE,
-    path("checkpoint", "the record of what has been handed over"),
+    token_option,
+    option(
+        "--fields",
+        type=AddedField.parse,
+        nargs="+",
+        required=True,
+        metavar="NAME:TYPE[=KEY.KEY]",
+        help="the added columns; a type is string, boolean, int, timestamp or array<string>",
+    ),
 )
-def _hand_over(spark: SparkSession, args: Namespace) -> None:
-    """Append to a lake all new rows of a landing lake, repeats included."""
-    wait_for(start_handover(spark, args.source, args.lake, args.checkpoint))
+def _extend(spark: SparkSession, args: Namespace) -> None:
+    """Append accepted requests to a lake with further fields, leaving its history as it is."""
+    append_requests(spark, args.source, args.lake, args.token, args.fields)
 
 
 @command("merge", path("source", "a table of delivered events"), _LAKE)
@@ -90,4 +113,14 @@ def _upsert_profiles(spark: SparkSession, args: Namespace) -> None:
         _log.info("%s had been applied already", args.delivery)
 
 
-COMMANDS = (_hand_over, _merge, _deduplicate, _compact, _erase, _expire, _upsert_profiles)
+COMMANDS = (
+    _hand_over,
+    _handed_over,
+    _extend,
+    _merge,
+    _deduplicate,
+    _compact,
+    _erase,
+    _expire,
+    _upsert_profiles,
+)

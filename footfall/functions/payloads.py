@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.frames import with_costly_column
 from footfall.functions.times import from_epoch_seconds, matches, parse_iso_time
@@ -97,6 +98,13 @@ def raw_value(key: str) -> Column:
     return F.col("payload")[key]
 
 
+def raw_member(raw: Column, key: str) -> Column:
+    """The last raw value of `key` within a raw value; null unless that is an object."""
+    name = _QUOTE + key
+    members = F.from_json(F.when(raw.startswith("{"), raw), StructType().add(name, "string"))
+    return _untagged(members[name])
+
+
 def outline(text: Column) -> Column:
     """The text with plain strings emptied and integers cut to one digit.
 
@@ -154,6 +162,23 @@ def as_scalar_text(raw: Column) -> Column:
     return F.coalesce(_unquoted(raw), F.when(~raw.startswith("{") & ~raw.startswith("["), raw))
 
 
+def as_label(raw: Column) -> Column:
+    """A string unchanged, and a number as it was written; null for any other value."""
+    return F.coalesce(_unquoted(raw), F.when(json_type(raw) == "number", raw))
+
+
+def as_boolean(raw: Column) -> Column:
+    """An unquoted true or false; null for any other value."""
+    return F.when(raw.isin("true", "false"), raw == "true")
+
+
+def as_strings(raw: Column) -> Column:
+    """An array that holds only strings, or nothing; null for any other value."""
+    elements = F.from_json(F.when(raw.startswith("["), raw), "array<string>")
+    strings = F.transform(elements, _unquoted)
+    return F.when(F.forall(strings, F.isnotnull), strings)
+
+
 def as_int(raw: Column) -> Column:
     """An unquoted signed 32-bit integer without a fraction; null for any other value."""
     # A cast that fails is far slower than one that works, so the usual failures are kept from it.

@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.jobs.collect import collect
 from footfall.jobs.enrich import publish_snapshot
+from footfall.jobs.maintenance import compact
 from footfall.operators.periods import Period
 from footfall.sources import files
 from footfall.sources.snapshot import read_snapshot
 from footfall.sources.topics import FolderTopic, Topic
+from footfall.streaming.handover import start_handover
 from footfall.streaming.ingest import start_ingest
 from footfall.streaming.running import EVERY_MINUTE, UNTIL_CAUGHT_UP, Trigger, wait_for
 from footfall.workspace import scratch_scope
@@ -72,9 +74,14 @@ def operate(
     snapshot: str,
     trigger: Trigger = EVERY_MINUTE,
     enrich_every: timedelta = ENRICH_INTERVAL,
+    main_lake: str | None = None,
 ) -> None:
-    """Ingest until the stream ends or fails, enriching at every interval and again at the end."""
-    files.require_apart(spark, lake, checkpoint, snapshot)
+    """Ingest until the stream ends or fails, enriching at every interval and again at the end.
+
+    With a `main_lake`, `lake` only lands the events. Each run then hands the new ones over,
+    compacts the main lake and enriches that.
+    """
+    files.require_apart(spark, *filter(None, (lake, checkpoint, snapshot, main_lake)))
     ingest = start_ingest(spark, topic, lake, checkpoint, trigger)
 
     def runs() -> Iterator[Period]:
@@ -82,6 +89,10 @@ def operate(
         while not ended:
             remaining = interval - (time.monotonic() - began) % interval
             ended = ingest.awaitTermination(max(remaining, 0.01))
+            if main_lake:
+                wait_for(start_handover(spark, lake, main_lake))
+                with scratch_scope():
+                    compact(spark, main_lake)
             yield Period.cumulative()
 
-    enrich_beside(spark, ingest, lake, snapshot, runs())
+    enrich_beside(spark, ingest, main_lake or lake, snapshot, runs())

@@ -1,5 +1,7 @@
 """Validation and stamping of tracking requests. All of it works on batches and streams alike."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, TimestampType
@@ -7,6 +9,7 @@ from pyspark.sql.types import IntegerType, StringType, TimestampType
 from footfall.functions import payloads
 from footfall.functions.frames import with_costly_column
 from footfall.functions.payloads import raw_value
+from footfall.operators.added_fields import AddedField
 from footfall.schemas import EVENT, EVENT_COLUMNS, QUARANTINE, REQUIRED_COLUMNS
 
 _READERS = {
@@ -30,14 +33,17 @@ def _refusal_reason(token: str) -> Column:
     return reason.when(~F.col("x_token").eqNullSafe(token), "bad_token")
 
 
-def check_requests(requests: DataFrame, token: str) -> DataFrame:
+def check_requests(requests: DataFrame, token: str, added: Sequence[AddedField] = ()) -> DataFrame:
     """Add to each request its typed `event` and the `reason` to refuse it, null if none.
 
     The reason is 'malformed' unless the body is a strict JSON object, then 'missing:FIELD' or
-    'invalid:FIELD' for the first failing field in schema order, and last 'bad_token'.
+    'invalid:FIELD' for the first failing field in schema order, and last 'bad_token'. The event
+    also gets the `added` fields, which are never a reason.
     """
-    parsed = payloads.with_payload(requests, F.col("body"), EVENT_COLUMNS)
+    keys = dict.fromkeys([*EVENT_COLUMNS, *(field.path[0] for field in added)])
+    parsed = payloads.with_payload(requests, F.col("body"), list(keys))
     fields = [_READERS[field.dataType](raw_value(field.name)).alias(field.name) for field in EVENT]
+    fields += [field.value() for field in added]
     typed = with_costly_column(parsed, "event", F.struct(*fields))
     return typed.withColumn("reason", _refusal_reason(token)).drop("payload")
 

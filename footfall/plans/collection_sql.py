@@ -26,12 +26,14 @@ _CHECKED = f"""(
     FROM {json_members("track_requests", "body")}
 )"""
 
-_ACCEPTED = f"""(
+ACCEPTED_WITH_BODY = f"""(
     SELECT received_at AS event_time, try_cast(user_id AS INT) AS user_id, app_name, event_action,
-           event_category, try_cast(event_value AS INT) AS event_value
+           event_category, try_cast(event_value AS INT) AS event_value, object
     FROM {_CHECKED} WHERE reason IS NULL
 )"""
 
+_ACCEPTED = f"(SELECT {EVENT} FROM {ACCEPTED_WITH_BODY})"
+
 _MESSAGE = """json_object(
     'event_time', strftime(event_time::TIMESTAMP, '%Y-%m-%d %H:%M:%S.%f'), 'user_id', user_id,
     'app_name', app_name, 'event_action', event_action, 'event_category', event_category,

@@ -1,11 +1,14 @@
 """From the lake to per-user metrics and the enriched snapshot."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.functions.times import TimeArgument, hours_after, resolve_time
 from footfall.jobs.enrich import inspect, newest_rows, publish_snapshot
+from footfall.jobs.export import FORMATS, read_export, write_export
 from footfall.jobs.reporting import publish_report
 from footfall.operators import history, metrics
 from footfall.operators.periods import DEFAULT_SPAN, Period, events_in
@@ -74,6 +77,19 @@ def preview_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_rows(enrich_events(spark, data_dir))
 
 
+def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a published snapshot as CSV and as JSON lines; returns the rows read from each."""
+    snapshot = _publish(spark, data_dir, Period.cumulative(MIDDAY_RUN))
+    folder = scratch_folder(spark, "export")
+
+    def exported(file_format: str) -> DataFrame:
+        write_export(spark, snapshot, file_format, folder.path(file_format))
+        rows = read_export(spark, folder.path(file_format), file_format)
+        return rows.select(F.lit(file_format).alias("export_format"), "*")
+
+    return reduce(DataFrame.union, map(exported, FORMATS))
+
+
 def audit_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which a published snapshot still equals the lake once the feed has joined it."""
     lake, feed = (read_table(spark, data_dir, name) for name in ("event_lake", "event_feed"))

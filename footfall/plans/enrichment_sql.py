@@ -33,6 +33,8 @@ ORDER BY event_time DESC NULLS LAST, user_id, app_name, event_action, event_cate
 LIMIT 50
 """
 
+EXPORT_SNAPSHOT = f"SELECT unnest(['csv', 'json']) AS export_format, * FROM ({ENRICH_EVENTS})"
+
 AUDIT_SNAPSHOT = """
 SELECT event_time::DATE AS event_date, count(*) AS lake_events,
        count(*) FILTER (published) AS snapshot_events, bool_and(published) AS is_current

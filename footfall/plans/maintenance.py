@@ -6,16 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.frames import join_null_safe
-from footfall.functions.times import DAY, utc_date
+from footfall.functions.times import DAY, TimeArgument, resolve_time, utc_date
 from footfall.jobs import maintenance
+from footfall.jobs.enrich import publish_snapshot
+from footfall.jobs.evolution import append_requests
 from footfall.jobs.profiles import ProfileStore
 from footfall.jobs.retention import RETENTION_DAYS, Archive
+from footfall.operators.added_fields import AddedField
+from footfall.operators.periods import Period
+from footfall.plans.collection import DEMO_TOKEN
 from footfall.schemas import DISTINCT_LAKE, EVENT_COLUMNS
 from footfall.sources.files import OwnFolder
-from footfall.sources.lake import folder_name, read_lake, write_lake
+from footfall.sources.lake import folder_name, read_lake, read_whole, stored_dates, write_lake
+from footfall.sources.replay import Replay
+from footfall.sources.snapshot import read_snapshot
 from footfall.sources.tables import read_table, table_path
+from footfall.sources.topics import FolderTopic
+from footfall.streaming.handover import start_handover
+from footfall.streaming.ingest import start_ingest
+from footfall.streaming.running import UNTIL_CAUGHT_UP, wait_for
 from footfall.workspace import scratch_folder, store
 
+# What newer clients send beside an event's fields, declared as `AddedField.parse` reads it.
+CLIENT_FIELDS = (
+    "sdk:string consent:boolean flags:array<string> screen_w:int=screen.w screen_h:int=screen.h"
+)
+
 
 def _stored_lake(spark: SparkSession, data_dir: str) -> OwnFolder:
     lake = scratch_folder(spark, "lake")
@@ -100,3 +116,39 @@ def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     maintenance.erase_users(in_lake.union(in_feed), lake)
     return read_lake(spark, lake)
+
+
+def hand_over_landing_lake(
+    spark: SparkSession,
+    data_dir: str,
+    stopped_at: TimeArgument = "2024-01-25 00:00:00",
+    processing_time: TimeArgument = "2024-01-29 00:00:00",
+) -> DataFrame:
+    """Bring the topic into the lake by way of a landing lake; returns the snapshot of the whole.
+
+    Ingestion runs until `stopped_at` and then resumes. After each run its rows are handed over,
+    repeats included, the landing lake is cleared of them, and the lake is compacted.
+    """
+    lake, folder = _stored_lake(spark, data_dir).root, scratch_folder(spark, "hand-over")
+    landing, checkpoint, snapshot = map(folder.path, ("landing", "checkpoint", "snapshot"))
+    messages = read_table(spark, data_dir, "event_topic")
+    replay = Replay(messages, "logged_at", cuts=[resolve_time(stopped_at)])
+    topic = FolderTopic(replay.inbox)
+    for _ in replay.deliver():
+        wait_for(start_ingest(spark, topic, landing, checkpoint, UNTIL_CAUGHT_UP))
+        wait_for(start_handover(spark, landing, lake))
+        for day in stored_dates(spark, landing):
+            folder.remove("landing", folder_name(day))
+        maintenance.compact(spark, lake)
+    publish_snapshot(spark, lake, snapshot, Period.cumulative(processing_time))
+    return read_snapshot(spark, snapshot)
+
+
+def evolve_lake_schema(
+    spark: SparkSession, data_dir: str, fields: str = CLIENT_FIELDS, token: str = DEMO_TOKEN
+) -> DataFrame:
+    """Append the accepted requests with further `fields`; returns old and new rows as one table."""
+    lake = _stored_lake(spark, data_dir).root
+    added = [AddedField.parse(declaration) for declaration in fields.split()]
+    append_requests(spark, table_path(data_dir, "track_requests"), lake, token, added)
+    return read_whole(spark, lake)

@@ -1,6 +1,8 @@
 """The results of the maintenance queries, stated in DuckDB SQL."""
 
-from footfall.plans.common_sql import DATED_EVENT, EVENT, LAKE_AND_FEED, top_actions
+from footfall.plans.collection_sql import ACCEPTED_WITH_BODY
+from footfall.plans.common_sql import DATED_EVENT, EVENT, LAKE_AND_FEED, enriched, top_actions
+from footfall.plans.ingestion_sql import INGEST_EVENTS
 
 MERGE_FEED_INTO_LAKE = f"""
 SELECT {DATED_EVENT} FROM (
@@ -29,3 +31,30 @@ SELECT {DATED_EVENT} FROM event_lake
 ANTI JOIN (SELECT user_id FROM {LAKE_AND_FEED} WHERE event_action = 'account_delete')
     USING (user_id)
 """
+
+HAND_OVER_LANDING_LAKE = enriched(
+    f"(SELECT {EVENT} FROM event_lake UNION ALL SELECT {EVENT} FROM ({INGEST_EVENTS}))",
+    "event_time < '2024-01-29 03:00:01'",
+)
+
+
+def _member(path: str, json_types: str, sql_type: str) -> str:
+    value = f"try_cast(object ->> '$.{path}' AS {sql_type})"
+    return f"CASE WHEN json_type(object, '$.{path}') IN ({json_types}) THEN {value} END"
+
+
+EVOLVE_LAKE_SCHEMA = f"""
+SELECT *, event_time::DATE AS event_date FROM (
+    SELECT {EVENT} FROM event_lake
+    UNION ALL BY NAME
+    SELECT {EVENT},
+        {_member("sdk", "'VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'", "VARCHAR")} AS sdk,
+        {_member("consent", "'BOOLEAN'", "BOOLEAN")} AS consent,
+        CASE WHEN json_type(object, '$.flags') = 'ARRAY'
+            AND list_has_all(['VARCHAR'], json_type(object, '$.flags[*]'))
+            THEN object ->> '$.flags[*]' END AS flags,
+        {_member("screen.w", "'BIGINT', 'UBIGINT'", "INT")} AS screen_w,
+        {_member("screen.h", "'BIGINT', 'UBIGINT'", "INT")} AS screen_h
+    FROM {ACCEPTED_WITH_BODY}
+)
+"""

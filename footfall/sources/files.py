@@ -122,7 +122,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     move(spark, draft, path)
 
 
-def _canonical(spark: SparkSession, path: str) -> str:
+def canonical(spark: SparkSession, path: str) -> str:
+    """The one spelling that all paths to a folder share, with a slash at its end."""
     file_system, location = _locate(spark, path)
     qualified = file_system.makeQualified(location).toString()
     if qualified.startswith("file:"):
@@ -132,7 +133,7 @@ def _canonical(spark: SparkSession, path: str) -> str:
 
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse paths that are equal or lie inside one another, as writing one would harm another."""
-    for first, second in combinations([_canonical(spark, path) for path in paths], 2):
+    for first, second in combinations([canonical(spark, path) for path in paths], 2):
         if first.startswith(second) or second.startswith(first):
             raise ValueError(f"{first} and {second} overlap")
 
@@ -153,7 +154,7 @@ class OwnFolder:
     def remove(self, *names: str) -> None:
         """Delete the entry that `names` lead to, or without names the whole folder."""
         path = self.path(*names)
-        if not _canonical(self.spark, path).startswith(_canonical(self.spark, self.root)):
+        if not canonical(self.spark, path).startswith(canonical(self.spark, self.root)):
             raise ValueError(f"{path} lies outside {self.root}")
         file_system, location = _locate(self.spark, path)
         if file_system.exists(location) and not file_system.delete(location, True):

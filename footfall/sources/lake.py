@@ -8,6 +8,7 @@ import json
 from collections.abc import Collection
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -24,6 +25,7 @@ _COMMIT_LOG = "_spark_metadata"
 _REWRITES = "_rewrites"
 _RECEIVED = "_received"
 _ARCHIVED = "_archived"
+_SCHEMAS = "_schemas"
 
 # A date as its folder spells it, or None for the null date. Faulty clocks give years such as 0 and
 # 10000, which Python's dates can't hold.
@@ -77,16 +79,53 @@ def read_lake(spark: SparkSession, path: str, schema: StructType = LAKE) -> Data
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType:
-    """The columns of a lake's newest files, which may be more than an event's, and the date."""
+    """All columns of a lake, which may be more than an event's, with the date last.
+
+    They are those that `add_columns` has recorded, or else those of the newest date's files.
+    """
+    if versions := _schema_versions(spark, path):
+        return StructType.fromJson(json.loads(files.read_text(spark, versions[-1])))
+    # A stream may be writing some files of a landing lake, or may have been stopped in them.
+    is_landing = _is_landing(spark, path)
+    reader = spark.read.options(mergeSchema=is_landing, ignoreCorruptFiles=is_landing)
     for day in reversed(stored_dates(spark, path)):
-        folder = files.join(path, folder_name(day))
-        if files.holds_data(spark, folder):
-            # Only the commit log knows which files of a landing lake are complete.
-            stored = spark.read.parquet(path if _is_landing(spark, path) else folder)
-            return StructType([*stored.drop("event_date", _ORIGIN.name).schema, LAKE["event_date"]])
+        try:
+            stored = reader.parquet(files.join(path, folder_name(day)))
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        else:
+            return StructType([*stored.drop(_ORIGIN.name).schema, LAKE["event_date"]])
     return LAKE
 
 
+def add_columns(spark: SparkSession, path: str, columns: StructType) -> None:
+    """Record that the lake's files may have these columns too. No data file is changed.
+
+    With the record, finding the lake's schema never takes the footers of all its files. A column
+    that the lake has under another type or spelling is refused.
+    """
+    open_for_writing(spark, path)
+    further = [field for field in columns.toNullable() if field.name not in LAKE.names]
+    if not further:
+        return
+    earlier = stored_schema(spark, path)
+    known = {field.name.lower(): field for field in earlier[:-1]}
+    for field in further:
+        stored = known.setdefault(field.name.lower(), field)
+        if stored.simpleString() != field.simpleString():
+            raise ValueError(f"{path} has {stored.simpleString()}, not {field.simpleString()}")
+    extended = StructType([*known.values(), LAKE["event_date"]])
+    if extended != earlier:
+        name = f"{len(_schema_versions(spark, path)):06d}.json"
+        files.write_text(spark, files.join(path, _SCHEMAS, name), extended.json())
+
+
+def read_whole(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lake`, with all columns. Rows that are older than a column have null in it."""
+    return read_lake(spark, path, stored_schema(spark, path))
+
+
 def mark_archived(spark: SparkSession, path: str, days: Collection[LakeDate]) -> None:
     """Make the rows of these dates keep their `origin_file` through all later rewrites."""
     for day in days:
@@ -170,6 +209,12 @@ def _unfinished_rewrites(spark: SparkSession, path: str) -> list[str]:
     return [copy for copy in copies if files.exists(spark, files.join(copy, "plan.json"))]
 
 
+def _schema_versions(spark: SparkSession, path: str) -> list[str]:
+    folder = files.join(path, _SCHEMAS)
+    names = files.names_in(spark, folder)
+    return [files.join(folder, name) for name in names if name.endswith(".json")]
+
+
 def _is_landing(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, files.join(path, _COMMIT_LOG))
 

@@ -1,32 +1,61 @@
-"""Handing the rows of a landing lake over to a lake that can be compacted, erased and expired."""
+"""Handing the rows of a landing lake over to a lake that can be compacted, erased and expired.
+
+The receiving lake itself keeps the record of what it has been given. So no run can be started with
+a wrong record, which would double rows or bring back those that upkeep has removed.
+"""
 
 import json
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.sources import files
-from footfall.sources.lake import append_once, stored_schema
+from footfall.sources.lake import add_columns, append_once, stored_dates, stored_schema
 from footfall.streaming.running import UNTIL_CAUGHT_UP, Trigger, start_batches
 
+_RECORDS = "_handovers"
+
+
+def _checkpoint(spark: SparkSession, landing: str, lake: str) -> str:
+    return files.join(lake, _RECORDS, sha256(files.canonical(spark, landing).encode()).hexdigest())
+
 
 def start_handover(
-    spark: SparkSession,
-    landing: str,
-    lake: str,
-    checkpoint: str,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
+    spark: SparkSession, landing: str, lake: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append every committed row of `landing` to `lake` exactly once, repeated rows included.
 
-    Each run reads only the files that are new to `checkpoint`, and gathers them into few per date.
+    Each run reads only the files that are new to `lake`, and gathers them into few per date.
     Ingestion can go on meanwhile, and upkeep of `lake` between two runs.
     """
-    files.require_apart(spark, landing, lake, checkpoint)
+    files.require_apart(spark, landing, lake)
+    checkpoint, schema = _checkpoint(spark, landing, lake), stored_schema(spark, landing)
+    add_columns(spark, lake, schema)
 
     def apply(batch: DataFrame, number: int) -> None:
         stream = json.loads(files.read_text(spark, files.join(checkpoint, "metadata")))["id"]
         append_once(batch, lake, f"{stream}-{number}")
 
-    rows = spark.readStream.schema(stored_schema(spark, landing)).parquet(landing)
+    rows = spark.readStream.schema(schema).parquet(landing)
     return start_batches(rows, apply, checkpoint, trigger)
+
+
+def handed_over_files(spark: SparkSession, landing: str, lake: str) -> DataFrame:
+    """The `path` of each data file that `landing` still holds although `lake` has received it.
+
+    The landing lake's owner may delete these at any time; ingestion and hand-overs go on as before.
+    From then on the history has to be read from `lake`.
+    """
+    checkpoint = _checkpoint(spark, landing, lake)
+    commits = files.names_in(spark, files.join(checkpoint, "commits"))
+    last_commit = max(filter(str.isdigit, commits), key=int, default=None)
+    if last_commit is None or not stored_dates(spark, landing):
+        return spark.createDataFrame([], "path string")
+    offset = files.read_text(spark, files.join(checkpoint, "offsets", last_commit)).splitlines()[-1]
+    seen = spark.read.schema("path string, batchId long").json(files.join(checkpoint, "sources/0"))
+    received = seen.where(F.col("batchId") <= json.loads(offset)["logOffset"])
+    present = spark.read.format("binaryFile").load(files.join(landing, "event_date=*"))
+    name = F.substring_index("path", "/", -1).alias("name")
+    return present.select("path", name).join(received.select(name), "name", "semi").select("path")

@@ -106,15 +106,29 @@ def test_an_ingested_lake_is_handed_over_and_compacted_with_its_repeats(spark, f
     for _ in range(2):
         deliver_file(tmp_path / "topic", [(0, 0, NOON, value)] * 2 + [(0, 1, NOON, None)], MESSAGE)
         footfall("ingest --topic-dir @topic --target @landing --checkpoint @ingested --once")
-        footfall("hand-over --source @landing --lake @lake --checkpoint @handed")
+        footfall("hand-over --source @landing --lake @lake")
         footfall("compact --lake @lake")
-        forget_last_commit(tmp_path / "handed")
+        forget_last_commit(tmp_path / "lake")
     footfall("enrich --source @lake --target @snapshot")
     assert len(data_files(tmp_path / "lake")) == 2
     counts = read_snapshot(spark, str(tmp_path / "snapshot")).select("user_id", "u_count")
     assert_rows(counts, [(1, 4)] * 4 + [(None, None)] * 2)
 
 
+def test_operating_with_a_main_lake_outlasts_clearing_the_landing_lake(spark, footfall, tmp_path):
+    value = b'{"event_time": "2024-01-15 12:00:00", "user_id": 1}'
+    for run in range(2):
+        deliver_file(tmp_path / "topic", [(0, run, NOON, value)], MESSAGE)
+        footfall(
+            "operate --topic-dir @topic --lake @landing --main-lake @lake --snapshot @snapshot"
+            " --checkpoint @progress --once"
+        )
+        footfall(f"handed-over --source @landing --lake @lake --output @listed-{run}")
+        [(path,)] = rows_of(pq.read_table(tmp_path / f"listed-{run}"))
+        Path(path.removeprefix("file:")).unlink()
+    assert_rows(read_snapshot(spark, str(tmp_path / "snapshot")).select("u_count"), [(2,)] * 2)
+
+
 def test_tables_are_kept_current_from_a_feed(footfall, tmp_path):
     deliver_file(tmp_path / "feed", [(NOON, *event(action="swipe"))], FEED)
     footfall("stream profiles --source @feed --target @live --checkpoint @a --once")
