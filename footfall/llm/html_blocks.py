@@ -25,10 +25,15 @@ _UNREAD_TAGS = frozenset(
 # What marks the furniture of a page: elements, ARIA roles, and words in a class or id.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert alertdialog banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies search share "
-    "sidebar social sponsor sponsored subscribe toolbar".split()
+    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disqus footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply respond search share sharing "
+    "sidebar signup social sponsor sponsored subscribe toolbar".split()
+)
+# Classes that have such words without naming furniture: topics, layout states, an article's head.
+_NEUTRAL_CLASS = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|with|without)-\S*|(?:article|entry|post|story)[-_]+header)"
 )
 
 # The open elements that a start tag ends, besides a paragraph.
@@ -77,6 +82,11 @@ class TagPath:
         """Whether it is a division with no class and no blocks inside."""
         return self.tag == "div" and not self.has_class and not self.children
 
+    def holds(self, other: "TagPath | None") -> bool:
+        while other is not None and other is not self:
+            other = other.parent
+        return other is self
+
 
 class Block(NamedTuple):
     path: TagPath
@@ -135,7 +145,8 @@ class BlockReader:
         classes, role = attributes.get("class", ""), attributes.get("role", "")
         # The id of a heading is made of its words, and says nothing about its purpose.
         names = f"{classes} {role} {'' if tag in HEADINGS else attributes.get('id', '')}"
-        is_named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+        words = _NAME_WORD.findall(_NEUTRAL_CLASS.sub("", names)) if attributes else ()
+        is_named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         is_unread = is_unread or tag in _UNREAD_TAGS or bool(is_hidden)
         if tag not in _BLOCK_TAGS:

@@ -6,7 +6,8 @@ paragraphs, then fused into one score and compared with the best score of the pa
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -21,34 +22,70 @@ _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？]")
 _REGION_LEAK = 0.1
 # The weight of paths outside the article, on a page that marks one.
 _OUTSIDE_ARTICLE = 0.02
-# So many bare divisions side by side are taken for paragraphs.
-_MIN_BARE_RUN = 3
+# The weight of paths outside the region that has a headline and a run of paragraphs, if one has.
+_AWAY_FROM_HEADLINE = 0.2
+# So many paragraphs, or bare divisions that stand for them, are running text.
+_MIN_RUN = 3
 
 
-def _unmark_wrappers(paths: list[TagPath]) -> None:
+def _unmark_wrappers(paths: list[TagPath], lengths: list[float]) -> None:
     """What surrounds the main element or an article's headline is layout, whatever its name.
 
-    So is a form around a headline, as some frameworks put the whole page into one.
+    So is a form around a headline, as some frameworks put the whole page into one, and a division
+    around a headline whose paragraphs are most of the page's text.
     """
-    has_headline, has_article = set(), set()
+    has_headline, has_article, half = set(), set(), sum(lengths) / 2
+    in_paragraphs = [lengths[path.number] * (path.tag == "p") for path in paths]
     for path in reversed(paths[1:]):
+        in_paragraphs[path.parent.number] += in_paragraphs[path.number]
         if path.tag == "h1" or path in has_headline:
             has_headline.add(path.parent)
-            path.is_furniture &= path.tag != "form" and not path.parent.is_article
+            is_page = path.tag == "form" or path.tag == "div" and in_paragraphs[path.number] > half
+            path.is_furniture &= not is_page and not path.parent.is_article
         if path.tag == "main" or path in has_article or path.is_article and path in has_headline:
             has_article.add(path.parent)
             path.is_furniture = False
 
 
+def _within(paths: list[TagPath], regions: Iterable[TagPath]) -> set[TagPath]:
+    """The regions and all paths inside them."""
+    inside = set(regions)
+    for path in paths:
+        if path.parent in inside:
+            inside.add(path)
+    return inside
+
+
+def _headed_regions(paths: Iterable[TagPath]) -> set[TagPath]:
+    """The regions, other than the whole page, that have a headline of their own."""
+    return {path.parent for path in paths if path.tag == "h1" and path.parent.parent}
+
+
+def _side_articles(paths: list[TagPath], worded: set[TagPath]) -> set[TagPath]:
+    """The paths of comments and teasers: articles without a headline, beside a complete one."""
+    article_of = {None: None}
+    for path in paths:
+        article_of[path] = path if path.tag == "article" else article_of[path.parent]
+    headed = {article_of[path] for path in worded if path.tag == "h1"} - {None}
+    if not any(path.tag == "p" and article_of[path] in headed for path in worded):
+        return set()
+    return {path for path in paths if article_of[path] and article_of[path] not in headed}
+
+
 def _weights(paths: list[TagPath], blocks: list[Block]) -> np.ndarray:
     """How far the markup lets each path be content: not at all inside furniture."""
-    _unmark_wrappers(paths)
-    is_open, in_article = [True], [False]
-    for path in paths[1:]:
-        is_open.append(is_open[path.parent.number] and not path.is_furniture)
-        in_article.append(in_article[path.parent.number] or path.is_article)
-    marked = any(in_article[path.number] and is_open[path.number] for path, _, _ in blocks)
-    return np.where(in_article, 1.0, _OUTSIDE_ARTICLE if marked else 1.0) * is_open
+    closed = _within(paths, (path for path in paths if path.is_furniture))
+    worded = {block.path for block in blocks} - closed
+    closed |= _side_articles(paths, worded)
+    runs = {path.parent for path in worded if path.tag == "p" and path.elements >= _MIN_RUN}
+    weights = np.array([path not in closed for path in paths], float)
+    for regions, elsewhere in (
+        ((path for path in paths if path.is_article), _OUTSIDE_ARTICLE),
+        (_headed_regions(worded) & runs, _AWAY_FROM_HEADLINE),
+    ):
+        if (inside := _within(paths, regions)) & worded:
+            weights *= [1.0 if path in inside else elsewhere for path in paths]
+    return weights
 
 
 def _ratios(paths: list[TagPath], blocks: list[Block]) -> np.ndarray:
@@ -63,19 +100,33 @@ def _ratios(paths: list[TagPath], blocks: list[Block]) -> np.ndarray:
     return np.hstack([totals[:, :2], totals[:, :2] / np.maximum(totals[:, 2:], 1)])
 
 
+def _chapters(paths: list[TagPath]) -> Iterable[list[int]]:
+    """For each headline, the numbers of the plain sections beside it."""
+    headed, chapters = _headed_regions(paths), defaultdict(list)
+    for path in paths:
+        if path.tag == "section" and not path.has_class and path.parent in headed:
+            chapters[path.parent].append(path.number)
+    return chapters.values()
+
+
 def _smooth(paths: list[TagPath], ratios: np.ndarray) -> np.ndarray:
     """Pool the ratios within each region of the page, and weakly between neighbouring regions.
 
     Running text, repeated elements and the parts of an article belong to the region around them.
+    The chapters under one headline share their best ratios.
     """
     pooled, bare = ratios.tolist(), Counter(path.parent for path in paths if path.is_bare)
     for path in reversed(paths[1:]):
-        is_repeated = path.elements > 1 or path.is_bare and bare[path.parent] >= _MIN_BARE_RUN
+        is_repeated = path.elements > 1 or path.is_bare and bare[path.parent] >= _MIN_RUN
         is_part = path.tag in FLOW_TAGS or is_repeated or path.parent.tag == "article"
         share = 1.0 if is_part and not path.is_article else _REGION_LEAK
         length, marks, *per_node = (share * ratio for ratio in pooled[path.number])
         around = pooled[path.parent.number]
         around[:] = around[0] + length, around[1] + marks, *map(max, around[2:], per_node)
+    for numbers in _chapters(paths):
+        best = np.max([pooled[number] for number in numbers], axis=0).tolist()
+        for number in numbers:
+            pooled[number] = best
     for path in paths[1:]:
         pooled[path.number] = list(map(max, pooled[path.number], pooled[path.parent.number]))
     return np.array(pooled)
@@ -89,22 +140,37 @@ def _link_paths(paths: list[TagPath], blocks: list[Block]) -> np.ndarray:
     return balance > 0
 
 
+def _opening(earlier: list[Block], content: list[Block]) -> list[Block]:
+    """The headline that content without one takes from the `earlier` blocks, with any lead.
+
+    Paragraphs may lie in between only if the headline's region holds the content too.
+    """
+    if any(block.path.tag == "h1" for block in content):
+        return []
+    start = len(earlier) - 1
+    while start >= 0 and earlier[start].path.tag == "p":
+        start -= 1
+    if start < 0 or earlier[start].path.tag != "h1":
+        return []
+    regions = _headed_regions([earlier[start].path])
+    belongs = start == len(earlier) - 1 or any(region.holds(content[0].path) for region in regions)
+    return earlier[start:] if belongs else []
+
+
 def content_blocks(html: str, threshold: float) -> list[str]:
     """The blocks on paths whose fused score is at least `threshold` times the best."""
     page = BlockReader(html)
     if not page.blocks:
         return []
+    ratios = _ratios(page.paths, page.blocks)
+    _unmark_wrappers(page.paths, ratios[:, 0].tolist())
     weights = _weights(page.paths, page.blocks) * ~_link_paths(page.paths, page.blocks)
-    smoothed = _smooth(page.paths, _ratios(page.paths, page.blocks) * weights[:, None])
-    scores = smoothed.prod(axis=1) * (weights > 0)
+    scores = _smooth(page.paths, ratios * weights[:, None]).prod(axis=1) * (weights > 0)
     is_content = (scores > 0) & (scores >= threshold * scores.max())
-    chosen, follows = [], False
-    for path, text, _ in reversed(page.blocks):
-        if weights[path.number]:
-            # A headline goes with the content after it, also from another region.
-            follows = is_content[path.number] or follows and path.tag == "h1"
-            chosen += [text] if follows else []
-    return chosen[::-1]
+    eligible = [block for block in page.blocks if weights[block.path.number]]
+    content = [block for block in eligible if is_content[block.path.number]]
+    opening = _opening(eligible[: eligible.index(content[0])], content) if content else []
+    return [block.text for block in opening + content]
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5, html: str = "html") -> DataFrame:

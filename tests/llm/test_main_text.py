@@ -37,6 +37,22 @@ LAYOUTS = {
     "wrappers": f"""<form><div class="with-sidebar"><article class="comments-open"><h1>Title</h1>
         <div class="cookieNotice">{ASIDE}</div>{BODY}<p hidden>{ASIDE}</p>
         <p style="display: none">x</p><span class="ad">Buy!</span></article></div></form>""",
+    "comments as articles": f"""<article><h1>Title</h1>{BODY}</article>
+        <section><article><p>{ASIDE * 900}</p></article></section>""",
+    "comments inside the article": f"""<article><h1>Title</h1>{BODY}
+        <article><p>{ASIDE * 900}</p></article></article>""",
+    "unnamed comments": f"""<div class="a"><h1>Title</h1>{BODY}</div>
+        <div class="b">{f'<div class="c"><p>{ASIDE}</p></div>' * 30}</div>""",
+    "replies": f"""<div class="a"><h1>Title</h1>{BODY}<ol class="commentlist"><li>{ASIDE}</ol></div>
+        <div class="reply">{ASIDE * 900}</div>""",
+    "wrapper named after its sidebar": f"""<div class="sidebar-right">
+        <div><h1>Title</h1>{BODY}</div><div class="sidebar">{ASIDE}</div></div>""",
+    "topics and states as classes": f"""<div class="has-sidebar"><div class="post tag-social">
+        <div class="entry-header"><h1>Title</h1></div><div class="entry-content">{BODY}</div></div>
+        <div class="sidebar">{ASIDE * 20}</div></div>""",
+    "site name as a headline": f"<div><h1>Site</h1></div><article><h1>Title</h1>{BODY}</article>",
+    "lead apart from the body": f"""<div class="a"><h1>Title</h1>
+        <div class="b">{BODY.replace("</p>", '</p></div><div class="c">', 1)}</div></div>""",
 }
 
 
@@ -55,6 +71,17 @@ def test_smoothing_keeps_the_short_parts_of_an_article():
     assert content_blocks(page, 0.0)[0] == "Hello."
 
 
+def test_a_short_last_section_stays_with_its_article():
+    sections = f"<section>{BODY}</section><section><h2>End</h2><p>Short.</p></section>"
+    page = f'<main><h1>Title</h1>{sections}<section class="x">{ASIDE}</section></main>'
+    assert content_blocks(page, 0.5) == ["Title", *PARAGRAPHS, "End", "Short."]
+
+
+def test_a_site_name_with_its_motto_is_no_opening():
+    page = f"<div><h1>Site</h1><p>A motto.</p></div><div><h2>Title</h2>{BODY}</div>"
+    assert content_blocks(page, 0.5) == ["Title", *PARAGRAPHS]
+
+
 def test_references_white_space_and_unclosed_tags():
     page = "<article><P>a&amp;b &lt;p&gt;&#233;&#x1F600;<!-- <p>no -->\n\t c<b>d<a>e</a><p><i>f &am"
     assert content_blocks(page, 0.5) == ["a&b <p>é😀 cde", "f &am"]
