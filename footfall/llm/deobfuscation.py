@@ -2,13 +2,14 @@
 
 The readings of a stretch of text form a lattice. The channel says how likely a writer is to
 disguise each reading in that way, a character model of the corpus how likely the reading itself is,
-and Viterbi decoding finds the best product. A plain word has one reading and needs no search.
+and Viterbi decoding finds the best product. A plain word is its own reading and needs no search.
 """
 
 from dataclasses import dataclass
 from functools import cache, lru_cache
 from itertools import groupby
 from typing import NamedTuple
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +44,11 @@ LEET = {
     "!": "i",
     "|": "il",
 }
-# What is put between the letters of a word. The last can also take the place of a vowel.
-SPACERS = " .-_*"
+# What is put between the letters of a word, seen or unseen. The mask can also replace a vowel.
+MASK = "*"
+SPACERS = " .,-_/~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH JOINER}\N{WORD JOINER}" + MASK
+# The most spacers that stand between two letters of a word that is spelled out.
+_MAX_GAP = 3
 
 # Log probabilities of the channel.
 _SUBSTITUTED = -1.5
@@ -81,6 +85,11 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
     return symbols, roles
 
 
+def _folded(texts: pa.Array) -> list[str]:
+    """The texts in lower case, with wide, circled and other variant letters as plain ones."""
+    return [normalize("NFKC", text).lower() for text in texts.to_pylist()]
+
+
 def _code_points(texts: list[str]) -> np.ndarray:
     """The texts end to end, with a line feed before and after each."""
     return np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), "<u4")
@@ -94,11 +103,40 @@ def _ahead(flags: np.ndarray, steps: int) -> np.ndarray:
     return np.concatenate([padding, flags])[: len(flags)]
 
 
-def _suspect_stretches(points: np.ndarray) -> np.ndarray:
-    """The start and end of every stretch of characters that has more than one reading.
+def _spelling_gaps(lone: np.ndarray, spacer: np.ndarray) -> np.ndarray:
+    """The places of the spacers between three or more `lone` characters in a row."""
+    places = np.flatnonzero(lone)
+    gaps = np.minimum(places[:-1, None] + np.arange(1, _MAX_GAP + 1), places[1:, None] - 1)
+    is_link = (np.diff(places) <= _MAX_GAP + 1) & spacer[gaps].all(axis=1)
+    return gaps[is_link & (_ahead(is_link, 1) | _ahead(is_link, -1))].ravel()
+
+
+def _unlikely_doubles(points: np.ndarray, seconds: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Those `seconds` of two equal letters without which the word has the better score.
+
+    A letter affects only the few grams that it is part of, so this takes no search.
+    """
+    reach = _ORDER - 1
+    around = points.take(np.arange(-reach, reach + 1)[:, None] + seconds, mode="clip")
+    windows = _tables()[0].take(around, mode="clip")
+
+    def scores(windows: np.ndarray) -> np.ndarray:
+        contexts, totals = np.zeros(len(seconds), np.int32), np.zeros(len(seconds))
+        for symbols in windows:
+            grams = contexts << _SYMBOL_BITS | symbols
+            totals += table[grams] * (grams != _BOUNDARY)
+            contexts = grams % _CONTEXTS * (symbols != _BOUNDARY)
+        return totals
+
+    return seconds[scores(np.delete(windows, reach, axis=0)) + _STRETCHED > scores(windows)]
+
+
+def _suspect_stretches(points: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The start and end of every stretch of characters that may have a better reading than itself.
 
-    Such a stretch has leetspeak beside a letter, a letter three times over, punctuation between
-    letters, or three lone characters in a row.
+    Such a stretch has leetspeak beside a letter, a letter three times over, a double letter that
+    the log probabilities in `table` speak against, punctuation between letters, or three lone
+    characters in a row.
     """
     roles = _tables()[1].take(points, mode="clip")
     letter, leet, suffix, spacer, joiner = (
@@ -106,11 +144,11 @@ def _suspect_stretches(points: np.ndarray) -> np.ndarray:
     )
     glyph = letter | leet
     before, after = _ahead(glyph, -1), _ahead(glyph, 1)
-    lone = glyph & ~before & ~after
-    gap = spacer & _ahead(lone, -1) & _ahead(lone, 1)
-    bridge = gap & (_ahead(gap, 2) | _ahead(gap, -2)) | joiner & before & after
+    bridge = joiner & before & after
+    bridge[_spelling_gaps(glyph & ~before & ~after, spacer)] = True
     doubled = letter & (points == _ahead(points, 1))
     signs = bridge | doubled & _ahead(doubled, 1) | letter & (_ahead(leet, -1) | _ahead(suffix, 1))
+    signs[_unlikely_doubles(points, np.flatnonzero(doubled) + 1, table)] = True
     stretches = (np.flatnonzero(np.diff(glyph | bridge)) + 1).reshape(-1, 2)
     marked = stretches[np.unique(np.searchsorted(stretches[:, 1], np.flatnonzero(signs)))]
     # Without a letter, it is a number or a date.
@@ -126,9 +164,8 @@ def readings(character: str, count: int) -> list[Reading]:
     """The edges of the lattice for a run of `count` equal characters; the literal one is first."""
     literal = character * count
     if character in SPACERS:
-        vowels = [Reading(vowel, _MASKED_VOWEL) for vowel in "aeiou" if character == SPACERS[-1]]
-        kept = Reading(literal, 0.0 if character == " " else _LITERAL_SPACER)
-        return [kept, Reading("", _SPACED), *vowels]
+        vowels = [Reading(vowel, _MASKED_VOWEL) for vowel in "aeiou" if character == MASK]
+        return [Reading(literal, _LITERAL_SPACER), Reading("", _SPACED), *vowels]
     if character not in LEET:
         shorter = [Reading(character * kept, _STRETCHED) for kept in (1, 2) if kept < count]
         return [Reading(literal, 0.0), *shorter]
@@ -187,9 +224,9 @@ class CharacterModel:
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with every suspect stretch replaced by its best reading."""
-        lowered, decode = [text.lower() for text in texts.to_pylist()], cache(self.decode)
+        lowered, decode = _folded(texts), cache(self.decode)
         origins = np.cumsum([1, *(len(text) + 1 for text in lowered)])
-        stretches = _suspect_stretches(_code_points(lowered))
+        stretches = _suspect_stretches(_code_points(lowered), self.log_probabilities)
         rows = np.searchsorted(origins, stretches[:, 0], "right") - 1
         places = np.column_stack([rows, stretches - origins[rows, None]]).tolist()
         for row, found in groupby(places, key=lambda place: place[0]):
@@ -204,7 +241,7 @@ class CharacterModel:
 def _count_grams(batches: Batches) -> Results:
     counts = np.zeros(_CONTEXTS * _SYMBOLS, np.int64)
     for (texts,) in batches:
-        points = _code_points([text.lower() for text in texts.to_pylist()])
+        points = _code_points(_folded(texts))
         symbols = _tables()[0].take(points, mode="clip")
         grams, earlier = symbols.astype(np.int32), _ahead(symbols, -1)
         in_word = earlier != _BOUNDARY

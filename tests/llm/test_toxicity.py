@@ -15,7 +15,7 @@ from footfall.llm.deobfuscation import CharacterModel, readings, restore_text
 from footfall.llm.tables import training_labels
 from footfall.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity_model, score_toxicity
 from tests.helpers import assert_rows, frame, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, prose, table_rows
+from tests.llm.corpus import ODD_ROWS, documents, plain_words, prose, table_rows
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ["idiot", "stupid", "loser", "fool"]
@@ -29,6 +29,14 @@ DISGUISES = {
     "f00l": "fool",
     "st*pid": "stupid",
     "1 0 5 e r": "loser",
+    "l  o  s  e  r": "loser",
+    "s - t - u - p - i - d": "stupid",
+    "i. d. i. o. t": "idiot",
+    "f/o/o/l": "fool",
+    "stu\N{ZERO WIDTH SPACE}pid": "stupid",
+    "iddiot": "idiot",
+    "ssttuuppiidd": "stupid",
+    "ｌｏｓｅｒ": "loser",
 }
 
 
@@ -76,6 +84,15 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert dict(rows_of(restored.select("text", "restored"))) == texts
 
 
+def test_a_double_letter_is_passed_over_only_where_the_search_would_keep_it(model):
+    words = {word for word in plain_words(prose(3, 400)) if len(set(word)) == len(word)}
+    doubled = [word[: at + 1] + word[at:] for word in sorted(words) for at in range(len(word))]
+    doubled += ["letter", "village", "green", "fool"]
+    restored = model.characters.restore(pa.array(doubled)).to_pylist()
+    assert restored == list(map(model.characters.decode, doubled))
+    assert restored[-4:] == doubled[-4:] and len(set(restored) & words) > len(words) / 2
+
+
 def test_one_disguised_insult_at_the_end_of_a_long_text_is_caught(model):
     clean = prose(1000, 20_000)
     scores = model.scores(pa.array([clean, *(f"{clean} {disguise}" for disguise in DISGUISES)]))
