@@ -67,6 +67,8 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     # Words, numbers, and the identifiers and paths that are put together from them.
     r"(?:(?:[A-Z]++|[A-Z][a-z]|[a-z]*+(?:[A-Z][a-z]{2,}+)*+)[0-9]*+(?:[-_/+]++|$))++",
+    # Those that have acronyms or version numbers between their words.
+    r"[a-z]*+(?>.{0,6}?[-_/A-Z][a-z]{3,}+){2,}+.{0,2}",
     # UUIDs.
     r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",
     # Subresource integrity digests.
