@@ -115,7 +115,7 @@ def test_an_ingested_lake_is_handed_over_and_compacted_with_its_repeats(spark, f
     assert_rows(counts, [(1, 4)] * 4 + [(None, None)] * 2)
 
 
-def test_operating_with_a_main_lake_outlasts_clearing_the_landing_lake(spark, footfall, tmp_path):
+def test_operating_with_a_main_lake_survives_clearing_the_landing_lake(spark, footfall, tmp_path):
     value = b'{"event_time": "2024-01-15 12:00:00", "user_id": 1}'
     for run in range(2):
         deliver_file(tmp_path / "topic", [(0, run, NOON, value)], MESSAGE)
