@@ -1,15 +1,16 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001).
 
-    P(token | history) = P(class | history) P(unit | class, history) P(token | unit)
+    P(token | history) = P(class | history) P(unit | class, history) P(token | unit, history)
 
-A frequent token is a unit of its own. All others share units by their endings, and divide a unit's
-probability by their exact counts, so the vocabulary has no limit while the weights have a fixed
-size. Units of similar frequency form a class. Both softmaxes start from the unigram distribution
-and add the weights of hashed n-gram and skip features.
+A frequent token is a unit of its own. All others share units by their endings, within which each
+is a leaf of a `word_tree`, so the vocabulary has no limit while the weights have a fixed size.
+Units of similar frequency form a class. Every level starts from the unigram distribution and adds
+the weights of n-gram and skip features, which are hashed from whole words. For a word too rare to
+have taught much, its unit is one more feature of the next class and unit.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from math import log, log10
@@ -21,9 +22,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import Batches, Columns, Results, lists, per_task, per_text, whole_text
+from footfall.llm.batches import (
+    Batches,
+    Columns,
+    Results,
+    lists,
+    per_task,
+    per_text,
+    records,
+    whole_text,
+)
 from footfall.llm.vocabulary import Head, Vocabulary, as_words, count_vocabulary, tokens_of
-from footfall.llm.words import Words, bounds_of, mix
+from footfall.llm.word_tree import Forks, WordTree, number_words
+from footfall.llm.words import GOLDEN, Words, bounds_of, bytes_of, mix, strings_of
+from footfall.session import settings as spark_settings
 from footfall.workspace import store
 
 _ENDING_BYTES = 3
@@ -35,14 +47,19 @@ _MAX_LOGIT = 50.0
 _CACHE_LINE = 64
 # Weights travel between tasks in blocks of this many rows.
 _BLOCK_ROWS = 256
+# In the tree, a row has 2^this weights, and a feature picks a single one.
+_FORK_BITS = 5
+# No step of training reads an earlier one's shuffle, which Spark would keep until it is collected.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_HEAD_SCORES = """n_tokens long, n_frequent long, log_counts double, log_per_mass double,
-    rare array<binary>"""
+_HEAD_SCORES = """n_tokens long, n_frequent long, log_counts double, log_head double,
+    rare array<struct<history binary, unit int, token binary>>"""
+_RARE_SCORES = "row long, rare_known long, rare_log_counts double, log_rare double"
 
 
 @dataclass(frozen=True)
 class Settings:
-    """A template lists how far back the units of a feature lie: (1,) is the bigram, (1, 2) the
+    """A template lists how far back the words of a feature lie: (1,) is the bigram, (1, 2) the
     trigram and (2,) a skip. Each has 2^`hash_bits` rows of `classes` weights, and every class has
     as many units as there are classes.
     """
@@ -70,6 +87,10 @@ def _groups(words: Words, singles: np.ndarray, count: int) -> np.ndarray:
     return groups
 
 
+def _units(singles: np.ndarray, unit_of_group: np.ndarray, words: Words) -> np.ndarray:
+    return unit_of_group[_groups(words, singles, len(unit_of_group))]
+
+
 def _aligned_copy(weights: np.ndarray) -> np.ndarray:
     """A copy whose rows begin at cache lines, as fetching random rows is most of the work."""
     room = np.empty(weights.nbytes + _CACHE_LINE, np.uint8)
@@ -79,6 +100,39 @@ def _aligned_copy(weights: np.ndarray) -> np.ndarray:
     return copy
 
 
+def _unpacked(packed: bytes, size: int) -> object:
+    return pickle.loads(pa.decompress(packed, size, "zstd"))
+
+
+@dataclass(frozen=True)
+class _Compressed:
+    """Is unpickled as its `value`. Every executor keeps a broadcast on disk, zeros included."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        plain = pickle.dumps(self.value, pickle.HIGHEST_PROTOCOL)
+        return _unpacked, (pa.compress(plain, "zstd", asbytes=True), len(plain))
+
+
+def _histories(words: Words, settings: Settings) -> np.ndarray:
+    """For each token, the hashes of the words before it. Before a text lies a hash of its own."""
+    histories = np.empty((len(words), max(map(max, settings.templates))), np.uint32)
+    later = (words.hashes >> 32).astype(np.uint32)
+    for earlier in histories.T:
+        earlier[1:] = later[:-1]
+        earlier[words.bounds[:-1]] = 1
+        later = earlier
+    return histories
+
+
+def _features(histories: np.ndarray, settings: Settings) -> np.ndarray:
+    """By template, the hash of each history's feature."""
+    multipliers = mix(np.arange(1, histories.shape[1] + 1, dtype=np.uint64)[:, None]) | 1
+    terms = histories.T.astype(np.uint64, order="C") * multipliers
+    return np.stack([sum(terms[back - 1] for back in template) for template in settings.templates])
+
+
 class Choices(NamedTuple):
     """One softmax for each of the `tokens`: its weight `rows` by template, its probabilities
     without features, and the outcome that was `chosen`.
@@ -99,7 +153,7 @@ class Choices(NamedTuple):
 
 @dataclass(frozen=True)
 class UnitModel:
-    """The part of the model that every task holds.
+    """The choice of a token's class and unit.
 
     The mass of a unit is the sum of its tokens' counts, each plus one, and one more if unseen
     tokens can fall into it.
@@ -117,17 +171,7 @@ class UnitModel:
         return _aligned_copy(np.exp(self.weights))
 
     def units(self, words: Words) -> np.ndarray:
-        return self.unit_of_group[_groups(words, self.singles, len(self.masses))]
-
-    def _histories(self, words: Words, units: np.ndarray) -> np.ndarray:
-        """For each token, its unit and those before it. Before a text lies a unit of its own."""
-        reach, outside = max(map(max, self.settings.templates)), len(self.masses)
-        histories = np.empty((len(units), reach + 1), np.min_scalar_type(outside))
-        histories[:, 0] = units
-        for back in range(1, reach + 1):
-            histories[1:, back] = histories[:-1, back - 1]
-            histories[words.bounds[:-1], back] = outside
-        return histories
+        return _units(self.singles, self.unit_of_group, words)
 
     def choices(self, words: Words, units: np.ndarray) -> Iterator[Choices]:
         """Minibatches of the two choices behind each token: its class, and its unit in that class.
@@ -138,18 +182,19 @@ class UnitModel:
         masses = np.maximum(self.masses.reshape(size, size), _LEAST_MASS)
         masses = np.vstack([masses, masses.sum(axis=1)])
         priors = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-        histories = self._histories(words, units)
-        multipliers = mix(np.arange(1, histories.shape[1] + 1, dtype=np.uint64)[:, None]) | 1
-        regions = np.arange(len(templates))[:, None] << self.settings.hash_bits
+        histories = _histories(words, self.settings)
+        previous = np.roll(units, 1)
+        previous[words.bounds[:-1]] = len(self.masses)
+        back_off = mix(np.arange(1, len(self.masses) + 2, dtype=np.uint64))
+        regions = np.arange(len(templates) + 1)[:, None] << self.settings.hash_bits
         stride = -(-len(units) // _MINIBATCH_TOKENS)
         for tokens in (slice(first, None, stride) for first in range(stride)):
-            history = histories[tokens].T.astype(np.int64, order="C")
-            terms = history.view(np.uint64) * multipliers
-            features = np.stack([sum(terms[back] for back in template) for template in templates])
-            classes = history[0] // size
+            features = _features(histories[tokens], self.settings)
+            features = np.vstack([features, back_off[previous[tokens]]])
+            classes = units[tokens] // size
             first_choice = (np.full(len(classes), size), classes)
-            for among, chosen in (first_choice, (classes, history[0] - classes * size)):
-                hashes = features + among.view(np.uint64) * multipliers[0]
+            for among, chosen in (first_choice, (classes, units[tokens] - classes * size)):
+                hashes = features + among.view(np.uint64) * GOLDEN
                 rows = regions + (hashes >> 64 - self.settings.hash_bits).view(np.int64)
                 yield Choices(tokens, rows, priors.take(among, axis=0), chosen)
 
@@ -163,6 +208,41 @@ class UnitModel:
         return np.log(chances)
 
 
+@dataclass(frozen=True)
+class WordModel:
+    """The choice of a word in its unit, by logistic decisions down the `tree`."""
+
+    settings: Settings
+    tree: WordTree
+    weights: np.ndarray
+
+    def _decisions(
+        self, histories: np.ndarray, levels: Iterable[Forks]
+    ) -> Iterator[tuple[Forks, np.ndarray, np.ndarray]]:
+        features = (_features(histories, self.settings) >> 32).astype(np.uint32)
+        for forks in levels:
+            cells = forks.cells(features, self.settings.hash_bits + _FORK_BITS)
+            yield forks, cells, forks.logits(self.weights, cells).clip(-_MAX_LOGIT, _MAX_LOGIT)
+
+    def log_probabilities(self, histories: np.ndarray, levels: Iterable[Forks]) -> np.ndarray:
+        """The natural logarithm of the probability of each token's decisions."""
+        totals = np.zeros(len(histories))
+        for forks, _, logits in self._decisions(histories, levels):
+            totals[forks.tokens] -= np.log1p(np.exp(np.where(forks.is_upper, -logits, logits)))
+        return totals
+
+    def step(self, uses: np.ndarray, histories: np.ndarray, levels: Iterable[Forks]) -> None:
+        """Move the weights in place along the gradient of each level, and count their `uses`."""
+        weights, curvature = self.weights.ravel(), len(self.settings.templates) / 4
+        for forks, cells, logits in self._decisions(histories, levels):
+            errors = self.settings.learning_rate * (forks.is_upper - 1 / (1 + np.exp(-logits)))
+            earlier = uses.take(cells)
+            np.add.at(uses, cells.ravel(), np.float32(1))
+            used = uses.take(cells)
+            damping = np.sqrt(used + 16) + (used - earlier) * curvature
+            np.add.at(weights, cells.ravel(), (errors / damping).ravel())
+
+
 def _draw(odds: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """One outcome for each row of `odds`."""
     running = np.tri(odds.shape[1], dtype=np.float32) @ odds.T
@@ -190,41 +270,65 @@ def _descend(model: UnitModel, batches: Batches) -> Results:
             gains = np.exp(model.settings.learning_rate / damping)
             np.multiply.at(cells, (choices.rows * width + choices.chosen).ravel(), gains)
             np.multiply.at(cells, (choices.rows * width + drawn).ravel(), 1 / gains)
-    uses = uses.reshape(-1, _BLOCK_ROWS)
-    changes = (np.log(factors) - model.weights).reshape(len(uses), _BLOCK_ROWS, width)
-    blocks = np.flatnonzero(uses.any(axis=1))
-    yield {
-        "changes": [changes[at, uses[at] > 0].astype(np.float16).tobytes() for at in blocks],
-        "uses": [uses[at].tobytes() for at in blocks],
+    yield _by_block(np.log(factors) - model.weights, uses)
+
+
+def _descend_tree(
+    model: WordModel, examples: Iterable[tuple[np.ndarray, Iterable[Forks]]]
+) -> Results:
+    """The same for batches of histories with their decisions in the tree."""
+    moved = replace(model, weights=_aligned_copy(model.weights))
+    uses = np.zeros(model.weights.size, np.float32)
+    for histories, levels in examples:
+        moved.step(uses, histories, levels)
+    yield _by_block(np.subtract(moved.weights, model.weights, out=moved.weights), uses)
+
+
+def _by_block(changes: np.ndarray, uses: np.ndarray) -> Columns:
+    """The changes to what was used, with `uses` counted either by row or by single weight."""
+    uses = uses.reshape(len(changes) // _BLOCK_ROWS, -1)
+    changes, blocks = changes.reshape(*uses.shape, -1), np.flatnonzero(uses.any(axis=1))
+    is_used = uses > 0
+    return {
+        "changes": [changes[at, is_used[at]].astype(np.float16).tobytes() for at in blocks],
+        "uses": [pa.compress(uses[at, is_used[at]], "zstd", asbytes=True) for at in blocks],
+        "is_used": [np.packbits(is_used[at]).tobytes() for at in blocks],
         "block": blocks,
     }
 
 
-def _average(batches: Batches, width: int) -> Results:
-    """Average the tasks' changes to each row by their use of it, holding one sum per block."""
-    sums = defaultdict(lambda: (np.zeros((_BLOCK_ROWS, width)), np.zeros((_BLOCK_ROWS, 1))))
+def _average(batches: Batches) -> Results:
+    """Average the tasks' changes to each weight by their use of it, holding one sum per block."""
+    sums = {}
     for columns in batches:
-        for packed, counts, block in zip(*(column.to_pylist() for column in columns), strict=True):
-            (change, total), uses = sums[block], np.frombuffer(counts, np.float32)
-            used = np.flatnonzero(uses)
-            change[used] += np.frombuffer(packed, np.float16).reshape(-1, width) * uses[used, None]
-            total[used] += uses[used, None]
+        for packed, counts, flags, block in zip(*map(pa.Array.to_pylist, columns), strict=True):
+            is_used = np.unpackbits(np.frombuffer(flags, np.uint8)).view(bool)
+            used = np.flatnonzero(is_used)
+            uses = np.frombuffer(pa.decompress(counts, 4 * len(used), "zstd"), np.float32)[:, None]
+            moves = np.frombuffer(packed, np.float16).reshape(len(used), -1)
+            if block not in sums:
+                sums[block] = np.zeros((len(is_used), moves.shape[1])), np.zeros((len(is_used), 1))
+            change, total = sums[block]
+            change[used] += moves * uses
+            total[used] += uses
     means = [change / np.maximum(total, 1) for change, total in sums.values()]
-    yield {"block": list(sums), "change": [mean.astype(np.float32).tobytes() for mean in means]}
+    yield {"block": list(sums), "change": [mean.astype(np.float16).tobytes() for mean in means]}
 
 
-def _train_epoch(texts: DataFrame, model: UnitModel) -> UnitModel:
+def _train_epoch(
+    rows: DataFrame, descend: Callable[..., Results], model: UnitModel | WordModel, *held: object
+) -> UnitModel | WordModel:
     """One epoch of iterative parameter mixing (McDonald, Hall and Mann, 2010)."""
-    shared, width = texts.sparkSession.sparkContext.broadcast(model), model.settings.classes
-    schema = "changes binary, uses binary, block int"
-    changes = per_task(texts, lambda batches: _descend(shared.value, batches), schema)
-    average = partial(_average, width=width)
-    mixed = per_task(changes.repartition("block"), average, "block int, change binary")
+    shared = rows.sparkSession.sparkContext.broadcast(_Compressed((model, *held)))
+    schema = "changes binary, uses binary, is_used binary, block int"
+    changes = per_task(rows, lambda batches: descend(*shared.value, batches), schema)
+    mixed = per_task(changes.repartition("block"), _average, "block int, change binary")
     weights = model.weights.copy()
+    blocks = weights.reshape(len(weights) // _BLOCK_ROWS, -1)
     for block, change in mixed.collect():
-        weights.reshape(-1, _BLOCK_ROWS * width)[block] += np.frombuffer(change, np.float32)
+        blocks[block] += np.frombuffer(change, np.float16)
     shared.destroy()
-    limit = _MAX_LOGIT / len(model.settings.templates)
+    limit = _MAX_LOGIT / (len(weights) >> model.settings.hash_bits)
     return replace(model, weights=weights.clip(-limit, limit))
 
 
@@ -243,15 +347,88 @@ def _untrained(vocabulary: Vocabulary, settings: Settings) -> UnitModel:
     weighed = per_task(vocabulary.counts, weigh, "group int, mass long")
     for group, mass in weighed.groupBy("group").agg(F.sum("mass")).collect():
         masses[group] += mass
-    order, rows = np.argsort(-masses, kind="stable"), len(settings.templates) << settings.hash_bits
+    order = np.argsort(-masses, kind="stable")
+    rows = (len(settings.templates) + 1) << settings.hash_bits
     weights = np.zeros((rows, settings.classes), np.float32)
     return UnitModel(settings, singles, np.argsort(order), masses[order], weights)
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """What a task knows of words: the unit of any, and the `numbers` of those in the `head`."""
+
+    singles: np.ndarray
+    unit_of_group: np.ndarray
+    head: Head
+    numbers: np.ndarray
+
+    def read(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        """The tokens, their units, and their numbers in the tree, with -1 for the rare ones."""
+        words = tokens_of(texts)
+        units = _units(self.singles, self.unit_of_group, words)
+        return words, units, self.numbers[self.head.ranks(words)]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
+    """`numbers` has the `count` and `number` of every `token`. Decisions among the `rare` words of
+    a unit are made after a join with it, and those of the `frequent` part where the text lies.
+    """
+
     vocabulary: Vocabulary
+    numbers: DataFrame
+    lexicon: Lexicon
     units: UnitModel
+    frequent: WordModel
+    rare: WordModel
+
+
+def _rare_tokens(
+    words: Words, units: np.ndarray, histories: np.ndarray, is_rare: np.ndarray
+) -> dict[str, pa.Array]:
+    chosen = histories[is_rare]
+    bounds = np.arange(len(chosen) + 1) * histories.itemsize * histories.shape[1]
+    return {
+        "history": strings_of(chosen.tobytes(), bounds),
+        "unit": pa.array(units[is_rare], pa.int32()),
+        "token": words.strings.filter(is_rare),
+    }
+
+
+def _looked_up(rare: DataFrame, numbers: DataFrame, *kept: str) -> DataFrame:
+    """Rare tokens with their number; an unseen one has -1, and the count 0."""
+    joined = rare.join(numbers, "token", "left").fillna({"number": -1, "count": 0})
+    return joined.select("history", "unit", "number", *kept)
+
+
+def _rare_paths(
+    tree: WordTree, packed: pa.Array, units: pa.Array, numbers: pa.Array
+) -> tuple[np.ndarray, Iterator[Forks]]:
+    histories = bytes_of(packed)[0].view(np.uint32).reshape(len(packed), -1)
+    return histories, tree.rare_forks(units.to_numpy(), numbers.to_numpy())
+
+
+def _descend_frequent(model: WordModel, lexicon: Lexicon, batches: Batches) -> Results:
+    def paths(texts: pa.Array) -> tuple[np.ndarray, Iterator[Forks]]:
+        words, units, numbers = lexicon.read(texts)
+        return _histories(words, model.settings), model.tree.head_forks(units, numbers)
+
+    return _descend_tree(model, (paths(texts) for (texts,) in batches))
+
+
+def _descend_rare(model: WordModel, batches: Batches) -> Results:
+    return _descend_tree(model, (_rare_paths(model.tree, *columns) for columns in batches))
+
+
+def _rare_examples(texts: DataFrame, lexicon: Lexicon, settings: Settings) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(_Compressed(lexicon))
+
+    def gather(batches: Batches) -> Results:
+        for (batch,) in batches:
+            words, units, numbers = shared.value.read(batch)
+            yield _rare_tokens(words, units, _histories(words, settings), numbers < 0)
+
+    return per_task(texts, gather, "history binary, unit int, token binary")
 
 
 def fit_language_model(
@@ -264,30 +441,61 @@ def fit_language_model(
     """
     if 1 << settings.hash_bits < _BLOCK_ROWS:
         raise ValueError("hash_bits must be at least 8")
+    with spark_settings(documents.sparkSession, _FREE_SHUFFLES):
+        return _fit(documents, settings, text)
+
+
+def _fit(documents: DataFrame, settings: Settings, text: str) -> LanguageModel:
     vocabulary = count_vocabulary(documents, settings.max_head_size, text)
-    model = _untrained(vocabulary, settings)
+    units = _untrained(vocabulary, settings)
+    units_of = partial(_units, units.singles, units.unit_of_group)
+    is_shared = np.argsort(units.unit_of_group) >= len(units.masses) // 2
+    tree, numbers, head_numbers = number_words(vocabulary, units_of, is_shared)
+    lexicon = Lexicon(units.singles, units.unit_of_group, vocabulary.head, head_numbers)
+    shape = len(settings.templates) << settings.hash_bits, 1 << _FORK_BITS
+    frequent = rare = WordModel(settings, tree, np.zeros(shape, np.float32))
+    texts = documents.select(whole_text(text))
+    rare_examples = _looked_up(_rare_examples(texts, lexicon, settings), numbers)
     for _ in range(settings.epochs):
-        model = _train_epoch(documents.select(whole_text(text)), model)
-    return LanguageModel(vocabulary, model)
+        units = _train_epoch(texts, _descend, units)
+        frequent = _train_epoch(texts, _descend_frequent, frequent, lexicon)
+        rare = _train_epoch(rare_examples, _descend_rare, rare)
+    return LanguageModel(vocabulary, numbers, lexicon, units, frequent, rare)
 
 
-def _score_head(model: UnitModel, head: Head, texts: pa.Array) -> Columns:
+def _score_head(
+    lexicon: Lexicon, model: UnitModel, frequent: WordModel, texts: pa.Array
+) -> Columns:
     """All that a task can know of each text's scores, and the `rare` tokens that it can't count."""
     words = tokens_of(texts)
-    ranks = head.ranks(words)
+    ranks, histories = lexicon.head.ranks(words), _histories(words, model.settings)
     units, is_rare = model.units(words), ranks < 0
-    per_mass = model.log_probabilities(words, units) - np.log(model.masses[units])
-    log_counts = np.log10(np.append(head.counts, 0)[ranks] + 1)
+    levels = frequent.tree.head_forks(units, lexicon.numbers[ranks])
+    logs = model.log_probabilities(words, units) + frequent.log_probabilities(histories, levels)
+    log_counts = np.log10(np.append(lexicon.head.counts, 0)[ranks] + 1)
     rare_bounds = bounds_of(is_rare)[words.bounds]
     return {
         "n_tokens": words.counts,
         "n_frequent": words.counts - np.diff(rare_bounds),
         "log_counts": np.add.reduceat(log_counts, words.bounds[:-1]),
-        "log_per_mass": np.add.reduceat(per_mass, words.bounds[:-1]) / log(10),
-        "rare": lists(rare_bounds, words.strings.filter(is_rare)),
+        "log_head": np.add.reduceat(logs, words.bounds[:-1]) / log(10),
+        "rare": lists(rare_bounds, records(**_rare_tokens(words, units, histories, is_rare))),
     }
 
 
+def _score_rare(model: WordModel, batches: Batches) -> Results:
+    """What the rare tokens of each batch add to the scores of their rows."""
+    for *path, counts, rows in batches:
+        (owners, rows), counts = pd.factorize(rows.to_numpy()), counts.to_numpy()
+        logs = model.log_probabilities(*_rare_paths(model.tree, *path))
+        yield {
+            "row": rows,
+            "rare_known": np.bincount(owners[counts > 0], minlength=len(rows)),
+            "rare_log_counts": np.bincount(owners, np.log10(counts + 1)),
+            "log_rare": np.bincount(owners, logs) / log(10),
+        }
+
+
 def score_texts(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """The `doc_id` of every row with `score`, the log10 probability of its text under the model.
 
@@ -295,19 +503,18 @@ def score_texts(documents: DataFrame, model: LanguageModel, text: str = "text")
     add-one counts alone, in which an unseen token has the count 0. A null or empty text is one
     token, its end. Rows are scored apart, whatever their ids. Only rare tokens are shuffled.
     """
-    vocabulary = model.vocabulary
-    shared = documents.sparkSession.sparkContext.broadcast((model.units, vocabulary.head))
+    vocabulary, context = model.vocabulary, documents.sparkSession.sparkContext
+    shared = context.broadcast(_Compressed((model.lexicon, model.units, model.frequent)))
     part = per_text(
         documents, lambda texts: _score_head(*shared.value, texts), [whole_text(text)], _HEAD_SCORES
     )
     row = F.monotonically_increasing_id().alias("row")
     scored = store(documents.select("doc_id", part.alias("part")).select(row, "doc_id", "part.*"))
 
-    rare = scored.select("row", F.explode("rare").alias("token")).join(vocabulary.counts, "token")
-    found = rare.groupBy("row").agg(
-        F.count("*").alias("rare_known"),
-        F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
-    )
+    rare = _looked_up(scored.select("row", F.inline("rare")), model.numbers, "count", "row")
+    tail = context.broadcast(_Compressed(model.rare))
+    parts = per_task(rare, lambda batches: _score_rare(tail.value, batches), _RARE_SCORES)
+    found = parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
     log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
     log_total = log10(vocabulary.total + vocabulary.size + 1)
     return scored.join(store(found), "row", "left").select(
@@ -315,5 +522,5 @@ def score_texts(documents: DataFrame, model: LanguageModel, text: str = "text")
         "n_tokens",
         (F.col("n_frequent") + F.zeroifnull("rare_known")).alias("n_known"),
         (log_counts - F.col("n_tokens") * log_total).alias("unigram_score"),
-        (log_counts + F.col("log_per_mass")).alias("score"),
+        (F.col("log_head") + F.zeroifnull("log_rare")).alias("score"),
     )

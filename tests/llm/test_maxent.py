@@ -66,6 +66,41 @@ def test_a_skip_feature_learns_what_a_bigram_cannot_and_probabilities_add_up(spa
     assert total == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("max_head_size", [1, 100, 1 << 21])
+def test_words_with_one_ending_have_contexts_of_their_own(spark, max_head_size):
+    topics = random.Random(0).choices(range(24), [4] * 12 + [1] * 12, k=6000)
+    training = documents(spark, enumerate(f"open{at}ing close{at}ing" for at in topics))
+    settings = Settings(classes=2, hash_bits=10, epochs=2, max_head_size=max_head_size)
+    model = fit_language_model(training.repartition(2), settings)
+    pairs = [f"open{first}ing close{second}ing" for first in range(24) for second in range(24)]
+    scored = score_texts(documents(spark, enumerate(pairs)), model).select("doc_id", "score")
+    scores = np.array(sorted(rows_of(scored)))[:, 1].reshape(24, 24)
+    lost_by_swap = scores.diagonal() + scores.diagonal()[:, None] - scores - scores.T
+    assert lost_by_swap[~np.eye(24, dtype=bool)].min() > 0.5
+
+    tree, numbered = model.rare.tree, [row[0] for row in rows_of(model.numbers.select("number"))]
+    assert len(set(numbered)) == model.vocabulary.size
+    for unit in np.flatnonzero(tree.ends > tree.firsts):
+        numbers = np.arange(tree.firsts[unit], tree.ends[unit])
+        units, is_rare = np.full(len(numbers), unit), numbers >= tree.borders[unit]
+        histories = np.ones((len(numbers), 2), np.uint32)
+        levels = tree.head_forks(units, np.where(is_rare, -1, numbers))
+        logs = model.frequent.log_probabilities(histories, levels)
+        levels = tree.rare_forks(units[is_rare], numbers[is_rare])
+        logs[is_rare] += model.rare.log_probabilities(histories[is_rare], levels)
+        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_an_untrained_model_gives_unigram_probabilities(spark):
+    rows = documents(spark, [(seed, prose(seed)) for seed in range(20)])
+    model = fit_language_model(rows, Settings(classes=2, hash_bits=8, epochs=0, max_head_size=50))
+    # Unseen words have a mass of one in each of the two shared units.
+    mass = model.vocabulary.total + model.vocabulary.size
+    scored = score_texts(rows.union(documents(spark, [(-1, "the unseen")])), model)
+    for _, tokens, _, base, score in rows_of(scored):
+        assert score == pytest.approx(base + tokens * log10((mass + 1) / (mass + 2)), abs=1e-4)
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []), Settings(hash_bits=8))
     assert rows_of(score_texts(documents(spark, []), model)) == []
