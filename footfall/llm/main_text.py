@@ -109,16 +109,25 @@ def _chapters(paths: list[TagPath]) -> Iterable[list[int]]:
     return chapters.values()
 
 
-def _smooth(paths: list[TagPath], ratios: np.ndarray) -> np.ndarray:
+def _innermost(paths: list[TagPath], regions: set[TagPath]) -> set[TagPath]:
+    """The regions that hold no other."""
+    outer = set()
+    for path in reversed(paths[1:]):
+        if path in regions or path in outer:
+            outer.add(path.parent)
+    return regions - outer
+
+
+def _pool(paths: list[TagPath], ratios: np.ndarray, parts: set[TagPath]) -> np.ndarray:
     """Pool the ratios within each region of the page, and weakly between neighbouring regions.
 
-    Running text, repeated elements and the parts of an article belong to the region around them.
+    Running text, repeated elements and the given `parts` belong to the region around them.
     The chapters under one headline share their best ratios.
     """
     pooled, bare = ratios.tolist(), Counter(path.parent for path in paths if path.is_bare)
     for path in reversed(paths[1:]):
         is_repeated = path.elements > 1 or path.is_bare and bare[path.parent] >= _MIN_RUN
-        is_part = path.tag in FLOW_TAGS or is_repeated or path.parent.tag == "article"
+        is_part = path.tag in FLOW_TAGS or is_repeated or path in parts
         share = 1.0 if is_part and not path.is_article else _REGION_LEAK
         length, marks, *per_node = (share * ratio for ratio in pooled[path.number])
         around = pooled[path.parent.number]
@@ -132,6 +141,31 @@ def _smooth(paths: list[TagPath], ratios: np.ndarray) -> np.ndarray:
     return np.array(pooled)
 
 
+def _smooth(paths: list[TagPath], ratios: np.ndarray) -> np.ndarray:
+    """Pool all that lies, at any depth, in an article or in the innermost region of a headline.
+
+    Beside that region, and elsewhere in the main element, sections are pooled too. Outside an
+    article, a class sets one block of loose text next to the headline apart from nested regions.
+    """
+    articles = _within(paths, (path for path in paths if path.tag == "article"))
+    worded = [path for path in paths if ratios[path.number, 0]]
+    headed = _innermost(paths, _headed_regions(worded)) - articles
+    around = {region.parent for region in headed if region.parent.parent}
+    around |= {path for path in paths if path.is_article}
+    sections = {path for path in _within(paths, around) - around if path.tag == "section"}
+    loose = {
+        path
+        for path in worded
+        if path.parent in headed and path.has_class and path.tag not in FLOW_TAGS
+        if not path.children and ratios[path.number, 0] == ratios[path.number, 2]
+    }
+    nested = (sections | _within(paths, headed)) - headed - loose
+    smoothed = _pool(paths, ratios, articles | nested)
+    if numbers := [path.number for path in loose]:
+        smoothed[numbers] = _pool(paths, ratios, articles)[numbers]
+    return smoothed
+
+
 def _link_paths(paths: list[TagPath], blocks: list[Block]) -> np.ndarray:
     """Whether a path, other than that of paragraphs or a headline, is mostly links."""
     balance = np.zeros(len(paths))

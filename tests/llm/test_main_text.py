@@ -77,6 +77,33 @@ def test_a_short_last_section_stays_with_its_article():
     assert content_blocks(page, 0.5) == ["Title", *PARAGRAPHS, "End", "Short."]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article><h1>Title</h1><div class="body">{}</div></article>',
+        '<div class="a"><h1>Title</h1><div class="body"><div>{}</div></div></div>',
+        '<main><h1>Title</h1><div class="body">{}</div></main>',
+    ],
+)
+@pytest.mark.parametrize(
+    "parts",
+    [
+        "<section>{}</section><section>{}</section>",
+        '<div class="x">{}</div><div class="y">{}</div>',
+    ],
+)
+def test_nested_parts_of_unequal_length_are_all_kept(layout, parts):
+    body = parts.format(BODY, "<p>Short.</p>") + f"<aside><p>{ASIDE}</p></aside>"
+    page = f'<div><h1>Site</h1>{layout.format(body)}<div class="z"><p>{ASIDE}</p></div></div>'
+    assert content_blocks(page, 0.5) == ["Title", *PARAGRAPHS, "Short."]
+
+
+def test_sections_beside_a_wrapped_headline_are_all_kept():
+    page = f"""<div class="post"><div class="entry-header"><h1>Title</h1></div>
+        <div class="body"><section>{BODY}</section><section><p>Short.</p></section></div></div>"""
+    assert content_blocks(page, 0.5) == ["Title", *PARAGRAPHS, "Short."]
+
+
 def test_a_site_name_with_its_motto_is_no_opening():
     page = f"<div><h1>Site</h1><p>A motto.</p></div><div><h2>Title</h2>{BODY}</div>"
     assert content_blocks(page, 0.5) == ["Title", *PARAGRAPHS]
