@@ -5,9 +5,10 @@ disguise each reading in that way, a character model of the corpus how likely th
 and Viterbi decoding finds the best product. A plain word is its own reading and needs no search.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, lru_cache
-from itertools import groupby
+from itertools import groupby, pairwise, product
 from typing import NamedTuple
 from unicodedata import normalize
 
@@ -46,14 +47,15 @@ LEET = {
 }
 # What is put between the letters of a word, seen or unseen. The mask can also replace a vowel.
 MASK = "*"
-SPACERS = " .,-_/~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH JOINER}\N{WORD JOINER}" + MASK
-# The most spacers that stand between two letters of a word that is spelled out.
-_MAX_GAP = 3
+_JOINERS = ".,-_/~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH JOINER}\N{WORD JOINER}" + MASK
+SPACERS = " \t\n\v\f\r\x85\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}" + _JOINERS
 
 # Log probabilities of the channel.
 _SUBSTITUTED = -1.5
 _STRETCHED = -3.0
 _SPACED = -0.7
+# Unlike one between lone characters, a gap between longer fragments nearly always ends a word.
+_SPLIT = -6.0
 _MASKED_VOWEL = -3.0
 _LITERAL_SPACER = -2.0
 _LITERAL_SYMBOL = -5.0
@@ -79,7 +81,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
     """The symbol and the roles of each code point. The last entry serves for all higher ones."""
     symbols = np.array([_symbol(chr(point)) for point in range(_PLANE)], np.uint8)
     roles = np.where(symbols == _BOUNDARY, 0, _LETTER).astype(np.uint8)
-    members = {_LEET: LEET, _SUFFIX: set(LEET) - set("!|"), _SPACER: SPACERS, _JOINER: SPACERS[1:]}
+    members = {_LEET: LEET, _SUFFIX: set(LEET) - set("!|"), _SPACER: SPACERS, _JOINER: _JOINERS}
     for role, characters in members.items():
         roles[[ord(character) for character in characters]] |= role
     return symbols, roles
@@ -91,8 +93,8 @@ def _folded(texts: pa.Array) -> list[str]:
 
 
 def _code_points(texts: list[str]) -> np.ndarray:
-    """The texts end to end, with a line feed before and after each."""
-    return np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), "<u4")
+    """The texts end to end, with a null, which is no spacer, before and after each."""
+    return np.frombuffer("\0".join(["", *texts, ""]).encode("utf-32-le"), "<u4")
 
 
 def _ahead(flags: np.ndarray, steps: int) -> np.ndarray:
@@ -103,12 +105,52 @@ def _ahead(flags: np.ndarray, steps: int) -> np.ndarray:
     return np.concatenate([padding, flags])[: len(flags)]
 
 
-def _spelling_gaps(lone: np.ndarray, spacer: np.ndarray) -> np.ndarray:
-    """The places of the spacers between three or more `lone` characters in a row."""
-    places = np.flatnonzero(lone)
-    gaps = np.minimum(places[:-1, None] + np.arange(1, _MAX_GAP + 1), places[1:, None] - 1)
-    is_link = (np.diff(places) <= _MAX_GAP + 1) & spacer[gaps].all(axis=1)
-    return gaps[is_link & (_ahead(is_link, 1) | _ahead(is_link, -1))].ravel()
+def _runs(flags: np.ndarray) -> np.ndarray:
+    """The start and end of every run of set flags. The first and last flag must be clear."""
+    return (np.flatnonzero(np.diff(flags)) + 1).reshape(-1, 2)
+
+
+def _places(runs: np.ndarray) -> np.ndarray:
+    """Every place within the runs."""
+    sizes = runs[:, 1] - runs[:, 0]
+    return np.repeat(runs[:, 1] - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+
+
+def _is_spelling(gaps: np.ndarray, lone: np.ndarray) -> np.ndarray:
+    """Whether each gap, however long, lies among three or more `lone` characters in a row."""
+    is_link = lone[gaps[:, 0] - 1] & lone[gaps[:, 1]]
+    goes_on = is_link & _ahead(is_link, 1) & (_ahead(gaps[:, 0], 1) == gaps[:, 1] + 1)
+    return goes_on | _ahead(goes_on, -1)
+
+
+def _window_scores(windows: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The log probability of each column of symbols."""
+    contexts, totals = np.zeros(windows.shape[1], np.int32), np.zeros(windows.shape[1])
+    for symbols in windows:
+        grams = contexts << _SYMBOL_BITS | symbols
+        totals += table.take(grams) * (grams != _BOUNDARY)
+        contexts = (grams & _CONTEXTS - 1) * (symbols != _BOUNDARY)
+    return totals
+
+
+def _unlikely_gaps(symbols: np.ndarray, gaps: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Those `gaps` between two fragments without which the text has the better score.
+
+    Beside a short fragment the grams reach the next gap, which is tried both open and closed.
+    """
+    gaps = gaps[(symbols[gaps[:, 0] - 1] != _BOUNDARY) & (symbols[gaps[:, 1]] != _BOUNDARY)]
+    closed, seams = np.delete(symbols, _places(gaps)), gaps[:, 1] - np.diff(gaps).cumsum()
+    back, forth = np.arange(1 - _ORDER, 0)[:, None], np.arange(_ORDER - 1)[:, None]
+    lefts = symbols.take(gaps[:, 0] + back, mode="clip"), closed.take(seams + back, mode="clip")
+    rights = symbols.take(gaps[:, 1] + forth, mode="clip"), closed.take(seams + forth, mode="clip")
+    is_unlikely = np.zeros(len(gaps), bool)
+    for left, right in product(lefts, rights):
+        is_new = (left is lefts[0]) | (left != lefts[0]).any(axis=0)
+        is_new &= (right is rights[0]) | (right != rights[0]).any(axis=0)
+        joined = np.vstack([left, right]).compress(is_new, axis=1)
+        apart = np.insert(joined, len(left), _BOUNDARY, axis=0)
+        is_unlikely[is_new] |= _window_scores(joined, table) + _SPLIT > _window_scores(apart, table)
+    return gaps[is_unlikely]
 
 
 def _unlikely_doubles(points: np.ndarray, seconds: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -119,24 +161,26 @@ def _unlikely_doubles(points: np.ndarray, seconds: np.ndarray, table: np.ndarray
     reach = _ORDER - 1
     around = points.take(np.arange(-reach, reach + 1)[:, None] + seconds, mode="clip")
     windows = _tables()[0].take(around, mode="clip")
+    single = np.delete(windows, reach, axis=0)
+    return seconds[_window_scores(single, table) + _STRETCHED > _window_scores(windows, table)]
 
-    def scores(windows: np.ndarray) -> np.ndarray:
-        contexts, totals = np.zeros(len(seconds), np.int32), np.zeros(len(seconds))
-        for symbols in windows:
-            grams = contexts << _SYMBOL_BITS | symbols
-            totals += table[grams] * (grams != _BOUNDARY)
-            contexts = grams % _CONTEXTS * (symbols != _BOUNDARY)
-        return totals
 
-    return seconds[scores(np.delete(windows, reach, axis=0)) + _STRETCHED > scores(windows)]
+def _as_letters(points: np.ndarray, letter: np.ndarray, leet: np.ndarray) -> np.ndarray:
+    """The symbols of the points, with runs of `leet` beside a letter in their first reading."""
+    symbols, runs = _tables()[0].take(points, mode="clip"), _runs(leet)
+    places = _places(runs[letter[runs[:, 0] - 1] | letter[runs[:, 1]]])
+    for character, letters in LEET.items():
+        symbols[places[points[places] == ord(character)]] = _symbol(letters[0])
+    return symbols
 
 
-def _suspect_stretches(points: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The start and end of every stretch of characters that may have a better reading than itself.
+def _suspect_stretches(points: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and end of every stretch of characters that may have a better reading than itself,
+    and of the gaps between the fragments in them.
 
-    Such a stretch has leetspeak beside a letter, a letter three times over, a double letter that
-    the log probabilities in `table` speak against, punctuation between letters, or three lone
-    characters in a row.
+    Such a stretch has leetspeak beside a letter, a letter three times over, a double letter or a
+    gap that the log probabilities in `table` speak against, punctuation between letters, or three
+    lone characters in a row.
     """
     roles = _tables()[1].take(points, mode="clip")
     letter, leet, suffix, spacer, joiner = (
@@ -145,14 +189,18 @@ def _suspect_stretches(points: np.ndarray, table: np.ndarray) -> np.ndarray:
     glyph = letter | leet
     before, after = _ahead(glyph, -1), _ahead(glyph, 1)
     bridge = joiner & before & after
-    bridge[_spelling_gaps(glyph & ~before & ~after, spacer)] = True
+    gaps = _runs(spacer)
+    bridge[_places(gaps[_is_spelling(gaps, glyph & ~before & ~after)])] = True
+    symbols = _as_letters(points, letter, suffix | leet & _ahead(letter, 1))
+    splits = _unlikely_gaps(symbols, gaps[~bridge[gaps[:, 0]]], table)
+    bridge[_places(splits)] = True
     doubled = letter & (points == _ahead(points, 1))
     signs = bridge | doubled & _ahead(doubled, 1) | letter & (_ahead(leet, -1) | _ahead(suffix, 1))
     signs[_unlikely_doubles(points, np.flatnonzero(doubled) + 1, table)] = True
-    stretches = (np.flatnonzero(np.diff(glyph | bridge)) + 1).reshape(-1, 2)
+    stretches = _runs(glyph | bridge)
     marked = stretches[np.unique(np.searchsorted(stretches[:, 1], np.flatnonzero(signs)))]
     # Without a letter, it is a number or a date.
-    return marked[np.logical_or.reduceat(letter, marked.ravel())[::2]]
+    return marked[np.logical_or.reduceat(letter, marked.ravel())[::2]], splits
 
 
 class Reading(NamedTuple):
@@ -182,6 +230,16 @@ def _edges(character: str, count: int) -> list[tuple[str, float, bytes]]:
     return [(*edge, bytes(map(_symbol, edge.text))) for edge in readings(character, count)]
 
 
+def _lattice(pieces: tuple[str, ...]) -> Iterator[list[tuple[str, float, bytes]]]:
+    """The edges for each step through fragments and the gaps between them, and then the end."""
+    for at, piece in enumerate(pieces):
+        if at % 2:
+            yield [(piece, 0.0, bytes([_BOUNDARY])), ("", _SPLIT, b"")]
+        else:
+            yield from (_edges(character, len(list(run))) for character, run in groupby(piece))
+    yield _edges("\0", 1)
+
+
 @dataclass(frozen=True)
 class CharacterModel:
     """The log probability of each symbol after each three symbols of the same word."""
@@ -199,14 +257,17 @@ class CharacterModel:
             estimate = (seen + kinds * lower) / (seen.sum(axis=1, keepdims=True) + kinds)
         return cls(np.log(estimate).ravel().astype(np.float32))
 
-    def decode(self, stretch: str) -> str:
-        """The likeliest reading of a stretch of lower-case text between two word boundaries."""
+    def decode(self, *pieces: str) -> str:
+        """The likeliest reading of a stretch of lower-case text between two word boundaries.
+
+        It comes in one piece, or as fragments that alternate with the gaps between them.
+        """
         table = memoryview(self.log_probabilities)
         # The best way into each context: its score, and its readings as a list linked backwards.
         ways = {_BOUNDARY: (0.0, None)}
-        for character, run in groupby(stretch + "\n"):
+        for edges in _lattice(pieces):
             onward = {}
-            for text, channel_score, symbols in _edges(character, len(list(run))):
+            for text, channel_score, symbols in edges:
                 for context, (score, path) in ways.items():
                     score += channel_score
                     for symbol in symbols:
@@ -226,13 +287,16 @@ class CharacterModel:
         """The texts in lower case, with every suspect stretch replaced by its best reading."""
         lowered, decode = _folded(texts), cache(self.decode)
         origins = np.cumsum([1, *(len(text) + 1 for text in lowered)])
-        stretches = _suspect_stretches(_code_points(lowered), self.log_probabilities)
+        stretches, splits = _suspect_stretches(_code_points(lowered), self.log_probabilities)
         rows = np.searchsorted(origins, stretches[:, 0], "right") - 1
-        places = np.column_stack([rows, stretches - origins[rows, None]]).tolist()
+        inner = np.searchsorted(splits.ravel(), stretches)
+        cuts = (splits - origins[np.searchsorted(origins, splits, "right") - 1]).ravel().tolist()
+        places = np.column_stack([rows, stretches - origins[rows, None], inner]).tolist()
         for row, found in groupby(places, key=lambda place: place[0]):
             text, parts, done = lowered[row], [], 0
-            for _, start, end in found:
-                parts += [text[done:start], decode(text[start:end])]
+            for _, start, end, first, last in found:
+                pieces = (text[low:high] for low, high in pairwise([start, *cuts[first:last], end]))
+                parts += [text[done:start], decode(*pieces)]
                 done = end
             lowered[row] = "".join([*parts, text[done:]])
         return pa.array(lowered, pa.string())

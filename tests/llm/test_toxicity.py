@@ -34,6 +34,12 @@ DISGUISES = {
     "i. d. i. o. t": "idiot",
     "f/o/o/l": "fool",
     "stu\N{ZERO WIDTH SPACE}pid": "stupid",
+    "stu pid": "stupid",
+    "id io t": "idiot",
+    "5tu \t p1d": "stupid",
+    "l     o     s     e     r": "loser",
+    "f\to\to\tl": "fool",
+    "i\nd\r\ni\n\no\nt": "idiot",
     "iddiot": "idiot",
     "ssttuuppiidd": "stupid",
     "ｌｏｓｅｒ": "loser",
@@ -84,6 +90,11 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert dict(rows_of(restored.select("text", "restored"))) == texts
 
 
+def test_gaps_between_plain_words_and_between_texts_stay(model):
+    texts = ["stu", "pid", "f", "o", "o", "l", "a fool \t the\n\nidiot", prose(7, 2000).lower()]
+    assert model.characters.restore(pa.array(texts)).to_pylist() == texts
+
+
 def test_a_double_letter_is_passed_over_only_where_the_search_would_keep_it(model):
     words = {word for word in plain_words(prose(3, 400)) if len(set(word)) == len(word)}
     doubled = [word[: at + 1] + word[at:] for word in sorted(words) for at in range(len(word))]
