@@ -61,6 +61,12 @@ FORMS = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9A-Fa-f", window=20, min_bits=3.0),
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", window=20, min_bits=3.7),
+    CharacterClass("entropy_hex", "0-9A-Fa-f", window=16, min_bits=2.75),
+    CharacterClass("entropy_base64", "A-Za-z0-9+/_-", window=16, min_bits=3.45),
+    CharacterClass("entropy_base32", "A-Z2-7", window=16, min_bits=3.15),
+    CharacterClass("entropy_base32", "a-z2-7", window=16, min_bits=3.15),
+    CharacterClass("entropy_base36", "A-Z0-9", window=16, min_bits=3.2),
+    CharacterClass("entropy_base36", "a-z0-9", window=16, min_bits=3.2),
 )
 
 # Harmless strings of high entropy. A pattern has to match a whole candidate.
@@ -133,15 +139,20 @@ class SecretRules:
         return [sorted(secrets, key=lambda secret: secret.start) for secrets in found]
 
     def _random_strings(self, texts: pa.Array) -> Iterator[tuple[int, Secret]]:
-        allowed, reported = [re.compile(pattern) for pattern in self.allow_list], set()
+        # By row, a flag for each character of the strings that were reported or allowed.
+        allowed, settled = [re.compile(pattern) for pattern in self.allow_list], {}
         for kind, characters, window, min_bits in self.classes:
             for row, match in _matches(texts, f"[{characters}]{{{window},}}"):
-                place = (row, match.span())
-                if place in reported or any(rule.fullmatch(match[0]) for rule in allowed):
+                start, end = match.span()
+                if row not in settled:
+                    settled[row] = bytearray(len(match.string))
+                if all(settled[row][start:end]):
                     continue
-                if (entropy := peak_entropy(match[0], window)) >= min_bits:
-                    reported.add(place)
-                    yield row, Secret(kind, *match.span(), match.start(), entropy)
+                if not any(rule.fullmatch(match[0]) for rule in allowed):
+                    if (entropy := peak_entropy(match[0], window)) < min_bits:
+                        continue
+                    yield row, Secret(kind, start, end, start, entropy)
+                settled[row][start:end] = b"\1" * (end - start)
 
 
 DEFAULT_RULES = SecretRules()
@@ -153,8 +164,8 @@ def find_secrets(
     """Add `secrets`, the fields of each `Secret` in the text, without a shuffle.
 
     They are ordered by start, and ties as the rules list their kinds. Findings of different kinds
-    may overlap; a string that is random in several classes is reported for the first. A null or
-    empty text has an empty list.
+    may overlap; a string that is random in several classes is reported for the first, and later
+    classes pass over the parts of a reported or allowed one. A null or empty text has none.
     """
 
     def find(texts: pa.Array) -> Columns:
