@@ -2,7 +2,8 @@
 
 Tastes are a mixture of distributions over categories, fitted to every visit by assigning users to
 their likeliest taste and counting again. Each taste ranks all categories, and a user gets the first
-that are new to them, however far down those lie. All steps are linear in the visits.
+that are new to them, however far down those lie. All steps are linear in the visits, and no table
+of users, categories or visits is broadcast.
 """
 
 from datetime import datetime
@@ -10,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.frames import complete_rows, top_per_group
+from footfall.functions.frames import complete_rows, shuffled_join, top_per_group
 from footfall.operators.stretches import Stretches, rank_by_count
 from footfall.workspace import store
 
@@ -51,7 +52,8 @@ class Recommender:
         audiences = store(visits.groupBy("event_category").agg(F.count("*").alias("users")))
         ranked = rank_by_count(audiences, "users", "event_category")
         self._items = store(ranked.select("event_category", F.col("rank").alias("item")))
-        self._visits = store(visits.join(self._items, "event_category").select(*_VISIT, "events"))
+        numbered = shuffled_join(visits, self._items, "event_category")
+        self._visits = store(numbered.select(*_VISIT, "events"))
 
         favourite = F.min_by("item", F.struct(-F.col("events"), "item"))
         self._users = self._assign(self._visits, favourite % tastes)
@@ -63,15 +65,16 @@ class Recommender:
         needed, first = F.col("visited") + self._count, F.col("first")
         last = F.least(first + _PLACES_PER_CHUNK - 1, needed)
         chunks = F.explode(F.sequence(F.lit(1), needed, F.lit(_PLACES_PER_CHUNK)))
-        unvisited = (
+        places = (
             self._users.withColumn("first", chunks)
             .repartition("user_id", "first")
             .withColumn("place", F.explode(F.sequence(first, last)))
-            .join(self._rankings(), ["taste", "place"])
-            .join(self._visits, _VISIT, "anti")
         )
+        ranked = shuffled_join(places, self._rankings(), ["taste", "place"])
+        unvisited = shuffled_join(ranked, self._visits, _VISIT, "anti")
         best = top_per_group(unvisited, ["user_id"], ["place"], self._count, "rec_rank")
-        return best.join(self._items, "item").select("user_id", "rec_rank", "event_category")
+        named = shuffled_join(best, self._items, "item")
+        return named.select("user_id", "rec_rank", "event_category")
 
     def quality(self, recommended: DataFrame) -> DataFrame:
         """Of the known users who later visit a known category new to them, the share offered one.
@@ -80,17 +83,15 @@ class Recommender:
         come before the most popular of the user's discoveries.
         """
         pair = ["user_id", "event_category"]
+        later = shuffled_join(self._held_out.select(*pair).distinct(), recommended, pair, "left")
+        known = shuffled_join(later, self._items, "event_category")
         discoverers = (
-            self._held_out.select(*pair)
-            .distinct()
-            .join(recommended, pair, "left")
-            .join(self._items, "event_category")
-            .join(self._visits, _VISIT, "anti")
+            shuffled_join(known, self._visits, _VISIT, "anti")
             .groupBy("user_id")
             .agg(F.min("item").alias("discovery"), (F.count("rec_rank") > 0).alias("hit"))
         )
         judged = (
-            self._visits.join(discoverers, "user_id")
+            shuffled_join(self._visits, discoverers, "user_id")
             .groupBy(discoverers.columns)
             .agg(F.count_if(F.col("item") < F.col("discovery")).alias("passed_over"))
         )
@@ -110,7 +111,7 @@ class Recommender:
     def _chances(self) -> DataFrame:
         """Per item, the list of its `chances` under each taste."""
         sizes = dict(self._users.groupBy("taste").agg(F.sum("visited")).collect())
-        fans = self._visits.join(self._users, "user_id").groupBy("item", "taste").count()
+        fans = shuffled_join(self._visits, self._users, "user_id").groupBy("item", "taste").count()
         items = fans.groupBy("item").agg(
             F.map_from_entries(F.collect_list(F.struct("taste", "count"))).alias("fans"),
             (_PRIOR_VISITS * F.sum("count") / sum(sizes.values())).alias("prior"),
@@ -123,12 +124,13 @@ class Recommender:
 
     def _reassign(self) -> DataFrame:
         """Give each user the taste that makes all their visits likeliest; repeats add a little."""
-        fits = ", ".join(
-            f"sum(bigint(weight * ln(chances[{taste}])))" for taste in range(self._tastes)
-        )
+        fits = ", ".join(f"sum(bigint(weight * logs[{taste}]))" for taste in range(self._tastes))
         likeliest = F.expr(f"array_position(array({fits}), greatest({fits}, NULL)) - 1")
         weighted = self._visits.withColumn("weight", _PRECISION * F.log1p("events"))
-        return self._assign(weighted.join(self._chances(), "item"), likeliest)
+        logs = self._chances().select("item", F.transform("chances", F.ln).alias("logs"))
+        # An item's visits lie together and compress well, unlike partial sums for its users.
+        by_user = shuffled_join(weighted, logs, "item").repartition("user_id")
+        return self._assign(by_user, likeliest)
 
     def _rankings(self) -> DataFrame:
         """Each item's `place` in the ranking of each taste."""

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice, pairwise
@@ -24,8 +25,9 @@ from footfall.operators.timeline import SESSION_GAP
 from footfall.plans import learning
 from footfall.plans.learning import CUTOFF
 from footfall.session import settings
+from footfall.workspace import store
 from tests.awkward_data import write_tables
-from tests.helpers import assert_rows, at, event, frame, lake_rows, rows_of
+from tests.helpers import assert_rows, at, event, frame, lake_rows, plan_of, rows_of
 
 
 @pytest.fixture(params=["sample_dir", "large_sample_dir"])
@@ -205,3 +207,17 @@ def test_a_users_least_visited_categories_decide_between_tastes(spark):
     rows = [event(CUTOFF - DAY, user, category=name) for user in visits for name in visits[user]]
     recommended = Recommender(frame(spark, rows), CUTOFF, count=1).recommend()
     assert_rows(recommended.where("user_id < 0"), [(-1, 1, "sport-5"), (-2, 1, "cooking-5")])
+
+
+def test_recommending_broadcasts_no_table_of_users_or_categories(spark, monkeypatch):
+    def recording_store(rows):
+        plans.append(plan_of(rows))
+        return store(rows)
+
+    plans = []
+    monkeypatch.setattr("footfall.models.recommendations.store", recording_store)
+    rows = [event(CUTOFF - DAY, user, category=f"shelf-{user % 3}") for user in range(9)]
+    model = Recommender(frame(spark, [*rows, event(category="shelf-0")]), CUTOFF, tastes=2, steps=1)
+    quality = recording_store(model.quality(recording_store(model.recommend())))
+    assert rows_of(quality) == [(1, 1.0, 1.0)]
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(plans))) <= {"stretch"}
