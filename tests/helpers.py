@@ -1,9 +1,10 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -112,3 +113,18 @@ def rows_scanned(result: DataFrame) -> int:
     nodes = map(leaves.apply, range(leaves.size()))
     scans = [node for node in nodes if "parquet" in node.nodeName()]
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def stage_totals(spark: SparkSession, job: Callable[[], object], metric: str) -> list[int]:
+    """Run the job, and return a metric such as `shuffleWriteRecords` for each of its stages."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = map(core.statusStore().lastStageAttempt, {at for job in jobs for at in job.stageIds})
+    return [getattr(stage, metric)() for stage in stages]

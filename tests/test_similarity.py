@@ -13,7 +13,7 @@ from footfall.operators.affinity import related_categories
 from footfall.operators.itemsets import frequent_sets
 from footfall.operators.lookalikes import lookalikes
 from footfall.operators.tiles import tiled_join
-from tests.helpers import assert_rows, event, frame, lake_rows, rows_of
+from tests.helpers import assert_rows, event, frame, lake_rows, rows_of, stage_totals
 
 
 def visits_of(sets: dict[int, Iterable[str]]) -> list[tuple]:
@@ -126,3 +126,27 @@ def test_categories_that_everyone_visits_pair_up_nobody(spark, monkeypatch):
     found = lookalikes(frame(spark, visits_of(sets)))
     assert_rows(found, [(user, user ^ 1, 5 / 9) for user in sets])
     assert sum(pairs.count() for pairs in joined) <= 2 * len(sets)
+
+
+def test_the_matches_within_a_crowd_are_not_all_shuffled(spark):
+    draw, names, found = random.Random(0), [f"category-{number}" for number in range(16)], []
+    sets = {user: set(draw.sample(names, 8)) for user in range(1500)}
+    pairs = sum(len(one & other) >= 6 for one, other in combinations(sets.values(), 2))
+    events = frame(spark, visits_of(sets))
+    shuffled = stage_totals(
+        spark,
+        lambda: found.extend(rows_of(lookalikes(events, cell_size=2, tile_size=256))),
+        "shuffleWriteRecords",
+    )
+    check_lookalikes(found, sets)
+    assert max(shuffled) < pairs / 2
+
+
+def test_a_crowd_gives_the_same_matches_however_its_sets_are_compared(spark, monkeypatch):
+    draw, names = random.Random(0), [f"category-{number}" for number in range(300)]
+    sizes = [*draw.choices(range(5, 16), k=500), *draw.choices(range(150, 300), k=12)]
+    sets = {user: draw.sample(names[: 8 + size], size) for user, size in enumerate(sizes[:500])}
+    sets |= {-user: draw.sample(names, size) for user, size in enumerate(sizes[500:], start=1)}
+    events = frame(spark, visits_of(sets))
+    monkeypatch.setattr("footfall.operators.lookalikes._MOST_CARRIED", 200)
+    assert_rows(lookalikes(events, tile_size=4), rows_of(lookalikes(events)))
