@@ -49,14 +49,15 @@ def write_export(
     snapshot: str,
     file_format: str,
     destination: str,
-    compression: str = "none",
+    compression: str = "gzip",
     rows_per_file: int = ROWS_PER_FILE,
 ) -> int:
     """Replace the export at `destination` by the stored snapshot; return the number of rows.
 
-    Nothing is shuffled. A CSV or compressed file can be loaded only from its start, so files end
-    after `rows_per_file`. They are read back, and a row count other than the snapshot's is an
-    error. A destination that holds anything but an earlier export is refused.
+    Nothing is shuffled. Plain text takes many times the snapshot's space, so files are compressed
+    unless `compression` is "none". A CSV or compressed file can be loaded only from its start, so
+    files end after `rows_per_file`. They are read back, and a row count other than the snapshot's
+    is an error. A destination that holds anything but an earlier export is refused.
     """
     if file_format not in FORMATS:
         raise ValueError(f"the format must be one of {', '.join(FORMATS)}")

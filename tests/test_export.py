@@ -1,6 +1,7 @@
 """An export holds exactly the snapshot's rows, for Spark and for other readers."""
 
 import csv
+import gzip
 import json
 from itertools import product
 from pathlib import Path
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from footfall.cli import main
 from footfall.jobs import export
 from footfall.jobs.export import FORMATS, read_export, write_export
+from footfall.plans.enrichment import export_snapshot
 from footfall.schemas import SNAPSHOT
 from footfall.sources.snapshot import read_snapshot, write_snapshot
-from tests.helpers import assert_rows, at, frame
+from tests.helpers import assert_rows, at, frame, lake_rows
 
 # Made-up texts: all short strings of the characters that matter to a format, and marks for null.
 TEXTS = ["".join(text) for size in range(4) for text in product('a,"\\\n\r \0', repeat=size)]
@@ -87,3 +89,10 @@ def test_missing_rows_are_an_error(spark, snapshot, tmp_path, monkeypatch):
     monkeypatch.setattr(export, "read_export", lambda *where: read_export(*where).limit(5))
     with pytest.raises(RuntimeError, match="has 5 rows"):
         write_export(spark, snapshot, "json", str(tmp_path))
+
+
+def test_a_delivered_snapshot_takes_a_fraction_of_its_text(spark, sample_dir):
+    exported = export_snapshot(spark, sample_dir)
+    stored = [Path(file.removeprefix("file:")).read_bytes() for file in exported.inputFiles()]
+    assert 5 * sum(map(len, stored)) < sum(len(gzip.decompress(content)) for content in stored)
+    assert exported.count() == len(FORMATS) * len(lake_rows(sample_dir))
