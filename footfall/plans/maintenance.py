@@ -33,9 +33,9 @@ CLIENT_FIELDS = (
 )
 
 
-def _stored_lake(spark: SparkSession, data_dir: str) -> OwnFolder:
+def _stored_lake(spark: SparkSession, data_dir: str, rebalance: bool = True) -> OwnFolder:
     lake = scratch_folder(spark, "lake")
-    write_lake(read_table(spark, data_dir, "event_lake"), lake.root)
+    write_lake(read_table(spark, data_dir, "event_lake"), lake.root, rebalance=rebalance)
     return lake
 
 
@@ -129,7 +129,9 @@ def hand_over_landing_lake(
     Ingestion runs until `stopped_at` and then resumes. After each run its rows are handed over,
     repeats included, the landing lake is cleared of them, and the lake is compacted.
     """
-    lake, folder = _stored_lake(spark, data_dir).root, scratch_folder(spark, "hand-over")
+    # Compaction gathers every date, so doing that here too would shuffle the history twice.
+    lake = _stored_lake(spark, data_dir, rebalance=False).root
+    folder = scratch_folder(spark, "hand-over")
     landing, checkpoint, snapshot = map(folder.path, ("landing", "checkpoint", "snapshot"))
     messages = read_table(spark, data_dir, "event_topic")
     replay = Replay(messages, "logged_at", cuts=[resolve_time(stopped_at)])

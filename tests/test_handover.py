@@ -8,20 +8,24 @@ import pytest
 from pyspark.sql import SparkSession
 
 from footfall.jobs.maintenance import compact, erase_users
+from footfall.plans.maintenance import hand_over_landing_lake
 from footfall.schemas import MESSAGE
 from footfall.sources.lake import read_events, read_whole, write_lake
 from footfall.sources.topics import FolderTopic
 from footfall.streaming.handover import handed_over_files, start_handover
 from footfall.streaming.ingest import start_ingest
 from footfall.streaming.running import UNTIL_CAUGHT_UP, wait_for
+from tests.awkward_data import write_tables
 from tests.helpers import (
     NOON,
     assert_rows,
+    at,
     data_files,
     deliver_file,
     event,
     forget_last_commit,
     frame,
+    stage_totals,
 )
 
 
@@ -97,3 +101,23 @@ def test_positions_survive_compaction_with_rows_that_have_none(spark, lakes):
     assert compact(spark, lakes.main)
     stored = read_whole(spark, lakes.main).select("user_id", "msg_offset")
     assert_rows(stored, [(0, None), (1, 0), (1, 1)])
+
+
+def test_a_hand_over_shuffles_the_history_only_once(spark, tmp_path):
+    history = [event(at(micros=number)) for number in range(2000)]
+    late = json.dumps({"event_time": NOON.isoformat(), "user_id": 1}).encode()
+    tables = write_tables(tmp_path, {"event_lake": history, "event_topic": [(0, 0, NOON, late)]})
+
+    def hand_over() -> None:
+        assert hand_over_landing_lake(spark, tables).count() == len(history) + 1
+
+    assert sum(stage_totals(spark, hand_over, "shuffleWriteRecords")) < 1.5 * len(history)
+
+
+def test_compaction_gives_no_task_more_than_one_file(spark, tmp_path):
+    rows = [event(at(minutes=30 * number)) for number in range(120)] + [event(None)] * 25
+    write_lake(frame(spark, rows), str(tmp_path))
+    compact(spark, str(tmp_path), rows_per_file=10)
+    tasks = [file.name.split("-")[1] for file in data_files(tmp_path)]
+    assert len(tasks) == len(set(tasks)) == 3 + 5 + 5 + 3
+    assert_rows(read_events(spark, str(tmp_path)), rows)
