@@ -24,25 +24,37 @@ _PLACE_BITS = 33
 
 
 class Forks(NamedTuple):
-    """One decision for each of the `tokens`: at which of the `nodes`, the log odds of the upper
-    branch without features, and whether that branch was taken.
+    """One decision for each of the `tokens`: the odd multiplier of its node, the log odds of the
+    upper branch without features, and whether that branch was taken.
     """
 
     tokens: np.ndarray
-    nodes: np.ndarray
+    multipliers: np.ndarray
     priors: np.ndarray
     is_upper: np.ndarray
 
     def cells(self, features: np.ndarray, bits: int) -> np.ndarray:
         """By template, the place of the weight for each token's feature at its node."""
-        multipliers = (self.nodes.astype(np.uint64) * GOLDEN >> 32).astype(np.uint32) | 1
-        hashes = features.take(self.tokens, axis=1) * multipliers >> 32 - bits
+        hashes = features.take(self.tokens, axis=1)
+        hashes *= self.multipliers
+        hashes >>= 32 - bits
         return hashes + (np.arange(len(features))[:, None] << bits)
 
     def logits(self, weights: np.ndarray, cells: np.ndarray) -> np.ndarray:
         return self.priors + weights.take(cells).sum(axis=0)
 
 
+def _multipliers(nodes: np.ndarray) -> np.ndarray:
+    return (nodes.astype(np.uint64) * GOLDEN >> 32).astype(np.uint32) | 1
+
+
+def _halved(bounds: np.ndarray, middles: np.ndarray) -> np.ndarray:
+    """For the lower and upper `bounds` of some ranges, those of their halves in order."""
+    halves = bounds.repeat(2, axis=1)
+    halves[0, 1::2] = halves[1, ::2] = middles
+    return halves
+
+
 @dataclass(frozen=True)
 class WordTree:
     """A unit has the numbers from `firsts` up to `ends`, and its rare words begin at `borders`.
@@ -63,23 +75,31 @@ class WordTree:
     def _walk(
         self, tokens: np.ndarray, numbers: np.ndarray, low: np.ndarray, high: np.ndarray
     ) -> Iterator[Forks]:
-        """Level by level, the decisions that narrow each range down to the token's number."""
+        """Level by level, the decisions that narrow each range down to the token's number.
+
+        In the order of their numbers, the tokens of a range lie together. So each node is worked
+        out once, however many tokens pass it.
+        """
         going = np.flatnonzero(high - low > 1)
-        # Interpolation is far faster for ascending numbers.
         going = going[np.argsort(numbers[going])]
-        tokens, numbers, low, high = (part.take(going) for part in (tokens, numbers, low, high))
-        floor, ceiling = self._below(low), self._below(high)
+        tokens, numbers, low = (part.take(going) for part in (tokens, numbers, low))
+        firsts = np.flatnonzero(np.diff(low, prepend=-1))
+        ranges = np.stack([low[firsts], high[going[firsts]]])
+        masses, places = self._below(ranges), numbers.searchsorted(ranges)
         while len(tokens):
+            (low, high), (floor, ceiling), sizes = ranges, masses, places[1] - places[0]
             halfway = np.interp((floor + ceiling) / 2, self.masses, self.knots)
-            nodes = np.rint(halfway).clip(low + 1, high - 1)
-            middle, is_upper = self._below(nodes), numbers >= nodes
+            nodes = np.rint(halfway).astype(np.int64).clip(low + 1, high - 1)
+            middle = self._below(nodes)
             priors = np.log((ceiling - middle) / (middle - floor), dtype=np.float32)
-            yield Forks(tokens, nodes, priors, is_upper)
-            low, high = np.where(is_upper, nodes, low), np.where(is_upper, high, nodes)
-            floor, ceiling = np.where(is_upper, middle, floor), np.where(is_upper, ceiling, middle)
-            if not (going := high - low > 1).all():
-                state = (tokens, numbers, low, high, floor, ceiling)
-                tokens, numbers, low, high, floor, ceiling = (part[going] for part in state)
+            ranges, masses = _halved(ranges, nodes), _halved(masses, middle)
+            places = _halved(places, numbers.searchsorted(nodes))
+            halves = places[1] - places[0]
+            is_upper = np.tile([False, True], len(nodes)).repeat(halves)
+            yield Forks(tokens, _multipliers(nodes).repeat(sizes), priors.repeat(sizes), is_upper)
+            is_open = (ranges[1] - ranges[0] > 1) & (halves > 0)
+            tokens, going = tokens[is_open.repeat(halves)], np.flatnonzero(is_open)
+            ranges, masses, places = (part.take(going, axis=1) for part in (ranges, masses, places))
 
     def head_forks(self, units: np.ndarray, numbers: np.ndarray) -> Iterator[Forks]:
         """Whether each token is rare, shown by a negative number, and else which word it is."""
@@ -87,7 +107,7 @@ class WordTree:
         frequent, rare = np.diff(self._below([self.firsts, self.borders, self.ends]), axis=0)
         priors = np.log(np.maximum(rare, 1) / np.maximum(frequent, 1), dtype=np.float32)
         at = np.flatnonzero(is_mixed[units])
-        yield Forks(at, self.borders[units[at]], priors[units[at]], numbers[at] < 0)
+        yield Forks(at, _multipliers(self.borders)[units[at]], priors[units[at]], numbers[at] < 0)
         at = np.flatnonzero(numbers >= 0)
         yield from self._walk(at, numbers[at], self.firsts[units[at]], self.borders[units[at]])
 

@@ -12,6 +12,7 @@ import pytest
 from footfall.llm import queries
 from footfall.llm.maxent import Settings, fit_language_model, score_texts
 from footfall.llm.vocabulary import tokens_of
+from footfall.llm.word_tree import WordTree
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, spaced_words, table_rows
 
@@ -117,3 +118,18 @@ def test_the_report_counts_exactly_and_beats_unigrams_on_held_out_text(spark, sa
     expected = [(id_, id_ in held_out, *counts, total, base) for id_, *counts, base in scores]
     assert_rows([row[:-1] for row in rows], expected)
     assert np.mean([score > base for id_, *_, base, score in rows if id_ in held_out]) > 0.9
+
+
+def test_a_node_is_worked_out_once_however_many_tokens_pass_it(monkeypatch):
+    def counting(tree, numbers):
+        looked_up.append(np.size(numbers))
+        return below(tree, numbers)
+
+    looked_up, below = [], WordTree._below
+    monkeypatch.setattr(WordTree, "_below", counting)
+    tree = WordTree(*map(np.array, ([0], [0], [16], [0.0, 16.0], [0.0, 32.0])))
+    numbers, spelled = np.arange(4000) % 16, np.zeros(4000, int)
+    for forks in tree.rare_forks(np.zeros_like(numbers), numbers):
+        spelled[forks.tokens] = 2 * spelled[forks.tokens] + forks.is_upper
+    assert (spelled == numbers).all()
+    assert sum(looked_up) == 2 + 15
