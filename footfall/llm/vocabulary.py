@@ -21,6 +21,8 @@ from footfall.workspace import store_measured
 END = b"\xff"
 
 _MAX_HEAD_BYTES = 32
+# Up to this size, words of one size never share a hash.
+_HASH_BYTES = 8
 # A task merges the counts of its batches until it holds this many bytes of tokens.
 _HELD_BYTES = 24 << 20
 _COUNTING_BATCH_BYTES = 2 << 20
@@ -42,16 +44,28 @@ class Head:
     counts: np.ndarray
 
     @cached_property
-    def _by_hash(self) -> pd.Series:
-        ranks = pd.Series(np.arange(len(self.tokens)), as_words(self.tokens).hashes)
-        return ranks[~ranks.index.duplicated()]
+    def words(self) -> Words:
+        return as_words(self.tokens)
+
+    @cached_property
+    def _by_hash(self) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+        """The distinct hashes, and the ranks and sizes that go with them or, last, with none."""
+        ranks = np.flatnonzero(~pd.Index(self.words.hashes).duplicated())
+        hashes, sizes = self.words.hashes[ranks], self.words.sizes[ranks]
+        return pd.Index(hashes), *(np.append(part, -1).astype(np.int32) for part in (ranks, sizes))
 
     def ranks(self, words: Words) -> np.ndarray:
-        """The place of each word in the head, or -1. A hash finds it, and its bytes confirm it."""
-        ranks = np.append(self._by_hash, -1)[self._by_hash.index.get_indexer(words.hashes)]
-        expected = self.tokens.take(pa.array(ranks, mask=ranks < 0))
-        is_equal = pc.equal(expected, words.strings).fill_null(False)
-        return np.where(is_equal.to_numpy(zero_copy_only=False), ranks, -1)
+        """The place of each word in the head, or -1.
+
+        A hash finds it. The size confirms a short word, and the bytes a longer one.
+        """
+        hashes, ranks, sizes = self._by_hash
+        found = hashes.get_indexer(words.hashes)
+        ranks = np.where(sizes.take(found) == words.sizes, ranks.take(found), np.int64(-1))
+        long = np.flatnonzero((words.sizes > _HASH_BYTES) & (ranks >= 0))
+        differs = pc.not_equal(self.words.spaced(ranks[long]), words.spaced(long))
+        ranks[long[differs.to_numpy(zero_copy_only=False)]] = -1
+        return ranks
 
 
 @dataclass(frozen=True)
@@ -66,9 +80,11 @@ class Vocabulary:
 
 def _count_tokens(batches: Batches) -> Results:
     def merged(parts: list[pa.Array]) -> dict:
-        table = pa.Table.from_struct_array(pa.chunked_array(parts))
-        sums = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return {"token": sums["values"].combine_chunks(), "count": sums["counts_sum"].to_numpy()}
+        tokens, counts = pa.concat_arrays(parts).flatten()
+        tokens = tokens.dictionary_encode()
+        sums = np.zeros(len(tokens.dictionary), np.int64)
+        np.add.at(sums, tokens.indices.to_numpy(), counts.to_numpy())
+        return {"token": tokens.dictionary, "count": sums}
 
     held = []
     for (texts,) in batches:

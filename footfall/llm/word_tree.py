@@ -7,6 +7,7 @@ have each count, and no task has to hold the words themselves.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -34,14 +35,40 @@ class Forks(NamedTuple):
     is_upper: np.ndarray
 
     def cells(self, features: np.ndarray, bits: int) -> np.ndarray:
-        """By template, the place of the weight for each token's feature at its node."""
-        hashes = features.take(self.tokens, axis=1)
+        """For the `features` of one template, the place of each token's weight at its node."""
+        hashes = pick(features, self.tokens)
         hashes *= self.multipliers
         hashes >>= 32 - bits
-        return hashes + (np.arange(len(features))[:, None] << bits)
+        return hashes.astype(np.intp)
 
-    def logits(self, weights: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        return self.priors + weights.take(cells).sum(axis=0)
+
+class _Nodes(NamedTuple):
+    """Nodes that part the words at the numbers `splits`. Each unit has one of the `roots`, and each
+    node two `children`; -1 stands for a leaf.
+    """
+
+    roots: np.ndarray
+    children: np.ndarray
+    splits: np.ndarray
+    multipliers: np.ndarray
+    priors: np.ndarray
+
+    def walk(self, tokens: np.ndarray, units: np.ndarray, numbers: np.ndarray) -> Iterator[Forks]:
+        """Level by level, the decisions that lead the chosen `tokens` from unit to number."""
+        tokens = tokens.compress(pick(self.roots, pick(units, tokens)) >= 0)
+        tokens = pick(tokens, np.argsort(pick(numbers, tokens)))
+        at, numbers = pick(self.roots, pick(units, tokens)), pick(numbers, tokens)
+        while len(tokens):
+            is_upper = numbers >= pick(self.splits, at)
+            yield Forks(tokens, pick(self.multipliers, at), pick(self.priors, at), is_upper)
+            at = pick(self.children, 2 * at + is_upper)
+            going = np.flatnonzero(at >= 0)
+            tokens, numbers, at = (pick(part, going) for part in (tokens, numbers, at))
+
+
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The rows at `places` that are known to lie in range, which spares NumPy's check."""
+    return values.take(places, axis=0, mode="clip")
 
 
 def _multipliers(nodes: np.ndarray) -> np.ndarray:
@@ -72,6 +99,28 @@ class WordTree:
     def _below(self, numbers: np.ndarray) -> np.ndarray:
         return np.interp(numbers, self.knots, self.masses)
 
+    def _split(self, ranges: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The node of each range with its prior, and the ranges and masses of all halves."""
+        (low, high), (floor, ceiling) = ranges, masses
+        halfway = np.interp((floor + ceiling) / 2, self.masses, self.knots)
+        nodes = np.rint(halfway).astype(np.int64).clip(low + 1, high - 1)
+        middle = self._below(nodes)
+        priors = np.log((ceiling - middle) / (middle - floor), dtype=np.float32)
+        return nodes, priors, _halved(ranges, nodes), _halved(masses, middle)
+
+    @cached_property
+    def _head_nodes(self) -> _Nodes:
+        """All nodes among the words of the head, which every batch of texts passes again."""
+        ranges = np.stack([self.firsts, self.borders])
+        masses, levels = self._below(ranges), []
+        while ranges.size:
+            is_open = ranges[1] - ranges[0] > 1
+            nodes, priors, ranges, masses = self._split(ranges[:, is_open], masses[:, is_open])
+            levels.append((is_open, nodes, priors))
+        is_open, nodes, priors = map(np.concatenate, zip(*levels, strict=True))
+        roots, children = np.split(np.where(is_open, is_open.cumsum() - 1, -1), [len(self.firsts)])
+        return _Nodes(roots, children, nodes, _multipliers(nodes), priors)
+
     def _walk(
         self, tokens: np.ndarray, numbers: np.ndarray, low: np.ndarray, high: np.ndarray
     ) -> Iterator[Forks]:
@@ -87,12 +136,8 @@ class WordTree:
         ranges = np.stack([low[firsts], high[going[firsts]]])
         masses, places = self._below(ranges), numbers.searchsorted(ranges)
         while len(tokens):
-            (low, high), (floor, ceiling), sizes = ranges, masses, places[1] - places[0]
-            halfway = np.interp((floor + ceiling) / 2, self.masses, self.knots)
-            nodes = np.rint(halfway).astype(np.int64).clip(low + 1, high - 1)
-            middle = self._below(nodes)
-            priors = np.log((ceiling - middle) / (middle - floor), dtype=np.float32)
-            ranges, masses = _halved(ranges, nodes), _halved(masses, middle)
+            sizes = places[1] - places[0]
+            nodes, priors, ranges, masses = self._split(ranges, masses)
             places = _halved(places, numbers.searchsorted(nodes))
             halves = places[1] - places[0]
             is_upper = np.tile([False, True], len(nodes)).repeat(halves)
@@ -106,10 +151,10 @@ class WordTree:
         is_mixed = (self.firsts < self.borders) & (self.borders < self.ends)
         frequent, rare = np.diff(self._below([self.firsts, self.borders, self.ends]), axis=0)
         priors = np.log(np.maximum(rare, 1) / np.maximum(frequent, 1), dtype=np.float32)
-        at = np.flatnonzero(is_mixed[units])
-        yield Forks(at, _multipliers(self.borders)[units[at]], priors[units[at]], numbers[at] < 0)
-        at = np.flatnonzero(numbers >= 0)
-        yield from self._walk(at, numbers[at], self.firsts[units[at]], self.borders[units[at]])
+        at, is_rare = np.flatnonzero(pick(is_mixed, units)), numbers < 0
+        mixed, multipliers = pick(units, at), _multipliers(self.borders)
+        yield Forks(at, pick(multipliers, mixed), pick(priors, mixed), pick(is_rare, at))
+        yield from self._head_nodes.walk(np.flatnonzero(~is_rare), units, numbers)
 
     def rare_forks(self, units: np.ndarray, numbers: np.ndarray) -> Iterator[Forks]:
         """Which of its unit's rare words each token is. An unseen one has a negative number."""

@@ -116,6 +116,15 @@ class Words:
     def strings(self) -> pa.LargeBinaryArray:
         return strings_of(self.data.translate(None, b" "), self.starts - np.arange(len(self) + 1))
 
+    def spaced(self, chosen: np.ndarray) -> pa.LargeBinaryArray:
+        """The words with the `chosen` numbers, each with its space."""
+        return strings_of(self.data, self.starts).take(chosen)
+
+    def only(self, chosen: np.ndarray) -> "Words":
+        """The same texts with only the words of the `chosen` numbers, which ascend."""
+        data, starts = bytes_of(self.spaced(chosen))
+        return Words(data.tobytes(), starts, np.searchsorted(chosen, self.bounds))
+
     def codes(self) -> np.ndarray:
         """A small number for each word, equal exactly where the words are."""
         return strings_of(self.data, self.starts).dictionary_encode().indices.to_numpy()

@@ -8,10 +8,11 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.llm import queries
 from footfall.llm.maxent import Settings, fit_language_model, score_texts
-from footfall.llm.vocabulary import tokens_of
+from footfall.llm.vocabulary import Head, as_words, tokens_of
 from footfall.llm.word_tree import WordTree
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, spaced_words, table_rows
@@ -133,3 +134,44 @@ def test_a_node_is_worked_out_once_however_many_tokens_pass_it(monkeypatch):
         spelled[forks.tokens] = 2 * spelled[forks.tokens] + forks.is_upper
     assert (spelled == numbers).all()
     assert sum(looked_up) == 2 + 15
+
+
+def test_the_nodes_of_frequent_words_are_not_worked_out_again_for_later_batches(monkeypatch):
+    def counting(tree, numbers):
+        looked_up.append(np.size(numbers))
+        return below(tree, numbers)
+
+    def spelled(numbers: np.ndarray) -> np.ndarray:
+        found = np.zeros_like(numbers)
+        for forks in tree.head_forks(np.zeros_like(numbers), numbers):
+            found[forks.tokens] = 2 * found[forks.tokens] + forks.is_upper
+        return found
+
+    looked_up, below, numbers = [], WordTree._below, np.arange(4000) % 16
+    tree = WordTree(*map(np.array, ([0], [16], [16], [0.0, 16.0], [0.0, 32.0])))
+    assert (spelled(numbers[:3]) == numbers[:3]).all()
+    monkeypatch.setattr(WordTree, "_below", counting)
+    assert (spelled(numbers) == numbers).all()
+    # Only the unit's first number, border and end.
+    assert sum(looked_up) == 3
+
+
+def test_units_and_frequent_words_are_learned_in_one_pass_over_the_texts(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    rows = documents(spark, [(seed, prose(seed)) for seed in range(5)]).coalesce(1)
+    settings = Settings(classes=2, hash_bits=8, max_head_size=50)
+    fit_language_model(rows.withColumn("text", F.udf(counted)("text")), settings)
+    # The other two passes count the tokens, and gather the rare ones.
+    assert reads.value == 3 * 5
+
+
+def test_a_word_with_the_hash_of_a_frequent_one_is_still_rare():
+    head = Head(pa.array([b"short", b"ninebytes"], pa.large_binary()), np.array([2, 1]))
+    words = as_words(pa.array([b"short shorts ninebytes ninebytez ninebyte"]))
+    words.hashes[:] = as_words(head.tokens).hashes[[0, 0, 1, 1, 1]]
+    assert head.ranks(words).tolist() == [0, -1, 1, -1, -1]
