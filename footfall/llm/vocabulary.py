@@ -3,8 +3,9 @@
 Tokens are the words between ASCII white space, with A to Z in lower case, and one `END` per text.
 """
 
+import gc
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ END = b"\xff"
 _MAX_HEAD_BYTES = 32
 # Up to this size, words of one size never share a hash.
 _HASH_BYTES = 8
+# The most frequent words are found by so many bits of their hash alone.
+_SLOT_BITS = 17
 # A task merges the counts of its batches until it holds this many bytes of tokens.
 _HELD_BYTES = 24 << 20
 _COUNTING_BATCH_BYTES = 2 << 20
@@ -54,13 +57,31 @@ class Head:
         hashes, sizes = self.words.hashes[ranks], self.words.sizes[ranks]
         return pd.Index(hashes), *(np.append(part, -1).astype(np.int32) for part in (ranks, sizes))
 
+    @cached_property
+    def _by_slot(self) -> tuple[np.ndarray, np.ndarray]:
+        """By its top bits, the most frequent hash and its place. No hash fits an empty slot."""
+        hashes = self._by_hash[0].to_numpy()
+        slots, firsts = np.unique(hashes >> 64 - _SLOT_BITS, return_index=True)
+        held = ~np.arange(1 << _SLOT_BITS, dtype=np.uint64) << 64 - _SLOT_BITS
+        places = np.zeros(len(held), np.int32)
+        held[slots], places[slots] = hashes[firsts], firsts
+        return held, places
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash in `_by_hash`, or -1. A table that fits the cache finds most."""
+        slots = (hashes >> 64 - _SLOT_BITS).view(np.int64)
+        held, places = (part.take(slots, mode="wrap") for part in self._by_slot)
+        missed = np.flatnonzero(held != hashes)
+        places[missed] = self._by_hash[0].get_indexer(hashes[missed])
+        return places.astype(np.intp)
+
     def ranks(self, words: Words) -> np.ndarray:
         """The place of each word in the head, or -1.
 
         A hash finds it. The size confirms a short word, and the bytes a longer one.
         """
-        hashes, ranks, sizes = self._by_hash
-        found = hashes.get_indexer(words.hashes)
+        _, ranks, sizes = self._by_hash
+        found = self._find(words.hashes)
         ranks = np.where(sizes.take(found) == words.sizes, ranks.take(found), np.int64(-1))
         long = np.flatnonzero((words.sizes > _HASH_BYTES) & (ranks >= 0))
         differs = pc.not_equal(self.words.spaced(ranks[long]), words.spaced(long))
@@ -78,6 +99,13 @@ class Vocabulary:
     head: Head
 
 
+@cache
+def _freeze_modules() -> None:
+    """A worker collects garbage after every task. Spare it the walk through all loaded modules."""
+    gc.collect()
+    gc.freeze()
+
+
 def _count_tokens(batches: Batches) -> Results:
     def merged(parts: list[pa.Array]) -> dict:
         tokens, counts = pa.concat_arrays(parts).flatten()
@@ -86,6 +114,7 @@ def _count_tokens(batches: Batches) -> Results:
         np.add.at(sums, tokens.indices.to_numpy(), counts.to_numpy())
         return {"token": tokens.dictionary, "count": sums}
 
+    _freeze_modules()
     held = []
     for (texts,) in batches:
         held.append(tokens_of(texts).strings.value_counts())
@@ -96,6 +125,14 @@ def _count_tokens(batches: Batches) -> Results:
         yield merged(held)
 
 
+def collect_short(counts: DataFrame) -> tuple[Head, pa.Table]:
+    """The short tokens among a bounded number of `counts`, and their rows in the same order."""
+    rows = counts.where(F.length("token") <= _MAX_HEAD_BYTES).toArrow()
+    rows = rows.sort_by([("count", "descending"), ("token", "ascending")])
+    tokens = rows["token"].combine_chunks().cast(pa.large_binary())
+    return Head(tokens, rows["count"].to_numpy()), rows
+
+
 def count_vocabulary(
     documents: DataFrame, max_head_size: int = 1 << 21, text: str = "text"
 ) -> Vocabulary:
@@ -113,7 +150,4 @@ def count_vocabulary(
         size=F.count("*"),
     )
     is_frequent = F.col("count") >= -(-totals["total"] // max_head_size)
-    frequent = counts.where(is_frequent & (F.length("token") <= _MAX_HEAD_BYTES)).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
-    tokens = frequent["token"].combine_chunks().cast(pa.large_binary())
-    return Vocabulary(counts, head=Head(tokens, frequent["count"].to_numpy()), **totals)
+    return Vocabulary(counts, head=collect_short(counts.where(is_frequent))[0], **totals)

@@ -42,7 +42,7 @@ class Forks(NamedTuple):
         return hashes.astype(np.intp)
 
 
-class _Nodes(NamedTuple):
+class Nodes(NamedTuple):
     """Nodes that part the words at the numbers `splits`. Each unit has one of the `roots`, and each
     node two `children`; -1 stands for a leaf.
     """
@@ -56,7 +56,6 @@ class _Nodes(NamedTuple):
     def walk(self, tokens: np.ndarray, units: np.ndarray, numbers: np.ndarray) -> Iterator[Forks]:
         """Level by level, the decisions that lead the chosen `tokens` from unit to number."""
         tokens = tokens.compress(pick(self.roots, pick(units, tokens)) >= 0)
-        tokens = pick(tokens, np.argsort(pick(numbers, tokens)))
         at, numbers = pick(self.roots, pick(units, tokens)), pick(numbers, tokens)
         while len(tokens):
             is_upper = numbers >= pick(self.splits, at)
@@ -68,7 +67,7 @@ class _Nodes(NamedTuple):
 
 def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The rows at `places` that are known to lie in range, which spares NumPy's check."""
-    return values.take(places, axis=0, mode="clip")
+    return values.take(places, axis=0, mode="wrap")
 
 
 def _multipliers(nodes: np.ndarray) -> np.ndarray:
@@ -77,7 +76,8 @@ def _multipliers(nodes: np.ndarray) -> np.ndarray:
 
 def _halved(bounds: np.ndarray, middles: np.ndarray) -> np.ndarray:
     """For the lower and upper `bounds` of some ranges, those of their halves in order."""
-    halves = bounds.repeat(2, axis=1)
+    halves = np.empty((2, 2 * len(middles)), bounds.dtype)
+    halves[0, ::2], halves[1, 1::2] = bounds
     halves[0, 1::2] = halves[1, ::2] = middles
     return halves
 
@@ -108,18 +108,33 @@ class WordTree:
         priors = np.log((ceiling - middle) / (middle - floor), dtype=np.float32)
         return nodes, priors, _halved(ranges, nodes), _halved(masses, middle)
 
-    @cached_property
-    def _head_nodes(self) -> _Nodes:
-        """All nodes among the words of the head, which every batch of texts passes again."""
-        ranges = np.stack([self.firsts, self.borders])
+    def _nodes(self, ranges: np.ndarray, least: int = 0) -> Nodes:
+        """The nodes in each unit's range that lead to a word with the `least` count or more."""
         masses, levels = self._below(ranges), []
         while ranges.size:
-            is_open = ranges[1] - ranges[0] > 1
+            highest = np.rint(self._below(ranges[0] + 1) - masses[0]) - 1
+            is_open = (ranges[1] - ranges[0] > 1) & (highest >= least)
             nodes, priors, ranges, masses = self._split(ranges[:, is_open], masses[:, is_open])
             levels.append((is_open, nodes, priors))
         is_open, nodes, priors = map(np.concatenate, zip(*levels, strict=True))
         roots, children = np.split(np.where(is_open, is_open.cumsum() - 1, -1), [len(self.firsts)])
-        return _Nodes(roots, children, nodes, _multipliers(nodes), priors)
+        return Nodes(roots, children, nodes, _multipliers(nodes), priors)
+
+    @cached_property
+    def _head_nodes(self) -> Nodes:
+        """All nodes among the words of the head, which every batch of texts passes again."""
+        return self._nodes(np.stack([self.firsts, self.borders]))
+
+    def rare_nodes(self, least: int) -> Nodes:
+        """The nodes of `rare_forks`, but only for the words with the `least` count or more."""
+        return self._nodes(np.stack([self.borders, self.ends]), least)
+
+    def least_count(self, size: int) -> int:
+        """The least positive count that no more than `size` words reach."""
+        words = np.diff(self.knots)
+        counts = np.rint(np.diff(self.masses) / words) - 1
+        order = np.argsort(-counts)
+        return int(counts[order[words[order].cumsum() > size]].max(initial=0)) + 1
 
     def _walk(
         self, tokens: np.ndarray, numbers: np.ndarray, low: np.ndarray, high: np.ndarray
@@ -132,19 +147,22 @@ class WordTree:
         going = np.flatnonzero(high - low > 1)
         going = going[np.argsort(numbers[going])]
         tokens, numbers, low = (part.take(going) for part in (tokens, numbers, low))
-        firsts = np.flatnonzero(np.diff(low, prepend=-1))
-        ranges = np.stack([low[firsts], high[going[firsts]]])
-        masses, places = self._below(ranges), numbers.searchsorted(ranges)
+        is_first = np.diff(low, prepend=-1) != 0
+        ranges = np.stack([low[is_first], high[going[is_first]]])
+        masses, at = self._below(ranges), is_first.cumsum() - 1
         while len(tokens):
-            sizes = places[1] - places[0]
             nodes, priors, ranges, masses = self._split(ranges, masses)
-            places = _halved(places, numbers.searchsorted(nodes))
-            halves = places[1] - places[0]
-            is_upper = np.tile([False, True], len(nodes)).repeat(halves)
-            yield Forks(tokens, _multipliers(nodes).repeat(sizes), priors.repeat(sizes), is_upper)
-            is_open = (ranges[1] - ranges[0] > 1) & (halves > 0)
-            tokens, going = tokens[is_open.repeat(halves)], np.flatnonzero(is_open)
-            ranges, masses, places = (part.take(going, axis=1) for part in (ranges, masses, places))
+            is_upper = numbers >= pick(nodes, at)
+            yield Forks(tokens, pick(_multipliers(nodes), at), pick(priors, at), is_upper)
+            halves, is_reached = 2 * at + is_upper, np.zeros(2 * len(nodes), bool)
+            is_reached[halves] = True
+            opened = np.flatnonzero(is_reached & (ranges[1] - ranges[0] > 1))
+            ranges, masses = (part.take(opened, axis=1) for part in (ranges, masses))
+            children = np.full(len(is_reached), -1)
+            children[opened] = np.arange(len(opened))
+            at = pick(children, halves)
+            going = np.flatnonzero(at >= 0)
+            tokens, numbers, at = (pick(part, going) for part in (tokens, numbers, at))
 
     def head_forks(self, units: np.ndarray, numbers: np.ndarray) -> Iterator[Forks]:
         """Whether each token is rare, shown by a negative number, and else which word it is."""
@@ -198,9 +216,9 @@ def number_words(
     longest = int(as_words(head.tokens).sizes.max(initial=0))
     is_rare = ((F.col("count") < least) | (F.length("token") > longest)).alias("is_rare")
     unit = per_text(counts, place, [F.col("token")], "unit int")["unit"].alias("unit")
-    ordered = counts.select("token", "count", unit, is_rare).orderBy(
-        "unit", "is_rare", F.desc("count"), F.xxhash64("token"), "token"
-    )
+    # As a column, the hash is worked out once per word and not in every comparison.
+    hashed = counts.select("token", "count", unit, is_rare, F.xxhash64("token").alias("hash"))
+    ordered = hashed.orderBy("unit", "is_rare", F.desc("count"), "hash", "token").drop("hash")
     ordered = store(ordered.withColumn("id", F.monotonically_increasing_id()))
 
     part = F.shiftright("id", _PLACE_BITS).cast("int")

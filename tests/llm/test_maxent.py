@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import queries
+from footfall.llm import maxent, queries
 from footfall.llm.maxent import Settings, fit_language_model, score_texts
 from footfall.llm.vocabulary import Head, as_words, tokens_of
 from footfall.llm.word_tree import WordTree
@@ -175,3 +175,60 @@ def test_a_word_with_the_hash_of_a_frequent_one_is_still_rare():
     words = as_words(pa.array([b"short shorts ninebytes ninebytez ninebyte"]))
     words.hashes[:] = as_words(head.tokens).hashes[[0, 0, 1, 1, 1]]
     assert head.ranks(words).tolist() == [0, -1, 1, -1, -1]
+
+
+@pytest.mark.parametrize("epochs", [1, 2])
+def test_only_the_rarest_words_need_a_join_and_it_gives_the_same_scores(spark, monkeypatch, epochs):
+    def recording(rare, *others):
+        joined.append({bytes(token) for (token,) in rare.select("token").collect()})
+        return looked_up(rare, *others)
+
+    common, once = ([f"{kind}{at}ing" for at in range(30)] for kind in ("common", "once"))
+    words = [word for at, word in enumerate(common) for _ in range(2 + at % 5)]
+    words += [*once, *["x" * 40] * 6, *["the"] * 3000]
+    random.Random(0).shuffle(words)
+    training = [(at, " ".join(words[at::20])) for at in range(20)]
+    rows = [*training, (20, "the unseen common3ing"), (21, None)]
+    settings = Settings(classes=2, hash_bits=8, epochs=epochs, max_head_size=200)
+    model = fit_language_model(documents(spark, training).coalesce(2), settings)
+    assert len(model.vocabulary.head.tokens) == 2
+
+    joined, looked_up = [], maxent._looked_up
+    monkeypatch.setattr(maxent, "_looked_up", recording)
+    scored = sorted(rows_of(score_texts(documents(spark, rows), model)))
+    assert joined.pop() == {word.encode() for word in [*once, "x" * 40, "unseen"]}
+    assert_rows([row[:4] for row in scored], unigram_scores(training, rows))
+
+    monkeypatch.setattr(maxent, "_LISTED_SHARE", 0)
+    by_join = sorted(rows_of(score_texts(documents(spark, rows), model)))
+    assert joined.pop() > {word.encode() for word in common}
+    assert np.array(scored) == pytest.approx(np.array(by_join), rel=1e-9)
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 12, 32])
+def test_a_draw_is_the_outcome_at_which_the_running_sum_reaches_a_random_bar(size):
+    odds = np.random.default_rng(1).integers(0, 9, (3000, size)).astype(np.float32)
+    running = odds.cumsum(axis=1)
+    bars = running[:, -1] * np.random.default_rng(2).random(len(odds), np.float32)
+    expected = (running < bars[:, None]).sum(axis=1)
+    assert (maxent._draw(odds, np.random.default_rng(2)) == expected).all()
+
+
+@pytest.mark.parametrize("uses_per_row", [1, 4])
+def test_changes_are_averaged_by_use_whether_blocks_are_mostly_used_or_not(uses_per_row):
+    draw = np.random.default_rng(0)
+    changes = draw.integers(-8, 9, (4, 512, 4)).astype(np.float32)
+    uses = draw.integers(1, 400, (4, 512, uses_per_row)).astype(np.float32)
+    uses *= draw.random(uses.shape) < np.array([0, 0.1, 0.4, 0.8])[:, None, None]
+    tasks = (maxent._by_block(*task) for task in zip(changes, uses, strict=True))
+    [mixed] = maxent._average([pa.array(part) for part in task.values()] for task in tasks)
+    expected = (changes * uses).sum(axis=0, dtype=float) / np.maximum(uses.sum(axis=0), 1)
+    assert mixed["block"] == [0, 1]
+    means = np.frombuffer(b"".join(mixed["change"]), np.float16)
+    assert (means == expected.astype(np.float16).ravel()).all()
+
+
+def test_frequent_words_are_found_although_many_share_a_slot():
+    tokens = pa.array([b"word%d" % at for at in range(60_000)], pa.large_binary())
+    head = Head(tokens[:50_000], np.ones(50_000, int))
+    assert head.ranks(as_words(tokens)).tolist() == [*range(50_000), *[-1] * 10_000]
